@@ -52,8 +52,8 @@ def new_folder(spark: SparkSession) -> Location:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="gridstar-")
-        spark.sparkContext.setCheckpointDir(shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridstar-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return Location(spark, shared) / f"gridstar-{uuid.uuid4().hex}"
 
 

@@ -1,6 +1,7 @@
 """A warehouse is a folder of Parquet tables that a catalog database makes known by name."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ class Warehouse:
         self.folder = Location(spark, folder).qualified()
         self.database = database or "gridstar_" + hashlib.sha256(str(self.folder).encode()).hexdigest()[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {{at}}", at=str(self.folder))
+        if unquote(spark.catalog.getDatabase(self.database).locationUri) != str(self.folder):
+            raise ValueError(f"the database {self.database} belongs to another folder")
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Warehouse":

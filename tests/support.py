@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridstar.sources.literals import literal_rows
 from gridstar.sources.schemas import SCHEMAS
+from gridstar.warehouse.tables import Warehouse
 
 
 def data_folder(name: str) -> str:
@@ -102,3 +103,18 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it finally ran."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands in for a job that dies."""
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new session would find it: its files, but no catalog entries."""
+    for table in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary").collect():
+        warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{table.tableName}")
+    return Warehouse(warehouse.spark, str(warehouse.folder), warehouse.database)
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
