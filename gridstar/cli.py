@@ -10,7 +10,7 @@ from gridstar.plans.dashboards import sheets
 from gridstar.plans.finish.model import LASSO_PENALTY, ROW_ORDER, VIF_LIMIT, FinishModel, regression_rows
 from gridstar.plans.loads import results_ingest, star_load
 from gridstar.plans.loads.report import publish_analysis
-from gridstar.plans.model.facts import FactBuilder
+from gridstar.plans.model.facts import FactBuilder, build_facts
 from gridstar.plans.model.star import Star
 from gridstar.plans.points import team_series
 from gridstar.session import build_session
@@ -40,13 +40,14 @@ def adopt(warehouse: Warehouse, inputs: str) -> None:
 def append(warehouse: Warehouse, inputs: str) -> None:
     """Append the inputs' facts to the stored ones."""
     with Scratch(warehouse.spark) as scratch:
-        star_load.append_facts(star_load.raw_inputs(warehouse.spark, inputs, scratch), warehouse)
+        star_load.append_facts(build_facts(star_load.raw_inputs(warehouse.spark, inputs, scratch), scratch), warehouse)
 
 
 def refresh(warehouse: Warehouse, inputs: str) -> DataFrame:
     """Merge the inputs' facts into the stored ones by race, and publish the team KPIs."""
     with Scratch(warehouse.spark) as scratch:
-        return star_load.refresh_team_kpis(star_load.raw_inputs(warehouse.spark, inputs, scratch), warehouse)
+        feeds = star_load.raw_inputs(warehouse.spark, inputs, scratch)
+        return star_load.refresh_team_kpis(build_facts(feeds, scratch), feeds, warehouse)
 
 
 def ingest_results(warehouse: Warehouse, files: str) -> DataFrame:

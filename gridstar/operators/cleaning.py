@@ -27,9 +27,14 @@ def normalize_missing(rows: DataFrame, markers: Sequence[str] = MISSING_TEXT) ->
     return rows.withColumns(cleaned) if cleaned else rows
 
 
+def is_complete(rows: DataFrame) -> Column:
+    """Whether a row has no null in any column."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns))
+
+
 def complete_cases(rows: DataFrame) -> DataFrame:
-    """The rows without any null. Unlike ``dropna``, the tests are separate, so each moves below the joins."""
-    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns))
+    """The rows without any null. Unlike in ``dropna`` the tests are separate, so each moves below the joins."""
+    return rows.where(is_complete(rows))
 
 
 def failed_columns(converters: Mapping[str, Converter]) -> Column:

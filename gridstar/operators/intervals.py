@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gridstar.functions.times import clock_seconds
 from gridstar.functions.values import quoted
 
-# Each level's cells are 2**9 times as wide as those below: from one second up to about 2,000 years.
-_LEVEL_BITS = 9
-_LEVELS = f"explode(array({', '.join(str(level * _LEVEL_BITS) for level in range(5))})) AS _shift"
+# Each level's cells are 2**10 times as wide as those below: a second, 17 minutes, 12 days and 34 years.
+_LEVEL_BITS = 10
+_LEVELS = f"explode(array({', '.join(str(level * _LEVEL_BITS) for level in range(4))})) AS _shift"
 
 
 def interval_first_match(

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.functions.identifiers import id_number, prefixed_id
 from gridstar.storage import materialize
 
 
@@ -34,9 +33,3 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], wi
     )
     numbered = placed.join(shifts, ["_group", "_slice"]).withColumn(name, F.expr("_place + _shift"))
     return numbered.drop("_group", "_slice", "_place", "_shift")
-
-
-def next_key(existing: DataFrame, key: str, prefix: str, number: Column) -> Column:
-    """The key that comes ``number`` places after the highest number in any existing key, or after 0."""
-    highest = existing.agg(F.coalesce(F.max(id_number(key)), F.lit(0))).scalar()
-    return prefixed_id(prefix, highest + number)

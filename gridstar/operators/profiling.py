@@ -12,6 +12,9 @@ from gridstar.sources.literals import literal_rows
 
 Tables = Mapping[str, DataFrame]
 
+# Stands for any value of a column that is not text, where only its presence counts.
+_PRESENT = "*"
+
 
 def count_values(tables: Tables) -> DataFrame:
     """Per column: the table's ``row_count``, and the column's ``filled_count`` and exact ``distinct_count``."""
@@ -43,11 +46,12 @@ def measure_text(tables: Tables) -> DataFrame:
 def infer_types(tables: Tables) -> DataFrame:
     """Per column: how many values fit each warehouse type, and the narrowest ``warehouse_type`` that all fit."""
     cell = F.col("cell")
+    text = F.when(cell != _PRESENT, cell)
     counts = {"bigint": "whole_count", "double": "number_count", "timestamp": "time_count"}
     figures = _cells(tables, _text_or_presence).groupBy("column_no").agg(
         F.expr("count(*) AS row_count"),
         F.count(without_markers(cell)).alias("present_count"),
-        *(F.count(CONVERTERS[kind](cell)).alias(count) for kind, count in counts.items()),
+        *(F.count(CONVERTERS[kind](text)).alias(count) for kind, count in counts.items()),
     )
     narrowest = " ".join(f"WHEN {count} = present_count THEN '{kind}'" for kind, count in counts.items())
     return _by_column(tables, figures).selectExpr(
@@ -106,7 +110,7 @@ def exact_text(column: str, stored_type: str) -> str:
 def _text_or_presence(column: str, stored_type: str) -> str:
     if stored_type == "string":
         return column
-    return f"nvl2({f'nanvl({column}, NULL)' if stored_type == 'double' else column}, '*', NULL)"
+    return f"nvl2({f'nanvl({column}, NULL)' if stored_type == 'double' else column}, '{_PRESENT}', NULL)"
 
 
 def _cells(tables: Tables, as_text: Callable[[str, str], str]) -> DataFrame:

@@ -84,22 +84,21 @@ def lasso_path(spark: SparkSession, folder: str, penalties: Sequence[float] = PA
 
 def numeric_vif(spark: SparkSession, folder: str, vif_limit: float = VIF_LIMIT) -> DataFrame:
     """Collinearity among the numeric predictors, and which of them pruning would keep."""
+    features, moments = _numeric_moments(spark, folder)
     table = []
-    if moments := _numeric_moments(spark, folder):
-        predictors = moments.restricted(moments.features[:-1])
-        figures = zip(predictors.features, variance_inflation(predictors), variance_inflation(predictors, True))
+    if moments:
+        predictors = moments.restricted(features)
+        figures = zip(features, variance_inflation(predictors), variance_inflation(predictors, True))
         table = [(feature.name, vif, centered, within_limit(vif, vif_limit)) for feature, vif, centered in figures]
     return literal_rows(spark, table, "feature string, vif double, vif_centered double, kept boolean")
 
 
 def ols_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Finishing position on all numeric predictors; all figures are null unless each of them can be estimated."""
-    rows = _complete_rows(spark, folder)
-    numeric = Design.of(rows, TARGET, NOT_PREDICTORS).numeric
-    estimates = dict.fromkeys([INTERCEPT, *numeric], NO_ESTIMATE)
-    moments = Moments.of(rows, [Feature(name) for name in (*numeric, TARGET)])
+    features, moments = _numeric_moments(spark, folder)
+    estimates = dict.fromkeys([INTERCEPT, *(feature.name for feature in features)], NO_ESTIMATE)
     if moments and moments.count > len(estimates):
-        estimates = LinearFit.of(moments, moments.features[:-1], TARGET).estimates()
+        estimates = LinearFit.of(moments, features, TARGET).estimates()
     table = [(name, *estimate) for name, estimate in estimates.items()]
     return literal_rows(spark, table, f"feature string, {ESTIMATE_COLUMNS}")
 
@@ -130,9 +129,12 @@ def _complete_rows(spark: SparkSession, folder: str) -> DataFrame:
     return complete_cases(Star.in_folder(spark, folder).joined())
 
 
-def _numeric_moments(spark: SparkSession, folder: str) -> Moments | None:
+def _numeric_moments(spark: SparkSession, folder: str) -> tuple[list[Feature], Moments | None]:
     rows = _complete_rows(spark, folder)
-    return Moments.of(rows, [Feature(name) for name in (*Design.of(rows, TARGET, NOT_PREDICTORS).numeric, TARGET)])
+    numeric = Design.of(rows, TARGET, NOT_PREDICTORS).numeric
+    features = list(map(Feature, numeric))
+    with Scratch(spark) as scratch:
+        return features, Moments.of(scratch.keep(rows.selectExpr(*numeric, TARGET)), [*features, Feature(TARGET)])
 
 
 def _lasso_fits(spark: SparkSession, folder: str, penalties: Sequence[float]) -> list[LassoFit]:

@@ -1,5 +1,7 @@
 """The batch jobs, each run into a given warehouse or a new one, and accounted for from what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from gridstar.operators.joins import append_rows
 from gridstar.operators.profiling import count_misfits, count_values
 from gridstar.plans.loads import star_load
 from gridstar.plans.loads.report import publish_analysis
+from gridstar.plans.model.facts import build_facts
 from gridstar.plans.model.star import FACT_TABLE, Star
-from gridstar.sources.manifest import InputFolder
+from gridstar.session import concurrently
+from gridstar.sources.manifest import InputFolder, Inputs
+from gridstar.storage import Scratch
 from gridstar.warehouse.tables import Warehouse
 
 
@@ -38,8 +43,8 @@ def warehouse_load_resume(spark: SparkSession, folder: str, first_run_tables: in
 def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the new facts to a copy of the stored ones, and account for the rows per season."""
     inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
-    star_load.adopt_facts(inputs["stored_facts"], warehouse)
-    star_load.append_facts(inputs, warehouse)
+    with Scratch(spark) as scratch:
+        star_load.append_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=False), warehouse)
     before = inputs["stored_facts"].selectExpr("season_key", "true AS before")
     after = warehouse.read(FACT_TABLE).selectExpr("season_key", "true AS after", "points")
     return (
@@ -57,19 +62,26 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new facts by race into a copy of the stored ones, and read back all rows with their origin."""
     inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
-    star_load.adopt_facts(inputs["stored_facts"], warehouse, track_origin=True)
-    star_load.merge_facts(inputs, warehouse)
+    with Scratch(spark) as scratch:
+        star_load.merge_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=True), warehouse)
     return warehouse.read(FACT_TABLE)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new facts into a copy of the stored ones, and publish the team KPIs that result."""
     inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
-    star_load.adopt_facts(inputs["stored_facts"], warehouse, track_origin=True)
-    return star_load.refresh_team_kpis(inputs, warehouse)
+    with Scratch(spark) as scratch:
+        facts = _adopt_and_build(inputs, warehouse, scratch, track_origin=True)
+        return star_load.refresh_team_kpis(facts, inputs, warehouse)
 
 
 def analysis_report(spark: SparkSession, folder: str, output: Warehouse | None = None) -> DataFrame:
     """Correlations, regressions and the series export in one job, as one stored table of figures."""
     inputs = InputFolder(spark, folder)
     return publish_analysis(Star.from_inputs(inputs), inputs["points_corrections"], output or Warehouse.empty(spark))
+
+
+def _adopt_and_build(inputs: Inputs, warehouse: Warehouse, scratch: Scratch, track_origin: bool) -> DataFrame:
+    """Copy the stored facts into the warehouse while the new ones are prepared, and return the new ones."""
+    adopt = partial(star_load.adopt_facts, inputs["stored_facts"], warehouse, track_origin)
+    return concurrently(warehouse.spark, partial(build_facts, inputs, scratch), adopt)[0]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.operators.cleaning import complete_cases
+from gridstar.operators.cleaning import is_complete
 from gridstar.operators.joins import append_rows
 from gridstar.operators.measures import labelled
 from gridstar.plans.finish.model import CORRELATED, NOT_PREDICTORS, SINGLE_PREDICTORS, TARGET, FinishModel
@@ -26,37 +26,41 @@ def publish_analysis(star: Star, corrections: DataFrame, output: Warehouse) -> D
     The star is joined and kept once. Only the regressions drop its incomplete rows.
     """
     with Scratch(output.spark) as scratch:
-        joined = scratch.keep(star.joined())
-        complete = complete_cases(joined)
-        series = team_series.regular(team_series.monthly_points_of(joined), corrections)
-        model, export = concurrently(
+        joined = star.joined()
+        design = Design.of(joined, TARGET, NOT_PREDICTORS)
+        used = (TARGET, *design.numeric, *design.text, "points", "scheduled_start")
+        joined = scratch.keep(joined.select(*used, is_complete(joined).alias("complete")))
+        complete = joined.where("complete")
+        sections = concurrently(
             output.spark,
-            lambda: FinishModel.of(complete, Design.of(complete, TARGET, NOT_PREDICTORS)),
-            lambda: team_series.export(series, str(output.folder)),
+            lambda: _model_sections(FinishModel.of(complete, design)),
+            lambda: scratch.keep(_pairwise_sections(joined, complete)),
+            lambda: scratch.keep(_series_section(joined, corrections, output)),
         )
-        totals = team_series.read_export(output.spark, export).groupBy("year_month").agg(F.expr("sum(points) AS points"))
-        sections = [
-            _section(
-                "weather_pitstop_correlation",
-                correlation_matrix(joined, CORRELATED),
-                "concat(column_a, ':', column_b)",
-                ["correlation"],
-            ),
-            _section(
-                "finish_regression",
-                model.coefficients().where("kept"),
-                "feature",
-                ["coefficient", "std_error", "p_value"],
-            ),
-            _section("ols_fit_summary", model.summary(), "'model'", ["row_count", "r2", "adj_r2"]),
-            _section(
-                "grid_pitstop_fits", fit_lines(complete, TARGET, SINGLE_PREDICTORS), "predictor", ["intercept", "slope"]
-            ),
-            _section("monthly_points_export", totals, "year_month", ["points"]),
-        ]
         return output.publish(REPORT_TABLE, append_rows(sections))
 
 
+def _model_sections(model: FinishModel) -> DataFrame:
+    kept = model.coefficients().where("kept")
+    return _section("finish_regression", kept, "feature", ["coefficient", "std_error", "p_value"]).union(
+        _section("ols_fit_summary", model.summary(), "'model'", ["row_count", "r2", "adj_r2"])
+    )
+
+
+def _pairwise_sections(joined: DataFrame, complete: DataFrame) -> DataFrame:
+    matrix, lines = correlation_matrix(joined, CORRELATED), fit_lines(complete, TARGET, SINGLE_PREDICTORS)
+    return _section("weather_pitstop_correlation", matrix, "concat(column_a, ':', column_b)", ["correlation"]).union(
+        _section("grid_pitstop_fits", lines, "predictor", ["intercept", "slope"])
+    )
+
+
+def _series_section(joined: DataFrame, corrections: DataFrame, output: Warehouse) -> DataFrame:
+    series = team_series.regular(team_series.monthly_points_of(joined), corrections)
+    exported = team_series.read_export(output.spark, team_series.export(series, str(output.folder)))
+    totals = exported.groupBy("year_month").agg(F.expr("sum(points) AS points"))
+    return _section("monthly_points_export", totals, "year_month", ["points"])
+
+
 def _section(name: str, rows: DataFrame, item: str, statistics: Sequence[str]) -> DataFrame:
     figures = F.explode(labelled(zip(statistics, statistics))).alias("statistic", "figure")
     return rows.select(F.lit(name).alias("section"), F.expr(item).alias("item"), figures)

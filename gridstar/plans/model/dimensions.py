@@ -6,13 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridstar.functions.identifiers import id_number, prefixed_id
 from gridstar.functions.times import clock_time
 from gridstar.functions.values import MISSING_MARKER, without_markers, without_nan
 from gridstar.operators.cleaning import Converter
 from gridstar.operators.firsts import first_rows
 from gridstar.operators.joins import lookup
-from gridstar.operators.ordering import next_key, number_rows
-from gridstar.sources.literals import literal_rows
+from gridstar.operators.ordering import number_rows
 from gridstar.sources.manifest import Inputs
 
 IS_RACE_SESSION = "description = 'Race'"
@@ -63,13 +63,15 @@ class TeamDimension(Dimension):
 
     def build(self, inputs: Inputs, attributes: Sequence[str] | None = None) -> DataFrame:
         teams = super().build(inputs, attributes)
-        listed = literal_rows(
-            teams.sparkSession,
-            [(no, name, LISTED_TEAM_NATIONALITY, LISTED_TEAM_COUNTRY_CODE) for no, name in enumerate(LISTED_TEAMS, 1)],
-            "number bigint, team_name string, team_nationality string, team_country_code string",
+        names = F.posexplode(F.lit(list(LISTED_TEAMS))).alias("place", "team_name")
+        listed = highest_number(inputs[self.source], self.key).select("highest", names).withColumns(
+            {
+                self.key: prefixed_id(TEAM_KEY_PREFIX, F.expr("highest + place + 1")),
+                "team_nationality": F.lit(LISTED_TEAM_NATIONALITY),
+                "team_country_code": F.lit(LISTED_TEAM_COUNTRY_CODE),
+            }
         )
-        key = next_key(inputs[self.source], self.key, TEAM_KEY_PREFIX, F.col("number"))
-        return teams.union(listed.select(key, *teams.columns[1:]))
+        return teams.union(listed.select(*teams.columns))
 
 
 DRIVER = Dimension(
@@ -133,13 +135,18 @@ RACE_EVENT = Dimension(
 DIMENSIONS = (DRIVER, TEAM, RACE_EVENT, SEASON, VENUE)
 
 
+def highest_number(rows: DataFrame, key: str) -> DataFrame:
+    """One row with the ``highest`` number in any key, or 0. New keys continue from there."""
+    return rows.agg(F.coalesce(F.max(id_number(key)), F.lit(0)).alias("highest"))
+
+
 def missing_teams(constructors: DataFrame, teams: DataFrame) -> DataFrame:
     """One new team for each constructor name that ``teams`` lacks, keyed in order of the name's lowest id."""
     named = constructors.where("constructor_name IS NOT NULL").withColumnRenamed("constructor_name", "team_name")
     first = first_rows(named, ["team_name"], "constructor_id", ["constructor_id", "nationality"])
     absent = lookup(first, teams.select("team_name").distinct(), ["team_name"], "left_anti")
     return number_rows(absent, "number", ["constructor_id"]).select(
-        next_key(teams, "team_key", TEAM_KEY_PREFIX, F.col("number")).alias("team_key"),
+        prefixed_id(TEAM_KEY_PREFIX, highest_number(teams, "team_key").scalar() + F.col("number")).alias("team_key"),
         "team_name",
         "constructor_id",
         without_markers(F.col("nationality"), [MISSING_MARKER]).alias("team_nationality"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.operators.cleaning import normalize_missing
-from gridstar.operators.joins import append_rows
+from gridstar.operators.joins import append_rows, lookup, unpartitioned
 from gridstar.operators.profiling import exact_text
 from gridstar.plans.model.dimensions import DIMENSIONS
 from gridstar.plans.model.star import Star
@@ -70,8 +70,9 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 def key_collisions(facts: DataFrame) -> DataFrame:
     """The performance keys that occur more than once, and whether repeats, a missing part or a conflict cause it."""
+    repeated = facts.groupBy("performance_key").count().where("count > 1")
     return (
-        distinct_rows(facts)
+        distinct_rows(unpartitioned(lookup(facts, repeated, ["performance_key"], "left_semi")))
         .groupBy("performance_key")
         .agg(
             F.expr("sum(copies) AS row_count"),
@@ -81,5 +82,4 @@ def key_collisions(facts: DataFrame) -> DataFrame:
                      WHEN bool_or(race_key IS NULL OR driver_key IS NULL OR team_key IS NULL) THEN 'missing_part'
                      ELSE 'conflict' END AS cause"""),
         )
-        .where("row_count > 1")
     )

@@ -53,14 +53,14 @@ def fit_lasso(rows: DataFrame, design: Design, penalties: Sequence[float]) -> li
     """One fit per penalty, all from the same few passes over ``rows``; none if there are no rows."""
     if min(penalties) <= 0:
         raise ValueError("the Lasso penalty must be positive")
-    working, columns = [Feature(name) for name in design.numeric], list(design.text)
+    working, baselines, columns = [Feature(name) for name in design.numeric], set(), list(design.text)
     while True:
         working.sort(key=lambda feature: feature.name)
         moments = Moments.of(rows, [*working, Feature(design.target)])
         if moments is None:
             return []
         fits = [_solve(moments, penalty) for penalty in penalties]
-        found = _pulls(rows, design.target, columns, fits) if columns else []
+        found = _pulls(rows, design.target, columns, fits, {*working, *baselines}) if columns else []
         pulls = {
             Feature(columns[row.place], level): pull
             for row in found
@@ -68,35 +68,33 @@ def fit_lasso(rows: DataFrame, design: Design, penalties: Sequence[float]) -> li
         }
         if max(pulls.values(), default=0) < _ENTERING_PULL:
             return fits
-        working += [feature for feature, pull in pulls.items() if pull >= _PROMISING_PULL]
+        baselines |= {Feature(columns[row.place], row.baseline) for row in found}
+        working += {feature for feature, pull in pulls.items() if pull >= _PROMISING_PULL} - baselines
         # By Cauchy-Schwarz a level with fewer rows than this can never enter, so near-unique text is read only once.
         fewest_rows = moments.count * min(fit.penalty**2 / (2 * fit.objective) for fit in fits)
         columns = [columns[row.place] for row in found if row.largest >= fewest_rows]
 
 
-def _pulls(rows: DataFrame, target: str, columns: Sequence[str], fits: Sequence[LassoFit]) -> list[Row]:
-    """Per text column: its ``largest`` level's rows, and its ``promising`` and ``strongest`` levels not yet in use."""
-    moments = fits[0].moments
+def _pulls(
+    rows: DataFrame, target: str, columns: Sequence[str], fits: Sequence[LassoFit], known: set[Feature]
+) -> list[Row]:
+    """Per text column: its first level, its largest level's size, and the levels not yet ``known`` that pull most."""
     shares = {
-        f"_share_{no}": residual(target, fit.intercept, fit.coefficients) / (moments.count * fit.penalty)
+        f"_share_{no}": residual(target, fit.intercept, fit.coefficients) / (fit.moments.count * fit.penalty)
         for no, fit in enumerate(fits)
     }
     # A column's pulls add up to no more than this, which bounds how many can reach the threshold.
     total_pull = sum(math.sqrt(fit.mean_squared_error) / fit.penalty for fit in fits)
     threshold = max(_PROMISING_PULL, total_pull / _LEVELS_PER_COLUMN_AND_PASS)
-    in_use = [f"{columns.index(name)}={level}" for name, level in moments.features if name in columns]
-    levels = (
+    passed_over = [f"{columns.index(name)}={level}" for name, level in known if name in columns]
+    return (
         text_levels(rows.withColumns(shares), columns, *shares)
         .groupBy("place", "level")
         .agg(F.expr("count(*) AS size"), F.expr(f"greatest(0, {', '.join(f'abs(sum({s}))' for s in shares)}) AS pull"))
-    )
-    baselines = F.broadcast(levels.groupBy("place").agg(F.expr("min(struct(level, size, pull)) AS baseline")))
-    candidate = F.expr("level != baseline.level") & ~F.expr("concat(place, '=', level)").isin(in_use)
-    return (
-        levels.join(baselines, "place")
-        .withColumn("candidate", F.when(candidate, F.struct("pull", "level")))
+        .withColumn("candidate", F.when(~F.expr("concat(place, '=', level)").isin(passed_over), F.struct("pull", "level")))
         .groupBy("place")
         .agg(
+            F.expr("min(level) AS baseline"),
             F.expr("max(size) AS largest"),
             F.expr(f"collect_list(candidate) FILTER (WHERE pull >= {threshold!r}D) AS promising"),
             F.expr("max(candidate) AS strongest"),

@@ -58,8 +58,8 @@ def auto_arima(series: DataFrame, keys: Sequence[str], calendar: Calendar, steps
             "forecasts": forecasts,
         }
 
-    history = F.expr(_HISTORY.format("time_index"))
-    prepared = differencing_orders(series.where(calendar.contains()), keys, len(calendar), history)
+    spread = series.where(calendar.contains()).repartition(task_count(series.sparkSession), *keys)
+    prepared = differencing_orders(spread, keys, len(calendar), F.expr(_HISTORY.format("time_index")))
     return _fit_each(prepared, keys, fit, _MODEL_COLUMNS)
 
 

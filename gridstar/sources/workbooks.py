@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PROVENANCE = columns(source_file=TEXT, sheet_row=WHOLE)
 
 _BATCH_ROWS = 10_000
+_CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
@@ -50,82 +51,84 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def _record_batches(name: str, content: bytes, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    declared = list(layout)[:-2]
+    declared = list(layout)[: -len(PROVENANCE)]
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, strings, day_zero = _first_sheet(archive)
-        rows = _sheet_rows(archive.open(sheet), strings)
+        sheet = _FirstSheet(archive)
+        rows = sheet.rows()
         _, header = next(rows, (0, {}))
         places = {title: place for place, title in reversed(header.items())}
         missing = [field.name for field in declared if field.name not in places]
         if missing:
             raise ValueError(f"it lacks the columns {', '.join(missing)}")
-        readers = [(places[field.name], _converter(field.type, day_zero)) for field in declared]
         while batch := list(islice(rows, _BATCH_ROWS)):
-            values = [
-                [convert(cells[place]) if place in cells else None for _, cells in batch] for place, convert in readers
-            ]
+            values = []
+            for field in declared:
+                place = places[field.name]
+                texts = pa.array([cells.get(place) for _, cells in batch], pa.string()).dictionary_encode()
+                converted = map(_converter(field.type, sheet.day_zero), texts.dictionary.to_pylist())
+                values.append(pa.array(converted, field.type).take(texts.indices))
             yield pa.record_batch([*values, [name] * len(batch), [number for number, _ in batch]], schema=layout)
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str], datetime]:
-    """The first sheet's part name, the shared strings, and the day from which date cells count."""
-    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
-    parts, strings = {}, []
-    for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
-        part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]
-        if link.get("Type").endswith("/sharedStrings"):
-            strings = [_rich_text(item) for item in _elements(archive.open(part), "}si")]
-    settings = book.find("{*}workbookPr")
-    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-    return parts[sheet_id], strings, datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-
-
-def _elements(part: io.IOBase, tag_ending: str) -> Iterator[ElementTree.Element]:
-    for _, element in ElementTree.iterparse(part):
-        if element.tag.endswith(tag_ending):
-            yield element
-            element.clear()
-
-
-def _sheet_rows(sheet: io.IOBase, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row that holds a value: its number, and its cells' text by column number."""
-    column_number = cache(_column_number)
-    number = 0
-    for row in _elements(sheet, "}row"):
-        number = int(row.get("r", number + 1))
-        cells, place = {}, 0
-        for cell in row:
-            address = cell.get("r")
-            place = column_number(address.rstrip("0123456789")) if address else place + 1
-            if text := _cell_text(cell, strings):
-                cells[place] = text
-        if cells:
-            yield number, cells
+class _FirstSheet:
+    """The cell text of a workbook's first sheet."""
+
+    def __init__(self, archive: zipfile.ZipFile):
+        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+        settings = book.find("{*}workbookPr")
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        self.day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        self._archive, self._strings = archive, []
+        self._value, self._inline, self._text = (book.tag.removesuffix("workbook") + tag for tag in ("v", "is", "t"))
+        sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
+        for link in ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels")):
+            part = posixpath.normpath(posixpath.join("/xl", link.get("Target"))).removeprefix("/")
+            if link.get("Id") == sheet_id:
+                self._part = part
+            elif link.get("Type").endswith("/sharedStrings"):
+                self._strings = list(map(self._rich_text, self._children(part, "{*}sst")))
+
+    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+        """Each row that holds a value: its number, and its cells' text by column number."""
+        column_number, number = cache(_column_number), 0
+        for row in self._children(self._part, "{*}worksheet/{*}sheetData"):
+            number = int(row.get("r", number + 1))
+            cells, place = {}, 0
+            for cell in row:
+                address, kind = cell.get("r"), cell.get("t")
+                place = column_number(address.rstrip("0123456789")) if address else place + 1
+                if kind == "e" or not len(cell):
+                    continue
+                text = self._rich_text(cell.find(self._inline)) if kind == "inlineStr" else cell.findtext(self._value)
+                if text := self._strings[int(text)] if kind == "s" else text:
+                    cells[place] = text
+            if cells:
+                yield number, cells
+
+    def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
+        """The children of one element of a part, each let go of as soon as it is complete and has been used."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.iterfind(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.find(path)
+
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        text = item.findtext(self._text)
+        if text is None:
+            text = "".join(run.text or "" for run in item.iterfind("{*}r/{*}t"))
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(letters: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
 
 
-def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
-    kind = cell.get("t")
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _rich_text(child)
-        if child.tag.endswith("}v") and kind != "e":
-            return strings[int(child.text)] if kind == "s" else child.text
-    return None
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    if len(item) == 1 and item[0].tag.endswith("}t"):
-        text = item[0].text or ""
-    else:
-        text = "".join(run.text or "" for run in (*item.findall("{*}t"), *item.findall("{*}r/{*}t")))
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
-
-
 def _converter(data_type: pa.DataType, day_zero: datetime) -> Callable[[str], object]:
     def whole(text: str) -> int:
         if text.isdigit():

@@ -1,13 +1,15 @@
 """What the delivery jobs share: the file stream, the run, and appending rows exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.sources.csv_files import READ_OPTIONS
 from gridstar.sources.schemas import SCHEMAS
-from gridstar.warehouse.tables import Table, Warehouse
+from gridstar.warehouse.keyed import KeyedTable
+from gridstar.warehouse.tables import Warehouse
 
 # A backlog is worked off in batches of at most this many bytes of CSV.
 BATCH_BYTES = 512 * 2**30
@@ -20,22 +22,32 @@ def read_deliveries(spark: SparkSession, inbox: str, source: str) -> DataFrame:
     return spark.readStream.options(**options, maxFileAge="36500d").schema(SCHEMAS[source]).csv(inbox)
 
 
-def run_available(
-    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame], None], mode: str = "append"
-) -> None:
-    """Hand ``apply`` everything that has arrived since ``job`` last ran, then stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
-    progress = str(warehouse.folder / "_progress" / job)
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+def run_available(stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand ``apply`` everything that has arrived since ``job`` last ran, in numbered batches, then stop."""
+    writer = stream.writeStream.option("checkpointLocation", str(warehouse.folder / "_progress" / job))
+    writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
-def append_once(table: Table, rows: DataFrame) -> None:
-    """Append the rows whose ``row_no`` the table lacks.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, since without a watermark it outgrows the heap."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def append_once(table: KeyedTable, rows: DataFrame) -> None:
+    """Append the rows whose ``row_no`` the table lacks. An ordinary batch is written without being shuffled.
 
     A row that is delivered again keeps its ``drop_date``. So only rows stored for the days since this batch's first
     are compared, and Parquet's statistics skip all older files.
     """
-    table.ensure(rows.schema)
-    first_day = rows.agg(F.min("drop_date")).first()[0]
+    first_day, repeats = rows.selectExpr("min(drop_date)", "count(*) - count(DISTINCT row_no)").first()
+    if repeats:
+        rows = rows.dropDuplicates(["row_no"])
     seen = table.read().where(F.isnull("drop_date") | (F.col("drop_date") >= first_day))
-    table.append(rows.dropDuplicates(["row_no"]).join(seen, "row_no", "left_anti"))
+    table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))

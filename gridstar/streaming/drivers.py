@@ -17,7 +17,7 @@ def update_driver_dim(inbox: str, warehouse: Warehouse) -> DataFrame:
     entries = read_deliveries(warehouse.spark, inbox, "session_entries").selectExpr(*columns, "row_no AS first_row_no")
     table.ensure(entries.schema)
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         table.recover()
         stored = table.read().selectExpr(DRIVER.key, "first_row_no AS stored_row_no")
         firsts = first_rows(batch, table.keys, "first_row_no", batch.columns[1:])

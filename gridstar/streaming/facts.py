@@ -48,7 +48,7 @@ class DailyFactLoad:
         run_available(both, self._warehouse, FACT_TABLE, self._apply)
         return self._facts.read().drop(_LONE_ENTRY)
 
-    def _apply(self, batch: DataFrame) -> None:
+    def _apply(self, batch: DataFrame, _: int) -> None:
         spark = self._warehouse.spark
         with Scratch(spark) as scratch:
             batch = scratch.keep(batch)

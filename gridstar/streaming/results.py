@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from gridstar.functions.times import clock_time, month_of
 from gridstar.operators.firsts import first_rows
+from gridstar.operators.joins import append_rows, lookup
 from gridstar.plans.model.results import RACE_TIME_COLUMNS, clean, own_times, resolve_gaps
+from gridstar.sources.schemas import DAY, NUMBER, WHOLE, columns
 from gridstar.storage import Scratch
-from gridstar.streaming.deliveries import append_once, read_deliveries, run_available
+from gridstar.streaming.deliveries import append_once, read_deliveries, run_available, state_on_disk
 from gridstar.warehouse.keyed import KeyedTable
-from gridstar.warehouse.tables import Table, Warehouse
+from gridstar.warehouse.tables import Warehouse
+
+_MONTHLY_TOTALS = columns(constructor_id=WHOLE, month_start=DAY, result_count=WHOLE, points=NUMBER, batch_no=WHOLE)
 
 
 def load_results(inbox: str, warehouse: Warehouse) -> DataFrame:
     """Clean the delivered results and append each ``row_no`` exactly once."""
-    table = Table(warehouse, "clean_results")
+    table = KeyedTable(warehouse, "clean_results", ["row_no"])
     results = clean(read_deliveries(warehouse.spark, inbox, "race_results"))
     table.ensure(results.schema)
-    run_available(results, warehouse, table.name, lambda batch: append_once(table, batch))
+    run_available(results, warehouse, table.name, lambda batch, _: append_once(table, batch))
     return table.read()
 
 
@@ -37,7 +41,7 @@ def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
     times = own_times(read_deliveries(warehouse.spark, inbox, "race_results"))
     table.ensure(resolve_gaps(times).schema)
 
-    def revise_races(batch: DataFrame) -> None:
+    def revise_races(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             new = scratch.keep(batch)
             table.revise(
@@ -50,20 +54,39 @@ def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
 
 
 def update_monthly_points(inbox: str, races: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep each constructor's points per month of the race current. A re-sent result counts once, however late."""
+    """Keep each constructor's points per month of the race current. A re-sent result counts once, however late.
+
+    The stream's state remembers the results seen, so each batch holds only new ones and is added to the totals.
+    """
     keys = ["constructor_id", "month_start"]
     table = KeyedTable(warehouse, "constructor_points", keys)
+    table.ensure(_MONTHLY_TOTALS)
     months = first_rows(races, ["race_id"], "row_no", ["race_date"]).select(
         "race_id", month_of(clock_time(F.col("race_date"))).alias("month_start")
     )
-    totals = (
+    unseen = (
         read_deliveries(warehouse.spark, inbox, "race_results")
         .selectExpr("race_id", "driver_id", "constructor_id", "coalesce(nanvl(points, NULL), 0D) + 0D AS points")
         .dropDuplicates()
-        .join(months, "race_id", "left")
-        .groupBy(*keys)
-        .agg(F.expr("count(*) AS result_count"), F.expr("sum(points) AS points"))
     )
-    table.ensure(totals.schema)
-    run_available(totals, warehouse, table.name, table.merge, mode="update")
-    return table.read()
+
+    def book(batch: DataFrame, batch_no: int) -> None:
+        sums = (F.expr("sum(result_count) AS result_count"), F.expr("sum(points) AS points"))
+        per_race = batch.withColumn("result_count", F.lit(1)).groupBy("race_id", "constructor_id").agg(*sums)
+        per_month = lookup(per_race, months, ["race_id"]).groupBy(*keys).agg(*sums)
+        with Scratch(warehouse.spark) as scratch:
+            added = scratch.keep(per_month)
+            table.revise(added.select(*keys), lambda stored: _add_once(stored, added, keys, batch_no))
+
+    with state_on_disk(warehouse.spark):
+        run_available(unseen, warehouse, table.name, book)
+    return table.read().drop("batch_no")
+
+
+def _add_once(stored: DataFrame, added: DataFrame, keys: list[str], batch_no: int) -> DataFrame:
+    """Stored totals plus a batch's. A total that bears this batch's number includes it already."""
+    totals = (
+        F.expr(f"coalesce(max({name}) FILTER (WHERE batch_no = {batch_no}), sum({name})) AS {name}")
+        for name in ("result_count", "points")
+    )
+    return append_rows([stored, added]).groupBy(*keys).agg(*totals, F.expr(f"{batch_no}L AS batch_no"))

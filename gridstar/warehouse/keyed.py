@@ -15,6 +15,9 @@ from gridstar.warehouse.tables import SEGMENT, Table, Warehouse
 _SEGMENT_BYTES = 8 * 2**30
 _MAX_LOAD_SEGMENTS = 4096
 
+# Reading this many segments whole costs less than first finding out which of them are needed.
+_FEW_SEGMENTS = 4
+
 # Marker files in a staged revision.
 _READY, _APPLIED, _EMPTIED = "_READY", "_APPLIED", "_EMPTIED-"
 
@@ -49,14 +52,20 @@ class KeyedTable(Table):
         self._overwrite(self._in_new_segment(rows), "dynamic")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``keys``. Of other segments, only the key columns are read."""
-        stored = self._stored()
-        return self._matching(stored.where(F.col(SEGMENT).isin(self._holding(stored, keys))), keys).drop(SEGMENT)
+        """The stored rows of the distinct ``keys``. Of a long history, only the segments that hold them are read."""
+        segments = _segments_in(self.folder)
+        stored = self._read(self._holding(keys) if len(segments) > _FEW_SEGMENTS else segments)
+        return self._matching(stored, keys).drop(SEGMENT)
 
     def merge(self, rows: DataFrame) -> None:
         """Let each key in ``rows`` replace all its stored rows, or be inserted. Merging again changes nothing."""
+        rows = self._checked(rows)
+        self.recover()
+        if not _segments_in(self.folder):
+            self.append(rows)
+            return
         with Scratch(self.spark) as scratch:
-            rows = scratch.keep(self._checked(rows))
+            rows = scratch.keep(rows)
             self.revise(rows.select(*self.keys).distinct(), lambda _: rows)
 
     def revise(self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
@@ -66,9 +75,8 @@ class KeyedTable(Table):
         stops in between loses nothing: the next change to the table finishes the overwrite first.
         """
         self.recover()
-        stored = self._stored()
-        segments = self._holding(stored, keys)
-        affected = stored.where(F.col(SEGMENT).isin(segments))
+        segments = self._holding(keys)
+        affected = self._read(segments)
         rebuilt = self._in_new_segment(self._checked(rebuild(self._matching(affected, keys).drop(SEGMENT))))
         if not segments:
             self._overwrite(rebuilt, "dynamic")
@@ -107,13 +115,21 @@ class KeyedTable(Table):
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup(rows, keys, self.keys, how, null_safe=True)
 
-    def _holding(self, stored: DataFrame, keys: DataFrame) -> list[int]:
-        """The segments that hold any of the keys."""
-        if not _segments_in(self.folder):
+    def _holding(self, keys: DataFrame) -> list[int]:
+        """The segments that hold any of the keys, found by reading the key columns alone."""
+        segments = _segments_in(self.folder)
+        if not segments:
             return []
-        found = self._matching(stored.select(*self.keys, SEGMENT).distinct(), keys)
+        found = self._matching(self._read(segments).select(*self.keys, SEGMENT).distinct(), keys)
         return [row[SEGMENT] for row in found.select(SEGMENT).distinct().collect()]
 
+    def _read(self, segments: Sequence[int]) -> DataFrame:
+        table = self.spark.table(self.identifier)
+        if not segments:
+            return table.limit(0)
+        folders = [f"{self.folder}/{SEGMENT}={segment}" for segment in segments]
+        return self.spark.read.schema(table.schema).option("basePath", str(self.folder)).parquet(*folders)
+
     def _in_new_segment(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(SEGMENT, F.lit(max(_segments_in(self.folder), default=-1) + 1))
 

@@ -9,6 +9,7 @@ from gridstar.cli import main
 from gridstar.plans import definitions
 from gridstar.plans.finish import queries as finish
 from gridstar.plans.loads import queries, star_load
+from gridstar.plans.model.queries import fact_build
 from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
 from gridstar.sources.schemas import RAW_INPUTS, SourceError
@@ -66,7 +67,7 @@ def test_refreshing_twice_equals_refreshing_once(spark, warehouse, awkward):
     inputs = InputFolder(spark, awkward)
     star_load.adopt_facts(inputs["stored_facts"], warehouse, track_origin=True)
     for _ in range(2):
-        kpis = star_load.refresh_team_kpis(inputs, warehouse)
+        kpis = star_load.refresh_team_kpis(fact_build(spark, awkward), inputs, warehouse)
     assert_matches_sql(kpis, STATEMENTS["dashboard_refresh"], awkward)
     assert_matches_sql(warehouse.read("fact_table"), STATEMENTS["fact_merge"], awkward)
 

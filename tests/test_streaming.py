@@ -16,7 +16,6 @@ from gridstar.streaming.drivers import update_driver_dim
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.streaming.results import load_results, update_monthly_points, update_race_times
 from gridstar.warehouse.keyed import KeyedTable
-from gridstar.warehouse.tables import Table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, input_frame, reopened, rows_of
 
 STATEMENTS = definitions.load(definitions.FOLDER)
@@ -29,35 +28,35 @@ def deliver(rows, folder: Path) -> str:
     return str(folder.parent)
 
 
-def die_after(monkeypatch, owner: type, method: str, job) -> None:
+def die_after_writing(monkeypatch, job) -> None:
     """Run a job that dies when it has changed its table, before it can save its progress."""
-    original = getattr(owner, method)
+    original = KeyedTable._overwrite
 
     def dying(*arguments):
         original(*arguments)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(owner, method, dying)
+        patch.setattr(KeyedTable, "_overwrite", dying)
         job()
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "write", "statement"),
+    ("job", "source", "statement"),
     [
-        (load_results, "race_results", (Table, "append"), "clean_results"),
-        (update_race_times, "race_results", (KeyedTable, "_overwrite"), "absolute_race_times"),
-        (update_driver_dim, "session_entries", (KeyedTable, "_overwrite"), "driver_dim"),
+        (load_results, "race_results", "clean_results"),
+        (update_race_times, "race_results", "absolute_race_times"),
+        (update_driver_dim, "session_entries", "driver_dim"),
     ],
 )
-def test_a_job_ends_with_the_batch_result(spark, warehouse, tmp_path, awkward, monkeypatch, job, source, write, statement):
+def test_a_job_ends_with_the_batch_result(spark, warehouse, tmp_path, awkward, monkeypatch, job, source, statement):
     rows, inbox = InputFolder(spark, awkward)[source], tmp_path / "inbox"
     inbox.mkdir()
     assert job(str(inbox), warehouse).isEmpty()
     job(deliver(rows.where(EARLY), inbox / "early"), warehouse)
     deliver(rows.where(LATE), inbox / "late")
     shutil.copytree(inbox / "late", inbox / "late again")
-    die_after(monkeypatch, *write, lambda: job(str(inbox), warehouse))
+    die_after_writing(monkeypatch, lambda: job(str(inbox), warehouse))
     shutil.copytree(inbox / "early", inbox / "early again")
     assert_matches_sql(job(str(inbox), reopened(warehouse)).drop("first_row_no"), STATEMENTS[statement], awkward)
 
@@ -77,7 +76,7 @@ def test_daily_facts_end_with_the_batch_result(spark, warehouse, tmp_path, awkwa
         deliver(entries.where(EARLY), tmp_path / "entries" / "early")
         run()
         deliver(entries, tmp_path / "entries" / "all, the early ones again")
-        die_after(monkeypatch, KeyedTable, "_apply", run)
+        die_after_writing(monkeypatch, run)
         deliver(results.where(LATE), tmp_path / "results" / "late")
         assert_matches_sql(run(), STATEMENTS["fact_build"], awkward)
 
@@ -114,6 +113,6 @@ def test_monthly_points_count_a_result_once_in_the_month_of_its_race(spark, ware
         return update_monthly_points(inbox, races, reopened(warehouse))
 
     arrive("first", (1, 1, 10.0), (1, 2, None), (2, 1, 3.0))
-    die_after(monkeypatch, KeyedTable, "merge", lambda: arrive("second", (1, 1, 10.0), (1, 1, 0.5), (1, 2, float("nan"))))
+    die_after_writing(monkeypatch, lambda: arrive("second", (1, 1, 10.0), (1, 1, 0.5), (1, 2, float("nan"))))
     totals = arrive("third", (1, 2, -0.0), (99, 1, 4.0))
     assert_same_rows(rows_of(totals), [(7, date(2019, 3, 1), 3, 10.5), (7, None, 2, 7.0)])
