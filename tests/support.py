@@ -82,7 +82,7 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist(records(name, tables.get(name, [])), to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
 

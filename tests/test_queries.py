@@ -5,7 +5,12 @@ from importlib import import_module
 import pytest
 
 from gridstar.plans import definitions
-from tests.support import assert_matches_sql
+from gridstar.plans.dashboards import queries as dashboards
+from gridstar.plans.finish import queries as finish
+from gridstar.plans.loads import queries as loads
+from gridstar.plans.points import queries as points
+from gridstar.plans.quality import queries as quality
+from tests.support import assert_matches_sql, write_inputs
 
 STATEMENTS = definitions.load(definitions.FOLDER)
 QUERIES = {
@@ -18,3 +23,24 @@ QUERIES = {
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, name, folder):
     assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "size"),
+    [
+        (loads.warehouse_load, 48),
+        (loads.analysis_report, 9 + 4),
+        (quality.star_orphans, 5),
+        (quality.driver_crosswalk, 0),
+        (dashboards.race_time_counts_approx, 1),
+        (finish.complete_case_loss, 43),
+        (finish.ols_coefficients, 12),
+        (finish.numeric_vif, 0),
+        (finish.design_features, 0),
+        (finish.lasso_path, 0),
+        (finish.ols_diagnostics, 0),
+        (points.points_forecast, 0),
+    ],
+)
+def test_empty_inputs_leave_only_the_fixed_rows(spark, tmp_path, query, size):
+    assert len(query(spark, write_inputs(tmp_path)).collect()) == size
