@@ -32,6 +32,12 @@ def driver_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.DRIVER_KPI.for_all_teams(Star.in_folder(spark, folder))
 
 
+def driver_kpi_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The driver KPIs as one row per measure, with what orders the sheet: the driver's rank and the measure's place."""
+    keys = ["team_name", "season", *sheets.DRIVER_KPI.fields, "speed_rank"]
+    return sheets.measure_rows(driver_kpi(spark, folder), keys, sheets.DRIVER_KPI_CAPTIONS)
+
+
 def points_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Points per team, season and month of the year."""
     return sheets.POINTS_BY_MONTH.for_all_teams(Star.in_folder(spark, folder))

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.operators.joins import lookup
 from gridstar.operators.measures import Measure, labelled, summarize
 from gridstar.operators.ordering import number_rows
-from gridstar.plans.model.dimensions import TEAM
+from gridstar.plans.model.dimensions import SEASON, TEAM
 from gridstar.plans.model.star import Star
 
 POINTS = {"points": Measure("sum", "points")}
@@ -27,6 +26,7 @@ KPI_CAPTIONS = {
     "Average Grid Position": "avg_grid",
     "Average Pitstop Count": "avg_pitstops",
 }
+DRIVER_KPI_CAPTIONS = {**KPI_CAPTIONS, "Highest Lap Speed": "max_lap_speed"}
 
 # Drivers are ordered by their mean speed, although the sheet shows the highest. Means equal to nine decimals tie.
 _MEAN_SPEED = {"mean_lap_speed": Measure("avg", "fastest_lap_speed")}
@@ -55,6 +55,12 @@ class Sheet:
     def fields(self) -> list[str]:
         return [name for name in ("driver_name" if self.by_driver else None, self.member) if name]
 
+    @property
+    def placement(self) -> str:
+        """For a fact: the sheet's name, the member that it falls under, and whether the sheet shows it."""
+        shown = f"chosen AND ({self.condition})" if self.by_season else self.condition
+        return f"'{self.name}', string({self.member or 'NULL'}), {shown}"
+
     @property
     def aggregates(self) -> dict[str, Measure]:
         return {**self.measures, **(_MEAN_SPEED if self.ranked_by_speed else {})}
@@ -95,16 +101,14 @@ def dashboard(star: Star, sheets: Sequence[Sheet], team: str, season: str) -> Da
 
     Either all the sheets are by driver, or none is.
     """
-    team_keys = star.members(TEAM, ["team_name"]).where(F.col("team_name") == team).select(TEAM.key)
-    facts = lookup(star.facts, team_keys, [TEAM.key], "left_semi")
+    facts = star.restrict(star.facts, TEAM, "team_name", team)
+    if all(sheet.by_season for sheet in sheets):
+        facts = star.restrict(facts, SEASON, "season", season)
     fields = list(dict.fromkeys(["season", *(name for sheet in sheets for name in sheet.fields)]))
     cell = ["driver_name", "member"] if sheets[0].by_driver else ["member"]
 
     def on_each_sheet(rows: DataFrame) -> DataFrame:
-        places = ", ".join(
-            f"'{sheet.name}', string({sheet.member or 'NULL'}), ({sheet.condition}) AND (chosen OR {not sheet.by_season})"
-            for sheet in sheets
-        )
+        places = ", ".join(sheet.placement for sheet in sheets)
         described = star.describe(rows, fields).withColumn("chosen", F.col("season") == season)
         return described.selectExpr("*", f"stack({len(sheets)}, {places}) AS (sheet, member, shown)").where("shown")
 

@@ -1,4 +1,5 @@
 -- Present and unreadable values of the raw columns that a load converts.
+-- uses: race_time_parse
 WITH cells(table_name, column_name, cell) AS (
     SELECT 'races', 'race_date', race_date FROM races
     UNION ALL SELECT 'race_results', 'fastest_lap_speed', fastest_lap_speed FROM race_results
@@ -20,3 +21,7 @@ SELECT table_name, column_name, count(*) FILTER (cell NOT IN ('', '\N')) AS pres
        present_count - if(table_name = 'race_results', count(speed), count(moment)) AS failed_count
 FROM converted
 GROUP BY table_name, column_name
+UNION ALL
+SELECT 'race_results', 'race_time', count(*), count(*) - count(micros)
+FROM race_results JOIN race_time_parse USING (row_no)
+WHERE race_time NOT IN ('', '\N')

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.operators.cleaning import conform_types, convert_or_keep, normalize_missing
 from gridstar.operators.joins import append_rows
 from gridstar.operators.profiling import count_misfits, count_values
 from gridstar.plans.loads import star_load
 from gridstar.plans.loads.report import publish_analysis
 from gridstar.plans.model.facts import build_facts
+from gridstar.plans.model.results import NUMBER_TEXT
 from gridstar.plans.model.star import FACT_TABLE, Star
 from gridstar.session import concurrently
 from gridstar.sources.manifest import InputFolder, Inputs
@@ -29,6 +31,12 @@ def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
     return count_misfits(InputFolder(spark, folder), star_load.CONVERTED_COLUMNS)
 
 
+def conformed_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the results in the warehouse's four types without losing a value: a column with a misfit stays text."""
+    results = convert_or_keep(normalize_missing(InputFolder(spark, folder)["race_results"]), NUMBER_TEXT)
+    return Warehouse.empty(spark).publish("race_results", conform_types(results))
+
+
 def warehouse_load_resume(spark: SparkSession, folder: str, first_run_tables: int = 2) -> DataFrame:
     """Load the star in a run that stops early, one that finishes and one with nothing to do; say which wrote what."""
     warehouse = Warehouse.empty(spark)
@@ -44,17 +52,14 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the new facts to a copy of the stored ones, and account for the rows per season."""
     inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
     with Scratch(spark) as scratch:
-        star_load.append_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=False), warehouse)
-    before = inputs["stored_facts"].selectExpr("season_key", "true AS before")
-    after = warehouse.read(FACT_TABLE).selectExpr("season_key", "true AS after", "points")
+        added = star_load.append_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=False), warehouse)
+    states = {"before": inputs["stored_facts"], "added": added, "after": warehouse.read(FACT_TABLE)}
     return (
-        append_rows([before, after])
+        append_rows(rows.selectExpr("season_key", "points", f"'{state}' AS state") for state, rows in states.items())
         .groupBy("season_key")
         .agg(
-            F.expr("count(before) AS rows_before"),
-            F.expr("count(after) - count(before) AS rows_added"),
-            F.expr("count(after) AS rows_after"),
-            F.expr("sum(nanvl(points, NULL)) AS points_after"),
+            *(F.expr(f"count_if(state = '{state}') AS rows_{state}") for state in states),
+            F.expr("sum(nanvl(points, NULL)) FILTER (WHERE state = 'after') AS points_after"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,20 @@ from gridstar.session import concurrently
 from gridstar.sources.literals import literal_rows
 from gridstar.sources.manifest import Source
 
+_COLUMNS = (
+    "source_name string, column_name string, file_format string, row_count bigint, filled_count bigint, "
+    "text_length bigint"
+)
+
 
 def audit_manifest(spark: SparkSession, manifest: Sequence[Source]) -> DataFrame:
     """Read every input of a manifest, and give each column's rows, filled values and length of text."""
-    tables = concurrently(spark, *(partial(source.read, spark) for source in manifest))
-    figures = measure_text({source.name: rows for source, rows in zip(manifest, tables)})
-    formats = [(source.name, source.file_format) for source in manifest]
-    return figures.join(literal_rows(spark, formats, "table_name string, file_format string"), "table_name").selectExpr(
-        "table_name AS source_name", "column_name", "file_format", "row_count", "filled_count", "text_length"
-    )
+
+    def audit(source: Source) -> list[tuple]:
+        rows = source.read(spark)
+        with source.naming_failures():
+            per_column = measure_text({source.name: rows}).collect()
+        return [(name, column, source.file_format, *figures) for name, column, *figures in per_column]
+
+    audits = concurrently(spark, *(partial(audit, source) for source in manifest))
+    return literal_rows(spark, chain.from_iterable(audits), _COLUMNS)

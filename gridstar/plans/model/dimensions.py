@@ -140,13 +140,13 @@ def highest_number(rows: DataFrame, key: str) -> DataFrame:
     return rows.agg(F.coalesce(F.max(id_number(key)), F.lit(0)).alias("highest"))
 
 
-def missing_teams(constructors: DataFrame, teams: DataFrame) -> DataFrame:
-    """One new team for each constructor name that ``teams`` lacks, keyed in order of the name's lowest id."""
+def missing_teams(constructors: DataFrame, teams: DataFrame, last_number: int) -> DataFrame:
+    """A new team for each constructor name that ``teams`` lacks, numbered on in order of the name's lowest id."""
     named = constructors.where("constructor_name IS NOT NULL").withColumnRenamed("constructor_name", "team_name")
     first = first_rows(named, ["team_name"], "constructor_id", ["constructor_id", "nationality"])
     absent = lookup(first, teams.select("team_name").distinct(), ["team_name"], "left_anti")
     return number_rows(absent, "number", ["constructor_id"]).select(
-        prefixed_id(TEAM_KEY_PREFIX, highest_number(teams, "team_key").scalar() + F.col("number")).alias("team_key"),
+        prefixed_id(TEAM_KEY_PREFIX, F.col("number") + last_number).alias("team_key"),
         "team_name",
         "constructor_id",
         without_markers(F.col("nationality"), [MISSING_MARKER]).alias("team_nationality"),

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstar.functions.durations import format_duration, parse_duration
 from gridstar.operators.joins import append_rows
 from gridstar.plans.model import linking, results
-from gridstar.plans.model.dimensions import DRIVER, RACE_EVENT, SEASON, TEAM, VENUE, missing_teams
+from gridstar.plans.model.dimensions import (
+    DRIVER,
+    LISTED_TEAMS,
+    RACE_EVENT,
+    SEASON,
+    TEAM,
+    VENUE,
+    highest_number,
+    missing_teams,
+)
 from gridstar.plans.model.facts import build_facts
 from gridstar.plans.model.star import Star
 from gridstar.sources.manifest import InputFolder
@@ -42,7 +51,8 @@ def register_missing_teams(spark: SparkSession, folder: str) -> DataFrame:
     """Store the team dimension extended by every constructor that it lacks, and return the new teams."""
     inputs = InputFolder(spark, folder)
     teams = materialize(TEAM.build(inputs))
-    added = missing_teams(inputs["constructors"], teams)
+    last_number = highest_number(inputs[TEAM.source], TEAM.key).first().highest + len(LISTED_TEAMS)
+    added = missing_teams(inputs["constructors"], teams, last_number)
     Warehouse.empty(spark).publish(TEAM.name, append_rows([teams, added.drop("constructor_id")]))
     return added
 
@@ -54,8 +64,9 @@ def clean_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Every result's race time in microseconds, and in the warehouse's text format."""
-    parsed = InputFolder(spark, folder)["race_results"].select("row_no", parse_duration("race_time").alias("micros"))
-    return parsed.withColumn("formatted", format_duration("micros"))
+    rows = InputFolder(spark, folder)["race_results"]
+    parsed = rows.select("row_no", parse_duration(rows.race_time).alias("micros"))
+    return parsed.withColumn("formatted", format_duration(parsed.micros))
 
 
 def absolute_race_times(spark: SparkSession, folder: str) -> DataFrame:

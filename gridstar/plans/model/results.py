@@ -24,7 +24,7 @@ def clean(results: DataFrame) -> DataFrame:
 def own_times(results: DataFrame) -> DataFrame:
     """Each result's race time as written, in microseconds, and whether the car ``won``."""
     won = F.expr("finish_position <=> '1' AS won")
-    return results.select("row_no", "race_id", won, parse_duration("race_time").alias("own_micros"))
+    return results.select("row_no", "race_id", won, parse_duration(F.col("race_time")).alias("own_micros"))
 
 
 def winner_times(winners: DataFrame, race: str, order_by: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def winner_times(winners: DataFrame, race: str, order_by: Sequence[str]) -> Data
 def with_total_time(rows: DataFrame, won: Column) -> DataFrame:
     """Add the absolute time. A winner's own time is a total already; any other is a gap to the winner's."""
     total = F.when(won, F.col("own_micros")).otherwise(F.expr("winner_micros + own_micros"))
-    return rows.withColumn("total_micros", total).withColumn("total_race_time", format_duration("total_micros"))
+    return rows.withColumn("total_micros", total).withColumn("total_race_time", format_duration(F.col("total_micros")))
 
 
 def resolve_gaps(times: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridstar.operators.cleaning import normalize_missing
 from gridstar.operators.joins import lookup, unpartitioned
@@ -56,6 +57,11 @@ class Star:
                 rows = lookup(rows, members.selectExpr(dimension.key, *map(_definition, own)), [dimension.key])
         return rows
 
+    def restrict(self, rows: DataFrame, dimension: Dimension, attribute: str, value: object) -> DataFrame:
+        """The rows whose member of ``dimension`` has exactly this value."""
+        chosen = self.members(dimension, [attribute]).where(F.col(attribute) == value)
+        return lookup(rows, chosen, [dimension.key], "left_semi")
+
     def summarize(self, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """Aggregate all facts by dimension fields. No fact is lost or multiplied."""
         keys = [dimension.key for dimension in DIMENSIONS if _fields_of(dimension, by)]

@@ -18,6 +18,11 @@ def monthly_team_points(spark: SparkSession, folder: str) -> DataFrame:
     return team_series.monthly_points(Star.in_folder(spark, folder))
 
 
+def complete_case_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's monthly points, and what a series built on the regressions' complete rows would lose of them."""
+    return team_series.completeness(Star.in_folder(spark, folder).joined())
+
+
 def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The hand-kept corrections that name no team or no valid month."""
     return team_series.ignored(_corrections(spark, folder))

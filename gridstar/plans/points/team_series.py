@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstar.functions.times import MONTH_FORMAT, parse_month
+from gridstar.functions.times import MONTH_FORMAT, month_of, parse_month
+from gridstar.operators.cleaning import is_complete
 from gridstar.operators.joins import append_rows
 from gridstar.plans.model.star import Star
 from gridstar.series.forecast import auto_arima, forecast_months, mask_months
@@ -25,6 +26,8 @@ EXPORT_NAME = "monthly_points"
 EXPORT_SCHEMA = columns(team_name=TEXT, year_month=TEXT, points=NUMBER)
 MODEL_TABLE = "arima_models"
 
+_IN_A_SERIES = "team_name IS NOT NULL AND scheduled_start IS NOT NULL"
+
 
 def monthly_points(star: Star) -> DataFrame:
     """Points per named team and month of the race's start, over the facts that all five dimensions know."""
@@ -33,7 +36,20 @@ def monthly_points(star: Star) -> DataFrame:
 
 def monthly_points_of(joined: DataFrame) -> DataFrame:
     """``monthly_points`` of a star that is joined already."""
-    return monthly_totals(joined.where("team_name IS NOT NULL AND scheduled_start IS NOT NULL"), KEYS, "scheduled_start")
+    return monthly_totals(joined.where(_IN_A_SERIES), KEYS, "scheduled_start")
+
+
+def completeness(joined: DataFrame) -> DataFrame:
+    """Per team and month: all points, those of rows without any null, and the difference."""
+    return (
+        joined.where(_IN_A_SERIES)
+        .groupBy(*KEYS, month_of(F.col("scheduled_start")).alias("month_start"))
+        .agg(
+            F.expr("coalesce(sum(points), 0D) AS points"),
+            F.sum(F.when(is_complete(joined), F.col("points")).otherwise(0.0)).alias("complete_points"),
+        )
+        .withColumn("lost_points", F.expr("points - complete_points"))
+    )
 
 
 def corrected(monthly: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Named inputs, each read by its format and declared schema."""
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from gridstar.operators.ordering import number_rows
 from gridstar.session import concurrently
 from gridstar.sources.csv_files import read_csv
 from gridstar.sources.schemas import SCHEMAS, SourceError, require_columns
@@ -18,56 +21,77 @@ from gridstar.storage import Location, Scratch
 
 Inputs = Mapping[str, DataFrame]
 
+MANIFEST_FILE = "manifest.json"
+
 _READERS = {
     "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
     "csv": read_csv,
-    "excel": lambda spark, path, schema: read_workbooks(spark, path, schema).drop(*PROVENANCE.names),
+    "excel": read_workbooks,
 }
 _FORMAT_BY_EXTENSION = {"parquet": "parquet", "csv": "csv", "xlsx": "excel"}
 
 
 @dataclass(frozen=True)
 class Source:
-    """One manifest entry. ``location`` is a file or a folder of files."""
+    """One manifest entry. ``location`` is a file or a folder of files.
+
+    The files need not look like ``schema``: ``headers`` says what they call a column, ``constants`` gives a value
+    to a column that they lack, and ``number_rows`` derives ``row_no`` from the order of the files and their rows.
+    """
 
     name: str
     location: str
     file_format: str
     schema: StructType
+    headers: Mapping[str, str] = field(default_factory=dict)
+    constants: Mapping[str, object] = field(default_factory=dict)
+    number_rows: bool = False
 
     def __post_init__(self):
         if self.file_format not in _READERS:
             raise SourceError(f"input {self.name} has the unknown format {self.file_format!r}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The input's rows, read lazily."""
-        with self._naming_failures():
-            return _READERS[self.file_format](spark, self.location, self.schema)
+        """The input's rows. Unless they are to be numbered, they are read lazily."""
+        with self.naming_failures():
+            rows = _READERS[self.file_format](spark, self.location, self._file_schema)
+            if self.number_rows:
+                rows = number_rows(self._with_provenance(rows), "row_no", PROVENANCE.names)
+        if rows.columns == self.schema.names and not self.headers:
+            return rows
+        constants = {name: F.lit(value).cast(self.schema[name].dataType) for name, value in self.constants.items()}
+        origins = [constants.get(name, f"`{self.headers.get(name, name)}`") for name in self.schema.names]
+        return rows.select(*origins).toDF(*self.schema.names)
 
     def load(self, spark: SparkSession, scratch: Scratch) -> DataFrame:
         """The input's rows, checked now. Text formats are parsed once into scratch rather than at every use."""
         rows = self.read(spark)
-        with self._naming_failures():
+        with self.naming_failures():
             if self.file_format != "parquet":
-                return scratch.keep(rows)
-            require_columns(spark.read.parquet(self.location).columns, self.schema, self.location)
+                return rows if self.number_rows else scratch.keep(rows)
+            require_columns(spark.read.parquet(self.location).columns, self._file_schema, self.location)
             return rows
 
     @contextmanager
-    def _naming_failures(self) -> Iterator[None]:
+    def naming_failures(self) -> Iterator[None]:
+        """Report whatever fails in this block as a failure of this input."""
         try:
             yield
         except (PySparkException, Py4JJavaError, SourceError) as error:
             raise SourceError(f"input {self.name} cannot be loaded: {error}") from error
 
+    @property
+    def _file_schema(self) -> StructType:
+        supplied = {*self.constants, *(["row_no"] if self.number_rows else [])}
+        stored = [column for column in self.schema if column.name not in supplied]
+        return StructType([StructField(self.headers.get(c.name, c.name), c.dataType) for c in stored])
 
-def find_source(spark: SparkSession, folder: str, name: str) -> Source:
-    """The manifest entry for ``<name>.parquet``, ``<name>.csv`` or ``<name>.xlsx`` in ``folder``."""
-    for extension, file_format in _FORMAT_BY_EXTENSION.items():
-        location = Location(spark, folder) / f"{name}.{extension}"
-        if location.exists():
-            return Source(name, str(location), file_format, SCHEMAS[name])
-    raise SourceError(f"input {name} is missing from {folder}")
+    def _with_provenance(self, rows: DataFrame) -> DataFrame:
+        if self.file_format == "excel":
+            return rows
+        # One task reads a whole CSV file from top to bottom, so its ids rise in file order.
+        place = "_metadata.row_index" if self.file_format == "parquet" else "monotonically_increasing_id()"
+        return rows.selectExpr("*", "_metadata.file_path AS source_file", f"{place} AS sheet_row")
 
 
 def load_sources(spark: SparkSession, manifest: Iterable[Source], scratch: Scratch) -> dict[str, DataFrame]:
@@ -78,13 +102,33 @@ def load_sources(spark: SparkSession, manifest: Iterable[Source], scratch: Scrat
 
 
 class InputFolder(dict):
-    """The inputs in a folder by name, each opened when it is first asked for."""
+    """The inputs in a folder by name, each opened when it is first asked for.
+
+    An input is ``<name>.parquet``, ``<name>.csv`` or ``<name>.xlsx``, unless the folder's ``manifest.json`` maps its
+    name to the fields of a ``Source``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__()
-        self._spark = spark
-        self._folder = folder
+        self._folder = Location(spark, folder)
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = find_source(self._spark, self._folder, name).read(self._spark)
+        self[name] = self.source(name).read(self._folder.spark)
         return self[name]
+
+    def source(self, name: str) -> Source:
+        """An input's manifest entry."""
+        if entry := self._listed.get(name):
+            return Source(name=name, schema=SCHEMAS[name], **{**entry, "location": str(self._folder / entry["location"])})
+        for extension, file_format in _FORMAT_BY_EXTENSION.items():
+            location = self._folder / f"{name}.{extension}"
+            if location.exists():
+                return Source(name, str(location), file_format, SCHEMAS[name])
+        raise SourceError(f"input {name} is missing from {self._folder}")
+
+    @cached_property
+    def _listed(self) -> dict[str, dict]:
+        manifest = self._folder / MANIFEST_FILE
+        if not manifest.exists():
+            return {}
+        return json.loads(self._folder.spark.read.text(str(manifest), wholetext=True).first().value)

@@ -62,17 +62,17 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark)
+        self.folder = new_folder(spark)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.file_system.delete(self._folder.path, True)
+        self.folder.file_system.delete(self.folder.path, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back, which cuts their lineage and tells the planner their size."""
-        path = str(self._folder / uuid.uuid4().hex)
+        path = str(self.folder / uuid.uuid4().hex)
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -22,10 +22,12 @@ def read_deliveries(spark: SparkSession, inbox: str, source: str) -> DataFrame:
     return spark.readStream.options(**options, maxFileAge="36500d").schema(SCHEMAS[source]).csv(inbox)
 
 
-def run_available(stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None]) -> None:
+def run_available(
+    stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Hand ``apply`` everything that has arrived since ``job`` last ran, in numbered batches, then stop."""
     writer = stream.writeStream.option("checkpointLocation", str(warehouse.folder / "_progress" / job))
-    writer.foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
+    writer.outputMode(mode).foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
 @contextmanager
@@ -40,14 +42,15 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def append_once(table: KeyedTable, rows: DataFrame) -> None:
-    """Append the rows whose ``row_no`` the table lacks. An ordinary batch is written without being shuffled.
+def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Append the rows whose ``row_no`` the table lacks. Returns all the rows, known or not, each once.
 
     A row that is delivered again keeps its ``drop_date``. So only rows stored for the days since this batch's first
-    are compared, and Parquet's statistics skip all older files.
+    are compared, and Parquet's statistics skip all older files. An ordinary batch is written without a shuffle.
     """
     first_day, repeats = rows.selectExpr("min(drop_date)", "count(*) - count(DISTINCT row_no)").first()
     if repeats:
         rows = rows.dropDuplicates(["row_no"])
     seen = table.read().where(F.isnull("drop_date") | (F.col("drop_date") >= first_day))
     table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))
+    return rows

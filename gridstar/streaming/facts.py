@@ -1,5 +1,8 @@
 """The fact table, kept current from the deliveries of both feeds."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -49,26 +52,29 @@ class DailyFactLoad:
         return self._facts.read().drop(_LONE_ENTRY)
 
     def _apply(self, batch: DataFrame, _: int) -> None:
-        spark = self._warehouse.spark
-        with Scratch(spark) as scratch:
+        with Scratch(self._warehouse.spark) as scratch:
             batch = scratch.keep(batch)
-            entries, results = (batch.where(f"{feed}.row_no IS NOT NULL").select(f"{feed}.*") for feed in batch.columns)
-            touched, *_ = concurrently(
-                spark,
-                lambda: scratch.keep(self._touched_calendar(entries, results)),
-                lambda: append_once(self._entries, entries),
-                lambda: append_once(self._results, results),
-            )
-            all_entries, all_results = concurrently(
-                spark,
-                lambda: self._entries.rows_for(touched.select("event_key").dropna().distinct()),
-                lambda: self._results.rows_for(touched.select("race_id").dropna().distinct()),
+            entries, results = (batch.where(F.isnotnull(f"{of}.row_no")).select(f"{of}.*") for of in batch.columns)
+            touched, entries, _ = concurrently(
+                self._warehouse.spark,
+                partial(scratch.keep, self._touched_calendar(entries, results)),
+                partial(append_once, self._entries, entries),
+                partial(append_once, self._results, results),
             )
-            builder = FactBuilder(touched, self._builder.teams, self._builder.drivers)
-            in_races = place_entries(all_entries, builder.timed_calendar(all_entries, all_results))
-            lone = place_entries(entries.dropDuplicates(["row_no"]), self._builder.calendar).where("race_key IS NULL")
-            placed = append_rows([in_races, lone.withColumn(_LONE_ENTRY, F.col("entry_row_no"))])
-            self._facts.merge(builder.complete(placed, all_results, _LONE_ENTRY))
+            self._facts.merge(self._rebuild(touched, entries))
+
+    def _rebuild(self, calendar: DataFrame, new_entries: DataFrame) -> DataFrame:
+        """The facts of the calendar's races from all rows delivered so far, and those of new entries without a race."""
+        entries, results = concurrently(
+            self._warehouse.spark,
+            lambda: self._entries.rows_for(calendar.select("event_key").dropna().distinct()),
+            lambda: self._results.rows_for(calendar.select("race_id").dropna().distinct()),
+        )
+        builder = replace(self._builder, calendar=calendar)
+        in_races = place_entries(entries, builder.timed_calendar(entries, results))
+        lone = place_entries(new_entries, self._builder.calendar).where("race_key IS NULL")
+        placed = append_rows([in_races, lone.withColumn(_LONE_ENTRY, F.col("entry_row_no"))])
+        return builder.complete(placed, results, _LONE_ENTRY)
 
     def _touched_calendar(self, entries: DataFrame, results: DataFrame) -> DataFrame:
         """All calendar rows of the races that any of these entries or results belongs to."""

@@ -56,7 +56,7 @@ def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
 def update_monthly_points(inbox: str, races: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each constructor's points per month of the race current. A re-sent result counts once, however late.
 
-    The stream's state remembers the results seen, so each batch holds only new ones and is added to the totals.
+    The stream's state remembers the results seen, so each batch adds only its new ones to the stored totals.
     """
     keys = ["constructor_id", "month_start"]
     table = KeyedTable(warehouse, "constructor_points", keys)
@@ -64,22 +64,31 @@ def update_monthly_points(inbox: str, races: DataFrame, warehouse: Warehouse) ->
     months = first_rows(races, ["race_id"], "row_no", ["race_date"]).select(
         "race_id", month_of(clock_time(F.col("race_date"))).alias("month_start")
     )
-    unseen = (
+    # An aggregation rather than dropDuplicates, which would shuffle all copies of a result to one task.
+    sightings = (
         read_deliveries(warehouse.spark, inbox, "race_results")
-        .selectExpr("race_id", "driver_id", "constructor_id", "coalesce(nanvl(points, NULL), 0D) + 0D AS points")
-        .dropDuplicates()
+        .withColumns({"points": F.expr("coalesce(nanvl(points, NULL), 0D) + 0D"), "batch_time": F.current_timestamp()})
+        .groupBy("race_id", "driver_id", "constructor_id", "points")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
 
     def book(batch: DataFrame, batch_no: int) -> None:
-        sums = (F.expr("sum(result_count) AS result_count"), F.expr("sum(points) AS points"))
-        per_race = batch.withColumn("result_count", F.lit(1)).groupBy("race_id", "constructor_id").agg(*sums)
-        per_month = lookup(per_race, months, ["race_id"]).groupBy(*keys).agg(*sums)
+        per_race = (
+            batch.where("is_new")
+            .groupBy("race_id", "constructor_id")
+            .agg(F.expr("count(*) AS results"), F.expr("sum(points) AS points"))
+        )
+        per_month = (
+            lookup(per_race, months, ["race_id"])
+            .groupBy(*keys)
+            .agg(F.expr("sum(results) AS result_count"), F.expr("sum(points) AS points"))
+        )
         with Scratch(warehouse.spark) as scratch:
             added = scratch.keep(per_month)
             table.revise(added.select(*keys), lambda stored: _add_once(stored, added, keys, batch_no))
 
     with state_on_disk(warehouse.spark):
-        run_available(unseen, warehouse, table.name, book)
+        run_available(sightings, warehouse, table.name, book, mode="update")
     return table.read().drop("batch_no")
 
 

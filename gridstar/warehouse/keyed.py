@@ -23,7 +23,7 @@ _READY, _APPLIED, _EMPTIED = "_READY", "_APPLIED", "_EMPTIED-"
 
 
 class KeyedTable(Table):
-    """A table whose rows are replaced key by key. A key may have many rows, and null is a key like any other.
+    """A table that grows, and is revised key by key. A key may have many rows, and null is a key like any other.
 
     Every change puts its rows into a new partition, called a segment. Late data mostly revises what arrived
     shortly before, so old segments are seldom rewritten.
@@ -46,10 +46,13 @@ class KeyedTable(Table):
             rows = rows.withColumn(SEGMENT, F.lit(0))
         self._overwrite(rows, "static")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add every row, and read those rows back. Appending a load twice stores it twice."""
         rows = self._checked(rows)
         self.recover()
-        self._overwrite(self._in_new_segment(rows), "dynamic")
+        segment = self._next_segment()
+        self._overwrite(rows.withColumn(SEGMENT, F.lit(segment)), "dynamic")
+        return self._read([no for no in _segments_in(self.folder) if no == segment]).drop(SEGMENT)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the distinct ``keys``. Of a long history, only the segments that hold them are read."""
@@ -77,7 +80,8 @@ class KeyedTable(Table):
         self.recover()
         segments = self._holding(keys)
         affected = self._read(segments)
-        rebuilt = self._in_new_segment(self._checked(rebuild(self._matching(affected, keys).drop(SEGMENT))))
+        rebuilt = self._checked(rebuild(self._matching(affected, keys).drop(SEGMENT)))
+        rebuilt = rebuilt.withColumn(SEGMENT, F.lit(self._next_segment()))
         if not segments:
             self._overwrite(rebuilt, "dynamic")
             return
@@ -130,8 +134,8 @@ class KeyedTable(Table):
         folders = [f"{self.folder}/{SEGMENT}={segment}" for segment in segments]
         return self.spark.read.schema(table.schema).option("basePath", str(self.folder)).parquet(*folders)
 
-    def _in_new_segment(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SEGMENT, F.lit(max(_segments_in(self.folder), default=-1) + 1))
+    def _next_segment(self) -> int:
+        return max(_segments_in(self.folder), default=-1) + 1
 
 
 def _segments_in(folder: Location) -> list[int]:

@@ -49,7 +49,7 @@ class Warehouse:
 
 
 class Table:
-    """A table that is appended to or replaced as a whole. Only one job may write to it at a time."""
+    """A table that is replaced as a whole. Only one job may write to it at a time."""
 
     _segmented = False
 
@@ -87,10 +87,6 @@ class Table:
             raise LookupError(f"the warehouse has no table {self.name}")
         return self._stored().drop(SEGMENT)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add every row. Appending a load twice stores it twice."""
-        self._checked(rows).write.insertInto(self.identifier)
-
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier ones."""
         self._checked(rows).write.insertInto(self.identifier, overwrite=True)

@@ -30,7 +30,8 @@ def test_durations_are_parsed_exactly(spark):
         "999999:999999:999999.9999995": 999_999 * 3660 * 10**6 + 10**12,
     }
     unreadable = ["1:27.452", "+1:02:03.400", "+1 Lap", "\\N", "", "+", "+5.", "+.5", "+1234567", "+5\n", "+٣", "-1:0:0"]
-    check(spark, parse_duration("value"), {**readable, **dict.fromkeys(unreadable)})
+    unreadable += [f"{10**18}:0:0"]
+    check(spark, parse_duration(F.col("value")), {**readable, **dict.fromkeys(unreadable)})
 
 
 def test_durations_are_formatted_without_rounding_or_wrapping(spark):
@@ -42,7 +43,7 @@ def test_durations_are_formatted_without_rounding_or_wrapping(spark):
         5_400_003_000: "01:30:00.003",
         360_000_000_000: "100:00:00.000",
     }
-    check(spark, format_duration("value"), expected, "bigint")
+    check(spark, format_duration(F.col("value")), expected, "bigint")
 
 
 def test_numbers(spark):

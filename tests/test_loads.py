@@ -14,7 +14,16 @@ from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
 from gridstar.sources.schemas import RAW_INPUTS, SourceError
 from gridstar.warehouse.tables import Table
-from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, reopened, rows_of, run_sql
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    reopened,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 STATEMENTS = definitions.load(definitions.FOLDER)
 
@@ -72,6 +81,13 @@ def test_refreshing_twice_equals_refreshing_once(spark, warehouse, awkward):
     assert_matches_sql(warehouse.read("fact_table"), STATEMENTS["fact_merge"], awkward)
 
 
+def test_conformed_results_keep_a_column_with_a_misfit_as_text(spark, tmp_path):
+    results = [dict(finish_position="1", fastest_lap="4.0"), dict(finish_position="DSQ", fastest_lap="\\N")]
+    stored = queries.conformed_results(spark, write_inputs(tmp_path, race_results=results))
+    assert {kind for _, kind in stored.dtypes} == {"bigint", "double", "string", "timestamp_ntz"}
+    assert rows_of(stored.select("finish_position", "fastest_lap")) == [("1", 4), ("DSQ", None)]
+
+
 def test_the_report_holds_the_figures_of_its_five_queries(spark, awkward):
     def stated(name):
         return run_sql(STATEMENTS[name], awkward).df()

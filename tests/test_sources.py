@@ -1,6 +1,7 @@
 """CSV files, workbooks and manifests. The junk text and the damaged files are made up for these tests."""
 
 import csv
+import json
 import zipfile
 from datetime import date, datetime
 from pathlib import Path
@@ -116,6 +117,24 @@ def test_unknown_formats_and_missing_inputs_are_named(spark, tmp_path):
         InputFolder(spark, str(tmp_path))["drivers"]
 
 
+def test_a_manifest_adapts_files_with_other_headers_and_no_row_numbers(spark, tmp_path):
+    (tmp_path / "calendar").mkdir()
+    (tmp_path / "calendar" / "b.csv").write_text("day,id\n" + "2020-01-01,5\n" * 50)
+    (tmp_path / "calendar" / "a.csv").write_text("day,id\n2021-01-01,9\n2019-01-01,7\n")
+    write_workbook(tmp_path / "years.xlsx", text_row("key", "description") + text_row("z", "Z") + text_row("y", "Y"))
+    entries = {
+        "races": ("calendar", "csv", {"race_id": "id", "race_date": "day"}, {"series_code": "A"}, True),
+        "seasons": ("years.xlsx", "excel", {"season_key": "key"}, {"scheduled": None, "scheduled_end": None}, True),
+    }
+    fields = ("location", "file_format", "headers", "constants", "number_rows")
+    (tmp_path / "manifest.json").write_text(json.dumps({name: dict(zip(fields, entries[name])) for name in entries}))
+    inputs = InputFolder(spark, str(tmp_path))
+    assert all(inputs[name].dtypes == literal_rows(spark, [], SCHEMAS[name]).dtypes for name in entries)
+    later = [(no, 5, "A", "2020-01-01") for no in range(3, 53)]
+    assert_same_rows(rows_of(inputs["races"]), [(1, 9, "A", "2021-01-01"), (2, 7, "A", "2019-01-01"), *later])
+    assert rows_of(inputs["seasons"]) == [(1, "z", "Z", None, None), (2, "y", "Y", None, None)]
+
+
 def test_a_manifest_s_control_totals(spark, tmp_path):
     (tmp_path / "a.csv").write_text('no,note\n1,\\N\n,""\n3," 😀\n"\n')
     write_workbook(tmp_path / "b.xlsx", text_row("no", "note"))

@@ -9,7 +9,7 @@ from gridstar.sources.literals import literal_rows
 from gridstar.storage import Scratch, materialize
 from gridstar.warehouse import keyed
 from gridstar.warehouse.keyed import KeyedTable
-from gridstar.warehouse.tables import SchemaMismatch, Table, Warehouse
+from gridstar.warehouse.tables import SchemaMismatch, Warehouse
 from tests.support import Stop, assert_same_rows, data_files, reopened, rows_of
 
 
@@ -21,13 +21,12 @@ def by_race(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "laps", ["race"])
 
 
-@pytest.mark.parametrize("table_in", [by_race, lambda warehouse: Table(warehouse, "laps")])
-def test_append_doubles_and_replace_does_not(spark, warehouse, table_in):
+def test_append_doubles_and_replace_does_not(spark, warehouse):
     load = laps(spark, ("a", 1), (None, 2))
-    table_in(warehouse).append(load)
-    table_in(reopened(warehouse)).append(load.select("laps", "race"))
+    by_race(warehouse).append(load)
+    assert rows_of(by_race(reopened(warehouse)).append(load.select("laps", "race"))) == rows_of(load)
     assert rows_of(warehouse.read("laps")) == rows_of(load.union(load))
-    table_in(warehouse).replace(load)
+    by_race(warehouse).replace(load)
     assert rows_of(reopened(warehouse).read("laps")) == rows_of(load)
 
 
