@@ -10,6 +10,7 @@ from gridstar.plans.dashboards import sheets
 from gridstar.plans.finish.model import LASSO_PENALTY, ROW_ORDER, VIF_LIMIT, FinishModel, regression_rows
 from gridstar.plans.loads import results_ingest, star_load
 from gridstar.plans.loads.report import publish_analysis
+from gridstar.plans.model.dimensions import RACE_EVENT, SEASON, TEAM, VENUE
 from gridstar.plans.model.facts import FactBuilder, build_facts
 from gridstar.plans.model.star import Star
 from gridstar.plans.points import team_series
@@ -87,16 +88,14 @@ def forecast(warehouse: Warehouse, export: str) -> DataFrame:
     return warehouse.publish("points_forecast", team_series.forecast_export(export, warehouse))
 
 
-def follow_facts(warehouse: Warehouse, inputs: str, entries_inbox: str, results_inbox: str) -> None:
-    """Bring the fact table up to date with the entries and results delivered so far."""
-    with Scratch(warehouse.spark) as scratch:
-        builder = FactBuilder.prepare(InputFolder(warehouse.spark, inputs), scratch)
-        DailyFactLoad(warehouse, builder).run(entries_inbox, results_inbox)
-
-
-def follow_drivers(warehouse: Warehouse, entries_inbox: str) -> None:
-    """Bring the driver dimension up to date with the entries delivered so far."""
+def follow_star(warehouse: Warehouse, inputs: str, entries_inbox: str, results_inbox: str) -> None:
+    """Update the facts and drivers from the deliveries so far, and rebuild the other dimensions from the inputs."""
+    feeds = InputFolder(warehouse.spark, inputs)
+    for dimension in (TEAM, RACE_EVENT, SEASON, VENUE):
+        star_load.write_dimension(dimension, feeds, warehouse)
     drivers.update_driver_dim(entries_inbox, warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        DailyFactLoad(warehouse, FactBuilder.prepare(feeds, scratch)).run(entries_inbox, results_inbox)
 
 
 def follow_results(warehouse: Warehouse, inputs: str, results_inbox: str) -> None:
@@ -118,8 +117,7 @@ JOBS = (
     regress,
     report,
     forecast,
-    follow_facts,
-    follow_drivers,
+    follow_star,
     follow_results,
 )
 
@@ -138,7 +136,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             if parameter.default is parameter.empty:
                 command.add_argument(name)
             else:
-                command.add_argument("--" + name.replace("_", "-"), type=parameter.annotation, default=parameter.default)
+                option = "--" + name.replace("_", "-")
+                command.add_argument(option, type=parameter.annotation, default=parameter.default)
 
     given = vars(parser.parse_args(arguments))
     job, shown = given.pop("job"), given.pop("show")

@@ -14,14 +14,17 @@ class Measure(NamedTuple):
     column: str
 
     def of_rows(self) -> str:
+        """The aggregate in one step."""
         return f"{self.function}({self.column})"
 
     def subtotals(self) -> list[str]:
+        """The first of two steps."""
         if self.function == "avg":
             return [f"sum(double({self.column})) AS total_{self.column}", f"count({self.column}) AS n_{self.column}"]
         return [f"{self.of_rows()} AS {self.function}_{self.column}"]
 
     def of_subtotals(self) -> str:
+        """The second of two steps."""
         if self.function == "avg":
             return f"try_divide(sum(total_{self.column}), sum(n_{self.column}))"
         return f"{self.function}({self.function}_{self.column})"

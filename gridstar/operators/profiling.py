@@ -103,7 +103,7 @@ def null_causes(rows: DataFrame) -> DataFrame:
 
 
 def exact_text(column: str, stored_type: str) -> str:
-    # Adding zero makes -0.0 and 0.0 one value, as they are in any comparison.
+    """SQL for a value as text, equal exactly where the values are. Adding zero makes -0.0 and 0.0 one value."""
     return f"string({column} + 0D)" if stored_type == "double" else f"string({column})"
 
 

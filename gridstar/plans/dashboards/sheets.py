@@ -53,6 +53,7 @@ class Sheet:
 
     @property
     def fields(self) -> list[str]:
+        """What the sheet groups by, besides the team and the season."""
         return [name for name in ("driver_name" if self.by_driver else None, self.member) if name]
 
     @property
@@ -63,10 +64,12 @@ class Sheet:
 
     @property
     def aggregates(self) -> dict[str, Measure]:
+        """What the sheet computes."""
         return {**self.measures, **(_MEAN_SPEED if self.ranked_by_speed else {})}
 
     @property
     def figures(self) -> list[str]:
+        """What the sheet shows."""
         return [*self.measures, *(["speed_rank"] if self.ranked_by_speed else [])]
 
 

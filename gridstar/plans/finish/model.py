@@ -67,7 +67,9 @@ class FinishModel:
     def coefficients(self) -> DataFrame:
         """Every selected feature with its variance inflation and, if it was kept, its estimate."""
         estimates = self.fit.estimates() if self.fit else {}
-        table = [(name, vif, name in estimates, *estimates.get(name, NO_ESTIMATE)) for name, vif in self.inflation.items()]
+        table = [
+            (name, vif, name in estimates, *estimates.get(name, NO_ESTIMATE)) for name, vif in self.inflation.items()
+        ]
         return self._table(table, f"feature string, vif double, kept boolean, {ESTIMATE_COLUMNS}")
 
     def summary(self) -> DataFrame:

@@ -59,7 +59,8 @@ def corrected(monthly: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy(*KEYS, parse_month(F.col("points_month")).alias("month_start"), F.lit("corrections").alias("origin"))
         .agg(F.expr("coalesce(sum(nanvl(points, NULL)), 0D) AS points"))
     )
-    return override_years(monthly.selectExpr(*KEYS, "month_start", "'facts' AS origin", "points"), INCOMPLETE_YEARS, patch)
+    recorded = monthly.selectExpr(*KEYS, "month_start", "'facts' AS origin", "points")
+    return override_years(recorded, INCOMPLETE_YEARS, patch)
 
 
 def ignored(corrections: DataFrame) -> DataFrame:

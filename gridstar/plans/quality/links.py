@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridstar.functions.identifiers import folded_name
 from gridstar.functions.values import to_whole_number
 from gridstar.operators.components import connected_components
-from gridstar.operators.joins import append_rows, left_join, lookup, suffix_clashes
+from gridstar.operators.joins import append_rows, lookup, suffix_clashes
 from gridstar.plans.model.linking import LINK_KEYS, constructor_teams, name_results, place_entries, race_calendar
 from gridstar.sources.manifest import Inputs
 from gridstar.storage import materialize

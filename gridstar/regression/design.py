@@ -24,6 +24,7 @@ class Feature(NamedTuple):
 
     @property
     def sql(self) -> str:
+        """The feature's value in a row, as a double."""
         if self.level is None:
             return f"double({quoted(self.column)})"
         # A level is arbitrary text from the data, so it enters the expression as bytes.

@@ -11,6 +11,7 @@ _MAX_DEGREES = 1e8
 
 
 def reported(p_value: float) -> float:
+    """A p-value as results give it."""
     return 0.0 if p_value < SMALLEST_P_VALUE else p_value
 
 

@@ -86,12 +86,13 @@ def _pulls(
     # A column's pulls add up to no more than this, which bounds how many can reach the threshold.
     total_pull = sum(math.sqrt(fit.mean_squared_error) / fit.penalty for fit in fits)
     threshold = max(_PROMISING_PULL, total_pull / _LEVELS_PER_COLUMN_AND_PASS)
-    passed_over = [f"{columns.index(name)}={level}" for name, level in known if name in columns]
+    known_levels = [f"{columns.index(name)}={level}" for name, level in known if name in columns]
+    is_new = ~F.expr("concat(place, '=', level)").isin(known_levels)
     return (
         text_levels(rows.withColumns(shares), columns, *shares)
         .groupBy("place", "level")
         .agg(F.expr("count(*) AS size"), F.expr(f"greatest(0, {', '.join(f'abs(sum({s}))' for s in shares)}) AS pull"))
-        .withColumn("candidate", F.when(~F.expr("concat(place, '=', level)").isin(passed_over), F.struct("pull", "level")))
+        .withColumn("candidate", F.when(is_new, F.struct("pull", "level")))
         .groupBy("place")
         .agg(
             F.expr("min(level) AS baseline"),

@@ -43,7 +43,8 @@ class Moments:
         if not np.isfinite(products).all():
             raise ValueError("a feature holds an infinite value or NaN")
         count, sums = products[0, 0], products[0, 1:]
-        return cls(list(features), round(count), origin[0] + sums / count, products[1:, 1:] - np.outer(sums, sums) / count)
+        scatter = products[1:, 1:] - np.outer(sums, sums) / count
+        return cls(list(features), round(count), origin[0] + sums / count, scatter)
 
     def restricted(self, features: Sequence[Feature]) -> "Moments":
         """The moments of some of the features, in the order given."""

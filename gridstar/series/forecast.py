@@ -84,7 +84,7 @@ def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Cale
     """The next year under ARIMA(0,0,0)(1,1,0) with drift: a line of each yearly change on the one before it."""
     in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month_start)"
     year_ago, two_years_ago = (f"lag(points, {years * PERIOD}) {in_time}" for years in (1, 2))
-    final_year = f"collect_list(struct(month_start, points, change)) FILTER (WHERE year(month_start) = {calendar.last_year})"
+    in_final_year = f"FILTER (WHERE year(month_start) = {calendar.last_year})"
     return (
         series.selectExpr("*", f"points - {year_ago} AS change", f"{year_ago} - {two_years_ago} AS before")
         .groupBy(*keys)
@@ -92,7 +92,7 @@ def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Cale
             F.expr("if(min(before) < max(before), regr_slope(change, before), 0D) AS slope"),
             F.expr("regr_avgy(change, before) AS mean_change"),
             F.expr("regr_avgx(change, before) AS mean_before"),
-            F.expr(f"{final_year} AS final_year"),
+            F.expr(f"collect_list(struct(month_start, points, change)) {in_final_year} AS final_year"),
         )
         .selectExpr("*", "inline(final_year)")
         .withColumn("step", F.month("month_start"))

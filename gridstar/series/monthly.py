@@ -29,12 +29,14 @@ class Calendar:
     def __len__(self) -> int:
         return (self.last_year - self.first_year + 1) * PERIOD
 
-    def contains(self, month: str = "month_start") -> Column:
-        return F.year(month).between(self.first_year, self.last_year)
+    def contains(self) -> Column:
+        """Whether a row's month is one of these."""
+        return F.year("month_start").between(self.first_year, self.last_year)
 
     def months(self) -> Column:
         """An array of all the months' first days."""
-        return F.expr(f"transform(sequence(0, {len(self) - 1}), i -> add_months(DATE '{date(self.first_year, 1, 1)}', i))")
+        first = F.lit(date(self.first_year, 1, 1))
+        return F.transform(F.sequence(F.lit(0), F.lit(len(self) - 1)), lambda later: F.add_months(first, later))
 
 
 def monthly_totals(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

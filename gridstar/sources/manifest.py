@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from gridstar.functions.values import quoted
 from gridstar.operators.ordering import number_rows
 from gridstar.session import concurrently
 from gridstar.sources.csv_files import read_csv
@@ -60,7 +61,7 @@ class Source:
         if rows.columns == self.schema.names and not self.headers:
             return rows
         constants = {name: F.lit(value).cast(self.schema[name].dataType) for name, value in self.constants.items()}
-        origins = [constants.get(name, f"`{self.headers.get(name, name)}`") for name in self.schema.names]
+        origins = [constants.get(name, quoted(self.headers.get(name, name))) for name in self.schema.names]
         return rows.select(*origins).toDF(*self.schema.names)
 
     def load(self, spark: SparkSession, scratch: Scratch) -> DataFrame:
@@ -119,7 +120,8 @@ class InputFolder(dict):
     def source(self, name: str) -> Source:
         """An input's manifest entry."""
         if entry := self._listed.get(name):
-            return Source(name=name, schema=SCHEMAS[name], **{**entry, "location": str(self._folder / entry["location"])})
+            located = {**entry, "location": str(self._folder / entry["location"])}
+            return Source(name=name, schema=SCHEMAS[name], **located)
         for extension, file_format in _FORMAT_BY_EXTENSION.items():
             location = self._folder / f"{name}.{extension}"
             if location.exists():

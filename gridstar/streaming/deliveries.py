@@ -51,6 +51,7 @@ def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
     first_day, repeats = rows.selectExpr("min(drop_date)", "count(*) - count(DISTINCT row_no)").first()
     if repeats:
         rows = rows.dropDuplicates(["row_no"])
+    table.recover()
     seen = table.read().where(F.isnull("drop_date") | (F.col("drop_date") >= first_day))
     table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))
     return rows

@@ -20,10 +20,10 @@ def update_driver_dim(inbox: str, warehouse: Warehouse) -> DataFrame:
     def upsert(batch: DataFrame, _: int) -> None:
         table.recover()
         stored = table.read().selectExpr(DRIVER.key, "first_row_no AS stored_row_no")
-        firsts = first_rows(batch, table.keys, "first_row_no", batch.columns[1:])
+        firsts = first_rows(batch, table.keys, "first_row_no", [*DRIVER.attributes, "first_row_no"])
+        compared = lookup(firsts, stored, table.keys, null_safe=True)
         # Known drivers come with every delivery. Leaving out those that do not change spares their segments.
-        earlier = lookup(firsts, stored, table.keys, null_safe=True).where("(stored_row_no <= first_row_no) IS NOT TRUE")
-        table.merge(earlier.drop("stored_row_no"))
+        table.merge(compared.where("stored_row_no IS NULL OR first_row_no < stored_row_no").drop("stored_row_no"))
 
     run_available(entries, warehouse, table.name, upsert)
     # A blank row stays stored, since it must go on outranking later rows without a key.

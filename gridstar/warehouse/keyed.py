@@ -37,6 +37,7 @@ class KeyedTable(Table):
         self._staging = warehouse.folder / "_staging" / name
 
     def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all earlier ones, with each key in a single segment."""
         rows = self._checked(rows)
         self.recover()
         count = min(math.ceil(source_bytes(rows) / _SEGMENT_BYTES), _MAX_LOAD_SEGMENTS)
@@ -65,7 +66,7 @@ class KeyedTable(Table):
         rows = self._checked(rows)
         self.recover()
         if not _segments_in(self.folder):
-            self.append(rows)
+            self._overwrite(rows.withColumn(SEGMENT, F.lit(0)), "dynamic")
             return
         with Scratch(self.spark) as scratch:
             rows = scratch.keep(rows)
@@ -97,12 +98,15 @@ class KeyedTable(Table):
         stage.file_system.delete(stage.path, True)
 
     def recover(self) -> None:
-        """Finish a revision that an earlier job staged completely but did not see through."""
+        """Finish what an earlier job did not see through: a staged revision, or entering a segment in the catalog."""
         for name in self._staging.names():
             stage = self._staging / name
             if (stage / _READY).exists() and not (stage / _APPLIED).exists():
                 self._apply(stage)
                 (stage / _APPLIED).touch()
+        entered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+        if any(f"{SEGMENT}={segment}" not in entered for segment in _segments_in(self.folder)):
+            self.spark.catalog.recoverPartitions(self.identifier)
 
     def _apply(self, stage: Location) -> None:
         staged = self.spark.read.schema(self.spark.table(self.identifier).schema).parquet(str(stage))

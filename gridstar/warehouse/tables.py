@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gridstar.functions.values import quoted
 from gridstar.storage import Location, new_folder
 
-# The partition column of tables that are revised in place. Readers never see it.
+# The partition column of tables that are revised in place. ``read`` leaves it out.
 SEGMENT = "load_segment"
 
 
@@ -85,7 +85,9 @@ class Table:
         """The current rows."""
         if not self.exists():
             raise LookupError(f"the warehouse has no table {self.name}")
-        return self._stored().drop(SEGMENT)
+        # Micro-batches write through a session of their own, which leaves this one's file listing out of date.
+        self.spark.catalog.refreshTable(self.identifier)
+        return self.spark.table(self.identifier).drop(SEGMENT)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier ones."""
@@ -97,11 +99,6 @@ class Table:
         statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({definitions}) USING parquet {partitioning}"
         self.spark.sql(statement + " LOCATION {at}", at=str(self.folder))
 
-    def _stored(self) -> DataFrame:
-        # Micro-batches write through a session of their own, which leaves this one's file listing out of date.
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
-
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, once the table exists and the names and types agree."""
         self.ensure(rows.schema)

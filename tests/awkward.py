@@ -8,13 +8,17 @@ from datetime import date, timedelta
 
 from gridstar.sources.schemas import NUMBER, SCHEMAS, TEXT
 
-JUNK = ["", " ", "\\N", "a\\Nb", "nan", 'say "no", twice', "two\nlines", "dos\r\nline", "\r", "<&amp;>", "_x0041_", "\x01", "ﬁn", "😀"]
-ODD_TIMES = ["TBC", "2019-02-30", "2019-03-10 10:00:00", "2019-03-10T25:00:00", "2019-03-10\n", "2099-12-31", "1950-05-13",
-             "2018-11-04", "2018-11-04T00:30:00Z", "2019-03-10Z", "2019-3-1"]
-ODD_NUMBERS = ["4.0", "4.5", " 7 ", "+3", "-0", "1e3", "DSQ", "181,250", "1.", ".5", "1\n", "٣", "1" * 18, "1" * 19, "01", "1.0"]
-ODD_DURATIONS = ["+1 Lap", "1:27.452", "+1:02:03.400", "12.5+", "+ 1 : 2.5 ", "+0.0000005", "+0.0000004999999999999", "+1234567",
-                 "999999:999999:999999.9999999", "100:00:00", "++5", "+5.", "+5\n", "0:0:0", "+"]
-ODD_MONTHS = ["2005-13", "2005-00", "2005-1", "03/2007", "2005-03-01", " 2005-03", "1999-12", "2024-01", "2005-03\n"]
+JUNK = '| |\\N|a\\Nb|nan|say "no", twice|two\nlines|dos\r\nline|\r|<&amp;>|_x0041_|\x01|ﬁn|😀'.split("|")
+ODD_TIMES = (
+    "TBC|2019-02-30|2019-03-10 10:00:00|2019-03-10T25:00:00|2019-03-10\n|2099-12-31|1950-05-13|"
+    "2018-11-04|2018-11-04T00:30:00Z|2019-03-10Z|2019-3-1"
+).split("|")
+ODD_NUMBERS = f"4.0|4.5| 7 |+3|-0|1e3|DSQ|181,250|1.|.5|1\n|٣|{'1' * 18}|{'1' * 19}|01|1.0".split("|")
+ODD_DURATIONS = (
+    "+1 Lap|1:27.452|+1:02:03.400|12.5+|+ 1 : 2.5 |+0.0000005|+0.0000004999999999999|+1234567|"
+    "999999:999999:999999.9999999|100:00:00|++5|+5.|+5\n|0:0:0|+"
+).split("|")
+ODD_MONTHS = "2005-13|2005-00|2005-1|03/2007|2005-03-01| 2005-03|1999-12|2024-01|2005-03\n".split("|")
 ODD_BY_COLUMN = {
     **dict.fromkeys(["race_date", "scheduled", "scheduled_end"], ODD_TIMES),
     **dict.fromkeys(["finish_position", "fastest_lap", "fastest_lap_speed"], ODD_NUMBERS),
@@ -26,85 +30,131 @@ ODD_BY_COLUMN = {
 ALWAYS_FILLED = {"row_no", "drop_date", "race_id", "driver_id", "constructor_id", "series_code", "performance_key"}
 
 TEAMS = ["Zorvane Works", "Zorvane Works", "Équipe Belmor", 'Tal, "Ltd."', " Spaced ", "Aldrevo", "Rev"]
-PEOPLE = [("Núñez", "Ana"), ("O'Dal", "Bo"), ("Мирон", "Лев"), ("Vek", "Cy"), ("Vek", "Cy"), ("Orr", "Di"), ("Ulm", "Ed"), ("Yar", "Flo")]
+PEOPLE = ["Núñez, Ana", "O'Dal, Bo", "Мирон, Лев", "Vek, Cy", "Vek, Cy", "Orr, Di", "Ulm, Ed", "Yar, Flo"]
 RESPELLED = ["Nunez, Ana", "Núñez, Ana", "BO O DAL", "лев мирон", "Orr, D."]
 RACES = 60
 
 
 def awkward_inputs(seed: int) -> dict[str, list[dict]]:
-    """Every input by name, as rows of values."""
-    chance = random.Random(seed)
-    tables = {name: [] for name in SCHEMAS}
-    tables["constructors"] = [
-        {"constructor_id": 90 - 7 * no, "constructor_name": name, "nationality": "Balbevia", "url": "x", "constructor_ref": "x"}
-        for no, name in enumerate([*TEAMS, "rev", "New A", "New B", "New A", "Jorvalle", "New C", "New D", "New E"])
-    ]
-    tables["drivers"] = [
-        {"driver_id": no - 3, "surname": PEOPLE[no % 8][0], "forename": PEOPLE[no % 8][1]} for no in range(32)
-    ]
-    for year in range(2005, 2024):
-        times = {"scheduled": f"{year}-03-01T08:00:00+09:00", "scheduled_end": f"{year + year % 2}-01-01T00:30:00-03:00"}
-        tables["seasons"].append({"season_key": f"s{year}", "description": f"Season {year}", **times})
+    """Every input by name, as rows of values. A row may carry more values than its input has columns."""
+    world = _World(random.Random(seed))
+    world.add_registers()
     for race in range(RACES):
-        _add_race(tables, race, chance)
-    for _ in range(300):
-        month = f"{chance.choice([2005, 2007, 2012, 2019, 2021, 2022, 2023])}-{chance.randint(1, 12):02d}"
-        row = {"team_name": chance.choice([*TEAMS, "Typo"]), "series_code": "A", "points_month": month}
-        tables["points_corrections"].append({**row, "points": chance.randint(0, 40) / 2})
-    return {name: _spoil(name, rows, chance) for name, rows in tables.items()}
-
-
-def _add_race(tables: dict[str, list[dict]], race: int, chance: random.Random) -> None:
-    day = date(chance.choice([2007, 2012, 2018, 2019, 2019, 2021]), chance.randint(2, 11), chance.choice([1, 2, 4, 15]))
-    keys = {"race_key": f"r{race}", "season_key": f"s{day.year}", "venue_key": f"v{race % 7}", "race_id": 500 - race}
-    keys["series_code"] = chance.choice("AAB")
-    start = f"{day - timedelta(2)}{chance.choice(['', 'T09:30:00', 'T23:00:00-07:00'])}"
-    tables["races"].append({**keys, "race_date": str(day + timedelta(chance.choice([0, 0, 0, 0, 1, 2, -3])))})
-    tables["season_races"].append({**keys, "scheduled": start, "scheduled_end": str(day)})
-    venue = {name: f"{name} {race % 7 % size}" for name, size in [("venue_name", 7), ("city", 7), ("country", 3)]}
-    venue.update(country_code=f"X{race % 7 % 3}", coordinates="1,2", venue_length=chance.randint(3000, 7000) * 1.0)
-    tables["race_venues"].append({**keys, **venue, **{n: chance.randint(3, 70) for n in ("curves_left", "curves_right", "laps")}})
-    for kind in ("Practice", "Race"):
-        weather = {name: chance.randint(10, 60) for name in ("air_temperature", "track_temperature", "humidity")}
-        session = {**keys, "event_key": f"e{race}{kind}", "description": kind, "status": chance.choice(["Finished", "Out"])}
-        times = {"scheduled": f"{day}T00:10:00+12:00", "scheduled_end": f"{day}T16:00:00Z"}
-        tables["race_sessions"].append({**session, **weather, **times, "weather": chance.choice(["sunny", "wet"])})
-        for place, person in enumerate(chance.sample(range(8), 8), 1):
-            team = chance.choice([0, person % len(TEAMS)])
-            car = {**session, "team_key": f"ev:team:{team}", "driver_key": f"d{person}-{race % 3}"}
-            car.update(grid=max(0, place + chance.randint(-2, 2)), laps=chance.randint(50, 52), pitstop_count=chance.randint(0, 3))
-            car.update(fastest_lap_time=f"1:{chance.randint(100, 400)}", points=chance.choice([8.0, 4.0]) / place)
-            name = chance.choice(RESPELLED) if chance.random() < 0.2 else ", ".join(PEOPLE[person])
-            driver = {"driver_name": name, "driver_gender": "fm"[person % 2], "driver_nationality": f"N{person % 3}"}
-            tables["session_entries"].append({**car, **driver, "driver_country_code": "X", "finish_position": place})
-            if kind == "Race":
-                _add_result(tables, car, place, team, person + 8 * chance.choice([race % 3] * 30 + [3]), chance)
-
-
-def _add_result(tables: dict[str, list[dict]], car: dict, place: int, team: int, driver: int, chance: random.Random) -> None:
-    speed, lap = chance.randint(1500, 1520) / 8, str(chance.randint(1, 4))
-    time = f"1:{chance.randint(10, 59)}:07.003" if place == 1 else f"+{place * 11}.{chance.randint(0, 999)}"
-    result = {**car, "driver_id": driver - 3, "constructor_id": 90 - 7 * chance.choice([team] * 9 + [8, 99])}
-    result.update(finish_position=str(chance.choice([place] * 9 + [1])), race_time=time, laps=chance.choice([car["laps"], 51]))
-    tables["race_results"].append({**result, "fastest_lap": lap, "fastest_lap_speed": str(speed)})
-    home = {"team_gender": "mixed", "team_nationality": f"N{team % 2}", "team_country_code": f"X{team % 2}"}
-    tables["race_teams"].append({**car, **home, "team_name": TEAMS[team]})
-    fact = {**car, "performance_key": car["race_key"] + car["driver_key"][:2], "total_race_time": time}
-    fact.update(final_position=place + 3 * (team == 0), grid_position=car["grid"], total_laps=car["laps"])
-    tables["stored_facts"].append({**fact, "fastest_lap": lap, "fastest_lap_speed": speed})
-
-
-def _spoil(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
-    """Re-send some rows, corrupt some cells, and give the rows a file order unlike their physical one."""
-    if name not in ("constructors", "drivers"):
-        rows = rows + chance.sample(rows, len(rows) // 6)
-    spoiled = []
-    for row_no, row in zip(chance.sample(range(10 * len(rows)), len(rows)), rows):
-        row = {**row, "row_no": row_no, "drop_date": date(2020, 1, 1) + timedelta(chance.randint(0, 8))}
-        for field in SCHEMAS[name]:
-            typical = field.name in ODD_BY_COLUMN and field.dataType == TEXT and name not in ("stored_facts", "seasons")
-            if field.name not in ALWAYS_FILLED and chance.random() < (0.1 if typical else 0.02):
-                junk = {TEXT: [*JUNK, *ODD_BY_COLUMN.get(field.name, []) * 2], NUMBER: [float("nan")]}.get(field.dataType)
-                row[field.name] = chance.choice(junk) if junk and chance.random() < 0.75 else None
-        spoiled.append(row)
-    return spoiled
+        world.add_race(race)
+    world.add_corrections()
+    return {name: world.spoiled(name) for name in SCHEMAS}
+
+
+class _World:
+    """Races as both feeds and the stored facts would describe them."""
+
+    def __init__(self, chance: random.Random):
+        self.chance, self.pick, self.between = chance, chance.choice, chance.randint
+        self.tables = {name: [] for name in SCHEMAS}
+
+    def add(self, table: str, shared: dict | None = None, **values) -> None:
+        self.tables[table].append({**(shared or {}), **values})
+
+    def add_registers(self) -> None:
+        details = {"nationality": "Balbevia", "url": "x", "constructor_ref": "x"}
+        for no, name in enumerate([*TEAMS, "rev", "New A", "New B", "New A", "Jorvalle", "New C", "New D", "New E"]):
+            self.add("constructors", details, constructor_id=90 - 7 * no, constructor_name=name)
+        for no in range(32):
+            surname, forename = PEOPLE[no % 8].split(", ")
+            self.add("drivers", driver_id=no - 3, surname=surname, forename=forename)
+        for year in range(2005, 2024):
+            start, end = f"{year}-03-01T08:00:00+09:00", f"{year + year % 2}-01-01T00:30:00-03:00"
+            self.add("seasons", season_key=f"s{year}", description=f"Season {year}", scheduled=start, scheduled_end=end)
+
+    def add_corrections(self) -> None:
+        for _ in range(300):
+            month = f"{self.pick([2005, 2007, 2012, 2019, 2021, 2022, 2023])}-{self.between(1, 12):02d}"
+            team, points = self.pick([*TEAMS, "Typo"]), self.between(0, 40) / 2
+            self.add("points_corrections", team_name=team, series_code="A", points_month=month, points=points)
+
+    def add_race(self, race: int) -> None:
+        day = date(self.pick([2007, 2012, 2018, 2019, 2019, 2021]), self.between(2, 11), self.pick([1, 2, 4, 15]))
+        venue = race % 7
+        keys = dict(race_key=f"r{race}", season_key=f"s{day.year}", venue_key=f"v{venue}", race_id=500 - race)
+        keys["series_code"] = self.pick("AAB")
+        start = f"{day - timedelta(2)}{self.pick(['', 'T09:30:00', 'T23:00:00-07:00'])}"
+        self.add("races", keys, race_date=str(day + timedelta(self.pick([0, 0, 0, 0, 1, 2, -3]))))
+        self.add("season_races", keys, scheduled=start, scheduled_end=str(day))
+        self.add(
+            "race_venues",
+            keys,
+            venue_name=f"venue_name {venue}",
+            city=f"city {venue}",
+            country=f"country {venue % 3}",
+            country_code=f"X{venue % 3}",
+            coordinates="1,2",
+            venue_length=float(self.between(3000, 7000)),
+            **{name: self.between(3, 70) for name in ("curves_left", "curves_right", "laps")},
+        )
+        for kind in ("Practice", "Race"):
+            weather = {name: self.between(10, 60) for name in ("air_temperature", "track_temperature", "humidity")}
+            session = dict(keys, event_key=f"e{race}{kind}", description=kind, status=self.pick(["Finished", "Out"]))
+            times = {"scheduled": f"{day}T00:10:00+12:00", "scheduled_end": f"{day}T16:00:00Z"}
+            self.add("race_sessions", session, **weather, **times, weather=self.pick(["sunny", "wet"]))
+            for place, person in enumerate(self.chance.sample(range(8), 8), 1):
+                self.add_car(session, place, person, era=race % 3)
+
+    def add_car(self, session: dict, place: int, person: int, era: int) -> None:
+        """An entry and, in a race, its result and stored fact. A person has another key and id in each era."""
+        team = self.pick([0, person % len(TEAMS)])
+        car = dict(
+            session,
+            team_key=f"ev:team:{team}",
+            driver_key=f"d{person}-{era}",
+            grid=max(0, place + self.between(-2, 2)),
+            laps=self.between(50, 52),
+            pitstop_count=self.between(0, 3),
+            fastest_lap_time=f"1:{self.between(100, 400)}",
+            points=self.pick([8.0, 4.0]) / place,
+        )
+        name = self.pick(RESPELLED) if self.chance.random() < 0.2 else PEOPLE[person]
+        origin = dict(driver_gender="fm"[person % 2], driver_nationality=f"N{person % 3}", driver_country_code="X")
+        self.add("session_entries", car, driver_name=name, finish_position=place, **origin)
+        if session["description"] != "Race":
+            return
+        driver_id = person + 8 * self.pick([era] * 30 + [3]) - 3
+        speed, car["fastest_lap"] = self.between(1500, 1520) / 8, str(self.between(1, 4))
+        time = f"1:{self.between(10, 59)}:07.003" if place == 1 else f"+{place * 11}.{self.between(0, 999)}"
+        self.add(
+            "race_results",
+            car,
+            driver_id=driver_id,
+            constructor_id=90 - 7 * self.pick([team] * 9 + [8, 99]),
+            finish_position=str(self.pick([place] * 9 + [1])),
+            laps=self.pick([car["laps"], 51]),
+            race_time=time,
+            fastest_lap_speed=str(speed),
+        )
+        home = dict(team_gender="mixed", team_nationality=f"N{team % 2}", team_country_code=f"X{team % 2}")
+        self.add("race_teams", car, team_name=TEAMS[team], **home)
+        self.add(
+            "stored_facts",
+            car,
+            performance_key=f"{car['race_key']}d{person}",
+            final_position=place + 3 * (team == 0),
+            grid_position=car["grid"],
+            total_laps=car["laps"],
+            total_race_time=time,
+            fastest_lap_speed=speed,
+        )
+
+    def spoiled(self, table: str) -> list[dict]:
+        """The table with some rows re-sent, some cells corrupted, and a file order unlike its physical one."""
+        rows, spoiled = self.tables[table], []
+        if table not in ("constructors", "drivers"):
+            rows = rows + self.chance.sample(rows, len(rows) // 6)
+        for row_no, row in zip(self.chance.sample(range(10 * len(rows)), len(rows)), rows):
+            row = {**row, "row_no": row_no, "drop_date": date(2020, 1, 1) + timedelta(self.between(0, 8))}
+            for column in SCHEMAS[table]:
+                odd = ODD_BY_COLUMN.get(column.name, []) if column.dataType == TEXT else []
+                share = 0.1 if odd and table not in ("stored_facts", "seasons") else 0.02
+                if column.name not in ALWAYS_FILLED and self.chance.random() < share:
+                    junk = {TEXT: JUNK + odd * 2, NUMBER: [float("nan")]}.get(column.dataType)
+                    row[column.name] = self.pick(junk) if junk and self.chance.random() < 0.75 else None
+            spoiled.append(row)
+        return spoiled

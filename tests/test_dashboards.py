@@ -15,14 +15,22 @@ def crowded(tmp_path_factory):
     """Groups too large for a sketch to hold exactly."""
     speeds = np.random.default_rng(0).gamma(9, 20, 60_000)
     facts = [
-        dict(season_key=f"s{no % 3}", total_race_time=str(no % 50_000), driver_key=str(no % 5000), fastest_lap_speed=speed)
+        {
+            "season_key": f"s{no % 3}",
+            "total_race_time": str(no % 50_000),
+            "driver_key": str(no % 5000),
+            "fastest_lap_speed": speed,
+        }
         for no, speed in enumerate(speeds)
     ]
-    return write_inputs(tmp_path_factory.mktemp("crowded"), stored_facts=facts, seasons=[dict(season_key="s0", description="S")])
+    seasons = [{"season_key": "s0", "description": "S"}]
+    return write_inputs(tmp_path_factory.mktemp("crowded"), stored_facts=facts, seasons=seasons)
 
 
 @pytest.mark.parametrize("name", ["team_dashboard", "driver_dashboard"])
-@pytest.mark.parametrize(("team", "season"), [('Tal, "Ltd."', "Season 2012"), ("Rev", "no season"), ("rev", "Season 2019")])
+@pytest.mark.parametrize(
+    ("team", "season"), [('Tal, "Ltd."', "Season 2012"), ("Rev", "no season"), ("rev", "Season 2019")]
+)
 def test_one_choice_drives_all_sheets(spark, awkward, name, team, season):
     statement = STATEMENTS[name].replace("Season 2021", "Season 2019").replace("Season 2019", season)
     chosen = getattr(queries, name)(spark, awkward, team, season)

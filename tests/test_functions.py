@@ -29,8 +29,8 @@ def test_durations_are_parsed_exactly(spark):
         "+0.0000004" + "9" * 60: 0,
         "999999:999999:999999.9999995": 999_999 * 3660 * 10**6 + 10**12,
     }
-    unreadable = ["1:27.452", "+1:02:03.400", "+1 Lap", "\\N", "", "+", "+5.", "+.5", "+1234567", "+5\n", "+٣", "-1:0:0"]
-    unreadable += [f"{10**18}:0:0"]
+    unreadable = ["1:27.452", "+1:02:03.400", "+1 Lap", "\\N", "", "+", "+5.", "+.5"]
+    unreadable += ["+1234567", "+5\n", "+٣", "-1:0:0", f"{10**18}:0:0"]
     check(spark, parse_duration(F.col("value")), {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -82,7 +82,8 @@ def test_id_numbers(spark):
 
 def test_folded_names(spark):
     same = dict.fromkeys(["Núñez, Ana", "Núñez, Ana", "ANA  nunez.", "ana-Nuñez2"], "ana nunez")
-    check(spark, folded_name("value"), {**same, "Nunez, A.": "a nunez", "Йов, Лев": "иов лев", ", 12": None, "": None})
+    others = {"Nunez, A.": "a nunez", "Йов, Лев": "иов лев", ", 12": None, "": None}
+    check(spark, folded_name("value"), {**same, **others})
 
 
 def test_joined_text(spark):

@@ -93,11 +93,13 @@ def test_the_report_holds_the_figures_of_its_five_queries(spark, awkward):
         return run_sql(STATEMENTS[name], awkward).df()
 
     correlations = stated("weather_pitstop_correlation")
+    pairs = correlations.column_a + ":" + correlations.column_b
     model = finish.finish_regression(spark, awkward).where("kept").toPandas()
+    summary = finish.ols_fit_summary(spark, awkward).toPandas()
     sections = {
-        "weather_pitstop_correlation": correlations.set_index(correlations.column_a + ":" + correlations.column_b)[["correlation"]],
+        "weather_pitstop_correlation": correlations.set_index(pairs)[["correlation"]],
         "finish_regression": model.set_index("feature")[["coefficient", "std_error", "p_value"]],
-        "ols_fit_summary": finish.ols_fit_summary(spark, awkward).toPandas().set_axis(["model"])[["row_count", "r2", "adj_r2"]],
+        "ols_fit_summary": summary.set_axis(["model"])[["row_count", "r2", "adj_r2"]],
         "grid_pitstop_fits": stated("grid_pitstop_fits").set_index("predictor")[["intercept", "slope"]],
         "monthly_points_export": stated("monthly_points_export").groupby("year_month")[["points"]].sum(),
     }

@@ -17,15 +17,14 @@ from gridstar.operators.intervals import interval_first_match
 from gridstar.operators.ordering import number_rows
 from gridstar.operators.profiling import infer_types
 from gridstar.sources.literals import literal_rows
-from tests.support import assert_same_rows, executed_plan, rows_of, settings
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_interval_matches_equal_a_plain_range_join(spark):
     chance = random.Random(0)
-    times = [
-        datetime(1970, 1, 1) + timedelta(seconds=chance.choice([-1, 1]) * 2 ** chance.randint(0, 35) + chance.randint(-2, 2))
-        for _ in range(150)
-    ]
+    # Times beside powers of two lie on the edges of cells at every level.
+    seconds = [chance.choice([-1, 1]) * 2 ** chance.randint(0, 35) + chance.randint(-2, 2) for _ in range(150)]
+    times = [datetime(1970, 1, 1) + timedelta(seconds=offset) for offset in seconds]
 
     def time():
         return chance.choice([*times, None])
@@ -35,7 +34,8 @@ def test_interval_matches_equal_a_plain_range_join(spark):
     intervals += [(900 + no, "a", at, at) for no, at in enumerate(times)]
     expected = []
     for no, key, start, end in intervals:
-        inside = [order for own, at, order, _ in points if None not in (key, at, start, end) and own == key and start <= at <= end]
+        own = [(at, order) for of, at, order, _ in points if of == key and None not in (key, at, start, end)]
+        inside = [order for at, order in own if start <= at <= end]
         expected.append((no, key, start, end, -min(inside) if inside else None, len(inside)))
     matched = interval_first_match(
         literal_rows(spark, intervals, "no int, key string, opens timestamp_ntz, closes timestamp_ntz"),

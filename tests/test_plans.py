@@ -34,7 +34,7 @@ def hot(tmp_path_factory):
     for name, rows in tables.items():
         copies = 20_000 if name in ("stored_facts", "session_entries", "race_results") else 1
         filled = next(row for row in rows if None not in row.values())
-        rows += [{**filled, **row, **dict.fromkeys(["row_no", "points", "final_position"], -no - 1)} for no in range(copies)]
+        rows += [{**filled, **row, "row_no": no, "points": no, "final_position": no} for no in range(-copies, 0)]
     return write_inputs(tmp_path_factory.mktemp("hot"), **tables)
 
 

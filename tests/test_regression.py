@@ -51,11 +51,10 @@ def dense_estimates(features: pd.DataFrame, target: np.ndarray) -> dict[str, tup
     design = with_ones(features)
     spare, solver = len(design) - design.shape[1], np.linalg.pinv(design)
     errors = np.sqrt(np.sum(solver**2, axis=1) * np.sum(residuals(design, target) ** 2) / spare)
-    reach = t_critical(0.05, spare)
-    return {
-        name: (weight, error, weight / error, t_tails(weight / error, spare), weight - reach * error, weight + reach * error)
-        for name, weight, error in zip(["const", *features], solver @ target, errors)
-    }
+    weights, reach = solver @ target, t_critical(0.05, spare) * errors
+    p_values = [t_tails(value, spare) for value in weights / errors]
+    figures = zip(weights, errors, weights / errors, p_values, weights - reach, weights + reach)
+    return dict(zip(["const", *features], figures))
 
 
 def assert_lasso_optimum(features: pd.DataFrame, target: np.ndarray, weights: dict[str, float], penalty: float):
@@ -78,7 +77,7 @@ def named(fit) -> dict[str, float]:
 def test_design_features_describe_the_dense_encoding(spark, folder):
     features, _, _ = dense_design(folder)
     expected = [
-        (name, name.split("=")[0], name.split("=", 1)[1] if "=" in name else None, int((values != 0).sum()), values.mean())
+        (name, *(name.split("=", 1) if "=" in name else (name, None)), int((values != 0).sum()), values.mean())
         for name, values in features.items()
     ]
     assert_same_rows(rows_of(queries.design_features(spark, folder)), expected)
@@ -99,7 +98,8 @@ def test_lasso_selection_and_the_final_model(spark, folder):
     left = residuals(with_ones(kept), target)
     (n, k), rss, tss = kept.shape, left @ left, np.sum((target - target.mean()) ** 2)
     f_value, likelihood = (tss - rss) / k / (rss / (n - k - 1)), -n / 2 * (math.log(2 * math.pi * rss / n) + 1)
-    fit = (n, k, n - k - 1, 1 - rss / tss, 1 - rss / tss * (n - 1) / (n - k - 1), f_value, f_tail(f_value, k, n - k - 1))
+    spare = n - k - 1
+    fit = (n, k, spare, 1 - rss / tss, 1 - rss / tss * (n - 1) / spare, f_value, f_tail(f_value, k, spare))
     criteria = (likelihood, 2 * (k + 1) - 2 * likelihood, math.log(n) * (k + 1) - 2 * likelihood)
     assert_same_rows(rows_of(queries.ols_fit_summary(spark, folder)), [fit + criteria], 1e-8)
 
@@ -120,14 +120,16 @@ def test_lasso_path_trades_fit_for_sparsity(spark, awkward):
     weights = pd.Series(dict(rows_of(queries.lasso_selection(spark, awkward))))
     slopes = weights.drop("const")
     error = np.mean((target - weights["const"] - features[slopes.index] @ slopes) ** 2)
-    assert tuple(path.loc[0.3]) == pytest.approx((len(slopes), slopes.abs().sum(), error, error / 2 + 0.3 * slopes.abs().sum()))
+    norm = slopes.abs().sum()
+    assert tuple(path.loc[0.3]) == pytest.approx((len(slopes), norm, error, error / 2 + 0.3 * norm))
 
 
 def test_numeric_predictors(spark, folder):
     features, target, _ = dense_design(folder)
     numeric = features[[name for name in features if "=" not in name]]
     assert numeric.shape[1] == 11
-    vif = [(name, dense_vif(numeric, name), dense_vif(numeric, name, True), dense_vif(numeric, name) <= 7) for name in numeric]
+    plain = {name: dense_vif(numeric, name) for name in numeric}
+    vif = [(name, value, dense_vif(numeric, name, True), value <= 7) for name, value in plain.items()]
     assert_same_rows(rows_of(queries.numeric_vif(spark, folder)), vif, 1e-7)
     estimates = [(name, *figures) for name, figures in dense_estimates(numeric, target).items()]
     assert_same_rows(rows_of(queries.ols_coefficients(spark, folder)), estimates, 1e-7)

@@ -27,8 +27,10 @@ OFFICE = "http://schemas.openxmlformats.org"
 def write_workbook(path: Path, rows: str, strings: str = "", properties: str = "") -> None:
     """A workbook whose first sheet is stored second, beside one that must be ignored."""
     main, links = f'xmlns="{OFFICE}/spreadsheetml/2006/main"', f"{OFFICE}/officeDocument/2006/relationships"
-    targets = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml"), ("sharedStrings", "s.xml")]
-    related = "".join(f'<Relationship Id="r{no}" Type="{links}/{kind}" Target="{to}"/>' for no, (kind, to) in enumerate(targets))
+    parts = {"worksheets/sheet1.xml": "worksheet", "/xl/worksheets/sheet2.xml": "worksheet", "s.xml": "sharedStrings"}
+    related = "".join(
+        f'<Relationship Id="r{no}" Type="{links}/{parts[part]}" Target="{part}"/>' for no, part in enumerate(parts)
+    )
     sheets = '<sheets><sheet name="data" sheetId="2" r:id="r1"/><sheet name="other" sheetId="1" r:id="r0"/></sheets>'
     with zipfile.ZipFile(path, "w") as archive:
         archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}">{properties}{sheets}</workbook>')
@@ -77,7 +79,8 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
         "<si><r><t>ri</t></r><r><t>ch_x000D__x005F_x0041_</t></r><rPh><t>ignored</t></rPh></si>"
     )
     rows = text_row("note", "extra", "no", "held", "day") + (
-        '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2"><v>9007199254740993</v></c><c r="D2"><v>44283.625</v></c></row>'
+        '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2"><v>9007199254740993</v></c>'
+        '<c r="D2"><v>44283.625</v></c></row>'
         '<row r="3"><c r="B3"/></row>'
         '<row r="5"><c r="C5"><v>-4.0</v></c><c r="D5" t="e"><v>#N/A</v></c><c r="E5" t="d"><v>2020-02-29</v></c></row>'
         '<row><c t="s"><v>1</v></c><c/><c><f>1+1</f><v>2</v></c><c r="AA6"><v>7</v></c></row>'
@@ -98,7 +101,11 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("rows", "problem"),
-    [(None, "BadZipFile"), (text_row("no"), "lacks the columns note"), (text_row("no", "note") + text_row("4.5"), "whole")],
+    [
+        (None, "BadZipFile"),
+        (text_row("no"), "lacks the columns note"),
+        (text_row("no", "note") + text_row("4.5"), "not a whole number"),
+    ],
 )
 def test_a_bad_workbook_names_its_input_and_its_file(spark, tmp_path, rows, problem):
     path = tmp_path / "bad.xlsx"
@@ -138,7 +145,10 @@ def test_a_manifest_adapts_files_with_other_headers_and_no_row_numbers(spark, tm
 def test_a_manifest_s_control_totals(spark, tmp_path):
     (tmp_path / "a.csv").write_text('no,note\n1,\\N\n,""\n3," 😀\n"\n')
     write_workbook(tmp_path / "b.xlsx", text_row("no", "note"))
-    manifest = [Source("a", str(tmp_path / "a.csv"), "csv", NOTES), Source("b", str(tmp_path / "b.xlsx"), "excel", NOTES)]
+    manifest = [
+        Source("a", str(tmp_path / "a.csv"), "csv", NOTES),
+        Source("b", str(tmp_path / "b.xlsx"), "excel", NOTES),
+    ]
     assert rows_of(audit_manifest(spark, manifest)) == [
         ("a", "no", "csv", 3, 2, None),
         ("a", "note", "csv", 3, 2, 5),

@@ -7,14 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridstar.cli import main
 from gridstar.plans import definitions
 from gridstar.plans.model.facts import FactBuilder
+from gridstar.plans.model.star import Star
 from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
 from gridstar.storage import Scratch
 from gridstar.streaming.drivers import update_driver_dim
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.streaming.results import load_results, update_monthly_points, update_race_times
+from gridstar.warehouse import keyed
 from gridstar.warehouse.keyed import KeyedTable
 from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, input_frame, reopened, rows_of
 
@@ -62,6 +65,7 @@ def test_a_job_ends_with_the_batch_result(spark, warehouse, tmp_path, awkward, m
 
 
 def test_daily_facts_end_with_the_batch_result(spark, warehouse, tmp_path, awkward, monkeypatch):
+    monkeypatch.setattr(keyed, "_FEW_SEGMENTS", 1)
     inputs = InputFolder(spark, awkward)
     entries, results = inputs["session_entries"], inputs["race_results"]
     with Scratch(spark) as scratch:
@@ -81,9 +85,18 @@ def test_daily_facts_end_with_the_batch_result(spark, warehouse, tmp_path, awkwa
         assert_matches_sql(run(), STATEMENTS["fact_build"], awkward)
 
 
+def test_the_command_line_follows_deliveries_to_a_whole_star(spark, warehouse, tmp_path, awkward):
+    inputs = InputFolder(spark, awkward)
+    inboxes = [deliver(inputs[name], tmp_path / name / "all") for name in ("session_entries", "race_results")]
+    main(["--warehouse", str(warehouse.folder), "follow-star", awkward, *inboxes])
+    joined = f"WITH stored_facts AS ({STATEMENTS['fact_build']}) SELECT * FROM ({STATEMENTS['star_join']})"
+    assert_matches_sql(Star.stored(warehouse).joined(), joined, awkward)
+
+
 def test_a_late_winner_revises_the_race(spark, warehouse, tmp_path):
     def arrive(row_no, position, time):
-        rows = input_frame(spark, "race_results", [dict(row_no=row_no, race_id=1, finish_position=position, race_time=time)])
+        result = dict(row_no=row_no, race_id=1, finish_position=position, race_time=time)
+        rows = input_frame(spark, "race_results", [result])
         times = update_race_times(deliver(rows, tmp_path / "inbox" / str(row_no)), warehouse)
         return dict(rows_of(times.select("row_no", "total_race_time")))
 
@@ -94,11 +107,12 @@ def test_a_late_winner_revises_the_race(spark, warehouse, tmp_path):
 
 def test_later_rows_of_known_drivers_rewrite_nothing(spark, warehouse, tmp_path):
     def arrive(name, *rows):
-        return update_driver_dim(deliver(input_frame(spark, "session_entries", rows), tmp_path / "inbox" / name), warehouse)
+        inbox = deliver(input_frame(spark, "session_entries", rows), tmp_path / "inbox" / name)
+        return update_driver_dim(inbox, warehouse)
 
     arrive("first", dict(row_no=1), dict(row_no=2, driver_key="d"))
     files = data_files(tmp_path / "warehouse" / "driver_dim")
-    drivers = arrive("second", dict(row_no=3, driver_name="no key"), dict(row_no=4, driver_key="d", driver_name="later"))
+    drivers = arrive("second", dict(row_no=3, driver_name="A"), dict(row_no=4, driver_key="d", driver_name="B"))
     assert rows_of(drivers) == [("d", None, None, None, None, 2)]
     assert data_files(tmp_path / "warehouse" / "driver_dim") == files
 
@@ -108,7 +122,7 @@ def test_monthly_points_count_a_result_once_in_the_month_of_its_race(spark, ware
     races = input_frame(spark, "races", [dict(race_id=race, race_date=day) for race, day in dates])
 
     def arrive(name, *results):
-        rows = [dict(race_id=race, driver_id=driver, constructor_id=7, points=points) for race, driver, points in results]
+        rows = [dict(zip(("race_id", "driver_id", "points"), result), constructor_id=7) for result in results]
         inbox = deliver(input_frame(spark, "race_results", rows), tmp_path / "inbox" / name)
         return update_monthly_points(inbox, races, reopened(warehouse))
 

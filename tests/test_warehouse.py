@@ -41,10 +41,10 @@ def test_tables_are_known_to_sql_by_name(spark, tmp_path):
 def test_a_load_of_other_columns_or_types_is_refused(spark, warehouse):
     table, load = by_race(warehouse), laps(spark, ("a", 1))
     table.append(load)
-    for other in (load.drop("laps"), load.selectExpr("race", "double(laps) AS laps"), load.selectExpr("*", "1 AS laps2")):
+    for columns in (["race"], ["race", "double(laps) AS laps"], ["*", "1 AS laps2"]):
         for write in (table.append, table.replace, table.merge):
             with pytest.raises(SchemaMismatch, match="laps"):
-                write(other)
+                write(load.selectExpr(*columns))
     assert rows_of(table.read()) == [("a", 1)]
     with pytest.raises(LookupError, match="absent"):
         warehouse.read("absent")
@@ -55,9 +55,10 @@ def test_merge_replaces_whole_keys_and_spares_other_segments(spark, warehouse, t
     table.merge(laps(spark, ("old", 1), ("old", 1)))
     untouched = data_files(tmp_path)
     table.merge(laps(spark, ("a", 2), ("a", 3), ("b", 4), (None, 5)))
+    merged = [("old", 1), ("old", 1), ("a", 6), ("b", 4), (None, 5), ("c", 7), ("c", 7)]
     for load in [laps(spark, ("a", 6), ("c", 7), ("c", 7))] * 2 + [laps(spark)]:
         table.merge(load)
-        assert_same_rows(rows_of(table.read()), [("old", 1), ("old", 1), ("a", 6), ("b", 4), (None, 5), ("c", 7), ("c", 7)])
+        assert_same_rows(rows_of(table.read()), merged)
     assert untouched < data_files(tmp_path) == data_files(tmp_path / "warehouse" / "laps")
 
 
@@ -67,7 +68,8 @@ def test_a_large_load_is_spread_so_that_one_key_rewrites_one_segment(spark, ware
     table.replace(spark.range(500).selectExpr("string(id % 50) AS race", "id AS laps"))
     before = data_files(tmp_path)
     table.merge(laps(spark, ("7", 0)))
-    assert len({file.parent for file in before}) == 4 and len({file.parent for file in before - data_files(tmp_path)}) == 1
+    assert len({file.parent for file in before}) == 4
+    assert len({file.parent for file in before - data_files(tmp_path)}) == 1
     assert table.read().count() == 491
 
 
@@ -94,6 +96,14 @@ def test_a_merge_that_stops_while_overwriting_loses_nothing(spark, warehouse, tm
     assert rows_of(reopened(warehouse).read("laps")) == [("a", 3), ("b", 4), ("c", 5)]
 
 
+def test_a_segment_that_a_stop_kept_out_of_the_catalog_is_entered(spark, warehouse):
+    table = by_race(warehouse)
+    table.append(laps(spark, ("a", 1)))
+    spark.sql(f"ALTER TABLE {table.identifier} DROP PARTITION (load_segment = 0)")
+    table.recover()
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     lasting = materialize(laps(spark, ("a", 1)))
     with Scratch(spark) as scratch:
