@@ -1,6 +1,7 @@
 """The queries' results stated in DuckDB SQL, over views named after the inputs. The tests compare the two.
 
 A .sql file lists the other files that it reads as tables on a line that starts with ``-- uses:``.
+NaN is recognised by its text, because DuckDB drops a numeric test for it when Parquet statistics do not show one.
 """
 
 import re

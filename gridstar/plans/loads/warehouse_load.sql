@@ -19,6 +19,7 @@ WITH cells AS (
     SELECT 'race_event_dim' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM race_event_dim) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(cell) AS filled_count, count(DISTINCT cell) AS distinct_count
+SELECT table_name, column_name, count(*) AS row_count, count(cell) AS filled_count,
+       count(DISTINCT cell) AS distinct_count
 FROM cells
 GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: race_time_parse
 SELECT *,
        if(total_micros >= 3600000000, printf('%02d:', total_micros // 3600000000), '')
-           || printf('%02d:%02d.%03d', total_micros // 60000000 % 60, total_micros // 1000000 % 60, total_micros // 1000 % 1000)
+           || printf('%02d:%02d.%03d', total_micros // 60000000 % 60, total_micros // 1000000 % 60,
+               total_micros // 1000 % 1000)
            AS total_race_time
 FROM (
     SELECT row_no, race_id, micros AS own_micros,

@@ -1,5 +1,6 @@
 -- Results with markers as null and number text converted.
-SELECT row_no, race_id, driver_id, constructor_id, grid, place AS finish_position, if(isnan(points), NULL, points) AS points, laps,
+SELECT row_no, race_id, driver_id, constructor_id, grid, place AS finish_position,
+       if(points::VARCHAR LIKE '%nan', NULL, points) AS points, laps,
        nullif(nullif(race_time, ''), '\N') AS race_time, lap AS fastest_lap, speed AS fastest_lap_speed, drop_date,
        concat_ws(',',
            if(finish_position NOT IN ('', '\N') AND place IS NULL, 'finish_position', NULL),

@@ -1,7 +1,8 @@
 -- The race performance facts.
 -- uses: linked_entries clean_results race_time_parse
 WITH timed AS (
-    SELECT l.*, v.venue_key, r.fastest_lap, e.fastest_lap_time, c.fastest_lap_speed, c.points, e.pitstop_count, e.status,
+    SELECT l.*, v.venue_key, r.fastest_lap, e.fastest_lap_time, c.fastest_lap_speed, c.points, e.pitstop_count,
+           e.status,
            arg_min(micros, (entry_row_no, result_row_no)) FILTER (finish_position_x = 1 AND micros IS NOT NULL)
                OVER (PARTITION BY l.race_key) AS winner,
            if(finish_position_x = 1, micros, winner + micros) AS total

@@ -17,5 +17,6 @@ WITH padded AS (
 )
 SELECT row_no, micros,
        if(micros >= 3600000000, printf('%02d:', micros // 3600000000), '')
-           || printf('%02d:%02d.%03d', micros // 60000000 % 60, micros // 1000000 % 60, micros // 1000 % 1000) AS formatted
+           || printf('%02d:%02d.%03d', micros // 60000000 % 60, micros // 1000000 % 60, micros // 1000 % 1000)
+               AS formatted
 FROM timed

@@ -8,7 +8,8 @@ WITH strengths AS (
     GROUP BY team_name
 ), levels AS (
     SELECT team_name, time_index,
-           points - if(seasonal_strength > 0.64, lag(points, 12) OVER (PARTITION BY team_name ORDER BY time_index), 0) AS x
+           points - if(seasonal_strength > 0.64, lag(points, 12) OVER (PARTITION BY team_name ORDER BY time_index), 0)
+               AS x
     FROM regular_series JOIN strengths USING (team_name)
 ), tested AS (
     SELECT team_name, 0 AS diffs, time_index, x FROM levels

@@ -6,7 +6,8 @@ WITH cells(dimension, member_key, attribute, cell, row_no) AS (
     UNION ALL SELECT 'team', team_key, 'team_nationality', team_nationality, row_no FROM race_teams
     UNION ALL SELECT 'venue', venue_key, 'venue_name', venue_name, row_no FROM race_venues
     UNION ALL SELECT 'venue', venue_key, 'country', country, row_no FROM race_venues
-    UNION ALL SELECT 'venue', venue_key, 'venue_length', if(isnan(venue_length), NULL, venue_length)::VARCHAR, row_no FROM race_venues
+    UNION ALL SELECT 'venue', venue_key, 'venue_length',
+    if(venue_length::VARCHAR LIKE '%nan', NULL, venue_length)::VARCHAR, row_no FROM race_venues
     UNION ALL SELECT 'venue', venue_key, 'laps', laps::VARCHAR, row_no FROM race_venues
 )
 SELECT dimension, member_key, attribute, count(DISTINCT [cell]) AS variants, count(*) AS source_rows,

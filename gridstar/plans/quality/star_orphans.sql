@@ -21,7 +21,7 @@ SELECT dimension,
        count(fact_key) FILTER (member_key IS NULL) AS orphan_rows,
        count(DISTINCT fact_key) FILTER (member_key IS NULL) AS orphan_keys,
        count(*) FILTER (fact_key = member_key) AS matched_rows,
-       coalesce(sum(if(isnan(points), NULL, points)) FILTER (member_key IS NULL), 0) AS lost_points,
+       coalesce(sum(if(points::VARCHAR LIKE '%nan', NULL, points)) FILTER (member_key IS NULL), 0) AS lost_points,
        count(member_key) FILTER (fact_key IS NULL) AS unused_members
 FROM met
 GROUP BY dimension

@@ -109,7 +109,7 @@ def _solve(moments: Moments, penalty: float) -> LassoFit:
     covariance = moments.scatter / moments.count
     usable = _without_twins(covariance[:-1, :-1])
     among, with_target = covariance[np.ix_(usable, usable)], covariance[usable, -1]
-    tolerance = 1e-12 * (penalty + np.sqrt(np.diag(among) * covariance[-1, -1]))
+    spreads = np.sqrt(np.diag(among))
     weights = np.zeros(len(usable))
     for _ in range(10_000):
         for j, row in enumerate(among):
@@ -117,7 +117,8 @@ def _solve(moments: Moments, penalty: float) -> LassoFit:
             weights[j] = np.sign(free) * max(abs(free) - penalty, 0) / row[j]
         _settle(among, with_target, penalty, weights)
         slope = with_target - among @ weights
-        if np.all(np.abs(slope - penalty * np.sign(weights)) <= penalty * (weights == 0) + tolerance):
+        rounding = 1e-12 * (penalty + spreads * (np.sqrt(covariance[-1, -1]) + spreads @ np.abs(weights)))
+        if np.all(np.abs(slope - penalty * np.sign(weights)) <= penalty * (weights == 0) + rounding):
             return LassoFit(
                 penalty,
                 float(moments.means[-1] - moments.means[usable] @ weights),
