@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -140,6 +141,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 command.add_argument(option, type=parameter.annotation, default=parameter.default)
 
     given = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gridstar").setLevel(logging.INFO)
     job, shown = given.pop("job"), given.pop("show")
     warehouse = Warehouse(build_session(), given.pop("warehouse"), given.pop("database"))
     result = job(warehouse, **given)

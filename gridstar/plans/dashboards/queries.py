@@ -82,10 +82,10 @@ def race_time_counts(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.season_counts(Star.in_folder(spark, folder))
 
 
-def race_time_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+def race_time_counts_approx(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Estimated different race times and drivers per season and overall, from sketches stored per season."""
     sketches = summaries.season_sketches(Star.in_folder(spark, folder))
-    return summaries.estimate_counts(Warehouse.empty(spark).publish("season_sketches", sketches))
+    return summaries.estimate_counts((warehouse or Warehouse.empty(spark)).publish("season_sketches", sketches))
 
 
 def lap_speed_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,16 +31,16 @@ def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
     return count_misfits(InputFolder(spark, folder), star_load.CONVERTED_COLUMNS)
 
 
-def conformed_results(spark: SparkSession, folder: str) -> DataFrame:
+def conformed_results(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the results in the warehouse's four types without losing a value: a column with a misfit stays text."""
     results = convert_or_keep(normalize_missing(InputFolder(spark, folder)["race_results"]), NUMBER_TEXT)
-    return Warehouse.empty(spark).publish("race_results", conform_types(results))
+    return (warehouse or Warehouse.empty(spark)).publish("conformed_results", conform_types(results))
 
 
-def warehouse_load_resume(spark: SparkSession, folder: str, first_run_tables: int = 2) -> DataFrame:
-    """Load the star in a run that stops early, one that finishes and one with nothing to do; say which wrote what."""
-    warehouse = Warehouse.empty(spark)
-    for max_tables in (first_run_tables, None, None):
+def warehouse_load_resume(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the star in three runs: one stops after two tables, one finishes, and one finds nothing to do."""
+    warehouse = warehouse or Warehouse.empty(spark)
+    for max_tables in (2, None, None):
         written = star_load.resume_star_load(folder, warehouse, "initial", max_tables)
     return append_rows(
         warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{run} AS written_in_run")
@@ -48,9 +48,9 @@ def warehouse_load_resume(spark: SparkSession, folder: str, first_run_tables: in
     )
 
 
-def fact_append(spark: SparkSession, folder: str) -> DataFrame:
+def fact_append(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the new facts to a copy of the stored ones, and account for the rows per season."""
-    inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
         added = star_load.append_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=False), warehouse)
     states = {"before": inputs["stored_facts"], "added": added, "after": warehouse.read(FACT_TABLE)}
@@ -64,17 +64,17 @@ def fact_append(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+def fact_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the new facts by race into a copy of the stored ones, and read back all rows with their origin."""
-    inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
         star_load.merge_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=True), warehouse)
     return warehouse.read(FACT_TABLE)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the new facts into a copy of the stored ones, and publish the team KPIs that result."""
-    inputs, warehouse = InputFolder(spark, folder), Warehouse.empty(spark)
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
         facts = _adopt_and_build(inputs, warehouse, scratch, track_origin=True)
         return star_load.refresh_team_kpis(facts, inputs, warehouse)

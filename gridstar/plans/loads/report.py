@@ -55,6 +55,7 @@ def _pairwise_sections(joined: DataFrame, complete: DataFrame) -> DataFrame:
 
 
 def _series_section(joined: DataFrame, corrections: DataFrame, output: Warehouse) -> DataFrame:
+    team_series.report_ignored(corrections, output)
     series = team_series.regular(team_series.monthly_points_of(joined), corrections)
     exported = team_series.read_export(output.spark, team_series.export(series, str(output.folder)))
     totals = exported.groupBy("year_month").agg(F.expr("sum(points) AS points"))

@@ -47,13 +47,13 @@ def race_event_dim(spark: SparkSession, folder: str) -> DataFrame:
     return RACE_EVENT.build(InputFolder(spark, folder))
 
 
-def register_missing_teams(spark: SparkSession, folder: str) -> DataFrame:
+def register_missing_teams(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the team dimension extended by every constructor that it lacks, and return the new teams."""
     inputs = InputFolder(spark, folder)
     teams = materialize(TEAM.build(inputs))
     last_number = highest_number(inputs[TEAM.source], TEAM.key).first().highest + len(LISTED_TEAMS)
     added = missing_teams(inputs["constructors"], teams, last_number)
-    Warehouse.empty(spark).publish(TEAM.name, append_rows([teams, added.drop("constructor_id")]))
+    (warehouse or Warehouse.empty(spark)).publish(TEAM.name, append_rows([teams, added.drop("constructor_id")]))
     return added
 
 

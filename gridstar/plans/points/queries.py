@@ -1,4 +1,4 @@
-"""Each step from the stored facts to the points forecast."""
+"""Each step from the stored facts to the points forecast. What a step stores goes to ``warehouse``, or a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +28,11 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return team_series.ignored(_corrections(spark, folder))
 
 
-def corrected_monthly_points(spark: SparkSession, folder: str) -> DataFrame:
+def corrected_monthly_points(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The monthly points with hand-kept figures for incomplete and missing years. Those ignored are stored."""
-    Warehouse.empty(spark).publish("ignored_corrections", ignored_corrections(spark, folder))
-    return team_series.corrected(monthly_team_points(spark, folder), _corrections(spark, folder))
+    corrections = _corrections(spark, folder)
+    team_series.report_ignored(corrections, warehouse or Warehouse.empty(spark))
+    return team_series.corrected(monthly_team_points(spark, folder), corrections)
 
 
 def series_regularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +40,10 @@ def series_regularity(spark: SparkSession, folder: str) -> DataFrame:
     return regularity(team_series.corrected(monthly_team_points(spark, folder), _corrections(spark, folder)), KEYS)
 
 
-def monthly_points_export(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_points_export(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export every team's corrected, gap-free series as sorted CSV, and read it back."""
-    return team_series.read_export(spark, team_series.export(_series(spark, folder), str(new_folder(spark))))
+    target = warehouse.folder if warehouse else new_folder(spark)
+    return team_series.read_export(spark, team_series.export(_series(spark, folder), str(target)))
 
 
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +56,10 @@ def differencing_order(spark: SparkSession, folder: str) -> DataFrame:
     return differencing_orders(_series(spark, folder), KEYS, len(CALENDAR))
 
 
-def arima_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+def arima_model_selection(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Choose and store one seasonal ARIMA per team, and read back its orders and coefficients."""
     models = auto_arima(_series(spark, folder), KEYS, CALENDAR)
-    return Warehouse.empty(spark).publish(MODEL_TABLE, models).drop("forecasts")
+    return (warehouse or Warehouse.empty(spark)).publish(MODEL_TABLE, models).drop("forecasts")
 
 
 def fixed_order_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +72,10 @@ def fixed_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return mask_months(seasonal_ar1_forecast(_series(spark, folder), KEYS, CALENDAR), OFF_SEASON)
 
 
-def points_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each team's last 36 months, followed by twelve forecast by its own automatic seasonal ARIMA."""
-    path = team_series.export(_series(spark, folder), str(new_folder(spark)))
-    return team_series.forecast_export(path, Warehouse.empty(spark))
+def points_forecast(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each team's last 36 months, and twelve more forecast by its own seasonal ARIMA. The models are stored."""
+    warehouse = warehouse or Warehouse.empty(spark)
+    return team_series.forecast_export(team_series.export(_series(spark, folder), str(warehouse.folder)), warehouse)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """From the star and the hand-kept corrections to one regular points series per team, and on to its forecast."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from gridstar.sources.csv_files import READ_OPTIONS, export_csv
 from gridstar.sources.schemas import NUMBER, TEXT, columns
 from gridstar.warehouse.tables import Warehouse
 
+logger = logging.getLogger(__name__)
+
 KEYS = ["team_name"]
 CALENDAR = Calendar(2005, 2023)
 SHOWN_HISTORY = Calendar(2021, 2023)
@@ -25,6 +29,7 @@ OFF_SEASON = (1, 2)
 EXPORT_NAME = "monthly_points"
 EXPORT_SCHEMA = columns(team_name=TEXT, year_month=TEXT, points=NUMBER)
 MODEL_TABLE = "arima_models"
+IGNORED_TABLE = "ignored_corrections"
 
 _IN_A_SERIES = "team_name IS NOT NULL AND scheduled_start IS NOT NULL"
 
@@ -68,6 +73,12 @@ def ignored(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("reason", _objection()).where("reason IS NOT NULL")
 
 
+def report_ignored(corrections: DataFrame, warehouse: Warehouse) -> None:
+    """Store the corrections that cannot be used, and warn if there are any."""
+    if count := warehouse.publish(IGNORED_TABLE, ignored(corrections)).count():
+        logger.warning("%d corrections were ignored; see %s", count, warehouse.folder / IGNORED_TABLE)
+
+
 def regular(monthly: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every team's corrected points in every month of the calendar."""
     return fill_gaps(corrected(monthly, corrections), KEYS, CALENDAR)

@@ -25,7 +25,10 @@ def raced_entries(inputs: Inputs) -> DataFrame:
 
 
 def link_outcomes(inputs: Inputs) -> DataFrame:
-    """Per championship, the linked rows and the entries that got as far as each step."""
+    """Per championship, the linked rows and the entries that got as far as each step.
+
+    An entry stands for its calendar rows times its car's results, of which some have a team and some have none.
+    """
     teams = constructor_teams(inputs).groupBy("constructor_id")
     teams = teams.agg(F.expr("count(team_key) AS teamed"), F.expr("count_if(team_key IS NULL) AS teamless"))
     results = (
@@ -34,7 +37,8 @@ def link_outcomes(inputs: Inputs) -> DataFrame:
         .agg(F.expr("sum(teamed) AS teamed"), F.expr("sum(coalesce(teamless, 1)) AS teamless"))
     )
     scheduled = F.expr("schedule_row_no IS NOT NULL AS scheduled")
-    calendar = race_calendar(inputs).groupBy("event_key", "series_code", "race_id", scheduled).count()
+    calendar = race_calendar(inputs).groupBy("event_key", "series_code", "race_id", scheduled)
+    calendar = calendar.agg(F.expr("count(*) AS calendar_rows"))
     entries = place_entries(inputs["session_entries"], calendar)
     failure = """
         CASE WHEN scheduled IS NULL THEN 'no_race_session'
@@ -48,7 +52,7 @@ def link_outcomes(inputs: Inputs) -> DataFrame:
         .where("results > 0")
         .groupBy("series_code", "outcome")
         .agg(
-            F.expr("sum(coalesce(count, 1) * results) AS link_rows"),
+            F.expr("sum(coalesce(calendar_rows, 1) * results) AS link_rows"),
             F.expr("count(DISTINCT entry_row_no) AS entry_count"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridstar.operators.joins import append_rows
 from gridstar.operators.profiling import infer_types
 from gridstar.plans.model.dimensions import DRIVER, TEAM, VENUE
-from gridstar.plans.model.star import FACT_TABLE, Star
+from gridstar.plans.model.star import Star
 from gridstar.plans.quality import integrity, links
 from gridstar.sources.manifest import InputFolder
 from gridstar.warehouse.tables import Warehouse
@@ -49,10 +49,10 @@ def fact_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.key_collisions(InputFolder(spark, folder)["stored_facts"])
 
 
-def fact_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+def fact_dedupe(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the facts without the exact repeats that double loads left, and read them back."""
     repaired = integrity.distinct_rows(InputFolder(spark, folder)["stored_facts"])
-    return Warehouse.empty(spark).publish(FACT_TABLE, repaired)
+    return (warehouse or Warehouse.empty(spark)).publish("repaired_facts", repaired)
 
 
 def link_audit(spark: SparkSession, folder: str) -> DataFrame:

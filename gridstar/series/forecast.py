@@ -18,6 +18,7 @@ from gridstar.session import task_count
 # A shorter series is not fitted.
 FEWEST_MONTHS = 3 * PERIOD
 
+_LAST_YEAR_AGAIN = {"p": 0, "d": 0, "q": 0, "seasonal_p": 0, "seasonal_d": 1, "seasonal_q": 0, "constant_kind": "none"}
 _HISTORY = "sort_array(collect_list(struct({}, points))).points AS history"
 _MODEL_COLUMNS = (
     "status string, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, constant_kind string, "
@@ -34,8 +35,7 @@ def auto_arima(series: DataFrame, keys: Sequence[str], calendar: Calendar, steps
 
     def fit(row: dict) -> dict:
         values, ordinary, seasonal = np.array(row["history"], float), row["ordinary_diffs"], row["seasonal_diffs"]
-        repeat = dict(p=0, d=0, q=0, seasonal_p=0, seasonal_d=1, seasonal_q=0, constant_kind="none")
-        repeat.update(status="fallback", forecasts=np.resize(values[-PERIOD:], steps))
+        repeat = {**_LAST_YEAR_AGAIN, "status": "fallback", "forecasts": np.resize(values[-PERIOD:], steps)}
         if len(values) < FEWEST_MONTHS or not np.isfinite(values).all():
             return repeat
         if np.array_equal(values[PERIOD:], values[:-PERIOD]):
@@ -49,10 +49,12 @@ def auto_arima(series: DataFrame, keys: Sequence[str], calendar: Calendar, steps
         if not np.isfinite([*forecasts, model.aicc]).all():
             return repeat
         return {
-            **dict(zip(("p", "q", "seasonal_p", "seasonal_q"), model.order), d=ordinary, seasonal_d=seasonal),
-            **{term: weight for term, weight, used in zip(arima.TERMS, model.weights, model.used) if used},
+            **model.order._asdict(),
+            **{term: weight for term, weight, used in zip(arima.TERMS, model.weights, model.order.used) if used},
             "status": "fitted",
-            "constant_kind": ("mean", "drift")[ordinary + seasonal] if model.used[-1] else "none",
+            "d": ordinary,
+            "seasonal_d": seasonal,
+            "constant_kind": ("mean", "drift")[ordinary + seasonal] if model.order.has_constant else "none",
             "sigma2": np.mean(model.errors**2),
             "aicc": model.aicc,
             "forecasts": forecasts,

@@ -1,5 +1,6 @@
 """Upserts into a plain Parquet table, by overwriting only the partitions that hold the changed keys."""
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,6 +12,8 @@ from gridstar.operators.joins import lookup
 from gridstar.storage import Location, Scratch, source_bytes
 from gridstar.warehouse.tables import SEGMENT, Table, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # A full load is spread over one segment per this many source bytes, so that a small correction rewrites little.
 _SEGMENT_BYTES = 8 * 2**30
 _MAX_LOAD_SEGMENTS = 4096
@@ -102,6 +105,7 @@ class KeyedTable(Table):
         for name in self._staging.names():
             stage = self._staging / name
             if (stage / _READY).exists() and not (stage / _APPLIED).exists():
+                logger.warning("finishing an interrupted change to %s", self.name)
                 self._apply(stage)
                 (stage / _APPLIED).touch()
         entered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
@@ -119,6 +123,7 @@ class KeyedTable(Table):
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         target = f"{self.identifier} WITH ('partitionOverwriteMode' = '{mode}') {partition}"
         rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=rows)
+        logger.info("stored rows of %s in %s", self.name, self.folder)
 
     def _matching(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup(rows, keys, self.keys, how, null_safe=True)

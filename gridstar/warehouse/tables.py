@@ -1,6 +1,7 @@
 """A warehouse is a folder of Parquet tables that a catalog database makes known by name."""
 
 import hashlib
+import logging
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from gridstar.functions.values import quoted
 from gridstar.storage import Location, new_folder
 
+logger = logging.getLogger(__name__)
+
 # The partition column of tables that are revised in place. ``read`` leaves it out.
 SEGMENT = "load_segment"
 
@@ -92,6 +95,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all earlier ones."""
         self._checked(rows).write.insertInto(self.identifier, overwrite=True)
+        logger.info("stored %s in %s", self.name, self.folder)
 
     def _register(self, schema: StructType, segmented: bool) -> None:
         definitions = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)

@@ -59,7 +59,8 @@ def test_first_row_keeps_its_nulls_while_first_value_skips_them(spark):
 
 @pytest.mark.parametrize("within", [[], ["team"]])
 def test_row_numbers_continue_across_slices(spark, within):
-    rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, NULL, id % 7) AS team", "nullif(hash(id) % 9, 0) AS speed")
+    team, speed = "if(id % 2 = 0, NULL, id % 7) AS team", "nullif(hash(id) % 9, 0) AS speed"
+    rows = spark.range(3000).selectExpr("id", team, speed)
     order = [F.desc_nulls_last("speed"), "id"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(rows, "no", order, within)

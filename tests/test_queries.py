@@ -1,5 +1,6 @@
 """Every query that SQL can state, against that SQL, on realistic and on awkward inputs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,9 +21,24 @@ QUERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward):
+    """The selected comparisons, run side by side: on small inputs a query mostly waits for its own planning."""
+
+    def compare(name: str, inputs: str) -> None:
+        folder = sample if inputs == "sample" else awkward
+        assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["inputs"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("inputs", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_sql(comparisons, name, inputs):
+    comparisons[name, inputs].result()
 
 
 @pytest.mark.parametrize(
