@@ -15,12 +15,14 @@ from gridstar.plans.model.dimensions import RACE_EVENT, SEASON, TEAM, VENUE
 from gridstar.plans.model.facts import FactBuilder, build_facts
 from gridstar.plans.model.star import Star
 from gridstar.plans.points import team_series
+from gridstar.series.monthly import IrregularSeries
 from gridstar.session import build_session
 from gridstar.sources.manifest import InputFolder
+from gridstar.sources.schemas import SourceError
 from gridstar.storage import Scratch
 from gridstar.streaming import drivers, results
 from gridstar.streaming.facts import DailyFactLoad
-from gridstar.warehouse.tables import Warehouse
+from gridstar.warehouse.tables import MissingTable, SchemaMismatch, Warehouse
 
 
 def load(warehouse: Warehouse, inputs: str) -> DataFrame:
@@ -145,6 +147,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gridstar").setLevel(logging.INFO)
     job, shown = given.pop("job"), given.pop("show")
     warehouse = Warehouse(build_session(), given.pop("warehouse"), given.pop("database"))
-    result = job(warehouse, **given)
+    try:
+        result = job(warehouse, **given)
+    except (SourceError, SchemaMismatch, MissingTable, IrregularSeries) as error:
+        parser.exit(1, f"gridstar: {error}\n")
     if result is not None:
         result.show(shown, truncate=False)

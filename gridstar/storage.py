@@ -41,6 +41,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.path))
 
+    def make_folder(self) -> None:
+        """Create the folder, unless it is there already."""
+        self.file_system.mkdirs(self.path)
+
     def touch(self) -> None:
         """Create an empty marker file, unless it is there already."""
         self.file_system.createNewFile(self.path)

@@ -17,6 +17,10 @@ logger = logging.getLogger(__name__)
 SEGMENT = "load_segment"
 
 
+class MissingTable(LookupError):
+    """The warehouse has no table of that name."""
+
+
 class SchemaMismatch(Exception):
     """A load's columns or types differ from those of its table."""
 
@@ -66,7 +70,7 @@ class Table:
         """Whether the table is there. Files that another session wrote are entered into the catalog on the way."""
         if self.spark.catalog.tableExists(self.identifier):
             return True
-        if not self.folder.exists():
+        if not self.folder.names():
             return False
         try:
             stored = self.spark.read.parquet(str(self.folder))
@@ -87,7 +91,7 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows."""
         if not self.exists():
-            raise LookupError(f"the warehouse has no table {self.name}")
+            raise MissingTable(f"the warehouse has no table {self.name}")
         # Micro-batches write through a session of their own, which leaves this one's file listing out of date.
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier).drop(SEGMENT)
@@ -101,6 +105,7 @@ class Table:
         definitions = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         partitioning = f"PARTITIONED BY ({SEGMENT} bigint)" if segmented else ""
         statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({definitions}) USING parquet {partitioning}"
+        self.folder.make_folder()
         self.spark.sql(statement + " LOCATION {at}", at=str(self.folder))
 
     def _checked(self, rows: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def test_the_report_holds_the_figures_of_its_five_queries(spark, awkward):
     assert_same_rows(rows_of(queries.analysis_report(spark, awkward)), expected)
 
 
+def test_the_command_line_names_what_is_missing(warehouse, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["--warehouse", str(warehouse.folder), "regress"])
+    assert "has no table fact_table" in capsys.readouterr().err
+
+
 def test_the_command_line_goes_from_feeds_to_forecast(warehouse, tmp_path, awkward, capsys):
     def run(*arguments):
         main(["--warehouse", str(warehouse.folder), "--show", "1000", *map(str, arguments)])
