@@ -25,13 +25,18 @@ from gridstar.sources.literals import literal_rows
 from gridstar.storage import Scratch
 
 TARGET = "final_position"
+
+# The order in which residuals are tested for serial correlation.
 ROW_ORDER = "performance_key"
+
+# The weight of the L1 term in selection, and the variance inflation above which a selected feature is dropped.
 LASSO_PENALTY = 0.3
 VIF_LIMIT = 7.0
 
 # Points follow from the position, and keys explain nothing.
 NOT_PREDICTORS = ("points", ROW_ORDER, *(dimension.key for dimension in DIMENSIONS))
 
+# The columns of the correlation matrix, and the predictors that also get a line of their own.
 CORRELATED = ("humidity", "pitstop_count", "track_temperature")
 SINGLE_PREDICTORS = ("grid_position", "pitstop_count")
 

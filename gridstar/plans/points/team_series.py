@@ -18,6 +18,8 @@ from gridstar.warehouse.tables import Warehouse
 logger = logging.getLogger(__name__)
 
 KEYS = ["team_name"]
+
+# The years that every series covers, and those that are shown before its forecast.
 CALENDAR = Calendar(2005, 2023)
 SHOWN_HISTORY = Calendar(2021, 2023)
 

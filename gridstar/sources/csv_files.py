@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gridstar.sources.schemas import TEXT, require_columns
+from gridstar.functions.values import quoted
+from gridstar.operators.cleaning import normalize_missing
+from gridstar.sources.schemas import TEXT, as_text, require_columns
 from gridstar.storage import Location
 
 READ_OPTIONS = {
@@ -28,12 +31,17 @@ WRITE_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = ()
+) -> DataFrame:
     """Read a file or a folder of files, matching the declared columns by name; without a schema, infer one.
 
     Other columns are ignored. A file whose header differs from the first one's, or a cell that does not fit its
-    type, fails the read and names the file.
+    type, fails the read. In a declared column of any type, a cell that is one of the ``missing`` markers is null.
     """
+    if schema and missing:
+        texts = normalize_missing(read_csv(spark, path, as_text(schema)), missing)
+        return texts.select(*map(_strictly_typed, schema))
     reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
         return reader.csv(path, inferSchema=True)
@@ -54,3 +62,9 @@ def export_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str])
         raise FileExistsError(f"{target} is not an earlier export: it holds {foreign[0]}")
     rows.orderBy(*order_by).write.options(**WRITE_OPTIONS).csv(str(target), mode="overwrite")
     return str(target)
+
+
+def _strictly_typed(field: StructField) -> Column:
+    text = F.col(quoted(field.name))
+    misfit = F.raise_error(F.concat(F.lit(f"the column {field.name} cannot hold "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(text != "", misfit)).alias(field.name)

@@ -1,7 +1,7 @@
 """Named inputs, each read by its format and declared schema."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -25,9 +25,9 @@ Inputs = Mapping[str, DataFrame]
 MANIFEST_FILE = "manifest.json"
 
 _READERS = {
-    "parquet": lambda spark, path, schema: spark.read.schema(schema).parquet(path),
-    "csv": read_csv,
-    "excel": read_workbooks,
+    "parquet": lambda spark, source, schema: spark.read.schema(schema).parquet(source.location),
+    "csv": lambda spark, source, schema: read_csv(spark, source.location, schema, source.missing),
+    "excel": lambda spark, source, schema: read_workbooks(spark, source.location, schema),
 }
 _FORMAT_BY_EXTENSION = {"parquet": "parquet", "csv": "csv", "xlsx": "excel"}
 
@@ -38,6 +38,7 @@ class Source:
 
     The files need not look like ``schema``: ``headers`` says what they call a column, ``constants`` gives a value
     to a column that they lack, and ``number_rows`` derives ``row_no`` from the order of the files and their rows.
+    For CSV, ``missing`` lists the markers that stand for null, such as 'NA'.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Source:
     headers: Mapping[str, str] = field(default_factory=dict)
     constants: Mapping[str, object] = field(default_factory=dict)
     number_rows: bool = False
+    missing: Sequence[str] = ()
 
     def __post_init__(self):
         if self.file_format not in _READERS:
@@ -55,7 +57,7 @@ class Source:
     def read(self, spark: SparkSession) -> DataFrame:
         """The input's rows. Unless they are to be numbered, they are read lazily."""
         with self.naming_failures():
-            rows = _READERS[self.file_format](spark, self.location, self._file_schema)
+            rows = _READERS[self.file_format](spark, self, self._file_schema)
             if self.number_rows:
                 rows = number_rows(self._with_provenance(rows), "row_no", PROVENANCE.names)
         if rows.columns == self.schema.names and not self.headers:

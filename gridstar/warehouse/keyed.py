@@ -119,6 +119,7 @@ class KeyedTable(Table):
             if name.startswith(_EMPTIED):
                 partition = f"PARTITION ({SEGMENT} = {int(name.removeprefix(_EMPTIED))})"
                 self._overwrite(staged.drop(SEGMENT).limit(0), "static", partition)
+                self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
 
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         target = f"{self.identifier} WITH ('partitionOverwriteMode' = '{mode}') {partition}"

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from gridstar.plans import definitions
 from gridstar.plans.dashboards import queries as dashboards
 from gridstar.plans.finish import queries as finish
 from gridstar.plans.model import queries as model
 from gridstar.plans.points import queries as points
 from gridstar.plans.quality import queries as quality
 from tests.awkward import awkward_inputs
-from tests.support import executed_plan, settings, write_inputs
+from tests.support import assert_matches_sql, executed_plan, settings, write_inputs
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 AS_IF_LARGE = {
@@ -60,6 +61,15 @@ def test_every_join_on_a_hot_key_is_split(spark, hot, query, joins):
         assert executed_plan(query(spark, hot)).count("skew=true") == joins
 
 
+@pytest.mark.parametrize("query", [model.linked_entries, model.fact_build])
+def test_linking_gives_the_same_rows_when_every_repeated_key_is_salted(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr("gridstar.operators.joins.BYTES_PER_TASK", 0)
+    monkeypatch.setattr("gridstar.operators.joins.ROWS_PER_TASK", 1)
+    salted = query(spark, awkward)
+    assert "_salt" in planned(salted)
+    assert_matches_sql(salted, definitions.load(definitions.FOLDER)[query.__name__], awkward)
+
+
 def test_audits_count_copies_on_both_sides_without_pairing_them(spark, hot):
     assert quality.link_audit(spark, hot).where("link_rows = 20000 * 20000").count() == 1
     assert quality.driver_crosswalk(spark, hot).count() > 0

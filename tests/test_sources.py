@@ -73,6 +73,13 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), NOTES).collect()
 
 
+def test_markers_are_null_in_columns_of_any_type(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("no,note\n\\N,NA\n2,NAME\n")
+    assert rows_of(read_csv(spark, str(tmp_path), NOTES, missing=["NA", "\\N"])) == [(2, "NAME"), (None, None)]
+    with pytest.raises(Exception, match="the column no cannot hold"):
+        Source("notes", str(tmp_path), "csv", NOTES, missing=["NA"]).read(spark).collect()
+
+
 def test_workbook_cells_of_every_kind(spark, tmp_path):
     strings = (
         '<si><t xml:space="preserve"> a &amp; é\n</t></si>'
