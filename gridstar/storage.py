@@ -49,6 +49,11 @@ class Location:
         """Create an empty marker file, unless it is there already."""
         self.file_system.createNewFile(self.path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a place that does not exist yet."""
+        if not self.file_system.rename(self.path, target.path):
+            raise OSError(f"could not move {self} to {target}")
+
 
 def new_folder(spark: SparkSession) -> Location:
     """An unused folder under ``spark.checkpoint.dir``, which every executor can reach."""

@@ -16,8 +16,9 @@ from gridstar.operators.firsts import first_rows, first_values
 from gridstar.operators.intervals import interval_first_match
 from gridstar.operators.ordering import number_rows
 from gridstar.operators.profiling import infer_types
+from gridstar.session import settings
 from gridstar.sources.literals import literal_rows
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 
 def test_interval_matches_equal_a_plain_range_join(spark):

@@ -10,8 +10,9 @@ from gridstar.plans.finish import queries as finish
 from gridstar.plans.model import queries as model
 from gridstar.plans.points import queries as points
 from gridstar.plans.quality import queries as quality
+from gridstar.session import settings
 from tests.awkward import awkward_inputs
-from tests.support import assert_matches_sql, executed_plan, settings, write_inputs
+from tests.support import assert_matches_sql, executed_plan, write_inputs
 
 # Nothing is small enough to broadcast, and a few kilobytes make a large partition.
 AS_IF_LARGE = {

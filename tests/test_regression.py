@@ -17,7 +17,8 @@ from gridstar.regression.lasso import fit_lasso
 from gridstar.regression.least_squares import NO_ESTIMATE, LinearFit, variance_inflation
 from gridstar.regression.lines import correlation_matrix, fit_lines, with_fitted_values
 from gridstar.regression.moments import Moments
-from tests.support import assert_same_rows, rows_of, run_sql, settings
+from gridstar.session import settings
+from tests.support import assert_same_rows, rows_of, run_sql
 
 COMPLETE_ROWS = definitions.load(definitions.FOLDER)["complete_star_rows"]
 

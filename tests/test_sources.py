@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gridstar.plans.loads.results_ingest import ACCEPTED_TABLE, QUARANTINE_TABLE, ingest_results
 from gridstar.plans.loads.source_audit import audit_manifest
+from gridstar.session import settings
 from gridstar.sources.csv_files import export_csv, read_csv
 from gridstar.sources.literals import literal_rows
 from gridstar.sources.manifest import InputFolder, Source, load_sources
@@ -18,7 +19,7 @@ from gridstar.sources.schemas import SCHEMAS, TEXT, WHOLE, SourceError, columns
 from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Scratch
 from tests.awkward import JUNK
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 NOTES = columns(no=WHOLE, note=TEXT)
 OFFICE = "http://schemas.openxmlformats.org"
