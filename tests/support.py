@@ -52,8 +52,8 @@ def _close(a: object, b: object, tolerance: float) -> bool:
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB statement over the Parquet inputs in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.sql(statement)
 
 
