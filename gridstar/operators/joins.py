@@ -20,6 +20,9 @@ ROWS_PER_TASK = 1_000_000
 # At most this many keys are salted. Any other key holds under a thousandth of the table and joins as it is.
 _HOT_KEYS = 1000
 
+# A sieve has at most this many rows of 64 bits.
+_SIEVE_WORDS = 2**21
+
 
 def unpartitioned(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, with the planner no longer knowing how they are partitioned.
@@ -45,6 +48,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, before any shuffle, nearly all ``rows`` whose key ``table`` lacks, and no others. Key types must agree.
+
+    The keys' hashes are broadcast as a bitmap of fixed size. The fuller that gets, the more rows slip through.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(64 * _SIEVE_WORDS))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to a table whose keys may repeat, giving one row per match.
 
