@@ -15,6 +15,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
+# Python refuses to read thousands of digits, and eight are beyond any code point already.
+_OVERLONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 # The HTML elements that begin and end a block of text, and those that have no content.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -35,9 +38,11 @@ class Block:
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element: the words of its class, id and role, and the blocks from ``start`` to ``stop``."""
+    """An element, with the words of its class, id and role, and the blocks from ``start`` to ``stop``."""
 
     tag: str
+    attributes: str
+    depth: int
     names: frozenset[str]
     start: int
     stop: int = 0
@@ -45,7 +50,7 @@ class Element:
 
 
 class Page:
-    """The ``blocks`` in page order, and the ``elements`` that hold any, inner ones first."""
+    """The ``blocks`` in page order, and the block-level ``elements`` that hold any, inner ones first."""
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
@@ -71,7 +76,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not (self._open and self._open[-1].hidden):
-            text = unescape(raw)
+            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw)
             self._parts.append(text)
             self._after_break = self._after_break and not text.strip()
             if self._open_tags["a"]:
@@ -98,7 +103,7 @@ class Page:
         if tag not in _VOID_TAGS and not (tag in _CONTROL_TAGS and raw_attributes.endswith("/")):
             names, hidden = _describe(raw_attributes) if raw_attributes else (frozenset(), False)
             hidden = hidden or tag in _CONTROL_TAGS or bool(self._open and self._open[-1].hidden)
-            self._open.append(Element(tag, names, len(self.blocks), hidden=hidden))
+            self._open.append(Element(tag, raw_attributes, len(self._open), names, len(self.blocks), hidden=hidden))
             self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -8,9 +8,10 @@ shows which element is its article, that element's edges count as good neighbour
 leaves a block undecided rather than bad, and what lies outside it is bad.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,8 +62,8 @@ class BlockRules:
         page = Page(html)
         outline = _Outline(page)
         article = outline.article()
-        places = [place for place in outline.places(article) if not outline.is_furniture[place]]
-        labels = [self.classify(page.blocks[place], article is not None) for place in places]
+        places = [place for place in article or range(len(page.blocks)) if not outline.is_furniture[place]]
+        labels = [self.classify(page.blocks[place], bool(article)) for place in places]
         headings = {element.start: element.tag for element in page.elements if element.tag in _HEADINGS}
         for number, place in enumerate(places):
             if article and headings.get(place) == "h1":
@@ -110,42 +111,49 @@ class _Outline:
 
     def __init__(self, page: Page):
         self._page = page
-        self._prose = _totals(len(block.text) - block.link_chars for block in page.blocks)
-        in_article = self._covered(element for element in page.elements if _names_article(element))
-        headlines = _totals(self._covered(element for element in page.elements if element.tag in ("h1", "main")))
-        main = self._covered(element for element in page.elements if element.tag == "main")
-        titles = _totals(self._covered(element for element in page.elements if element.tag == "h1"))
-
-        def is_furniture(element: Element) -> bool:
+        self._prose = [len(block.text) - block.link_chars for block in page.blocks]
+        self._is_title = self._covered(element for element in page.elements if element.tag == "h1")
+        self.is_furniture = self._covered(self._furniture())
+
+    def article(self) -> list[int]:
+        """The blocks of the article and its headline, by the strongest sign that the page gives; none without one."""
+        prose = _totals(size * (not out) for size, out in zip(self._prose, self.is_furniture))
+        titles = _totals(title and not out for title, out in zip(self._is_title, self.is_furniture))
+        inner = [one for one in self._page.elements if one.tag not in ("html", "body", "p", *_HEADINGS)]
+        headed = [one for one in inner if _within(titles, one)]
+        choices = (
+            *sorted((one for one in headed if one.tag == "article"), key=lambda one: -_within(prose, one)),
+            *(one for one in headed if 4 * _within(prose, one) > prose[-1] and one.stop - one.start > 1),
+            *(one for one in inner if 2 * _within(prose, one) > prose[-1] and _names_article(one)),
+        )
+        if not choices:
+            return []
+        chosen, titles_before = choices[0], titles[choices[0].start]
+        headline = [titles.index(titles_before) - 1] if titles_before and not _within(titles, chosen) else []
+        return [*headline, *range(chosen.start, self._end_of_sections(chosen))]
+
+    def _furniture(self) -> Iterator[Element]:
+        prose, titles = _totals(self._prose), _totals(self._is_title)
+        in_article = self._covered(filter(_names_article, self._page.elements))
+        for element in self._page.elements:
             if element.tag == "header" or element.names & _HEADER_NAMES:
                 marked = not in_article[element.start]
             else:
-                marked = element.tag in _FURNITURE_TAGS or bool(element.names & _FURNITURE_NAMES)
+                marked = element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES
             # A form or a "with-sidebar" division around the headline and most of the text is only a frame.
-            leads = _within(titles if main[element.start] else headlines, element)
-            frames = leads and 2 * _within(self._prose, element) > self._prose[-1]
-            return marked and not frames and element.tag not in ("html", "body", "main")
-
-        self.is_furniture = self._covered(filter(is_furniture, page.elements))
-
-    def places(self, element: Element | None) -> range:
-        return range(element.start, element.stop) if element else range(len(self._page.blocks))
-
-    def article(self) -> Element | None:
-        """The element that is the article, by the strongest sign that the page gives; None if it gives none."""
-        blocks, elements = self._page.blocks, self._page.elements
-        prose = _totals((len(block.text) - block.link_chars) * (not out) for block, out in zip(blocks, self.is_furniture))
-        titled = self._covered(element for element in elements if element.tag == "h1")
-        titles = _totals(title and not out for title, out in zip(titled, self.is_furniture))
-        inner = [element for element in elements if element.tag not in ("html", "body", "p", *_HEADINGS)]
-        headed = [one for one in inner if _within(titles, one)]
-        large = [one for one in inner if 2 * _within(prose, one) > prose[-1]]
-        choices = (
-            sorted((one for one in headed if one.tag == "article"), key=lambda one: -_within(prose, one)),
-            [one for one in headed if 4 * _within(prose, one) > prose[-1] and one.stop - one.start > 1],
-            [one for one in large if _names_article(one)],
-        )
-        return next((choice[0] for choice in choices if choice), None)
+            frames = _within(titles, element) and 2 * _within(prose, element) > prose[-1]
+            if marked and not frames and element.tag not in ("html", "body", "main"):
+                yield element
+
+    def _end_of_sections(self, first: Element) -> int:
+        """An article goes on in the elements of the same make that follow it; in bare ones, if they are all prose."""
+        make = attrgetter("tag", "attributes", "depth")
+        twins = {one.start: one for one in self._page.elements if make(one) == make(first) and one.tag != "article"}
+        is_paragraph = self._covered(one for one in self._page.elements if make(one) == ("p", "", first.depth + 1))
+        stop, marked = first.stop, first.tag == "section" or first.names & _ARTICLE_NAMES
+        while stop in twins and (marked or all(is_paragraph[stop : twins[stop].stop])):
+            stop = twins[stop].stop
+        return stop
 
     def _covered(self, elements: Iterable[Element]) -> list[bool]:
         """For each block, whether one of the elements holds it."""
