@@ -46,12 +46,12 @@ def first_match(rules: Iterable[Rule], features: Mapping[str, Column]) -> Column
 
 
 def learn_rules(
-    examples: pd.DataFrame, target: pd.Series, given: Sequence[Rule] = (), min_precision: float = 0.8, min_cover: int = 2
+    examples: pd.DataFrame, target: pd.Series, given: Sequence[Rule] = (), min_precision: float = 0.8
 ) -> list[Rule]:
     """The ``given`` rules, followed by rules for the examples whose ``target`` is true.
 
     Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the other third.
-    Learning ends with the first rule that covers under ``min_cover`` targets or is less precise than asked.
+    Learning ends with the first rule that is less precise than asked, or takes more bits to state than it saves.
     """
     rules = list(given)
     while True:
@@ -62,10 +62,10 @@ def learn_rules(
         grown = _grow(examples[~held_out], target[~held_out])
         if not grown:
             return rules
-        rule = _prune(grown, examples[held_out], target[held_out])
+        rule = _prune(grown, examples, target, held_out)
         covered = target[rule.covers(examples)]
-        confirmed = covered[held_out[covered.index]]
-        if covered.sum() < min_cover or covered.mean() < min_precision or 2 * confirmed.sum() < len(confirmed):
+        bits_saved = (2 * covered.sum() - len(covered)) * -np.log2(target.mean())
+        if covered.mean() < min_precision or bits_saved < len(rule.conditions) * np.log2(examples.size):
             return rules
         rules.append(rule)
 
@@ -104,11 +104,11 @@ def _plain_number(low: float, high: float) -> float:
     return next(number for number in rounded if abs(number - middle) <= (high - low) / 8)
 
 
-def _prune(conditions: list[Condition], examples: pd.DataFrame, target: pd.Series) -> Rule:
-    """Drop the last conditions as far as that makes the rule more precise on examples it was not grown on."""
+def _prune(conditions: list[Condition], examples: pd.DataFrame, target: pd.Series, held_out: pd.Series) -> Rule:
+    """The leading conditions that do best on the held-out examples. In a tie, each must spare an error elsewhere."""
 
-    def worth(rule: Rule) -> float:
-        covered = target[rule.covers(examples)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+    def worth(rule: Rule) -> tuple[int, int]:
+        balance = (2 * target - 1) * rule.covers(examples)
+        return balance[held_out].sum(), balance.sum() - len(rule.conditions)
 
-    return max((Rule(tuple(conditions[:size])) for size in range(len(conditions), 0, -1)), key=worth)
+    return max((Rule(tuple(conditions[: size + 1])) for size in range(len(conditions))), key=worth)
