@@ -90,9 +90,8 @@ def archived_pages(spark: SparkSession, sf_dir: str, folder: str | None = None)
     """Archive every page in ``folder``, or else in a new shared one, and list the records as read back."""
     folder = folder or str(new_folder(spark))
     write_archives(read_table(spark, sf_dir, "pages"), folder)
-    return index_archives(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
-    )
+    records = index_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
