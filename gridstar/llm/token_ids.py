@@ -1,5 +1,6 @@
 """Turn documents into token ids with a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, pairwise
@@ -21,6 +22,9 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 2**19
 _WORDS_PER_CALL = 256
 
+# ASCII punctuation, without the brackets and bars that special tokens end in.
+_PUNCTUATION = "".join(sorted(set(string.punctuation) - set("<|>[]")))
+
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False) -> DataFrame:
     """Each row's ids, followed by ``end_id``, in pieces of ``max_tokens`` of which only the last may be shorter.
@@ -28,7 +32,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int,
     A piece has its ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``,
     and its ``ids`` as bytes. A null or empty text is one piece of ``end_id`` alone. The tokenizer adds no special
     tokens. ``by_word`` encodes each different word of a task only once. That is several times faster, and gives the
-    same ids if the tokenizer splits at white space and drops it.
+    same ids if the tokenizer splits at white space, which it drops, and between letters and punctuation.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     return id_and_text(docs).mapInArrow(
@@ -56,16 +60,28 @@ class _Encoder:
         vocabulary = objects(coded.dictionary)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        for new in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new)
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(found.per_row(len(texts))), ids), b"")
+        ids = list(map(self._known.get, vocabulary))
+        new = [place for place, known in enumerate(ids) if known is None]
+        parted = list(map(_part_punctuation, vocabulary[new]))
+        for unknown in batched({part for parts in parted for part in parts if part not in self._known}, _WORDS_PER_CALL):
+            self._learn(unknown)
+        for place, (stem, ending) in zip(new, parted):
+            ids[place] = self._known[stem] + self._known[ending]
+        by_place = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(found.per_row(len(texts))), by_place), b"")
 
     def _learn(self, new: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        """Encode many words in one call, and tell their ids apart by where each token starts."""
+        encoding = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
         data = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(new, (data[start:stop] for start, stop in pairwise(bounds.tolist()))))
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], offsets_of([len(word) + 1 for word in new]))
+        self._known.update(zip(new, [data[a:b] for a, b in pairwise((bounds * ID_TYPE.itemsize).tolist())]))
+
+
+def _part_punctuation(word: str) -> tuple[str, str]:
+    """A word and the punctuation after its last letter, if that is Latin-1, which normalization leaves a letter."""
+    stem = word.rstrip(_PUNCTUATION)
+    return (stem, word[len(stem) :]) if stem[-1:].isalpha() and stem[-1] <= "\xff" else (word, "")
 
 
 def _pieces(
