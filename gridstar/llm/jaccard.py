@@ -27,7 +27,7 @@ from gridstar.llm.batches import list_array, slices
 from gridstar.llm.frames import keyed_rows, keyed_texts, workspace
 from gridstar.llm.incidence import overlaps, shingle_sets, spanning_stars
 from gridstar.operators.components import connected_components
-from gridstar.operators.joins import lookup, unpartitioned
+from gridstar.operators.joins import lookup, sieve, unpartitioned
 from gridstar.storage import Scratch, materialize
 
 
@@ -103,8 +103,9 @@ class _Matrix:
                 "key", "size", "coalesce(first, set_id) AS set_id", "first <=> set_id AS stands_for_set"
             )
         )
-        unsettled = self._unsettled(sketches).join(texts, "key").dropDuplicates(["key"]).select("set_id", "text")
-        whole = unsettled.mapInArrow(partial(_rows, join.width), "set_id long, size long, grams array<long>")
+        unsettled = self._unsettled(sketches)
+        texts = sieve(texts, unsettled, ["key"]).join(unsettled, "key").dropDuplicates(["key"]).drop("key")
+        whole = texts.mapInArrow(partial(_rows, join.width), "set_id long, size long, grams array<long>")
         self._rows = scratch.keep(self._shared_columns(scratch.keep(whole)))
 
     def _least_overlap(self, size: str = "size") -> Column:
