@@ -1,8 +1,11 @@
 """Whether a fit's residuals look normal and independent."""
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +27,29 @@ def diagnose(rows: DataFrame, target: str, fit: LinearFit, order_by: str) -> tup
     if fit.weights is None or not fit.residual_squares:
         return (fit.count, *[None] * 7, fit.condition_number)
     error = residual(target, fit.weights[0], dict(zip(fit.features, fit.weights[1:])))
-    in_order = "OVER (PARTITION BY slice ORDER BY position, error)"
-    slices = sorted(
+
+    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends, sums = [], np.zeros(4)
+        for batch in batches:
+            errors, counts = batch["error"].to_numpy(), batch["count"].to_numpy()
+            sums += [np.sum(np.diff(errors, prepend=ends[1:]) ** 2), *(counts @ errors**power for power in (2, 3, 4))]
+            ends = [ends[0] if ends else errors[0], errors[-1]]
+        if ends:
+            yield pa.record_batch({"ends": [ends], "sums": [sums]})
+
+    slices = (
         rows.groupBy(F.col(order_by).alias("position"), error.alias("error"))
         .count()
-        .repartitionByRange("position", "error")
-        .withColumn("slice", F.spark_partition_id())
-        .selectExpr("*", f"lag(error) {in_order} AS before", f"lead(error) {in_order} AS after")
-        .groupBy("slice")
-        .agg(
-            F.expr("max(if(before IS NULL, error, NULL)) AS opening"),
-            F.expr("max(if(after IS NULL, error, NULL)) AS closing"),
-            F.expr("coalesce(sum(pow(error - before, 2)), 0) AS steps"),
-            *(F.expr(f"sum(count * pow(error, {power})) AS power_{power}") for power in (2, 3, 4)),
-        )
+        .orderBy("position", "error")
+        .select("error", "count")
+        .mapInArrow(reduce_batches, "ends array<double>, sums array<double>")
         .collect()
     )
     n = fit.count
     # The residuals of a fit with an intercept have mean zero, so these are central moments.
-    m2, m3, m4 = (sum(part[f"power_{power}"] for part in slices) / n for power in (2, 3, 4))
+    steps, m2, m3, m4 = (np.sum([part.sums for part in slices], axis=0) / [1, n, n, n]).tolist()
     skewness, kurtosis = m3 / m2**1.5, m4 / m2**2
-    steps = sum(part.steps for part in slices) + sum((b.opening - a.closing) ** 2 for a, b in pairwise(slices))
+    steps += sum((after.ends[0] - before.ends[1]) ** 2 for before, after in pairwise(slices))
     jarque_bera = n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
     omnibus = _skewness_score(skewness, n) ** 2 + _kurtosis_score(kurtosis, n) ** 2 if n >= 8 else None
     return (

@@ -1,8 +1,9 @@
-"""Lasso over any number of text levels, by growing a small working set of features.
+"""Lasso over any number of text levels, by revising a small working set of features.
 
 The Lasso is solved exactly on the working set's moments. Spark then sums the residuals of every level: a level
-whose mean product with them stays below the penalty is provably zero, and the others join the working set. When
-none is left, the solution is the optimum over all features, although they were never built as columns.
+whose mean product with them stays below the penalty is provably zero, and the strongest of the others join the
+working set, while levels that turned out idle leave it. When none is left to join, the solution is the optimum over
+all features, although they were never built as columns.
 """
 
 import math
@@ -23,7 +24,9 @@ SELECTION_THRESHOLD = 1e-8
 # Levels are taken into the working set well before that, which nearly always saves a pass.
 _ENTERING_PULL = 1 - 1e-6
 _PROMISING_PULL = 0.35
+_STAYING_PULL = 0.8
 _LEVELS_PER_COLUMN_AND_PASS = 200
+_LEVELS_PER_PASS = 400
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,7 @@ def fit_lasso(rows: DataFrame, design: Design, penalties: Sequence[float]) -> li
     if min(penalties) <= 0:
         raise ValueError("the Lasso penalty must be positive")
     working, baselines, columns = [Feature(name) for name in design.numeric], set(), list(design.text)
+    objective = math.inf
     while True:
         working.sort(key=lambda feature: feature.name)
         moments = Moments.of(rows, [*working, Feature(design.target)])
@@ -69,12 +73,27 @@ def fit_lasso(rows: DataFrame, design: Design, penalties: Sequence[float]) -> li
         if max(pulls.values(), default=0) < _ENTERING_PULL:
             return fits
         baselines |= {Feature(columns[row.place], row.baseline) for row in found}
-        working += {feature for feature, pull in pulls.items() if pull >= _PROMISING_PULL} - baselines
+        # Levels leave only after real progress, so no working set can come round again.
+        objective, before = sum(fit.objective for fit in fits), objective
+        if objective < before * (1 - 1e-9):
+            working = _busy_features(fits)
+        strongest = sorted(pulls.keys() - baselines, key=lambda level: (-pulls[level], level))[:_LEVELS_PER_PASS]
+        working += [level for level in strongest if pulls[level] >= _PROMISING_PULL]
         # By Cauchy-Schwarz a level with fewer rows than this can never enter, so near-unique text is read only once.
         fewest_rows = moments.count * min(fit.penalty**2 / (2 * fit.objective) for fit in fits)
         columns = [columns[row.place] for row in found if row.largest >= fewest_rows]
 
 
+def _busy_features(fits: Sequence[LassoFit]) -> list[Feature]:
+    """The numeric features, and the working set's levels that are in a model or close to entering one."""
+    moments = fits[0].moments
+    features = moments.features[:-1]
+    weights = np.array([[fit.coefficients.get(feature, 0.0) for fit in fits] for feature in features])
+    products = moments.scatter[:-1, -1:] - moments.scatter[:-1, :-1] @ weights.reshape(len(features), len(fits))
+    pulls = np.abs(products / moments.count / [fit.penalty for fit in fits]).max(axis=1)
+    return [feature for feature, pull in zip(features, pulls) if feature.level is None or pull >= _STAYING_PULL]
+
+
 def _pulls(
     rows: DataFrame, target: str, columns: Sequence[str], fits: Sequence[LassoFit], known: set[Feature]
 ) -> list[Row]:

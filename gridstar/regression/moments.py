@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from gridstar.regression.design import Feature
 
-# The cross-product matrix is collected, so its size must not follow the data.
-MAX_FEATURES = 4096
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -31,8 +28,6 @@ class Moments:
 
         Values are taken relative to one of the rows, so large means cost no precision and a constant is exactly 0.
         """
-        if len(features) > MAX_FEATURES:
-            raise ValueError(f"{len(features)} features are in play at once; at most {MAX_FEATURES} can be fitted")
         origin = rows.select(F.expr(f"array({', '.join(feature.sql for feature in features)})")).first()
         if origin is None:
             return None

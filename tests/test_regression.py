@@ -84,6 +84,18 @@ def test_design_features_describe_the_dense_encoding(spark, folder):
     assert_same_rows(rows_of(queries.design_features(spark, folder)), expected)
 
 
+def test_the_lasso_reaches_its_optimum_among_thousands_of_promising_levels(spark):
+    chance = np.random.default_rng(3)
+    texts = pd.DataFrame({f"t{no}": chance.permutation(np.arange(2400) % 120).astype(str) for no in range(100)})
+    target = chance.normal(size=2400) + 3 * (texts.t0 == "7").to_numpy()
+    features, penalty = encode(texts), 0.0046
+    assert (np.abs(features.T @ (target - target.mean())) / 2400 > 0.35 * penalty).sum() > 4096
+    rows = spark.createDataFrame(texts.assign(y=target))
+    (fit,) = fit_lasso(rows, Design.of(rows, "y"), [penalty])
+    assert_lasso_optimum(features, target, named(fit), penalty)
+    assert len(fit.moments.features) < 1000
+
+
 def test_lasso_selection_and_the_final_model(spark, folder):
     features, target, keys = dense_design(folder)
     weights = dict(rows_of(queries.lasso_selection(spark, folder)))
@@ -108,6 +120,7 @@ def test_lasso_selection_and_the_final_model(spark, folder):
     ordered = [error for _, error in sorted(zip(keys, left))]
     skewness, kurtosis = np.mean(left**3) / left.std() ** 3, np.mean(left**4) / left.std() ** 4
     assert (report.row_count, report.skewness, report.kurtosis) == pytest.approx((n, skewness, kurtosis))
+    assert report.jarque_bera_p == pytest.approx(math.exp(-n / 12 * (skewness**2 + (kurtosis - 3) ** 2 / 4)), abs=1e-9)
     assert report.jarque_bera == pytest.approx(n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4))
     assert report.durbin_watson == pytest.approx(np.sum(np.diff(ordered) ** 2) / rss)
     assert report.condition_number == pytest.approx(np.linalg.cond(with_ones(kept)))
