@@ -4,25 +4,31 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from gridstar.plans.dashboards import sheets
 from gridstar.plans.finish.model import LASSO_PENALTY, ROW_ORDER, VIF_LIMIT, FinishModel, regression_rows
-from gridstar.plans.loads import results_ingest, star_load
+from gridstar.plans.loads import delivered_load, results_ingest, star_load
 from gridstar.plans.loads.report import publish_analysis
-from gridstar.plans.model.dimensions import RACE_EVENT, SEASON, TEAM, VENUE
+from gridstar.plans.model.dimensions import DIMENSIONS, RACE_EVENT, SEASON, TEAM, VENUE
 from gridstar.plans.model.facts import FactBuilder, build_facts
-from gridstar.plans.model.star import Star
+from gridstar.plans.model.star import FACT_TABLE, Star
 from gridstar.plans.points import team_series
-from gridstar.series.monthly import IrregularSeries
+from gridstar.plans.points.team_series import CALENDAR, INCOMPLETE_YEARS, OFF_SEASON, SeriesChoices
+from gridstar.series.monthly import Calendar, IrregularSeries
 from gridstar.session import build_session
 from gridstar.sources.manifest import InputFolder
 from gridstar.sources.schemas import SourceError
-from gridstar.storage import Scratch
+from gridstar.storage import Scratch, releasing_scratch
 from gridstar.streaming import drivers, results
 from gridstar.streaming.facts import DailyFactLoad
-from gridstar.warehouse.tables import MissingTable, SchemaMismatch, Warehouse
+from gridstar.warehouse.keyed import FILE_BYTES, KeyedTable
+from gridstar.warehouse.plain import MissingTable, SchemaMismatch
+from gridstar.warehouse.tables import Warehouse
+
+_FIRST_MONTH, _LAST_MONTH = f"{CALENDAR.first:%Y-%m}", f"{CALENDAR.last:%Y-%m}"
 
 
 def load(warehouse: Warehouse, inputs: str) -> DataFrame:
@@ -31,6 +37,12 @@ def load(warehouse: Warehouse, inputs: str) -> DataFrame:
     return warehouse.read(star_load.CONVERSION_REPORT)
 
 
+def load_delivered(warehouse: Warehouse, inputs: str) -> DataFrame:
+    """Build the star with results and schedules from tables of delivered files, and show the files set aside."""
+    delivered_load.load_delivered(inputs, warehouse)
+    return warehouse.read(delivered_load.SET_ASIDE_TABLE)
+
+
 def resume(warehouse: Warehouse, inputs: str, load_id: str) -> None:
     """Build the star table by table, skipping the tables that this load has completed before."""
     star_load.resume_star_load(inputs, warehouse, load_id)
@@ -44,16 +56,25 @@ def adopt(warehouse: Warehouse, inputs: str) -> None:
 def append(warehouse: Warehouse, inputs: str) -> None:
     """Append the inputs' facts to the stored ones."""
     with Scratch(warehouse.spark) as scratch:
-        star_load.append_facts(build_facts(star_load.raw_inputs(warehouse.spark, inputs, scratch), scratch), warehouse)
+        star_load.append_facts(build_facts(star_load.raw_inputs(inputs, warehouse, scratch), scratch), warehouse)
 
 
 def refresh(warehouse: Warehouse, inputs: str) -> DataFrame:
     """Merge the inputs' facts into the stored ones by race, and publish the team KPIs."""
     with Scratch(warehouse.spark) as scratch:
-        feeds = star_load.raw_inputs(warehouse.spark, inputs, scratch)
+        feeds = star_load.raw_inputs(inputs, warehouse, scratch)
         return star_load.refresh_team_kpis(build_facts(feeds, scratch), feeds, warehouse)
 
 
+def compact(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> None:
+    """Remove replaced rows and combine small files, in every table that is merged into or appended to."""
+    for table in map(warehouse.table, warehouse.folder.names()):
+        if table.name == FACT_TABLE:
+            star_load.compact_facts(warehouse, file_bytes)
+        elif isinstance(table, KeyedTable) and table.exists():
+            table.compact(file_bytes)
+
+
 def ingest_results(warehouse: Warehouse, files: str) -> DataFrame:
     """Read result CSV files into a typed table, and show the rows that went to quarantine."""
     results_ingest.ingest_results(files, warehouse)
@@ -80,15 +101,51 @@ def regress(warehouse: Warehouse, penalty: float = LASSO_PENALTY, vif_limit: flo
         return warehouse.publish("finish_coefficients", model.coefficients())
 
 
-def report(warehouse: Warehouse, inputs: str, output: str) -> DataFrame:
+def report(
+    warehouse: Warehouse,
+    inputs: str,
+    output: str,
+    first_month: str = _FIRST_MONTH,
+    last_month: str = _LAST_MONTH,
+    dropped_years: Sequence[int] = INCOMPLETE_YEARS,
+    teams: Sequence[str] = (),
+) -> DataFrame:
     """Write the analysis report and the monthly series to an output folder, using the input points_corrections."""
     corrections = InputFolder(warehouse.spark, inputs)["points_corrections"]
-    return publish_analysis(Star.stored(warehouse), corrections, Warehouse(warehouse.spark, output))
-
-
-def forecast(warehouse: Warehouse, export: str) -> DataFrame:
-    """Forecast the series that the report exported, and store the models and their forecasts."""
-    return warehouse.publish("points_forecast", team_series.forecast_export(export, warehouse))
+    choices = SeriesChoices(Calendar.between(first_month, last_month), dropped_years, teams=teams)
+    return publish_analysis(Star.stored(warehouse), corrections, Warehouse(warehouse.spark, output), choices)
+
+
+def forecast(
+    warehouse: Warehouse,
+    export: str,
+    first_month: str = _FIRST_MONTH,
+    last_month: str = _LAST_MONTH,
+    off_season: Sequence[int] = OFF_SEASON,
+    teams: Sequence[str] = (),
+) -> DataFrame:
+    """Forecast the series that the report exported for these months, and store the models and their forecasts."""
+    choices = SeriesChoices(Calendar.between(first_month, last_month), off_season=off_season, teams=teams)
+    return team_series.forecast_export(export, warehouse, choices)
+
+
+def refresh_forecast(
+    warehouse: Warehouse,
+    inputs: str,
+    first_month: str = _FIRST_MONTH,
+    last_month: str = _LAST_MONTH,
+    dropped_years: Sequence[int] = (),
+    off_season: Sequence[int] = OFF_SEASON,
+    teams: Sequence[str] = (),
+    corrections: str = "",
+) -> DataFrame:
+    """Merge the inputs' facts and publish the forecast, using the points_corrections of the folder --corrections."""
+    choices = SeriesChoices(Calendar.between(first_month, last_month), dropped_years, off_season, teams)
+    patch = InputFolder(warehouse.spark, corrections)["points_corrections"] if corrections else None
+    with Scratch(warehouse.spark) as scratch:
+        feeds = star_load.raw_inputs(inputs, warehouse, scratch)
+        star_load.refresh_star(build_facts(feeds, scratch), feeds, warehouse, DIMENSIONS)
+    return team_series.publish_forecast(warehouse, choices, patch)
 
 
 def follow_star(warehouse: Warehouse, inputs: str, entries_inbox: str, results_inbox: str) -> None:
@@ -110,16 +167,19 @@ def follow_results(warehouse: Warehouse, inputs: str, results_inbox: str) -> Non
 
 JOBS = (
     load,
+    load_delivered,
     resume,
     adopt,
     append,
     refresh,
+    compact,
     ingest_results,
     team_dashboard,
     driver_dashboard,
     regress,
     report,
     forecast,
+    refresh_forecast,
     follow_star,
     follow_results,
 )
@@ -136,10 +196,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+            option = "--" + name.replace("_", "-")
             if parameter.default is parameter.empty:
                 command.add_argument(name)
+            elif listed := get_args(parameter.annotation):
+                command.add_argument(option, type=listed[0], nargs="*", default=parameter.default)
             else:
-                option = "--" + name.replace("_", "-")
                 command.add_argument(option, type=parameter.annotation, default=parameter.default)
 
     given = vars(parser.parse_args(arguments))
@@ -148,8 +210,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, shown = given.pop("job"), given.pop("show")
     warehouse = Warehouse(build_session(), given.pop("warehouse"), given.pop("database"))
     try:
-        result = job(warehouse, **given)
+        with releasing_scratch(warehouse.spark):
+            if (result := job(warehouse, **given)) is not None:
+                result.show(shown, truncate=False)
     except (SourceError, SchemaMismatch, MissingTable, IrregularSeries) as error:
         parser.exit(1, f"gridstar: {error}\n")
-    if result is not None:
-        result.show(shown, truncate=False)

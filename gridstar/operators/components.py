@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.operators.joins import lookup
-from gridstar.storage import Scratch, materialize
+from gridstar.storage import Scratch
 
 
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str, store: Scratch | None = None) -> DataFrame:
     """Give each ``node`` the smallest node connected to it as its ``component``. The smallest itself has no row.
 
     The number of passes grows with the logarithm of the longest chain, the number of edges never grows, and a
-    node's neighbours are only ever reduced to their minimum, never gathered.
+    node's neighbours are only ever reduced to their minimum, never gathered. The result is kept in ``store``.
     """
+    store = store or Scratch(edges.sparkSession)
     links = edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.keep(links.where("high > low").distinct())
         while True:
             links = scratch.keep(_small_star(_large_star(links)))
             if links.where("moved").isEmpty():
-                return materialize(links.selectExpr("high AS node", "low AS component"))
+                return store.keep(links.selectExpr("high AS node", "low AS component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

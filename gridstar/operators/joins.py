@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of either side.
 
-No table is broadcast by hint: Spark broadcasts a side only after checking its size, and shuffles it otherwise.
+No table that grows is broadcast by hint: Spark broadcasts a side only after checking its size, or shuffles it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,15 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.functions.values import quoted
-from gridstar.sources.literals import literal_rows
-from gridstar.storage import source_bytes
-
-# One task can take a table of this size whatever its keys are, or this many rows of one key.
-BYTES_PER_TASK = 128 * 2**20
-ROWS_PER_TASK = 1_000_000
-
-# At most this many keys are salted. Any other key holds under a thousandth of the table and joins as it is.
-_HOT_KEYS = 1000
 
 # A sieve has at most this many rows of 64 bits.
 _SIEVE_WORDS = 2**21
@@ -60,27 +51,16 @@ def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a table whose keys may repeat, giving one row per match.
+    """Left-join ``rows`` to a table whose keys may repeat, giving one row per match. Null keys match nothing.
 
-    Adaptive execution splits only the left side of a left join. So a table too large for one task has its keys
-    counted first, and the rows of its hot keys are dealt into salted slices.
+    Adaptive execution splits only the left side of a left join, but both sides of an inner join, whether or not
+    their rows differ. So this is an inner join plus the unmatched rows. Both compare null-safely with a table free
+    of null keys, which keeps the planner from filtering ``rows`` for one of them and lets them share its shuffle.
     """
-    if source_bytes(table) > BYTES_PER_TASK:
-        sizes = table.select(*on).dropna().groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_slices"))
-        hot = sizes.where("_slices > 1").orderBy(F.desc("_slices")).take(_HOT_KEYS)
-        if hot:
-            return _salted_left_join(rows, table, list(on), literal_rows(rows.sparkSession, hot, sizes.schema))
-    return unpartitioned(rows.join(unpartitioned(table), list(on), "left"))
-
-
-def _salted_left_join(rows: DataFrame, table: DataFrame, on: list[str], hot_keys: DataFrame) -> DataFrame:
-    hot_keys = F.broadcast(hot_keys)
-    salt = F.coalesce(F.pmod(F.xxhash64(*table.columns), "_slices"), F.lit(0))
-    sliced = table.join(hot_keys, on, "left").withColumn("_salt", salt).withColumnRenamed("_slices", "_matched")
-    copied = rows.join(hot_keys, on, "left").selectExpr("*", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _salt")
-    # A hot key is known to have matches, so a copy that met an empty slice is not an unmatched row.
-    joined = copied.join(sliced, [*on, "_salt"], "left").where("_slices IS NULL OR _matched IS NOT NULL")
-    return joined.drop("_salt", "_slices", "_matched")
+    table = table.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in on))
+    matched = lookup(rows, table, on, "inner", null_safe=True)
+    unmatched = lookup(rows, table.select(*on).distinct(), on, "left_anti", null_safe=True)
+    return append_rows([matched, unmatched])
 
 
 def suffix_clashes(

@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.storage import materialize
+from gridstar.storage import Scratch
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    within: Sequence[str] = (),
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Number the rows of each group from 1, as ``row_number`` does, without sending a group to one task.
 
     The rows are sorted into range slices and stored, which fixes each row's place in its slice. A window then
-    runs over the sizes of a group's slices only. ``order_by`` must leave no ties.
+    runs over the sizes of a group's slices only. ``order_by`` must leave no ties. The result reads ``scratch``,
+    or a new one.
     """
     order = [*within, *order_by]
-    placed = materialize(
+    placed = (scratch or Scratch(rows.sparkSession)).keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns(

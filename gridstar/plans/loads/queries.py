@@ -1,4 +1,7 @@
-"""The batch jobs, each run into a given warehouse or a new one, and accounted for from what it stored."""
+"""The batch jobs, each run into a given warehouse or a new one, and accounted for from what it stored.
+
+A job that changes the fact table starts it as a copy of the input ``stored_facts`` if the warehouse has none yet.
+"""
 
 from functools import partial
 
@@ -9,12 +12,18 @@ from gridstar.operators.cleaning import conform_types, convert_or_keep, normaliz
 from gridstar.operators.joins import append_rows
 from gridstar.operators.profiling import count_misfits, count_values
 from gridstar.plans.loads import star_load
+from gridstar.plans.loads.delivered_load import RESULT_FILES, SCHEDULE_WORKBOOKS, load_delivered, store_records
 from gridstar.plans.loads.report import publish_analysis
+from gridstar.plans.model.dimensions import DIMENSIONS
 from gridstar.plans.model.facts import build_facts
+from gridstar.plans.model.linking import matched_weekends
 from gridstar.plans.model.results import NUMBER_TEXT
 from gridstar.plans.model.star import FACT_TABLE, Star
+from gridstar.plans.points.team_series import SeriesChoices, publish_forecast
+from gridstar.series.monthly import Calendar
 from gridstar.session import concurrently
 from gridstar.sources.manifest import InputFolder, Inputs
+from gridstar.sources.schemas import FACT
 from gridstar.storage import Scratch
 from gridstar.warehouse.tables import Warehouse
 
@@ -49,11 +58,12 @@ def warehouse_load_resume(spark: SparkSession, folder: str, warehouse: Warehouse
 
 
 def fact_append(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append the new facts to a copy of the stored ones, and account for the rows per season."""
+    """Append the new facts to the fact table, and account for the rows per season."""
     inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
-        added = star_load.append_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=False), warehouse)
-    states = {"before": inputs["stored_facts"], "added": added, "after": warehouse.read(FACT_TABLE)}
+        facts = _adopt_and_build(inputs, warehouse, scratch, track_origin=False)
+        states = {"before": warehouse.read(FACT_TABLE), "added": star_load.append_facts(facts, warehouse)}
+    states["after"] = warehouse.read(FACT_TABLE)
     return (
         append_rows(rows.selectExpr("season_key", "points", f"'{state}' AS state") for state, rows in states.items())
         .groupBy("season_key")
@@ -65,7 +75,7 @@ def fact_append(spark: SparkSession, folder: str, warehouse: Warehouse | None =
 
 
 def fact_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the new facts by race into a copy of the stored ones, and read back all rows with their origin."""
+    """Merge the new facts by race into the fact table, and read back all rows with their origin."""
     inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
         star_load.merge_facts(_adopt_and_build(inputs, warehouse, scratch, track_origin=True), warehouse)
@@ -73,13 +83,82 @@ def fact_merge(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge the new facts into a copy of the stored ones, and publish the team KPIs that result."""
+    """Merge the new facts into the fact table, and publish the team KPIs that result."""
     inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     with Scratch(spark) as scratch:
         facts = _adopt_and_build(inputs, warehouse, scratch, track_origin=True)
         return star_load.refresh_team_kpis(facts, inputs, warehouse)
 
 
+def fact_table_compaction(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, deliveries: int = 4
+) -> DataFrame:
+    """Merge the new facts in several deliveries and compact the table. Returns it, with its files before and after."""
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
+    with Scratch(spark) as scratch:
+        facts = scratch.keep(_adopt_and_build(inputs, warehouse, scratch, track_origin=False))
+        for number in range(deliveries):
+            star_load.merge_facts(facts.where(f"pmod(xxhash64(race_key), {deliveries}) = {number}"), warehouse)
+    table = warehouse.table(FACT_TABLE)
+    before = table.file_count()
+    star_load.compact_facts(warehouse)
+    return table.read().selectExpr(*FACT.names, f"{before}L AS files_before", f"{table.file_count()}L AS files_after")
+
+
+def forecast_refresh(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    choices: SeriesChoices = SeriesChoices(Calendar.between("2005-03", "2024-02"), dropped_years=()),
+    corrections: DataFrame | None = None,
+) -> DataFrame:
+    """Merge the new facts, update the dimensions, and publish each chosen team's monthly points with a year ahead."""
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
+    with Scratch(spark) as scratch:
+        facts = _adopt_and_build(inputs, warehouse, scratch, track_origin=False)
+        star_load.refresh_star(facts, inputs, warehouse, DIMENSIONS)
+    return publish_forecast(warehouse, choices, corrections)
+
+
+def file_order_numbering(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the records of all delivered files under a row number in delivery order, and list them."""
+    deliveries = {RESULT_FILES.name: ("race_id", "driver_id"), SCHEDULE_WORKBOOKS.name: ("race_key", "string(NULL)")}
+    warehouse = warehouse or Warehouse.empty(spark)
+    stored = store_records([RESULT_FILES, SCHEDULE_WORKBOOKS], InputFolder(spark, folder), warehouse)
+    return append_rows(
+        records.selectExpr(
+            f"'{name}' AS source_name", "row_no", "file_id", "record_no", f"{race} AS race_ref", f"{driver} AS driver_ref"
+        )
+        for records, (name, (race, driver)) in zip(stored, deliveries.items())
+    )
+
+
+def workbook_date_cells(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Each delivered race weekend with its times, from date cells or text, and its race. Unreadable ones are counted."""
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
+    (schedule,) = store_records([SCHEDULE_WORKBOOKS], inputs, warehouse)
+    name, times = SCHEDULE_WORKBOOKS.name, star_load.CONVERTED_COLUMNS["season_races"]
+    warehouse.publish(f"{name}_{star_load.CONVERSION_REPORT}", count_misfits({name: schedule}, {name: times}))
+    return matched_weekends({"season_races": schedule, "races": inputs["races"]}).selectExpr(
+        "schedule_row_no AS row_no",
+        "series_code",
+        "race_key",
+        "season_key",
+        "weekend_start AS scheduled",
+        "weekend_end AS scheduled_end",
+        "race_id",
+    )
+
+
+def delivered_files_load(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, listed_teams: DataFrame | None = None
+) -> DataFrame:
+    """Load the star with results and schedules from delivered files, and read back its facts."""
+    warehouse = warehouse or Warehouse.empty(spark)
+    load_delivered(folder, warehouse, listed_teams)
+    return warehouse.read(FACT_TABLE)
+
+
 def analysis_report(spark: SparkSession, folder: str, output: Warehouse | None = None) -> DataFrame:
     """Correlations, regressions and the series export in one job, as one stored table of figures."""
     inputs = InputFolder(spark, folder)
@@ -87,6 +166,8 @@ def analysis_report(spark: SparkSession, folder: str, output: Warehouse | None =
 
 
 def _adopt_and_build(inputs: Inputs, warehouse: Warehouse, scratch: Scratch, track_origin: bool) -> DataFrame:
-    """Copy the stored facts into the warehouse while the new ones are prepared, and return the new ones."""
+    """The new facts. While they are prepared, a warehouse without a fact table gets a copy of the stored ones."""
+    if star_load.fact_table(warehouse).file_count():
+        return build_facts(inputs, scratch)
     adopt = partial(star_load.adopt_facts, inputs["stored_facts"], warehouse, track_origin)
     return concurrently(warehouse.spark, partial(build_facts, inputs, scratch), adopt)[0]

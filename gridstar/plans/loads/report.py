@@ -11,6 +11,7 @@ from gridstar.operators.measures import labelled
 from gridstar.plans.finish.model import CORRELATED, NOT_PREDICTORS, SINGLE_PREDICTORS, TARGET, FinishModel
 from gridstar.plans.model.star import Star
 from gridstar.plans.points import team_series
+from gridstar.plans.points.team_series import SeriesChoices
 from gridstar.regression.design import Design
 from gridstar.regression.lines import correlation_matrix, fit_lines
 from gridstar.session import concurrently
@@ -20,7 +21,9 @@ from gridstar.warehouse.tables import Warehouse
 REPORT_TABLE = "analysis_report"
 
 
-def publish_analysis(star: Star, corrections: DataFrame, output: Warehouse) -> DataFrame:
+def publish_analysis(
+    star: Star, corrections: DataFrame, output: Warehouse, choices: SeriesChoices = SeriesChoices()
+) -> DataFrame:
     """Store correlations, regressions and monthly totals as one long table, export the series, and read it back.
 
     The star is joined and kept once. Only the regressions drop its incomplete rows.
@@ -35,7 +38,7 @@ def publish_analysis(star: Star, corrections: DataFrame, output: Warehouse) -> D
             output.spark,
             lambda: _model_sections(FinishModel.of(complete, design)),
             lambda: scratch.keep(_pairwise_sections(joined, complete)),
-            lambda: scratch.keep(_series_section(joined, corrections, output)),
+            lambda: scratch.keep(_series_section(joined, corrections, output, choices)),
         )
         return output.publish(REPORT_TABLE, append_rows(sections))
 
@@ -54,9 +57,9 @@ def _pairwise_sections(joined: DataFrame, complete: DataFrame) -> DataFrame:
     )
 
 
-def _series_section(joined: DataFrame, corrections: DataFrame, output: Warehouse) -> DataFrame:
+def _series_section(joined: DataFrame, corrections: DataFrame, output: Warehouse, choices: SeriesChoices) -> DataFrame:
     team_series.report_ignored(corrections, output)
-    series = team_series.regular(team_series.monthly_points_of(joined), corrections)
+    series = team_series.regular(team_series.monthly_points_of(joined), corrections, choices)
     exported = team_series.read_export(output.spark, team_series.export(series, str(output.folder)))
     totals = exported.groupBy("year_month").agg(F.expr("sum(points) AS points"))
     return _section("monthly_points_export", totals, "year_month", ["points"])

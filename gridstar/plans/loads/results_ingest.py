@@ -1,37 +1,37 @@
 """Typed ingestion of the results feed's CSV files, with a quarantine for rows that do not fit."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridstar.operators.cleaning import convert_columns, failed_columns, normalize_missing
 from gridstar.plans.model.results import NUMBER_TEXT
 from gridstar.session import concurrently
-from gridstar.sources.csv_files import read_csv
-from gridstar.sources.schemas import SCHEMAS, TEXT, as_text
-from gridstar.warehouse.tables import Table, Warehouse
+from gridstar.sources.csv_files import RAW_RECORD, converters, read_records
+from gridstar.sources.schemas import SCHEMAS
+from gridstar.storage import Scratch
+from gridstar.warehouse.tables import Warehouse
 
 ACCEPTED_TABLE = "race_results"
 QUARANTINE_TABLE = "race_results_quarantine"
 
 _SCHEMA = SCHEMAS["race_results"]
-_CONVERTERS = {
-    field.name: NUMBER_TEXT.get(field.name, lambda text, declared=field.dataType: text.try_cast(declared))
-    for field in _SCHEMA
-    if field.name in NUMBER_TEXT or field.dataType != TEXT
-}
+_CONVERTERS = dict(sorted((converters(_SCHEMA) | NUMBER_TEXT).items(), key=lambda item: _SCHEMA.names.index(item[0])))
 
 
-def split_results(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From results read as text: those that fit, typed, and the others as they came, with their ``failed_columns``."""
-    checked = raw.withColumn("failed_columns", failed_columns(_CONVERTERS))
-    accepted = convert_columns(checked.where("failed_columns = ''").drop("failed_columns"), _CONVERTERS)
-    return normalize_missing(accepted), checked.where("failed_columns != ''")
+def split_results(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From ``read_records``: the results that fit, typed, and the others as they came, with their ``failed_columns``."""
+    checked = records.withColumn("failed_columns", failed_columns(_CONVERTERS))
+    fits = F.isnull(RAW_RECORD) & (F.col("failed_columns") == "")
+    accepted = convert_columns(checked.where(fits).select(*_SCHEMA.names), _CONVERTERS)
+    return normalize_missing(accepted), checked.where(~fits)
 
 
 def ingest_results(path: str, warehouse: Warehouse) -> None:
-    """Read the CSV files under ``path`` into the accepted and the quarantine table. Each row goes to exactly one."""
-    accepted, rejected = split_results(read_csv(warehouse.spark, path, as_text(_SCHEMA)))
-    concurrently(
-        warehouse.spark,
-        lambda: Table(warehouse, ACCEPTED_TABLE).replace(accepted),
-        lambda: Table(warehouse, QUARANTINE_TABLE).replace(rejected),
-    )
+    """Read the CSV files under ``path`` into the accepted and the quarantine table. Each record goes to exactly one."""
+    with Scratch(warehouse.spark) as scratch:
+        accepted, rejected = split_results(scratch.keep(read_records(warehouse.spark, path, _SCHEMA)))
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.publish(ACCEPTED_TABLE, accepted),
+            lambda: warehouse.publish(QUARANTINE_TABLE, rejected),
+        )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.functions.identifiers import id_number, prefixed_id
@@ -13,25 +13,18 @@ from gridstar.operators.cleaning import Converter
 from gridstar.operators.firsts import first_rows
 from gridstar.operators.joins import lookup
 from gridstar.operators.ordering import number_rows
+from gridstar.sources.literals import literal_rows
 from gridstar.sources.manifest import Inputs
+from gridstar.sources.schemas import LISTED_TEAMS, SCHEMAS
 
 IS_RACE_SESSION = "description = 'Race'"
 TEAM_KEY_PREFIX = "ev:team:"
 
-# Teams of the early years that the event feed lacks, in the order in which they get their keys, and their home.
-LISTED_TEAMS = (
-    "Aldrevo",
-    "Brimwex",
-    "Corvalix",
-    "Dunmarro",
-    "Elstrake",
-    "Fennivar",
-    "Garrowex",
-    "Halcyrn",
-    "Istrevo",
-    "Jorvalle",
+# Unless the inputs list others: the teams that the event feed lacks, with their nationality and country code.
+EARLY_TEAMS = tuple(
+    (name, "Balbevia", "XAA")
+    for name in "Aldrevo Brimwex Corvalix Dunmarro Elstrake Fennivar Garrowex Halcyrn Istrevo Jorvalle".split()
 )
-LISTED_TEAM_NATIONALITY, LISTED_TEAM_COUNTRY_CODE = "Balbevia", "XAA"
 
 
 @dataclass(frozen=True)
@@ -59,21 +52,23 @@ class Dimension:
 
 
 class TeamDimension(Dimension):
-    """The event feed's teams, followed by the listed ones under the next free keys."""
+    """The event feed's teams, followed by the hand-listed ones, in their order, under the next free keys."""
 
     def build(self, inputs: Inputs, attributes: Sequence[str] | None = None) -> DataFrame:
         teams = super().build(inputs, attributes)
-        names = F.posexplode(F.lit(list(LISTED_TEAMS))).alias("place", "team_name")
-        listed = highest_number(inputs[self.source], self.key).select("highest", names).withColumns(
-            {
-                self.key: prefixed_id(TEAM_KEY_PREFIX, F.expr("highest + place + 1")),
-                "team_nationality": F.lit(LISTED_TEAM_NATIONALITY),
-                "team_country_code": F.lit(LISTED_TEAM_COUNTRY_CODE),
-            }
-        )
+        in_order = F.sort_array(F.collect_list(F.struct("row_no", *self.attributes))).alias("teams")
+        listed = _listed_teams(inputs, teams.sparkSession).agg(in_order).select(F.posexplode("teams"))
+        number = highest_number(inputs[self.source], self.key).scalar() + F.col("pos") + 1
+        listed = listed.select(prefixed_id(TEAM_KEY_PREFIX, number).alias(self.key), "col.*")
         return teams.union(listed.select(*teams.columns))
 
 
+def _listed_teams(inputs: Inputs, spark: SparkSession) -> DataFrame:
+    if (listed := inputs.get(LISTED_TEAMS)) is not None:
+        return listed
+    return literal_rows(spark, [(place, *team) for place, team in enumerate(EARLY_TEAMS)], SCHEMAS[LISTED_TEAMS])
+
+
 DRIVER = Dimension(
     "driver_dim",
     source="session_entries",

@@ -13,6 +13,7 @@ from gridstar.operators.intervals import interval_first_match
 from gridstar.operators.joins import left_join, lookup, suffix_clashes
 from gridstar.plans.model.dimensions import IS_RACE_SESSION, TEAM
 from gridstar.sources.manifest import Inputs
+from gridstar.storage import materialize
 
 # How far outside its weekend the results feed may date a race.
 DATE_TOLERANCE = "INTERVAL 1 DAY"
@@ -36,7 +37,7 @@ def weekends(inputs: Inputs) -> DataFrame:
 def matched_weekends(inputs: Inputs) -> DataFrame:
     """Each weekend with the ``race_id`` of its championship's first listed race that is dated in its window."""
     windows = weekends(inputs).selectExpr(
-        "* EXCEPT (weekend_start, weekend_end)",
+        "*",
         f"weekend_start - {DATE_TOLERANCE} AS window_start",
         f"weekend_end + {DATE_TOLERANCE} AS window_end",
     )
@@ -84,6 +85,6 @@ def enrich_results(results: DataFrame, drivers: DataFrame, teams: DataFrame) ->
 
 def link_feeds(inputs: Inputs) -> DataFrame:
     """Every entry with each result of its car. A column of both feeds ends in _x for entries and _y for results."""
-    entries = place_entries(inputs["session_entries"], race_calendar(inputs))
-    results = enrich_results(inputs["race_results"], inputs["drivers"], constructor_teams(inputs))
+    entries = place_entries(inputs["session_entries"], materialize(race_calendar(inputs)))
+    results = materialize(enrich_results(inputs["race_results"], inputs["drivers"], constructor_teams(inputs)))
     return left_join(*suffix_clashes(entries, results, LINK_KEYS), LINK_KEYS)

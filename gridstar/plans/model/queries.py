@@ -5,20 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridstar.functions.durations import format_duration, parse_duration
 from gridstar.operators.joins import append_rows
 from gridstar.plans.model import linking, results
-from gridstar.plans.model.dimensions import (
-    DRIVER,
-    LISTED_TEAMS,
-    RACE_EVENT,
-    SEASON,
-    TEAM,
-    VENUE,
-    highest_number,
-    missing_teams,
-)
+from gridstar.plans.model.dimensions import DRIVER, RACE_EVENT, SEASON, TEAM, VENUE, highest_number, missing_teams
 from gridstar.plans.model.facts import build_facts
 from gridstar.plans.model.star import Star
 from gridstar.sources.manifest import InputFolder
-from gridstar.storage import Scratch, materialize
+from gridstar.storage import Scratch
 from gridstar.warehouse.tables import Warehouse
 
 
@@ -48,12 +39,12 @@ def race_event_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_missing_teams(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the team dimension extended by every constructor that it lacks, and return the new teams."""
-    inputs = InputFolder(spark, folder)
-    teams = materialize(TEAM.build(inputs))
-    last_number = highest_number(inputs[TEAM.source], TEAM.key).first().highest + len(LISTED_TEAMS)
-    added = missing_teams(inputs["constructors"], teams, last_number)
-    (warehouse or Warehouse.empty(spark)).publish(TEAM.name, append_rows([teams, added.drop("constructor_id")]))
+    """Extend the stored team dimension, or else a new one, by every constructor that it lacks. Returns those teams."""
+    inputs, table = InputFolder(spark, folder), (warehouse or Warehouse.empty(spark)).table(TEAM.name)
+    with Scratch(spark) as scratch:
+        teams = table.read() if table.exists() else scratch.keep(TEAM.build(inputs))
+        added = missing_teams(inputs["constructors"], teams, highest_number(teams, TEAM.key).first().highest)
+        table.replace(append_rows([teams, added.drop("constructor_id")]))
     return added
 
 
@@ -93,7 +84,8 @@ def entries_scheduled(spark: SparkSession, folder: str) -> DataFrame:
 
 def race_date_match(spark: SparkSession, folder: str) -> DataFrame:
     """Every race weekend with the first results-feed race dated within a day of it."""
-    return linking.matched_weekends(InputFolder(spark, folder)).drop("season_key", "series_code")
+    matched = linking.matched_weekends(InputFolder(spark, folder))
+    return matched.drop("season_key", "series_code", "weekend_start", "weekend_end")
 
 
 def linked_entries(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.operators.cleaning import normalize_missing
-from gridstar.operators.joins import lookup, unpartitioned
+from gridstar.operators.joins import lookup, sieve, unpartitioned
 from gridstar.operators.measures import Measure, summarize
 from gridstar.plans.model.dimensions import DIMENSIONS, DRIVER, RACE_EVENT, Dimension
 from gridstar.sources.manifest import InputFolder, Inputs
@@ -16,6 +16,8 @@ from gridstar.warehouse.tables import Warehouse
 
 FACT_TABLE = "fact_table"
 
+_KEYS_IN_A_FILTER = 1000
+
 # Fields that are a function of one attribute.
 DERIVED_FIELDS = {"end_year": ("year", "end_date"), "race_month": ("month", "scheduled_start")}
 
@@ -58,9 +60,15 @@ class Star:
         return rows
 
     def restrict(self, rows: DataFrame, dimension: Dimension, attribute: str, value: object) -> DataFrame:
-        """The rows whose member of ``dimension`` has exactly this value."""
-        chosen = self.members(dimension, [attribute]).where(F.col(attribute) == value)
-        return lookup(rows, chosen, [dimension.key], "left_semi")
+        """The rows whose member of ``dimension`` has exactly this value. The others are never shuffled.
+
+        A few keys become a filter that reaches the scan. Many are sieved for first, and then joined.
+        """
+        chosen = self.members(dimension, [attribute]).where(F.col(attribute) == value).select(dimension.key)
+        keys = [row[0] for row in chosen.take(_KEYS_IN_A_FILTER + 1)]
+        if len(keys) <= _KEYS_IN_A_FILTER:
+            return rows.where(F.col(dimension.key).isin(keys))
+        return lookup(sieve(rows, chosen, [dimension.key]), chosen, [dimension.key], "left_semi")
 
     def summarize(self, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """Aggregate all facts by dimension fields. No fact is lost or multiplied."""

@@ -1,6 +1,8 @@
 """From the star and the hand-kept corrections to one regular points series per team, and on to its forecast."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +12,49 @@ from gridstar.operators.cleaning import is_complete
 from gridstar.operators.joins import append_rows
 from gridstar.plans.model.star import Star
 from gridstar.series.forecast import auto_arima, forecast_months, mask_months
-from gridstar.series.monthly import Calendar, fill_gaps, monthly_totals, override_years, require_regular
+from gridstar.series.monthly import PERIOD, Calendar, fill_gaps, monthly_totals, override_years, require_regular
 from gridstar.sources.csv_files import READ_OPTIONS, export_csv
-from gridstar.sources.schemas import NUMBER, TEXT, columns
+from gridstar.sources.literals import literal_rows
+from gridstar.sources.schemas import NUMBER, SCHEMAS, TEXT, columns
+from gridstar.storage import Scratch
 from gridstar.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
 KEYS = ["team_name"]
 
-# The years that every series covers, and those that are shown before its forecast.
 CALENDAR = Calendar(2005, 2023)
-SHOWN_HISTORY = Calendar(2021, 2023)
-
 # The stored facts begin and end in the middle of these years.
 INCOMPLETE_YEARS = (2007, 2021)
 # Nobody races in these months, whatever a model says.
 OFF_SEASON = (1, 2)
+# How much history is shown before the forecast of an export.
+SHOWN_MONTHS = 36
 
 EXPORT_NAME = "monthly_points"
 EXPORT_SCHEMA = columns(team_name=TEXT, year_month=TEXT, points=NUMBER)
 MODEL_TABLE = "arima_models"
+FORECAST_TABLE = "points_forecast"
 IGNORED_TABLE = "ignored_corrections"
 
 _IN_A_SERIES = "team_name IS NOT NULL AND scheduled_start IS NOT NULL"
 
 
+@dataclass(frozen=True)
+class SeriesChoices:
+    """The months that every series covers, the years whose facts it leaves out, the months of the year whose
+    forecast is 0, and the teams wanted; all of them if none is named.
+    """
+
+    calendar: Calendar = CALENDAR
+    dropped_years: Sequence[int] = INCOMPLETE_YEARS
+    off_season: Sequence[int] = OFF_SEASON
+    teams: Sequence[str] = ()
+
+    def of_teams(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("team_name").isin(*self.teams)) if self.teams else rows
+
+
 def monthly_points(star: Star) -> DataFrame:
     """Points per named team and month of the race's start, over the facts that all five dimensions know."""
     return monthly_points_of(star.joined(["team_name", "scheduled_start"]))
@@ -59,15 +78,15 @@ def completeness(joined: DataFrame) -> DataFrame:
     )
 
 
-def corrected(monthly: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The monthly points without their incomplete years, and the usable corrections, told apart by ``origin``."""
+def corrected(monthly: DataFrame, corrections: DataFrame, dropped_years: Sequence[int] = INCOMPLETE_YEARS) -> DataFrame:
+    """The monthly points without the dropped years, and the usable corrections, told apart by ``origin``."""
     patch = (
         corrections.where(_objection().isNull())
         .groupBy(*KEYS, parse_month(F.col("points_month")).alias("month_start"), F.lit("corrections").alias("origin"))
         .agg(F.expr("coalesce(sum(nanvl(points, NULL)), 0D) AS points"))
     )
     recorded = monthly.selectExpr(*KEYS, "month_start", "'facts' AS origin", "points")
-    return override_years(recorded, INCOMPLETE_YEARS, patch)
+    return override_years(recorded, dropped_years, patch)
 
 
 def ignored(corrections: DataFrame) -> DataFrame:
@@ -81,9 +100,9 @@ def report_ignored(corrections: DataFrame, warehouse: Warehouse) -> None:
         logger.warning("%d corrections were ignored; see %s", count, warehouse.folder / IGNORED_TABLE)
 
 
-def regular(monthly: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every team's corrected points in every month of the calendar."""
-    return fill_gaps(corrected(monthly, corrections), KEYS, CALENDAR)
+def regular(monthly: DataFrame, corrections: DataFrame, choices: SeriesChoices = SeriesChoices()) -> DataFrame:
+    """Every chosen team's corrected points in every month of the calendar."""
+    return fill_gaps(choices.of_teams(corrected(monthly, corrections, choices.dropped_years)), KEYS, choices.calendar)
 
 
 def export(series: DataFrame, folder: str) -> str:
@@ -97,35 +116,42 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).csv(path, schema=EXPORT_SCHEMA)
 
 
-def forecast_export(path: str, warehouse: Warehouse) -> DataFrame:
-    """Fit and store a model for each exported series. Returns the recent actual months and the forecast year."""
-    series = read_export(warehouse.spark, path).withColumn("month_start", parse_month(F.col("year_month")))
-    require_regular(series, KEYS, CALENDAR)
-    models = warehouse.publish(MODEL_TABLE, auto_arima(series, KEYS, CALENDAR))
-    actual = series.where(SHOWN_HISTORY.contains())
-    ahead = mask_months(forecast_months(models, KEYS, CALENDAR), OFF_SEASON)
-    return append_rows(
-        [
-            actual.selectExpr(*KEYS, "month_start", "'actual' AS kind", "points AS actual"),
-            ahead.selectExpr(*KEYS, "month_start", "'forecast' AS kind", "forecast"),
-        ]
-    )
+def forecast_export(path: str, warehouse: Warehouse, choices: SeriesChoices = SeriesChoices()) -> DataFrame:
+    """Fit and store a model for each exported series. Publishes the recent actual months and the forecast year."""
+    exported = read_export(warehouse.spark, path).withColumn("month_start", parse_month(F.col("year_month")))
+    with Scratch(warehouse.spark) as scratch:
+        series = scratch.keep(choices.of_teams(exported))
+        require_regular(series, KEYS, choices.calendar)
+        return _publish_forecast(series, warehouse, choices, SHOWN_MONTHS)
 
 
-def backtest(series: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
+def publish_forecast(warehouse: Warehouse, choices: SeriesChoices, corrections: DataFrame | None = None) -> DataFrame:
+    """Build the series from the stored star, and publish all their months and the forecast year. Models are stored."""
+    if corrections is None:
+        corrections = literal_rows(warehouse.spark, [], SCHEMAS["points_corrections"])
+    with Scratch(warehouse.spark) as scratch:
+        series = scratch.keep(regular(monthly_points(Star.stored(warehouse)), corrections, choices))
+        return _publish_forecast(series, warehouse, choices, len(choices.calendar))
+
+
+def backtest(series: DataFrame, choices: SeriesChoices = SeriesChoices()) -> DataFrame:
     """The final year's actual points beside the year before's, and beside a forecast that has not seen them."""
-    held_out = calendar.last_year
-    training = Calendar(calendar.first_year, held_out - 1)
-    ahead = mask_months(forecast_months(auto_arima(series, KEYS, training), KEYS, training), OFF_SEASON)
-    known = (
-        series.where(Calendar(held_out - 1, held_out).contains())
-        .groupBy(*KEYS, F.month("month_start").alias("step"))
-        .agg(
-            F.expr(f"max(points) FILTER (WHERE year(month_start) = {held_out}) AS actual"),
-            F.expr(f"max(points) FILTER (WHERE year(month_start) < {held_out}) AS naive_forecast"),
-        )
-    )
-    return ahead.join(known, [*KEYS, "step"]).select(*KEYS, "month_start", "actual", "naive_forecast", "forecast")
+    training = replace(choices.calendar, last_year=choices.calendar.last_year - 1)
+    ahead = mask_months(forecast_months(auto_arima(series, KEYS, training), KEYS, training), choices.off_season)
+    year_before = f"lag(points, {PERIOD}) OVER (PARTITION BY team_name ORDER BY month_start) AS naive_forecast"
+    known = series.where(choices.calendar.in_final(2 * PERIOD)).selectExpr("*", "points AS actual", year_before)
+    return ahead.join(known, [*KEYS, "month_start"]).select(*KEYS, "month_start", "actual", "naive_forecast", "forecast")
+
+
+def _publish_forecast(series: DataFrame, warehouse: Warehouse, choices: SeriesChoices, shown_months: int) -> DataFrame:
+    models = warehouse.publish(MODEL_TABLE, auto_arima(series, KEYS, choices.calendar))
+    actual = series.where(choices.calendar.in_final(shown_months))
+    ahead = mask_months(forecast_months(models, KEYS, choices.calendar), choices.off_season)
+    rows = [
+        actual.selectExpr(*KEYS, "month_start", "'actual' AS kind", "points AS actual"),
+        ahead.selectExpr(*KEYS, "month_start", "'forecast' AS kind", "forecast"),
+    ]
+    return warehouse.publish(FORECAST_TABLE, append_rows(rows))
 
 
 def _objection() -> Column:

@@ -1,7 +1,7 @@
 """Where linking the feeds fails, and what could be recovered.
 
 None of these builds the linked rows themselves. Each side is reduced to what the question needs before the two
-meet, so re-sent rows and namesakes are counted rather than multiplied.
+meet, so re-sent rows and namesakes are paired only where each pair is part of the answer.
 """
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from gridstar.functions.identifiers import folded_name
 from gridstar.functions.values import to_whole_number
 from gridstar.operators.components import connected_components
-from gridstar.operators.joins import append_rows, lookup, suffix_clashes
+from gridstar.operators.joins import append_rows, lookup
 from gridstar.plans.model.linking import LINK_KEYS, constructor_teams, name_results, place_entries, race_calendar
 from gridstar.sources.manifest import Inputs
-from gridstar.storage import materialize
+from gridstar.storage import Scratch, materialize
 
 COMPARED_FIELDS = ("finish_position", "grid", "laps")
 
 
 def raced_entries(inputs: Inputs) -> DataFrame:
     """Each entry once with each ``race_id`` that its session is matched to."""
-    races = race_calendar(inputs).select("event_key", "race_id").distinct()
-    return place_entries(inputs["session_entries"], races).where("race_id IS NOT NULL")
+    races = race_calendar(inputs).select("event_key", "race_id").where("race_id IS NOT NULL").distinct()
+    return lookup(inputs["session_entries"].withColumnRenamed("row_no", "entry_row_no"), races, ["event_key"], "inner")
 
 
 def link_outcomes(inputs: Inputs) -> DataFrame:
@@ -38,7 +38,7 @@ def link_outcomes(inputs: Inputs) -> DataFrame:
     )
     scheduled = F.expr("schedule_row_no IS NOT NULL AS scheduled")
     calendar = race_calendar(inputs).groupBy("event_key", "series_code", "race_id", scheduled)
-    calendar = calendar.agg(F.expr("count(*) AS calendar_rows"))
+    calendar = materialize(calendar.agg(F.expr("count(*) AS calendar_rows")))
     entries = place_entries(inputs["session_entries"], calendar)
     failure = """
         CASE WHEN scheduled IS NULL THEN 'no_race_session'
@@ -75,13 +75,20 @@ def unlinked(inputs: Inputs) -> DataFrame:
 
 
 def disagreements(inputs: Inputs) -> DataFrame:
-    """Per linked entry and result, each compared field in which both have a value and the two differ."""
+    """Per linked entry and result, each compared field in which both have a value and the two differ.
+
+    An entry meets the different values of its car's results first, and only those that differ lead on to rows.
+    """
+
+    def by_field(rows: DataFrame, row_no: str, value: str) -> DataFrame:
+        return rows.unpivot([row_no, *LINK_KEYS], list(COMPARED_FIELDS), "field_name", value).dropna()
+
     results = _named_results(inputs).withColumn("finish_position", to_whole_number(F.col("finish_position")))
-    entries, results = suffix_clashes(raced_entries(inputs), results, LINK_KEYS)
-    fields = ", ".join(f"'{name}', {name}_x, {name}_y" for name in COMPARED_FIELDS)
-    values = f"stack({len(COMPARED_FIELDS)}, {fields}) AS (field_name, event_value, result_value)"
-    compared = entries.join(results, LINK_KEYS).selectExpr("entry_row_no", "result_row_no", values)
-    return compared.where("event_value != result_value")
+    results, cell = by_field(results, "result_row_no", "result_value"), [*LINK_KEYS, "field_name"]
+    entries = by_field(raced_entries(inputs), "entry_row_no", "event_value")
+    differing = lookup(entries, results.drop("result_row_no").distinct(), cell, "inner")
+    pairs = lookup(differing.where("event_value != result_value"), results, [*cell, "result_value"], "inner")
+    return pairs.select("entry_row_no", "result_row_no", "field_name", "event_value", "result_value")
 
 
 def folded_links(inputs: Inputs) -> DataFrame:
@@ -107,10 +114,11 @@ def people(inputs: Inputs) -> DataFrame:
     """
     keys = raced_entries(inputs).select(*LINK_KEYS, "driver_key").dropna()
     ids = _named_results(inputs).select(*LINK_KEYS, "driver_id").dropna()
-    identifiers = materialize(append_rows([keys, ids]))
-    cars = identifiers.groupBy(*LINK_KEYS).agg(F.expr("min(driver_id) AS anchor"), F.expr("count(driver_key) AS keys"))
-    ties = lookup(identifiers, cars.where("keys > 0 AND anchor IS NOT NULL"), LINK_KEYS, "inner")
-    ties = materialize(ties.select("driver_key", "driver_id", "anchor").distinct())
+    with Scratch(keys.sparkSession) as scratch:
+        identifiers = scratch.keep(append_rows([keys, ids]))
+        cars = identifiers.groupBy(*LINK_KEYS).agg(F.min("driver_id").alias("anchor"), F.count("driver_key").alias("keys"))
+        ties = lookup(identifiers, cars.where("keys > 0 AND anchor IS NOT NULL"), LINK_KEYS, "inner")
+        ties = materialize(ties.select("driver_key", "driver_id", "anchor").distinct())
 
     # A key stands in the graph as the smallest id that it is tied to.
     stand_ins = ties.where("driver_key IS NOT NULL").groupBy("driver_key").agg(F.expr("min(anchor) AS node"))

@@ -78,7 +78,8 @@ def fit_ar1_sma1(series: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = np.array(row["history"], float)
         return dict(zip(("ar1", "sma1", "sigma2"), arima.fit_ar1_sma1(values))) if np.all(abs(values) < 1e150) else {}
 
-    histories = series.groupBy(*keys).agg(F.expr(_HISTORY.format("month_start")))
+    spread = series.repartition(task_count(series.sparkSession), *keys)
+    histories = spread.groupBy(*keys).agg(F.expr(_HISTORY.format("month_start")))
     return _fit_each(histories, keys, fit, "ar1 double, sma1 double, sigma2 double")
 
 
@@ -86,7 +87,7 @@ def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Cale
     """The next year under ARIMA(0,0,0)(1,1,0) with drift: a line of each yearly change on the one before it."""
     in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month_start)"
     year_ago, two_years_ago = (f"lag(points, {years * PERIOD}) {in_time}" for years in (1, 2))
-    in_final_year = f"FILTER (WHERE year(month_start) = {calendar.last_year})"
+    step = f"int(months_between(month_start, DATE '{calendar.last}')) + {PERIOD}"
     return (
         series.selectExpr("*", f"points - {year_ago} AS change", f"{year_ago} - {two_years_ago} AS before")
         .groupBy(*keys)
@@ -94,10 +95,10 @@ def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Cale
             F.expr("if(min(before) < max(before), regr_slope(change, before), 0D) AS slope"),
             F.expr("regr_avgy(change, before) AS mean_change"),
             F.expr("regr_avgx(change, before) AS mean_before"),
-            F.expr(f"collect_list(struct(month_start, points, change)) {in_final_year} AS final_year"),
+            F.expr(f"collect_list(struct(month_start, points, change)) FILTER (WHERE {step} > 0) AS final_year"),
         )
         .selectExpr("*", "inline(final_year)")
-        .withColumn("step", F.month("month_start"))
+        .withColumn("step", F.expr(step))
         .select(
             *keys,
             "step",
@@ -109,16 +110,16 @@ def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Cale
 
 def mask_months(forecasts: DataFrame, months: Sequence[int], value: float = 0.0) -> DataFrame:
     """Add ``forecast``: ``value`` in these months of the year, and otherwise the raw forecast, never clipped."""
-    masked = F.when(F.month("month_start").isin(*months), value).otherwise(F.col("raw_forecast"))
+    masked = F.when(F.month("month_start").isin(list(months)), value).otherwise(F.col("raw_forecast"))
     return forecasts.withColumn("forecast", masked)
 
 
 def _month_of_step(calendar: Calendar) -> Column:
-    return F.expr(f"add_months(make_date({calendar.last_year}, 12, 1), step) AS month_start")
+    return F.add_months(F.lit(calendar.last), "step").alias("month_start")
 
 
 def _fit_each(histories: DataFrame, keys: Sequence[str], fit: Callable[[dict], dict], columns: str) -> DataFrame:
-    """Apply ``fit`` to each series' single row. A fit costs far more than its bytes, so the rows are spread evenly."""
+    """Apply ``fit`` to each series' single row., in the task that holds it."""
     schema = StructType([*(histories.schema[key] for key in keys), *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
 
@@ -128,4 +129,4 @@ def _fit_each(histories: DataFrame, keys: Sequence[str], fit: Callable[[dict], d
                 fitted = [{**{key: row[key] for key in keys}, **fit(row)} for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(fitted, layout)
 
-    return histories.repartition(task_count(histories.sparkSession)).mapInArrow(fit_batches, schema)
+    return histories.mapInArrow(fit_batches, schema)

@@ -21,21 +21,45 @@ class IrregularSeries(Exception):
 
 @dataclass(frozen=True)
 class Calendar:
-    """The months of a run of whole years."""
+    """A run of months, by default of whole years. Both ends are included."""
 
     first_year: int
     last_year: int
+    first_month: int = 1
+    last_month: int = PERIOD
+
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError("a calendar cannot end before it starts")
+
+    @classmethod
+    def between(cls, first: str, last: str) -> "Calendar":
+        """From two months written as yyyy-MM."""
+        start, end = date.fromisoformat(f"{first}-01"), date.fromisoformat(f"{last}-01")
+        return cls(start.year, end.year, start.month, end.month)
+
+    @property
+    def first(self) -> date:
+        return date(self.first_year, self.first_month, 1)
+
+    @property
+    def last(self) -> date:
+        return date(self.last_year, self.last_month, 1)
 
     def __len__(self) -> int:
-        return (self.last_year - self.first_year + 1) * PERIOD
+        return (self.last_year - self.first_year) * PERIOD + self.last_month - self.first_month + 1
 
     def contains(self) -> Column:
         """Whether a row's month is one of these."""
-        return F.year("month_start").between(self.first_year, self.last_year)
+        return F.col("month_start").between(self.first, self.last)
+
+    def in_final(self, months: int) -> Column:
+        """Whether a row's month is among the last so many."""
+        return F.col("month_start").between(F.add_months(F.lit(self.last), 1 - months), self.last)
 
     def months(self) -> Column:
         """An array of all the months' first days."""
-        first = F.lit(date(self.first_year, 1, 1))
+        first = F.lit(self.first)
         return F.transform(F.sequence(F.lit(0), F.lit(len(self) - 1)), lambda later: F.add_months(first, later))
 
 
@@ -47,7 +71,7 @@ def monthly_totals(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
 def override_years(series: DataFrame, years: Sequence[int], patch: DataFrame) -> DataFrame:
     """Drop whole years and append a patch. This is no upsert: a patched month of any other year is there twice."""
-    return series.where(~F.year("month_start").isin(*years)).unionByName(patch)
+    return series.where(~F.year("month_start").isin(list(years))).unionByName(patch)
 
 
 def fill_gaps(series: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:

@@ -1,16 +1,19 @@
 """Header CSV in which all text survives: quotes, line breaks, outer spaces, and empty as distinct from null."""
 
 from collections.abc import Sequence
+from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gridstar.functions.values import quoted
-from gridstar.operators.cleaning import normalize_missing
-from gridstar.sources.schemas import TEXT, as_text, require_columns
+from gridstar.functions.values import MISSING_TEXT, quoted
+from gridstar.operators.cleaning import Converter, normalize_missing
+from gridstar.sources.schemas import TEXT, require_columns
 from gridstar.storage import Location
 
+RAW_RECORD = "raw_record"
+
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -32,23 +35,33 @@ WRITE_OPTIONS = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = ()
+    spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = (), **options: object
 ) -> DataFrame:
     """Read a file or a folder of files, matching the declared columns by name; without a schema, infer one.
 
-    Other columns are ignored. A file whose header differs from the first one's, or a cell that does not fit its
-    type, fails the read. In a declared column of any type, a cell that is one of the ``missing`` markers is null.
+    Other columns are ignored. A file whose header differs from the first one's, a ragged record or a cell that does
+    not fit its type fails the read. A cell that is one of the ``missing`` markers is null, and so is the feeds' own
+    marker in a column that is not text. ``options`` go to Spark's reader.
     """
-    if schema and missing:
-        texts = normalize_missing(read_csv(spark, path, as_text(schema)), missing)
-        return texts.select(*map(_strictly_typed, schema))
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS | options)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    header = reader.csv(path).columns
-    require_columns(header, schema, path)
-    layout = StructType([schema[name] if name in schema.names else StructField(name, TEXT) for name in header])
-    return reader.csv(path, schema=layout).select(*schema.names)
+    texts = reader.csv(path, schema=_header(reader, path, schema)).select(*map(quoted, schema.names))
+    return normalize_missing(texts, missing).select(*map(_strictly_typed, schema))
+
+
+def read_records(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
+    """The declared columns as text, and the ``raw_record`` if it has more or fewer fields than the header."""
+    tolerance = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD, "columnPruning": False}
+    reader = spark.read.options(**READ_OPTIONS | tolerance | options)
+    layout = _header(reader, path, schema).add(RAW_RECORD, TEXT)
+    raw = F.regexp_replace(RAW_RECORD, r"\A[\r\n]+|[\r\n]+\z", "").alias(RAW_RECORD)
+    return reader.csv(path, schema=layout).select(*map(quoted, schema.names), raw)
+
+
+def converters(schema: StructType) -> dict[str, Converter]:
+    """For each column that is not text, how to read its cells; a misfit gives null."""
+    return {field.name: methodcaller("try_cast", field.dataType) for field in schema if field.dataType != TEXT}
 
 
 def export_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> str:
@@ -64,7 +77,15 @@ def export_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str])
     return str(target)
 
 
+def _header(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
+    header = reader.csv(path).schema
+    require_columns(header.names, schema, path)
+    return header
+
+
 def _strictly_typed(field: StructField) -> Column:
     text = F.col(quoted(field.name))
+    if field.dataType == TEXT:
+        return text
     misfit = F.raise_error(F.concat(F.lit(f"the column {field.name} cannot hold "), text))
-    return F.coalesce(text.try_cast(field.dataType), F.when(text != "", misfit)).alias(field.name)
+    return F.coalesce(text.try_cast(field.dataType), F.when(~text.isin(*MISSING_TEXT), misfit)).alias(field.name)

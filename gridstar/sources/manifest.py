@@ -13,32 +13,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridstar.functions.values import quoted
+from gridstar.operators.cleaning import convert_columns, normalize_missing
 from gridstar.operators.ordering import number_rows
+from gridstar.operators.profiling import count_misfits
 from gridstar.session import concurrently
-from gridstar.sources.csv_files import read_csv
-from gridstar.sources.schemas import SCHEMAS, SourceError, require_columns
-from gridstar.sources.workbooks import PROVENANCE, read_workbooks
+from gridstar.sources.csv_files import RAW_RECORD, converters, read_csv, read_records
+from gridstar.sources.schemas import SCHEMAS, TEXT, TIME_COLUMNS, WHOLE, SourceError, columns, require_columns
+from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Location, Scratch
 
 Inputs = Mapping[str, DataFrame]
 
 MANIFEST_FILE = "manifest.json"
+QUARANTINED = columns(source_name=TEXT, file_id=WHOLE, file_name=TEXT, record_no=WHOLE, raw_record=TEXT)
 
-_READERS = {
-    "parquet": lambda spark, source, schema: spark.read.schema(schema).parquet(source.location),
-    "csv": lambda spark, source, schema: read_csv(spark, source.location, schema, source.missing),
-    "excel": lambda spark, source, schema: read_workbooks(spark, source.location, schema),
+# For each format, a row's place in file order. A task reads its part of a CSV file downwards, so its ids rise.
+_PLACES = {
+    "parquet": "(_metadata.file_path, _metadata.row_index)",
+    "csv": "(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())",
+    "excel": "(source_file, sheet_row)",
 }
 _FORMAT_BY_EXTENSION = {"parquet": "parquet", "csv": "csv", "xlsx": "excel"}
 
 
+@dataclass(frozen=True)
+class Findings:
+    """What a tolerant load passed over: counts of ``misfits`` per column, and ``ragged`` records."""
+
+    misfits: list[DataFrame] = field(default_factory=list)
+    ragged: list[DataFrame] = field(default_factory=list)
+
+    def quarantine(self, source_name: str, records: DataFrame) -> None:
+        """Note the records that have a raw text, with what they say of their file and place."""
+        held = records.where(F.isnotnull(RAW_RECORD)).withColumn("source_name", F.lit(source_name))
+        self.ragged.append(held.select(*(name for name in QUARANTINED.names if name in held.columns)))
+
+
 @dataclass(frozen=True)
 class Source:
     """One manifest entry. ``location`` is a file or a folder of files.
 
     The files need not look like ``schema``: ``headers`` says what they call a column, ``constants`` gives a value
     to a column that they lack, and ``number_rows`` derives ``row_no`` from the order of the files and their rows.
-    For CSV, ``missing`` lists the markers that stand for null, such as 'NA'.
+    For CSV, ``missing`` lists the markers that stand for null, such as 'NA', and ``multi_line=False`` promises
+    that no field holds a line break, which lets many tasks share one file. For workbooks, ``time_columns`` are the
+    text columns whose date cells are read as times.
     """
 
     name: str
@@ -49,31 +68,29 @@ class Source:
     constants: Mapping[str, object] = field(default_factory=dict)
     number_rows: bool = False
     missing: Sequence[str] = ()
+    multi_line: bool = True
+    time_columns: Sequence[str] = ()
 
     def __post_init__(self):
-        if self.file_format not in _READERS:
+        if self.file_format not in _PLACES:
             raise SourceError(f"input {self.name} has the unknown format {self.file_format!r}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The input's rows. Unless they are to be numbered, they are read lazily."""
+    def read(self, spark: SparkSession, scratch: Scratch | None = None) -> DataFrame:
+        """The input's rows. A missing column raises; unless the rows are to be numbered, they are read lazily."""
         with self.naming_failures():
-            rows = _READERS[self.file_format](spark, self, self._file_schema)
-            if self.number_rows:
-                rows = number_rows(self._with_provenance(rows), "row_no", PROVENANCE.names)
-        if rows.columns == self.schema.names and not self.headers:
-            return rows
-        constants = {name: F.lit(value).cast(self.schema[name].dataType) for name, value in self.constants.items()}
-        origins = [constants.get(name, quoted(self.headers.get(name, name))) for name in self.schema.names]
-        return rows.select(*origins).toDF(*self.schema.names)
+            return self._adapted(self._read_files(spark), scratch)
 
-    def load(self, spark: SparkSession, scratch: Scratch) -> DataFrame:
-        """The input's rows, checked now. Text formats are parsed once into scratch rather than at every use."""
-        rows = self.read(spark)
+    def load(self, spark: SparkSession, scratch: Scratch, findings: Findings | None = None) -> DataFrame:
+        """The input's rows, checked now. Text formats are parsed once into scratch rather than at every use.
+
+        Given ``findings``, the ragged records of a CSV file are noted there, as are its misfits, which become null.
+        """
+        if findings and self.file_format == "csv":
+            with self.naming_failures():
+                return self._load_tolerantly(spark, scratch, findings)
+        rows = self.read(spark, scratch)
         with self.naming_failures():
-            if self.file_format != "parquet":
-                return rows if self.number_rows else scratch.keep(rows)
-            require_columns(spark.read.parquet(self.location).columns, self._file_schema, self.location)
-            return rows
+            return rows if self.file_format == "parquet" or self.number_rows else scratch.keep(rows)
 
     @contextmanager
     def naming_failures(self) -> Iterator[None]:
@@ -89,18 +106,46 @@ class Source:
         stored = [column for column in self.schema if column.name not in supplied]
         return StructType([StructField(self.headers.get(c.name, c.name), c.dataType) for c in stored])
 
-    def _with_provenance(self, rows: DataFrame) -> DataFrame:
+    def _read_files(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == "csv":
+            return read_csv(spark, self.location, self._file_schema, self.missing, multiLine=self.multi_line)
         if self.file_format == "excel":
+            titles = [self.headers.get(name, name) for name in self.time_columns]
+            return read_workbooks(spark, self.location, self._file_schema, titles)
+        stored = spark.read.parquet(self.location)
+        require_columns(stored.columns, self._file_schema, self.location)
+        return stored if stored.schema == self._file_schema else spark.read.schema(self._file_schema).parquet(self.location)
+
+    def _load_tolerantly(self, spark: SparkSession, scratch: Scratch, findings: Findings) -> DataFrame:
+        records = read_records(spark, self.location, self._file_schema, multiLine=self.multi_line)
+        records = scratch.keep(self._placed(records).withColumn("file_name", F.col("_metadata.file_path")))
+        findings.quarantine(self.name, records)
+        texts, typed = normalize_missing(records.where(F.isnull(RAW_RECORD)), self.missing), converters(self._file_schema)
+        if typed:
+            findings.misfits.append(count_misfits({self.name: texts}, {self.name: typed}).where("failed_count > 0"))
+        return self._adapted(convert_columns(texts, typed), scratch)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        needed = self.number_rows and "_file_place" not in rows.columns
+        return rows.withColumn("_file_place", F.expr(_PLACES[self.file_format])) if needed else rows
+
+    def _adapted(self, rows: DataFrame, scratch: Scratch | None) -> DataFrame:
+        """The files' rows in the declared columns."""
+        if self.number_rows:
+            rows = number_rows(self._placed(rows), "row_no", ["_file_place"], scratch=scratch)
+        if rows.columns == self.schema.names and not self.headers:
             return rows
-        # One task reads a whole CSV file from top to bottom, so its ids rise in file order.
-        place = "_metadata.row_index" if self.file_format == "parquet" else "monotonically_increasing_id()"
-        return rows.selectExpr("*", "_metadata.file_path AS source_file", f"{place} AS sheet_row")
+        constants = {name: F.lit(value).cast(self.schema[name].dataType) for name, value in self.constants.items()}
+        origins = [constants.get(name, quoted(self.headers.get(name, name))) for name in self.schema.names]
+        return rows.select(*origins).toDF(*self.schema.names)
 
 
-def load_sources(spark: SparkSession, manifest: Iterable[Source], scratch: Scratch) -> dict[str, DataFrame]:
+def load_sources(
+    spark: SparkSession, manifest: Iterable[Source], scratch: Scratch, findings: Findings | None = None
+) -> dict[str, DataFrame]:
     """Load every entry, so that a missing or unreadable input stops a job before it has written anything."""
     sources = list(manifest)
-    loaded = concurrently(spark, *(partial(source.load, spark, scratch) for source in sources))
+    loaded = concurrently(spark, *(partial(source.load, spark, scratch, findings) for source in sources))
     return {source.name: rows for source, rows in zip(sources, loaded)}
 
 
@@ -119,16 +164,25 @@ class InputFolder(dict):
         self[name] = self.source(name).read(self._folder.spark)
         return self[name]
 
+    def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+        """An input that the folder need not have."""
+        return self[name] if self._find(name) else default
+
     def source(self, name: str) -> Source:
         """An input's manifest entry."""
+        if source := self._find(name):
+            return source
+        raise SourceError(f"input {name} is missing from {self._folder}")
+
+    def _find(self, name: str) -> Source | None:
+        declared = partial(Source, name, schema=SCHEMAS[name], time_columns=TIME_COLUMNS.get(name, ()))
         if entry := self._listed.get(name):
-            located = {**entry, "location": str(self._folder / entry["location"])}
-            return Source(name=name, schema=SCHEMAS[name], **located)
+            return declared(**{**entry, "location": str(self._folder / entry["location"])})
         for extension, file_format in _FORMAT_BY_EXTENSION.items():
             location = self._folder / f"{name}.{extension}"
             if location.exists():
-                return Source(name, str(location), file_format, SCHEMAS[name])
-        raise SourceError(f"input {name} is missing from {self._folder}")
+                return declared(str(location), file_format)
+        return None
 
     @cached_property
     def _listed(self) -> dict[str, dict]:

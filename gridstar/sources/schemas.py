@@ -1,6 +1,6 @@
 """The declared columns of every input. ``row_no`` is a row's place in its source's file order."""
 
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 TEXT, WHOLE, NUMBER, DAY = StringType(), LongType(), DoubleType(), DateType()
 
@@ -130,8 +130,20 @@ FACT = columns(
 
 RAW_INPUTS = {**RESULTS_FEED, **EVENT_FEED}
 
+# The text columns that hold times.
+TIME_COLUMNS = {
+    "races": ("race_date",),
+    **dict.fromkeys(["seasons", "season_races", "race_sessions"], ("scheduled", "scheduled_end")),
+}
+
+# An optional, hand-kept input: the teams that the event feed lacks.
+LISTED_TEAMS = "listed_teams"
+
 SCHEMAS = {
     **RAW_INPUTS,
     "stored_facts": FACT,
     "points_corrections": columns(team_name=TEXT, series_code=TEXT, points_month=TEXT, points=NUMBER),
+    LISTED_TEAMS: columns(row_no=WHOLE, team_name=TEXT, team_nationality=TEXT, team_country_code=TEXT),
+    "result_files": columns(file_id=WHOLE, drop_date=DAY, file_name=TEXT, content=BinaryType()),
+    "schedule_workbooks": columns(file_id=WHOLE, series_code=TEXT, drop_date=DAY, file_name=TEXT, content=BinaryType()),
 }

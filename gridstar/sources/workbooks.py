@@ -1,11 +1,13 @@
 """A folder of .xlsx workbooks as one table. Spark spreads the files over tasks, and each task streams its sheets."""
 
 import io
+import math
 import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -25,16 +27,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PROVENANCE = columns(source_file=TEXT, sheet_row=WHOLE)
 
+# What a damaged workbook raises.
+UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    AttributeError,
+    EOFError,
+    LookupError,
+    RuntimeError,
+    TypeError,
+    ValueError,
+)
+
 _BATCH_ROWS = 10_000
 _CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, schema: StructType, time_columns: Sequence[str] = ()) -> DataFrame:
     """Read the first sheet of every workbook under ``path``, matching the declared columns by header name.
 
     ``source_file`` and ``sheet_row`` tell where each row came from. Absent, empty and error cells are null. An
     unreadable workbook, a missing column or a cell that does not fit its type fails the job and names the file.
+    In the text columns ``time_columns``, a date cell becomes time text rather than its number of days.
     """
     output = StructType([*schema, *PROVENANCE])
     layout = to_arrow_schema(output)
@@ -43,18 +59,27 @@ def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFr
         for files in batches:
             for name, content in zip(files["path"].to_pylist(), files["content"]):
                 try:
-                    yield from _record_batches(name, content.as_py(), layout)
+                    yield from _record_batches(name, content.as_py(), layout, time_columns)
                 except Exception as error:
                     raise ValueError(f"cannot read the workbook {name}: {error!r}") from error
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(read_files, output)
 
 
-def _record_batches(name: str, content: bytes, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def first_sheet_table(content: bytes, time_columns: Sequence[str]) -> Iterator[list[str | None]]:
+    """The cells of row 1, and of each later row that holds a value, with date cells of ``time_columns`` as text."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for count, (number, cells) in enumerate(_FirstSheet(archive).rows(time_columns)):
+            if not count and number > 1:
+                yield []
+            yield [cells.get(place + 1) for place in range(max(cells))]
+
+
+def _record_batches(name: str, content: bytes, layout: pa.Schema, times: Sequence[str]) -> Iterator[pa.RecordBatch]:
     declared = list(layout)[: -len(PROVENANCE)]
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet = _FirstSheet(archive)
-        rows = sheet.rows()
+        rows = sheet.rows(times)
         _, header = next(rows, (0, {}))
         places = {title: place for place, title in reversed(header.items())}
         missing = [field.name for field in declared if field.name not in places]
@@ -88,9 +113,9 @@ class _FirstSheet:
             elif link.get("Type").endswith("/sharedStrings"):
                 self._strings = list(map(self._rich_text, self._children(part, "{*}sst")))
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+    def rows(self, time_columns: Sequence[str]) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row that holds a value: its number, and its cells' text by column number."""
-        column_number, number = cache(_column_number), 0
+        column_number, number, time_places = cache(_column_number), 0, None
         for row in self._children(self._part, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 1))
             cells, place = {}, 0
@@ -101,10 +126,21 @@ class _FirstSheet:
                     continue
                 text = self._rich_text(cell.find(self._inline)) if kind == "inlineStr" else cell.findtext(self._value)
                 if text := self._strings[int(text)] if kind == "s" else text:
-                    cells[place] = text
+                    is_date = time_places and place in time_places and kind in (None, "n")
+                    cells[place] = self._time_text(text) if is_date else text
             if cells:
+                if time_places is None:
+                    time_places = {place for place, title in cells.items() if title in time_columns}
                 yield number, cells
 
+    def _time_text(self, days: str) -> str:
+        """A number of days as a time to the nearest second. Outside the years 1901 to 9999 it stays a number."""
+        try:
+            time = self.day_zero + timedelta(seconds=math.floor(float(days) * 86_400 + 0.5))
+        except (OverflowError, ValueError):
+            return days
+        return time.isoformat() if time.year > 1900 else days
+
     def _children(self, part: str, path: str) -> Iterator[ElementTree.Element]:
         """The children of one element of a part, each let go of as soon as it is complete and has been used."""
         builder = ElementTree.TreeBuilder()

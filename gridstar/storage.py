@@ -2,10 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ENCLOSING_FOLDER: ContextVar["Location | None"] = ContextVar("enclosing_folder", default=None)
+
+
+class Usage(NamedTuple):
+    """A number of files, and their size in bytes."""
+
+    files: int
+    size: int
+
 
 class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
@@ -20,6 +33,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
     @cached_property
     def path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self._text)
@@ -41,6 +58,21 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.path))
 
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches a pattern below this folder."""
+        found = self.file_system.globStatus((self / pattern).path) or ()
+        return [Location(self.spark, status.getPath().toString()) for status in found]
+
+    def usage(self) -> Usage:
+        """All files at any depth; none if the folder does not exist."""
+        if not self.exists():
+            return Usage(0, 0)
+        summary = self.file_system.getContentSummary(self.path)
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def modified(self) -> int:
+        return self.file_system.getFileStatus(self.path).getModificationTime()
+
     def make_folder(self) -> None:
         """Create the folder, unless it is there already."""
         self.file_system.mkdirs(self.path)
@@ -55,23 +87,27 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
 
-def new_folder(spark: SparkSession) -> Location:
-    """An unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def new_folder(spark: SparkSession, parent: Location | None = None) -> Location:
+    """An unused folder, by default under ``spark.checkpoint.dir``, which every executor can reach."""
+    return (parent or _ENCLOSING_FOLDER.get() or _shared_folder(spark)) / f"gridstar-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> Location:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridstar-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared) / f"gridstar-{uuid.uuid4().hex}"
+    return Location(spark, shared)
 
 
 class Scratch:
     """A new folder of intermediate tables. Used in a ``with`` block, it removes that folder on the way out."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: Location | None = None):
         self._spark = spark
-        self.folder = new_folder(spark)
+        self.folder = new_folder(spark, parent)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -91,7 +127,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything ``rows`` is computed from. A source of unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When this block ends, remove every scratch table begun in it, also those that its results were reading."""
+    with Scratch(spark) as scratch:
+        outer = _ENCLOSING_FOLDER.set(scratch.folder)
+        try:
+            yield
+        finally:
+            _ENCLOSING_FOLDER.reset(outer)

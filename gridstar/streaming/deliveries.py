@@ -1,11 +1,12 @@
 """What the delivery jobs share: the file stream, the run, and appending rows exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridstar.session import settings
 from gridstar.sources.csv_files import READ_OPTIONS
 from gridstar.sources.schemas import SCHEMAS
 from gridstar.warehouse.keyed import KeyedTable
@@ -30,28 +31,20 @@ def run_available(
     writer.outputMode(mode).foreachBatch(apply).trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started in this block keep their state in RocksDB, since without a watermark it outgrows the heap."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider})
 
 
 def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
     """Append the rows whose ``row_no`` the table lacks. Returns all the rows, known or not, each once.
 
-    A row that is delivered again keeps its ``drop_date``. So only rows stored for the days since this batch's first
-    are compared, and Parquet's statistics skip all older files. An ordinary batch is written without a shuffle.
+    Only stored rows within the batch's range of numbers can match, and Parquet's statistics skip all other files.
     """
-    first_day, repeats = rows.selectExpr("min(drop_date)", "count(*) - count(DISTINCT row_no)").first()
+    first, last, repeats = rows.selectExpr("min(row_no)", "max(row_no)", "count(*) - count(DISTINCT row_no)").first()
     if repeats:
         rows = rows.dropDuplicates(["row_no"])
-    table.recover()
-    seen = table.read().where(F.isnull("drop_date") | (F.col("drop_date") >= first_day))
+    seen = table.read().where(F.col("row_no").between(first, last))
     table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))
     return rows

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from gridstar.operators.firsts import first_rows
 from gridstar.operators.joins import lookup
 from gridstar.plans.model.dimensions import DRIVER
+from gridstar.storage import Scratch
 from gridstar.streaming.deliveries import read_deliveries, run_available
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
@@ -18,12 +19,12 @@ def update_driver_dim(inbox: str, warehouse: Warehouse) -> DataFrame:
     table.ensure(entries.schema)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.recover()
-        stored = table.read().selectExpr(DRIVER.key, "first_row_no AS stored_row_no")
-        firsts = first_rows(batch, table.keys, "first_row_no", [*DRIVER.attributes, "first_row_no"])
-        compared = lookup(firsts, stored, table.keys, null_safe=True)
-        # Known drivers come with every delivery. Leaving out those that do not change spares their segments.
-        table.merge(compared.where("stored_row_no IS NULL OR first_row_no < stored_row_no").drop("stored_row_no"))
+        with Scratch(warehouse.spark) as scratch:
+            firsts = scratch.keep(first_rows(batch, table.keys, "first_row_no", [*DRIVER.attributes, "first_row_no"]))
+            stored = table.rows_for(firsts.select(DRIVER.key)).selectExpr(DRIVER.key, "first_row_no AS stored_no")
+            compared = lookup(firsts, stored, table.keys, null_safe=True)
+            # Known drivers come with every delivery. Only those that change are stored again.
+            table.merge(compared.where("stored_no IS NULL OR first_row_no < stored_no").drop("stored_no"))
 
     run_available(entries, warehouse, table.name, upsert)
     # A blank row stays stored, since it must go on outranking later rows without a key.

@@ -1,6 +1,5 @@
 """The fact table, kept current from the deliveries of both feeds."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
 # A fact without a race depends on its entry alone, and is stored under that entry's row number.
-_LONE_ENTRY = "lone_entry_row_no"
+_LONE_ENTRY = "_lone_entry_row_no"
 
 
 class DailyFactLoad:
@@ -49,7 +48,7 @@ class DailyFactLoad:
             ]
         )
         run_available(both, self._warehouse, FACT_TABLE, self._apply)
-        return self._facts.read().drop(_LONE_ENTRY)
+        return self._facts.read()
 
     def _apply(self, batch: DataFrame, _: int) -> None:
         with Scratch(self._warehouse.spark) as scratch:
@@ -61,20 +60,19 @@ class DailyFactLoad:
                 partial(append_once, self._entries, entries),
                 partial(append_once, self._results, results),
             )
-            self._facts.merge(self._rebuild(touched, entries))
+            self._facts.merge(self._rebuild(touched, entries, scratch))
 
-    def _rebuild(self, calendar: DataFrame, new_entries: DataFrame) -> DataFrame:
+    def _rebuild(self, calendar: DataFrame, new_entries: DataFrame, scratch: Scratch) -> DataFrame:
         """The facts of the calendar's races from all rows delivered so far, and those of new entries without a race."""
         entries, results = concurrently(
             self._warehouse.spark,
             lambda: self._entries.rows_for(calendar.select("event_key").dropna().distinct()),
             lambda: self._results.rows_for(calendar.select("race_id").dropna().distinct()),
         )
-        builder = replace(self._builder, calendar=calendar)
-        in_races = place_entries(entries, builder.timed_calendar(entries, results))
         lone = place_entries(new_entries, self._builder.calendar).where("race_key IS NULL")
+        in_races = lookup(entries.withColumnRenamed("row_no", "entry_row_no"), calendar, ["event_key"], "inner")
         placed = append_rows([in_races, lone.withColumn(_LONE_ENTRY, F.col("entry_row_no"))])
-        return builder.complete(placed, results, _LONE_ENTRY)
+        return self._builder.complete(placed, results, scratch, _LONE_ENTRY)
 
     def _touched_calendar(self, entries: DataFrame, results: DataFrame) -> DataFrame:
         """All calendar rows of the races that any of these entries or results belongs to."""

@@ -44,10 +44,8 @@ def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
     def revise_races(batch: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             new = scratch.keep(batch)
-            table.revise(
-                new.select("race_id").distinct(),
-                lambda stored: resolve_gaps(stored.select(*new.columns).union(new).distinct()),
-            )
+            stored = table.rows_for(new.select("race_id").distinct())
+            table.merge(resolve_gaps(stored.select(*new.columns).union(new).distinct()))
 
     run_available(times, warehouse, table.name, revise_races)
     return table.read().select(*RACE_TIME_COLUMNS)
@@ -85,7 +83,7 @@ def update_monthly_points(inbox: str, races: DataFrame, warehouse: Warehouse) ->
         )
         with Scratch(warehouse.spark) as scratch:
             added = scratch.keep(per_month)
-            table.revise(added.select(*keys), lambda stored: _add_once(stored, added, keys, batch_no))
+            table.merge(_add_once(table.rows_for(added.select(*keys)), added, keys, batch_no))
 
     with state_on_disk(warehouse.spark):
         run_available(sightings, warehouse, table.name, book, mode="update")

@@ -1,153 +1,170 @@
-"""Upserts into a plain Parquet table, by overwriting only the partitions that hold the changed keys."""
+"""Appends and upserts on plain Parquet that cost only what they add.
+
+Each load is written once, into a folder that one rename makes visible, so a stop never leaves half of it. A merge
+reads and rewrites nothing: readers leave out the rows whose key a later merge has too. Compaction then removes those
+rows for good, and combines small files.
+
+The rows of the last full replacement lie directly in the table's folder. Later loads lie below it, side by side
+on numbered shelves of bounded size, each of which is compacted on its own.
+"""
 
-import logging
 import math
-import uuid
 from collections.abc import Callable, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridstar.operators.joins import lookup
-from gridstar.storage import Location, Scratch, source_bytes
-from gridstar.warehouse.tables import SEGMENT, Table, Warehouse
-
-logger = logging.getLogger(__name__)
+from gridstar.functions.values import quoted
+from gridstar.operators.joins import lookup, unpartitioned
+from gridstar.sources.schemas import WHOLE, columns
+from gridstar.storage import Location, Scratch, Usage
+from gridstar.warehouse.plain import Partition, Table
 
-# A full load is spread over one segment per this many source bytes, so that a small correction rewrites little.
-_SEGMENT_BYTES = 8 * 2**30
-_MAX_LOAD_SEGMENTS = 4096
+if TYPE_CHECKING:
+    from gridstar.warehouse.tables import Warehouse
 
-# Reading this many segments whole costs less than first finding out which of them are needed.
-_FEW_SEGMENTS = 4
+FILE_BYTES = 128 * 2**20
 
-# Marker files in a staged revision.
-_READY, _APPLIED, _EMPTIED = "_READY", "_APPLIED", "_EMPTIED-"
+_BOOKKEEPING = columns(_load_no=WHOLE, _bucket=WHOLE)
+_BUCKETS = 2**16
 
 
 class KeyedTable(Table):
     """A table that grows, and is revised key by key. A key may have many rows, and null is a key like any other.
 
-    Every change puts its rows into a new partition, called a segment. Late data mostly revises what arrived
-    shortly before, so old segments are seldom rewritten.
+    Columns whose names start with an underscore are stored, but not shown. To SQL the table is a view.
     """
 
-    _segmented = True
-
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+    def __init__(self, warehouse: "Warehouse", name: str, keys: Sequence[str]):
         super().__init__(warehouse, name)
-        self.keys = list(keys)
-        self._staging = warehouse.folder / "_staging" / name
+        self.keys = sorted(keys)
+        self._storage = f"{quoted(warehouse.database)}.{quoted(name + '_files')}"
+
+    def read(self) -> DataFrame:
+        return _shown(self._current(super().read()))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the distinct ``keys``. Parquet skips the row groups that hold none of their buckets."""
+        stored, selective = super().read(), 4 * self.file_count()
+        buckets = [row[0] for row in keys.select(self._bucket()).distinct().take(selective + 1)]
+        nearby = F.col("_bucket").isin(buckets) if len(buckets) <= selective else F.lit(True)
+
+        def restrict(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(nearby), keys, self.keys, "left_semi", null_safe=True)
+
+        return _shown(self._current(restrict(stored), restrict))
 
     def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all earlier ones, with each key in a single segment."""
-        rows = self._checked(rows)
-        self.recover()
-        count = min(math.ceil(source_bytes(rows) / _SEGMENT_BYTES), _MAX_LOAD_SEGMENTS)
-        if count > 1:
-            rows = rows.withColumn(SEGMENT, F.pmod(F.xxhash64(*self.keys), F.lit(count))).hint("rebalance", SEGMENT)
-        else:
-            rows = rows.withColumn(SEGMENT, F.lit(0))
-        self._overwrite(rows, "static")
+        self._contents.overwrite(self._labelled(self._checked(rows), 0))
+        self._announce()
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add every row, and read those rows back. Appending a load twice stores it twice."""
-        rows = self._checked(rows)
-        self.recover()
-        segment = self._next_segment()
-        self._overwrite(rows.withColumn(SEGMENT, F.lit(segment)), "dynamic")
-        return self._read([no for no in _segments_in(self.folder) if no == segment]).drop(SEGMENT)
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the distinct ``keys``. Of a long history, only the segments that hold them are read."""
-        segments = _segments_in(self.folder)
-        stored = self._read(self._holding(keys) if len(segments) > _FEW_SEGMENTS else segments)
-        return self._matching(stored, keys).drop(SEGMENT)
+        return _shown(self._add("load", rows))
 
     def merge(self, rows: DataFrame) -> None:
         """Let each key in ``rows`` replace all its stored rows, or be inserted. Merging again changes nothing."""
-        rows = self._checked(rows)
-        self.recover()
-        if not _segments_in(self.folder):
-            self._overwrite(rows.withColumn(SEGMENT, F.lit(0)), "dynamic")
-            return
-        with Scratch(self.spark) as scratch:
-            rows = scratch.keep(rows)
-            self.revise(rows.select(*self.keys).distinct(), lambda _: rows)
-
-    def revise(self, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows of the distinct ``keys`` by what ``rebuild`` makes of them.
-
-        The new contents of the affected segments are staged in full before any segment is overwritten. A job that
-        stops in between loses nothing: the next change to the table finishes the overwrite first.
+        self._add("merge", rows)
+
+    def compact(self, file_bytes: int = FILE_BYTES, order: Sequence[str] = ("_bucket",)) -> None:
+        """Rewrite what holds replaced rows or small files, sorted by ``order`` into files of about ``file_bytes``.
+
+        Shelves are done oldest first, and each step leaves the same current rows, so a stop does no harm.
         """
-        self.recover()
-        segments = self._holding(keys)
-        affected = self._read(segments)
-        rebuilt = self._checked(rebuild(self._matching(affected, keys).drop(SEGMENT)))
-        rebuilt = rebuilt.withColumn(SEGMENT, F.lit(self._next_segment()))
-        if not segments:
-            self._overwrite(rebuilt, "dynamic")
-            return
-
-        stage = self._staging / uuid.uuid4().hex
-        self._matching(affected, keys, "left_anti").unionByName(rebuilt).write.partitionBy(SEGMENT).parquet(str(stage))
-        for segment in set(segments) - set(_segments_in(stage)):
-            (stage / f"{_EMPTIED}{segment}").touch()
-        (stage / _READY).touch()
-        self._apply(stage)
-        # The marker goes first, so that a half-removed stage is never taken for a complete one.
-        stage.file_system.delete((stage / _READY).path, False)
-        stage.file_system.delete(stage.path, True)
-
-    def recover(self) -> None:
-        """Finish what an earlier job did not see through: a staged revision, or entering a segment in the catalog."""
-        for name in self._staging.names():
-            stage = self._staging / name
-            if (stage / _READY).exists() and not (stage / _APPLIED).exists():
-                logger.warning("finishing an interrupted change to %s", self.name)
-                self._apply(stage)
-                (stage / _APPLIED).touch()
-        entered = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
-        if any(f"{SEGMENT}={segment}" not in entered for segment in _segments_in(self.folder)):
-            self.spark.catalog.recoverPartitions(self.identifier)
-
-    def _apply(self, stage: Location) -> None:
-        staged = self.spark.read.schema(self.spark.table(self.identifier).schema).parquet(str(stage))
-        self._overwrite(staged, "dynamic")
-        for name in stage.names():
-            if name.startswith(_EMPTIED):
-                partition = f"PARTITION ({SEGMENT} = {int(name.removeprefix(_EMPTIED))})"
-                self._overwrite(staged.drop(SEGMENT).limit(0), "static", partition)
-                self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partition}")
-
-    def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
-        target = f"{self.identifier} WITH ('partitionOverwriteMode' = '{mode}') {partition}"
-        rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=rows)
-        logger.info("stored rows of %s in %s", self.name, self.folder)
-
-    def _matching(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, keys, self.keys, how, null_safe=True)
-
-    def _holding(self, keys: DataFrame) -> list[int]:
-        """The segments that hold any of the keys, found by reading the key columns alone."""
-        segments = _segments_in(self.folder)
-        if not segments:
-            return []
-        found = self._matching(self._read(segments).select(*self.keys, SEGMENT).distinct(), keys)
-        return [row[SEGMENT] for row in found.select(SEGMENT).distinct().collect()]
-
-    def _read(self, segments: Sequence[int]) -> DataFrame:
-        table = self.spark.table(self.identifier)
-        if not segments:
-            return table.limit(0)
-        folders = [f"{self.folder}/{SEGMENT}={segment}" for segment in segments]
-        return self.spark.read.schema(table.schema).option("basePath", str(self.folder)).parquet(*folders)
-
-    def _next_segment(self) -> int:
-        return max(_segments_in(self.folder), default=-1) + 1
-
-
-def _segments_in(folder: Location) -> list[int]:
-    prefix = f"{SEGMENT}="
-    return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+        stored, shelves = super().read(), self._shelves()
+        total, shelved = self._contents.folder.usage(), [shelf.folder.usage() for shelf in shelves]
+        base = Usage(total.files - sum(part.files for part in shelved), total.size - sum(part.size for part in shelved))
+
+        def is_untidy(files: Location, usage: Usage) -> bool:
+            if usage.files > max(1, 2 * usage.size / file_bytes):
+                return True
+            return usage.files > 0 and not self._current(self._scan(files), how="left_semi").isEmpty()
+
+        def rewrite(partition: Partition, rows: DataFrame, size: int) -> None:
+            rows = self._current(rows).repartitionByRange(math.ceil(size / file_bytes), *order)
+            partition.overwrite(rows.withColumn("_load_no", F.lit(0).cast(WHOLE)).sortWithinPartitions(*order))
+
+        if (total.files > 1 and total.size <= file_bytes) or is_untidy(self._contents.folder / "part-*", base):
+            rewrite(self._contents, stored, total.size)
+        else:
+            for shelf, usage in zip(shelves, shelved):
+                if is_untidy(shelf.folder, usage):
+                    rewrite(shelf, self._scan(shelf.folder), usage.size)
+                for merged in shelf.folder.glob("merge-*"):
+                    merged.move_to(shelf.folder / merged.name.replace("merge", "load"))
+        self._announce()
+
+    def _add(self, kind: str, rows: DataFrame) -> DataFrame:
+        rows = self._checked(rows)
+        number = 1 + max(map(_number, self._contents.folder.glob("shelf=*/{load,merge}-*")), default=0)
+        with Scratch(self.spark, self.folder / "_staging") as staging:
+            staged = staging.folder / kind
+            self._labelled(rows, number).write.parquet(str(staged))
+            if self._scan(staged).isEmpty():
+                return self.spark.table(self._storage).limit(0)
+            shelf = self._shelf(max(map(_number, self._contents.folder.glob("shelf=*")), default=1))
+            if shelf.folder.usage().size + staged.usage().size > FILE_BYTES:
+                shelf = self._shelf(shelf.value + 1)
+            shelf.folder.make_folder()
+            staged.move_to(added := shelf.folder / f"{kind}-{number}")
+        self._announce()
+        return self._scan(added)
+
+    def _current(
+        self, rows: DataFrame, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows, how: str = "left_anti"
+    ) -> DataFrame:
+        """The stored rows that no later merge has replaced, or with ``left_semi`` the others."""
+        if not self._contents.folder.glob("shelf=*/merge-*"):
+            return rows if how == "left_anti" else rows.limit(0)
+        merged = restrict(self._scan(self._contents.folder / "shelf=*/merge-*"))
+        latest = unpartitioned(merged.groupBy(*self.keys).agg(F.max("_load_no").alias("_load_no")))
+        return rows.alias("old").join(latest.alias("new"), F.expr(self._is_replaced()), how)
+
+    def _is_replaced(self) -> str:
+        same_key = (f"old.{key} <=> new.{key}" for key in map(quoted, self.stored_keys()))
+        return " AND ".join([*same_key, "old._load_no < new._load_no"])
+
+    def _register(self, schema: StructType) -> None:
+        super()._register(StructType([*(field for field in schema if field not in _BOOKKEEPING), *_BOOKKEEPING]))
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.identifier} AS
+            SELECT {", ".join(quoted(name) for name in schema.names if not name.startswith("_"))}
+            FROM {self._storage} old
+            ANTI JOIN (
+                SELECT {", ".join(map(quoted, self.stored_keys() or self.keys))}, max(_load_no) AS _load_no
+                FROM {self._storage} WHERE _metadata.file_path RLIKE '/merge-[0-9]+/[^/]+$' GROUP BY ALL
+            ) new ON {self._is_replaced()}""")
+
+    def _recover(self) -> None:
+        super()._recover()
+        for staged in self._contents.folder.glob(".spark-staging-*/shelf=*"):
+            self._shelf(_number(staged)).recover()
+
+    def _column_types(self) -> dict[str, str]:
+        return {name: kind for name, kind in super()._column_types().items() if name not in _BOOKKEEPING.names}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS))
+
+    def _labelled(self, rows: DataFrame, load_no: int) -> DataFrame:
+        return rows.withColumns({"_load_no": F.lit(load_no).cast(WHOLE), "_bucket": self._bucket()})
+
+    def _scan(self, files: Location) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.table(self._storage).schema)
+        return reader.parquet(str(files), recursiveFileLookup=True)
+
+    def _shelf(self, number: int) -> Partition:
+        return Partition(self._contents.folder, "shelf", number)
+
+    def _shelves(self) -> list[Partition]:
+        return list(map(self._shelf, sorted(map(_number, self._contents.folder.glob("shelf=*")))))
+
+
+def _number(folder: Location) -> int:
+    return int(folder.name.replace("=", "-").rpartition("-")[2])
+
+
+def _shown(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))

@@ -1,28 +1,14 @@
 """A warehouse is a folder of Parquet tables that a catalog database makes known by name."""
 
 import hashlib
-import logging
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from gridstar.functions.values import quoted
 from gridstar.storage import Location, new_folder
-
-logger = logging.getLogger(__name__)
-
-# The partition column of tables that are revised in place. ``read`` leaves it out.
-SEGMENT = "load_segment"
-
-
-class MissingTable(LookupError):
-    """The warehouse has no table of that name."""
-
-
-class SchemaMismatch(Exception):
-    """A load's columns or types differ from those of its table."""
+from gridstar.warehouse.keyed import KeyedTable
+from gridstar.warehouse.plain import Table
 
 
 class Warehouse:
@@ -44,77 +30,17 @@ class Warehouse:
         """A new warehouse in the cluster's shared scratch folder."""
         return cls(spark, str(new_folder(spark)))
 
+    def table(self, name: str) -> Table:
+        """A table as it was created: keyed or plain."""
+        plain = Table(self, name)
+        return KeyedTable(self, name, keys) if (keys := plain.stored_keys()) else plain
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        return Table(self, name).read()
+        return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the table's earlier ones, and read them back."""
         table = Table(self, name)
         table.replace(rows)
         return table.read()
-
-
-class Table:
-    """A table that is replaced as a whole. Only one job may write to it at a time."""
-
-    _segmented = False
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.spark = warehouse.spark
-        self.name = name
-        self.identifier = f"{quoted(warehouse.database)}.{quoted(name)}"
-        self.folder = warehouse.folder / name
-
-    def exists(self) -> bool:
-        """Whether the table is there. Files that another session wrote are entered into the catalog on the way."""
-        if self.spark.catalog.tableExists(self.identifier):
-            return True
-        if not self.folder.names():
-            return False
-        try:
-            stored = self.spark.read.parquet(str(self.folder))
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        self._register(stored.drop(SEGMENT).schema, segmented=SEGMENT in stored.columns)
-        if SEGMENT in stored.columns:
-            self.spark.catalog.recoverPartitions(self.identifier)
-        return True
-
-    def ensure(self, schema: StructType) -> None:
-        """Create the table if it is absent."""
-        if not self.exists():
-            self._register(schema, self._segmented)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if not self.exists():
-            raise MissingTable(f"the warehouse has no table {self.name}")
-        # Micro-batches write through a session of their own, which leaves this one's file listing out of date.
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier).drop(SEGMENT)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` in place of all earlier ones."""
-        self._checked(rows).write.insertInto(self.identifier, overwrite=True)
-        logger.info("stored %s in %s", self.name, self.folder)
-
-    def _register(self, schema: StructType, segmented: bool) -> None:
-        definitions = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        partitioning = f"PARTITIONED BY ({SEGMENT} bigint)" if segmented else ""
-        statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({definitions}) USING parquet {partitioning}"
-        self.folder.make_folder()
-        self.spark.sql(statement + " LOCATION {at}", at=str(self.folder))
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's column order, once the table exists and the names and types agree."""
-        self.ensure(rows.schema)
-        expected = dict(self.spark.table(self.identifier).dtypes)
-        if (expected.pop(SEGMENT, None) is not None) != self._segmented:
-            raise SchemaMismatch(f"{self.name} was not created as a {type(self).__name__}")
-        if sorted(rows.dtypes) != sorted(expected.items()):
-            differing = sorted({name for name, _ in set(rows.dtypes) ^ set(expected.items())})
-            raise SchemaMismatch(f"the load and {self.name} differ in the columns {', '.join(differing)}")
-        return rows if rows.columns == list(expected) else rows.select(*map(quoted, expected))

@@ -42,7 +42,7 @@ def awkward_inputs(seed: int) -> dict[str, list[dict]]:
     for race in range(RACES):
         world.add_race(race)
     world.add_corrections()
-    return {name: world.spoiled(name) for name in SCHEMAS}
+    return {name: world.spoiled(name) for name, rows in world.tables.items() if rows}
 
 
 class _World:

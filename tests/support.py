@@ -13,9 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridstar.sources.literals import literal_rows
-from gridstar.sources.schemas import SCHEMAS
+from gridstar.sources.schemas import LISTED_TEAMS, SCHEMAS
 from gridstar.warehouse.tables import Warehouse
 
+# Nothing is small enough to broadcast, and a few kilobytes make a large partition.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.files.openCostInBytes": "1k",
+}
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -77,10 +87,10 @@ def input_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFra
 
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
-    """A folder of all inputs as Parquet; those not given are empty."""
+    """A folder of all inputs as Parquet; those not given are empty, or absent if they are optional."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        table = pa.Table.from_pylist(records(name, tables.get(name, [])), to_arrow_schema(schema))
+    for name in SCHEMAS.keys() - {LISTED_TEAMS} | tables.keys():
+        table = pa.Table.from_pylist(records(name, tables.get(name, [])), to_arrow_schema(SCHEMAS[name]))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=2000)
     return str(folder)
 
@@ -91,14 +101,29 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(frame: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run a query, and give one metric of each operator whose name starts as given."""
+
+    def below(node) -> list[int]:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = [node.metrics().apply(metric).value()] if name.startswith(operator) else []
+        return own + [value for place in range(children.size()) for value in below(children.apply(place))]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 class Stop(Exception):
     """Stands in for a job that dies."""
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new session would find it: its files, but no catalog entries."""
-    for table in warehouse.spark.sql(f"SHOW TABLES IN {warehouse.database}").where("NOT isTemporary").collect():
-        warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{table.tableName}")
+    for kind in ("VIEW", "TABLE"):
+        for entry in warehouse.spark.sql(f"SHOW {kind}S IN {warehouse.database}").where("NOT isTemporary").collect():
+            warehouse.spark.sql(f"DROP {kind} {warehouse.database}.{entry[1]}")
     return Warehouse(warehouse.spark, str(warehouse.folder), warehouse.database)
 
 

@@ -37,6 +37,46 @@ def test_one_choice_drives_all_sheets(spark, awkward, name, team, season):
     assert_matches_sql(chosen, statement.replace("Zorvane Works", team), awkward)
 
 
+def test_both_dashboards_of_a_worked_example(spark, tmp_path):
+    names = ["team_key", "season_key", "driver_key", "points", "final_position", "grid_position", "fastest_lap_speed"]
+    facts = [
+        ("t1", "s1", "ann", 10.0, 1, 2, 200.0),
+        ("t1", "s1", "ann", 4.0, 3, None, 190.0),
+        ("t1", "s1", "bob", 1.0, 8, 6, 199.0),
+        ("t1", "s2", "ann", 7.0, 2, 1, 250.0),
+        ("t2", "s1", "bob", 99.0, 1, 1, 300.0),
+    ]
+    folder = write_inputs(
+        tmp_path,
+        stored_facts=[dict(zip(names, fact), race_key="r", venue_key="v", pitstop_count=2) for fact in facts],
+        race_teams=[dict(team_key="t1", team_name="Ours"), dict(team_key="t2", team_name="Theirs")],
+        seasons=[dict(season_key=f"s{no}", description=f"S{no}", scheduled_end=f"201{no}-12-01") for no in (1, 2)],
+        session_entries=[dict(driver_key=name, driver_name=name, driver_nationality="N") for name in ("ann", "bob")],
+        race_sessions=[dict(race_key="r", description="Race", scheduled="2011-05-08")],
+        race_venues=[dict(venue_key="v", country="C")],
+    )
+
+    def figures(query) -> dict:
+        return {row[:-1]: row[-1] for row in query(spark, folder, "Ours", "S1").collect()}
+
+    kpis = ["total_points", "avg_finish", "avg_grid", "avg_pitstops", "max_lap_speed", "speed_rank"]
+    assert figures(queries.team_dashboard) == {
+        ("team_points_by_year", "2011", "points"): 15,
+        ("team_points_by_year", "2012", "points"): 7,
+        ("points_by_month", "5", "points"): 15,
+        ("points_by_country", "C", "points"): 15,
+        **{("team_kpi", None, name): value for name, value in zip(kpis, [15, 4, 4, 2])},
+    }
+    assert figures(queries.driver_dashboard) == {
+        ("monthly_best_finish", "ann", "5", "best_finish"): 1,
+        ("monthly_best_finish", "bob", "5", "best_finish"): 8,
+        ("lap_speed_by_country", "ann", "C", "min_lap_speed"): 190,
+        ("lap_speed_by_country", "bob", "C", "min_lap_speed"): 199,
+        **{("driver_kpi", "ann", "N", name): value for name, value in zip(kpis, [14, 2, 2, 2, 200, 2])},
+        **{("driver_kpi", "bob", "N", name): value for name, value in zip(kpis, [1, 8, 6, 2, 199, 1])},
+    }
+
+
 @pytest.mark.parametrize("inputs", ["awkward", "crowded"])
 def test_estimated_counts_are_within_five_percent(spark, request, inputs):
     folder = request.getfixturevalue(inputs)

@@ -1,6 +1,7 @@
 """The batch jobs' guarantees: early failure, reruns and restarts."""
 
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +10,11 @@ from gridstar.cli import main
 from gridstar.plans import definitions
 from gridstar.plans.finish import queries as finish
 from gridstar.plans.loads import queries, star_load
-from gridstar.plans.model.queries import fact_build
+from gridstar.plans.model.queries import fact_build, register_missing_teams, team_dim
 from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
 from gridstar.sources.schemas import RAW_INPUTS, SourceError
-from gridstar.warehouse.tables import Table
+from gridstar.warehouse.plain import Table
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -81,6 +82,59 @@ def test_refreshing_twice_equals_refreshing_once(spark, warehouse, awkward):
     assert_matches_sql(warehouse.read("fact_table"), STATEMENTS["fact_merge"], awkward)
 
 
+def test_later_loads_build_on_the_stored_table(spark, warehouse, awkward):
+    first, second = (queries.fact_append(spark, awkward, warehouse).toPandas().sum(numeric_only=True) for _ in range(2))
+    assert (second.rows_before, second.rows_after) == (first.rows_after, first.rows_after + first.rows_added)
+    raceless = warehouse.read("fact_table").where("race_key IS NULL").count()
+    assert queries.fact_merge(spark, awkward, warehouse).where("race_key IS NULL").count() == raceless
+    assert len(spark.table(f"{warehouse.database}.fact_table").columns) == 16
+
+
+def test_a_missing_column_stops_a_merge_before_it_changes_the_table(spark, warehouse, tmp_path, awkward):
+    star_load.adopt_facts(InputFolder(spark, awkward)["stored_facts"], warehouse)
+    before, inputs = data_files(tmp_path), shutil.copytree(awkward, tmp_path / "inputs")
+    results = pq.read_table(inputs / "race_results.parquet")
+    pq.write_table(results.drop_columns("points"), inputs / "race_results.parquet")
+    with pytest.raises(SourceError, match="race_results.* lacks the columns points"):
+        queries.fact_merge(spark, str(inputs), warehouse)
+    assert data_files(tmp_path) == before
+
+
+def test_registered_teams_are_stored_once_and_survive_a_refresh(spark, warehouse, awkward):
+    added = register_missing_teams(spark, awkward, warehouse)
+    extended = rows_of(team_dim(spark, awkward).unionByName(added.drop("constructor_id"), allowMissingColumns=True))
+    assert added.count() > 0 and rows_of(warehouse.read("team_dim")) == extended
+    queries.dashboard_refresh(spark, awkward, warehouse)
+    assert register_missing_teams(spark, awkward, warehouse).isEmpty()
+    assert rows_of(warehouse.read("team_dim")) == extended
+
+
+def test_compaction_keeps_the_merged_facts_in_fewer_files(spark, folder):
+    compacted = queries.fact_table_compaction(spark, folder)
+    assert_matches_sql(compacted.drop("files_before", "files_after"), STATEMENTS["merged_facts"], folder)
+    ((before, after),) = rows_of(compacted.select("files_before", "files_after").distinct())
+    assert before > 4 and after == 1
+
+
+def test_the_refreshed_forecast_follows_the_merged_facts_and_the_choices(spark, warehouse, awkward):
+    published = rows_of(queries.forecast_refresh(spark, awkward, warehouse))
+    merged = f"WITH merged AS ({STATEMENTS['merged_facts']}), stored_facts AS (FROM merged)"
+    monthly = run_sql(f"{merged} SELECT team_name, month_start, points FROM ({STATEMENTS['monthly_team_points']})", awkward)
+    points = {row[:2]: row[2] for row in monthly.fetchall()}
+    months = [date(2005 + number // 12, number % 12 + 1, 1) for number in range(2, 242)]
+    expected = [
+        (team, month, *(("actual", points.get((team, month), 0.0)) if month in months[:228] else ("forecast", None)))
+        for team in {team for team, _ in points}
+        for month in months
+    ]
+    assert_same_rows([row[:4] for row in published], expected)
+    assert {row[4] for row in published if row[1].year == 2025} == {0}
+
+    team, calendar = published[0][0], ["--first-month", "2005-03", "--last-month", "2024-02"]
+    main(["--warehouse", str(warehouse.folder), "refresh-forecast", awkward, *calendar, "--teams", team])
+    assert rows_of(warehouse.read("points_forecast")) == [row for row in published if row[0] == team]
+
+
 def test_conformed_results_keep_a_column_with_a_misfit_as_text(spark, tmp_path):
     results = [dict(finish_position="1", fastest_lap="4.0"), dict(finish_position="DSQ", fastest_lap="\\N")]
     stored = queries.conformed_results(spark, write_inputs(tmp_path, race_results=results))
@@ -127,8 +181,10 @@ def test_the_command_line_goes_from_feeds_to_forecast(warehouse, tmp_path, awkwa
     run("adopt", awkward)
     assert "points_by_country" in run("team-dashboard", "Zorvane Works", "Season 2019")
     assert "grid_position" in run("regress", "--penalty", 1, "--vif-limit", 1000)
-    assert "correlation" in run("report", awkward, tmp_path / "output")
-    run("forecast", tmp_path / "output" / "monthly_points")
+    assert "correlation" in run("report", awkward, tmp_path / "output", "--last-month", "2024-06", "--dropped-years")
+    run("forecast", tmp_path / "output" / "monthly_points", "--last-month", "2024-06", "--off-season", 7)
+    ahead = warehouse.read("points_forecast").where("kind = 'forecast'").orderBy("month_start", "forecast").first()
+    assert (ahead.month_start, ahead.forecast) == (date(2024, 7, 1), 0)
     assert warehouse.read("points_forecast").count() == 48 * warehouse.read("arima_models").count() > 0
     run("refresh", awkward)
     kpis = f"SELECT * EXCLUDE loaded_rows FROM ({STATEMENTS['dashboard_refresh']})"

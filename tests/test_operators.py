@@ -18,7 +18,7 @@ from gridstar.operators.ordering import number_rows
 from gridstar.operators.profiling import infer_types
 from gridstar.session import settings
 from gridstar.sources.literals import literal_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
 
 
 def test_interval_matches_equal_a_plain_range_join(spark):
@@ -91,23 +91,23 @@ def test_null_keys_match_only_on_request(spark):
     assert dict(rows_of(joins.lookup(rows, table, ["key"], null_safe=True))) == {"a": 1, None: 2}
 
 
-def test_a_hot_key_on_the_right_is_salted_without_changing_the_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BYTES_PER_TASK", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+def test_equal_rows_of_a_hot_key_on_the_right_are_spread_without_changing_the_join(spark):
     rows = spark.range(40).selectExpr("nullif(id % 20, 19) AS key", "id")
-    # Key 0 has thousands of different rows. Key 1 has hundreds of equal ones, which leave most of its slices empty.
-    table = spark.range(4000).selectExpr(
-        "CASE WHEN id < 3000 THEN 0 WHEN id < 3500 THEN 1 WHEN id < 3900 THEN NULL ELSE id % 15 END AS key",
-        "if(id BETWEEN 3000 AND 3499, NULL, id) AS value",
-    )
-    shuffled = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, shuffled):
+    table = spark.range(100_050, numPartitions=8).selectExpr("if(id < 100000, 0, nullif(id % 15, 3)) AS key", "7 AS value")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         joined = joins.left_join(rows, table, ["key"])
         assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
         per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
     assert per_task.max() < per_task.sum() / 3
 
 
+def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch):
+    rows, table = spark.range(5000), spark.range(0, 5000, 50)
+    assert rows_of(joins.sieve(rows, table, ["id"])) == rows_of(table)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
+    assert set(rows_of(table)) < set(rows_of(joins.sieve(rows, table, ["id"]))) < set(rows_of(rows))
+
+
 def test_conversion_by_value_or_by_whole_column(spark):
     rows = literal_rows(spark, [("1.0", "1"), ("14.5", "\\N")], "points string, laps string")
     converters = dict.fromkeys(["points", "laps", "absent"], to_whole_number)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold at scale."""
 
 import re
+from inspect import signature
 
 import pytest
 
@@ -11,18 +12,9 @@ from gridstar.plans.model import queries as model
 from gridstar.plans.points import queries as points
 from gridstar.plans.quality import queries as quality
 from gridstar.session import settings
+from gridstar.storage import Location, Scratch
 from tests.awkward import awkward_inputs
-from tests.support import assert_matches_sql, executed_plan, write_inputs
-
-# Nothing is small enough to broadcast, and a few kilobytes make a large partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.files.openCostInBytes": "1k",
-}
+from tests.support import AS_IF_LARGE, assert_matches_sql, executed_plan, plan_metrics, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +28,7 @@ def hot(tmp_path_factory):
     for name, rows in tables.items():
         copies = 20_000 if name in ("stored_facts", "session_entries", "race_results") else 1
         filled = next(row for row in rows if None not in row.values())
+        filled = {**filled, "grid": 1, "laps": 9, "finish_position": "1" if name == "race_results" else 1}
         rows += [{**filled, **row, "row_no": no, "points": no, "final_position": no} for no in range(-copies, 0)]
     return write_inputs(tmp_path_factory.mktemp("hot"), **tables)
 
@@ -52,8 +45,8 @@ def planned(frame) -> str:
         (points.monthly_team_points, 5),
         (dashboards.monthly_best_finish, 4),
         (model.absolute_race_times, 1),
-        (model.entries_scheduled, 1),
-        (model.results_enriched, 2),
+        (model.entries_scheduled, 2),
+        (model.results_enriched, 3),
         (quality.fact_key_collisions, 1),
     ],
 )
@@ -63,17 +56,33 @@ def test_every_join_on_a_hot_key_is_split(spark, hot, query, joins):
 
 
 @pytest.mark.parametrize("query", [model.linked_entries, model.fact_build])
-def test_linking_gives_the_same_rows_when_every_repeated_key_is_salted(spark, awkward, monkeypatch, query):
-    monkeypatch.setattr("gridstar.operators.joins.BYTES_PER_TASK", 0)
-    monkeypatch.setattr("gridstar.operators.joins.ROWS_PER_TASK", 1)
-    salted = query(spark, awkward)
-    assert "_salt" in planned(salted)
-    assert_matches_sql(salted, definitions.load(definitions.FOLDER)[query.__name__], awkward)
+def test_linking_gives_the_same_rows_when_joins_are_shuffled_and_split(spark, awkward, query):
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(query(spark, awkward), definitions.load(definitions.FOLDER)[query.__name__], awkward)
+
+
+@pytest.mark.parametrize("keys_in_a_filter", [1000, 0])
+@pytest.mark.parametrize("query", [dashboards.team_dashboard, dashboards.driver_dashboard])
+def test_a_dashboard_shuffles_no_facts_of_other_teams(spark, hot, monkeypatch, query, keys_in_a_filter):
+    monkeypatch.setattr("gridstar.plans.model.star._KEYS_IN_A_FILTER", keys_in_a_filter)
+    monkeypatch.setattr(Scratch, "keep", lambda _, rows: rows)
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < max(plan_metrics(query(spark, hot), "Exchange", "shuffleRecordsWritten")) < 5000
+
+
+@pytest.mark.parametrize(
+    "query", [model.fact_build, model.register_missing_teams, quality.driver_crosswalk, points.points_forecast]
+)
+def test_no_scratch_is_left_that_the_result_does_not_read(spark, warehouse, awkward, tmp_path, monkeypatch, query):
+    monkeypatch.setattr("gridstar.storage._shared_folder", lambda _: Location(spark, tmp_path))
+    read = " ".join(query(spark, awkward, *[warehouse][: "warehouse" in signature(query).parameters]).inputFiles())
+    assert [folder.name for folder in tmp_path.glob("gridstar-*") if folder.name not in read] == []
 
 
 def test_audits_count_copies_on_both_sides_without_pairing_them(spark, hot):
     assert quality.link_audit(spark, hot).where("link_rows = 20000 * 20000").count() == 1
     assert quality.driver_crosswalk(spark, hot).count() > 0
+    assert max(plan_metrics(quality.feed_disagreements(spark, hot), "BroadcastHashJoin", "numOutputRows")) < 100_000
 
 
 @pytest.mark.parametrize("query", [model.linked_entries, model.fact_build, model.star_join, points.differencing_order])

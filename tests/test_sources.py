@@ -14,7 +14,7 @@ from gridstar.plans.loads.source_audit import audit_manifest
 from gridstar.session import settings
 from gridstar.sources.csv_files import export_csv, read_csv
 from gridstar.sources.literals import literal_rows
-from gridstar.sources.manifest import InputFolder, Source, load_sources
+from gridstar.sources.manifest import Findings, InputFolder, Source, load_sources
 from gridstar.sources.schemas import SCHEMAS, TEXT, WHOLE, SourceError, columns
 from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Scratch
@@ -77,8 +77,28 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
 def test_markers_are_null_in_columns_of_any_type(spark, tmp_path):
     (tmp_path / "a.csv").write_text("no,note\n\\N,NA\n2,NAME\n")
     assert rows_of(read_csv(spark, str(tmp_path), NOTES, missing=["NA", "\\N"])) == [(2, "NAME"), (None, None)]
-    with pytest.raises(Exception, match="the column no cannot hold"):
-        Source("notes", str(tmp_path), "csv", NOTES, missing=["NA"]).read(spark).collect()
+    assert rows_of(read_csv(spark, str(tmp_path), NOTES)) == [(2, "NAME"), (None, "NA")]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_load_notes_what_a_plain_read_refuses(spark, tmp_path, multi_line):
+    lines = ["no,note", "pit,a", "2,b,surplus", "\\N,c", "4", *(f"{no},d" for no in range(900))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    schema = columns(row_no=WHOLE, no=WHOLE, note=TEXT)
+    source, findings = Source("notes", str(tmp_path), "csv", schema, number_rows=True, multi_line=multi_line), Findings()
+    with pytest.raises(SourceError, match="the column no cannot hold|MALFORMED"):
+        source.read(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}), Scratch(spark) as scratch:
+        expected = [(1, None, "a"), (2, None, "c"), *((no + 3, no, "d") for no in range(900))]
+        assert_same_rows(rows_of(source.load(spark, scratch, findings)), expected)
+        assert rows_of(findings.misfits[0]) == [("notes", "no", 901, 1)]
+        assert rows_of(findings.ragged[0].select("raw_record")) == [("2,b,surplus",), ("4",)]
+
+
+def test_date_cells_in_time_columns_become_time_text(spark, tmp_path):
+    header = text_row(*SCHEMAS["seasons"].names)
+    write_workbook(tmp_path / "seasons.xlsx", header + f"<row>{'<c><v>44283</v></c>' * 4}<c><v>12</v></c></row>")
+    assert rows_of(InputFolder(spark, str(tmp_path))["seasons"]) == [(44283, "44283", "44283", "2021-03-28T00:00:00", "12")]
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):
@@ -171,6 +191,7 @@ def test_results_that_do_not_fit_go_to_quarantine_as_they_came(warehouse, tmp_pa
         '1,9223372036854775807,2,3,\\N,4.0,NaN,,"  +1.5, ""slow"" ",7,181.25 ,2020-01-01',
         "2,1,2,3,0,4.5,1.0E1,50,,\\N,\"181,250\",2020-01-01",
         "3,1,2,3,pit,1,25,50,,,,someday",
+        "4,1,2,3,1,1,25,50,,7,181,250,2020-01-01",
     ]
     (tmp_path / "results.csv").write_text("\n".join(lines))
     ingest_results(str(tmp_path / "results.csv"), warehouse)
@@ -180,4 +201,6 @@ def test_results_that_do_not_fit_go_to_quarantine_as_they_came(warehouse, tmp_pa
     assert rows_of(warehouse.read(QUARANTINE_TABLE).select("row_no", "fastest_lap", "failed_columns")) == [
         ("2", "\\N", "finish_position,fastest_lap_speed"),
         ("3", None, "grid,drop_date"),
+        ("4", "7", "drop_date"),
     ]
+    assert rows_of(warehouse.read(QUARANTINE_TABLE).select("raw_record").dropna()) == [(lines[-1],)]

@@ -17,7 +17,6 @@ from gridstar.storage import Scratch
 from gridstar.streaming.drivers import update_driver_dim
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.streaming.results import load_results, update_monthly_points, update_race_times
-from gridstar.warehouse import keyed
 from gridstar.warehouse.keyed import KeyedTable
 from tests.support import Stop, assert_matches_sql, assert_same_rows, data_files, input_frame, reopened, rows_of
 
@@ -33,14 +32,14 @@ def deliver(rows, folder: Path) -> str:
 
 def die_after_writing(monkeypatch, job) -> None:
     """Run a job that dies when it has changed its table, before it can save its progress."""
-    original = KeyedTable._overwrite
+    original = KeyedTable._add
 
     def dying(*arguments):
         original(*arguments)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
-        patch.setattr(KeyedTable, "_overwrite", dying)
+        patch.setattr(KeyedTable, "_add", dying)
         job()
 
 
@@ -65,7 +64,6 @@ def test_a_job_ends_with_the_batch_result(spark, warehouse, tmp_path, awkward, m
 
 
 def test_daily_facts_end_with_the_batch_result(spark, warehouse, tmp_path, awkward, monkeypatch):
-    monkeypatch.setattr(keyed, "_FEW_SEGMENTS", 1)
     inputs = InputFolder(spark, awkward)
     entries, results = inputs["session_entries"], inputs["race_results"]
     with Scratch(spark) as scratch:
@@ -81,6 +79,7 @@ def test_daily_facts_end_with_the_batch_result(spark, warehouse, tmp_path, awkwa
         run()
         deliver(entries, tmp_path / "entries" / "all, the early ones again")
         die_after_writing(monkeypatch, run)
+        main(["--warehouse", str(warehouse.folder), "compact"])
         deliver(results.where(LATE), tmp_path / "results" / "late")
         assert_matches_sql(run(), STATEMENTS["fact_build"], awkward)
 
@@ -93,6 +92,13 @@ def test_the_command_line_follows_deliveries_to_a_whole_star(spark, warehouse, t
     assert_matches_sql(Star.stored(warehouse).joined(), joined, awkward)
 
 
+def test_a_row_delivered_again_under_a_later_date_is_stored_once(spark, warehouse, tmp_path):
+    for day, numbers in ((1, [5, 6]), (20, [5, 7])):
+        rows = input_frame(spark, "race_results", [dict(row_no=no, drop_date=date(2020, 1, day)) for no in numbers])
+        stored = load_results(deliver(rows, tmp_path / "inbox" / str(day)), warehouse)
+    assert [(row_no, day.day) for row_no, day in rows_of(stored["row_no", "drop_date"])] == [(5, 1), (6, 1), (7, 20)]
+
+
 def test_a_late_winner_revises_the_race(spark, warehouse, tmp_path):
     def arrive(row_no, position, time):
         result = dict(row_no=row_no, race_id=1, finish_position=position, race_time=time)

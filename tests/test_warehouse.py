@@ -1,16 +1,16 @@
 """Appending, replacing and merging, also across sessions and after a stop."""
 
-import shutil
 from pathlib import Path
 
 import pytest
 
 from gridstar.sources.literals import literal_rows
-from gridstar.storage import Scratch, materialize
+from gridstar.storage import Location, Scratch, materialize, releasing_scratch
 from gridstar.warehouse import keyed
 from gridstar.warehouse.keyed import KeyedTable
-from gridstar.warehouse.tables import SchemaMismatch, Warehouse
-from tests.support import Stop, assert_same_rows, data_files, reopened, rows_of
+from gridstar.warehouse.plain import Partition, SchemaMismatch, Table
+from gridstar.warehouse.tables import Warehouse
+from tests.support import Stop, assert_same_rows, data_files, plan_metrics, reopened, rows_of
 
 
 def laps(spark, *rows):
@@ -50,58 +50,118 @@ def test_a_load_of_other_columns_or_types_is_refused(spark, warehouse):
         warehouse.read("absent")
 
 
-def test_merge_replaces_whole_keys_and_spares_other_segments(spark, warehouse, tmp_path):
+def many_laps(spark, start: int, stop: int, laps: int = 0, files: int = 1):
+    return spark.range(start, stop, numPartitions=files).selectExpr("md5(string(id)) AS race", f"{laps}L AS laps")
+
+
+def test_merge_replaces_whole_keys_for_readers_and_for_sql(spark, warehouse):
     table = by_race(warehouse)
-    table.merge(laps(spark, ("old", 1), ("old", 1)))
-    untouched = data_files(tmp_path)
+    table.merge(laps(spark, ("old", 1), ("old", 1), (None, 0)))
     table.merge(laps(spark, ("a", 2), ("a", 3), ("b", 4), (None, 5)))
-    merged = [("old", 1), ("old", 1), ("a", 6), ("b", 4), (None, 5), ("c", 7), ("c", 7)]
+    table.append(laps(spark, ("b", 8)))
+    merged = [("old", 1), ("old", 1), ("a", 6), ("b", 4), ("b", 8), (None, 5), ("c", 7), ("c", 7)]
     for load in [laps(spark, ("a", 6), ("c", 7), ("c", 7))] * 2 + [laps(spark)]:
         table.merge(load)
-        assert_same_rows(rows_of(table.read()), merged)
-    assert untouched < data_files(tmp_path) == data_files(tmp_path / "warehouse" / "laps")
+        assert_same_rows(rows_of(reopened(warehouse).read("laps")), merged)
+        assert_same_rows(rows_of(spark.sql(f"SELECT * FROM {table.identifier}")), merged)
+    wanted = laps(spark, ("a", 0), (None, 0), ("absent", 0)).select("race")
+    assert_same_rows(rows_of(table.rows_for(wanted)), [("a", 6), (None, 5)])
 
 
-def test_a_large_load_is_spread_so_that_one_key_rewrites_one_segment(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "_SEGMENT_BYTES", 1000)
+def test_a_merge_of_many_keys_writes_only_its_own_rows(spark, warehouse, tmp_path):
     table = by_race(warehouse)
-    table.replace(spark.range(500).selectExpr("string(id % 50) AS race", "id AS laps"))
+    table.replace(many_laps(spark, 0, 8000, files=8))
     before = data_files(tmp_path)
-    table.merge(laps(spark, ("7", 0)))
-    assert len({file.parent for file in before}) == 4
-    assert len({file.parent for file in before - data_files(tmp_path)}) == 1
-    assert table.read().count() == 491
+    table.merge(many_laps(spark, 0, 8000, laps=1).where("race < '2'"))
+    added = spark.read.parquet(*map(str, data_files(tmp_path) - before))
+    assert before < data_files(tmp_path) and 900 < added.count() == table.read().where("laps = 1").count()
+    assert table.read().count() == 8000
+
 
+def test_a_lookup_reads_no_more_as_unrelated_history_grows(spark, warehouse):
+    table, read = by_race(warehouse), []
+    for size in (4000, 32_000):
+        table.replace(many_laps(spark, 0, size, files=size // 200))
+        table.compact(file_bytes=40_000)
+        found = table.rows_for(many_laps(spark, 7, 8).select("race"))
+        read.append(sum(plan_metrics(found, "Scan parquet", "numOutputRows")))
+        assert found.count() == 1
+    assert read[1] < 2 * read[0] < 4000
 
-@pytest.mark.parametrize("progress", ["nothing", "old segment gone", "everything"])
-def test_a_merge_that_stops_while_overwriting_loses_nothing(spark, warehouse, tmp_path, monkeypatch, progress):
+
+@pytest.mark.parametrize("moved", [False, True])
+def test_a_stopped_merge_shows_the_old_rows_or_the_new_but_never_both(spark, warehouse, monkeypatch, moved):
     by_race(warehouse).append(laps(spark, ("a", 1), ("b", 2)))
-    apply = KeyedTable._apply
+    move = Location.move_to
 
-    def stop(table, stage):
-        if progress == "old segment gone":
-            shutil.rmtree(tmp_path / "warehouse" / "laps" / "load_segment=0")
-        if progress == "everything":
-            apply(table, stage)
+    def stop(staged, target):
+        if moved:
+            move(staged, target)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(KeyedTable, "_apply", stop)
+        patch.setattr(Location, "move_to", stop)
+        patch.setattr(Scratch, "__exit__", lambda *_: None)
         by_race(warehouse).merge(laps(spark, ("a", 3)))
-    table = by_race(reopened(warehouse))
-    table.merge(laps(spark, ("a", 3)))
-    assert rows_of(table.read()) == [("a", 3), ("b", 2)]
-    table.merge(laps(spark, ("b", 4)))
-    table.append(laps(spark, ("c", 5)))
-    assert rows_of(reopened(warehouse).read("laps")) == [("a", 3), ("b", 4), ("c", 5)]
-
-
-def test_a_segment_that_a_stop_kept_out_of_the_catalog_is_entered(spark, warehouse):
+    assert rows_of(reopened(warehouse).read("laps")) == [("a", 3 if moved else 1), ("b", 2)]
+    by_race(warehouse).merge(laps(spark, ("a", 3)))
+    assert rows_of(warehouse.read("laps")) == [("a", 3), ("b", 2)]
+
+
+@pytest.mark.parametrize("make", [by_race, lambda warehouse: Table(warehouse, "laps")])
+def test_a_failed_replacement_keeps_the_old_table(spark, warehouse, make):
+    table = make(warehouse)
+    table.replace(laps(spark, ("a", 1)))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(spark.range(99).selectExpr("'b' AS race", "if(id = 98, raise_error('broken'), id) AS laps"))
+    table.replace(reopened(warehouse).read("laps").selectExpr("race", "laps + 1 AS laps"))
+    assert rows_of(table.read()) == [("a", 2)]
+    table.replace(laps(spark))
+    assert reopened(warehouse).read("laps").isEmpty()
+
+
+def test_an_overwrite_killed_between_its_two_moves_is_finished(spark, warehouse, tmp_path):
+    warehouse.publish("laps", laps(spark, ("a", 1)))
+    folder = tmp_path / "warehouse" / "laps"
+    (folder / ".spark-staging-killed").mkdir()
+    (folder / "table_part=0").rename(folder / ".spark-staging-killed" / "table_part=0")
+    assert rows_of(reopened(warehouse).read("laps")) == [("a", 1)]
+
+
+@pytest.mark.parametrize("steps", [0, 1, 2])
+def test_compaction_spares_full_files_and_can_stop_anywhere(spark, warehouse, tmp_path, monkeypatch, steps):
+    monkeypatch.setattr(keyed, "FILE_BYTES", 14_000)
     table = by_race(warehouse)
-    table.append(laps(spark, ("a", 1)))
-    spark.sql(f"ALTER TABLE {table.identifier} DROP PARTITION (load_segment = 0)")
-    table.recover()
-    assert rows_of(table.read()) == [("a", 1)]
+    table.replace(many_laps(spark, 0, 4000, files=2))
+    table.merge(many_laps(spark, 4000, 6000))
+    full = {file.name for file in data_files(tmp_path)}
+    for day in range(1, 7):
+        table.merge(many_laps(spark, 6000 + 10 * day, 6030 + 10 * day, laps=day, files=3))
+    rows, before, overwrite, allowed = rows_of(table.read()), table.file_count(), Partition.overwrite, iter(range(steps))
+
+    def stop(partition, contents):
+        if next(allowed, None) is None:
+            raise Stop
+        overwrite(partition, contents)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Partition, "overwrite", stop)
+        table.compact(file_bytes=50_000)
+    assert rows_of(reopened(warehouse).read("laps")) == rows
+    table.compact(file_bytes=50_000)
+    compacted = data_files(tmp_path)
+    table.compact(file_bytes=50_000)
+    assert compacted == data_files(tmp_path) and full < {file.name for file in compacted} and len(compacted) < before / 3
+    assert rows_of(table.read()) == rows == rows_of(spark.read.parquet(*map(str, compacted)).select("race", "laps"))
+    table.merge(many_laps(spark, 5999, 6011, laps=9))
+    assert table.read().count() == len(rows) + 10
+
+
+def test_scratch_that_results_read_can_be_released_too(spark):
+    with releasing_scratch(spark):
+        (file, *_) = (Path(name.removeprefix("file:")) for name in materialize(laps(spark, ("a", 1))).inputFiles())
+        assert file.exists()
+    assert not file.exists()
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
