@@ -215,9 +215,8 @@ class _Matrix:
 
         return tiles.applyInArrow(stars, "component long, set_id long")
 
-    @staticmethod
-    def _connect(links: DataFrame) -> DataFrame:
-        return connected_components(links, "set_id", "component").withColumnRenamed("node", "set_id")
+    def _connect(self, links: DataFrame) -> DataFrame:
+        return connected_components(links, "set_id", "component", self._scratch).withColumnRenamed("node", "set_id")
 
 
 def _sketch(width: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
