@@ -13,7 +13,7 @@ from gridstar.llm.packing import assign_slots
 from gridstar.llm.personal_data import mask_personal_data
 from gridstar.llm.quality import QualityRules
 from gridstar.llm.queries import SEQUENCE_TOKENS, training_pieces
-from gridstar.storage import materialize
+from gridstar.storage import Scratch, releasing_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +49,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    *cleaning, (_, pack) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(pack(spark, docs, sf_dir))
+    docs, result = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    with workspace(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            with releasing_scratch(spark):
+                docs = (result if number == len(STAGES) else between).keep(stage(spark, docs, sf_dir))
+    return docs
