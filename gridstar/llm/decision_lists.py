@@ -74,7 +74,7 @@ def _grow(examples: pd.DataFrame, target: pd.Series) -> list[Condition]:
     """Add the most informative condition until only targets are left, or no condition helps."""
     conditions = []
     while target.any() and not target.all():
-        splits = [split for name in examples for split in _best_splits(name, examples[name].to_numpy(), target.to_numpy())]
+        splits = [split for name in examples for split in _best_splits(name, examples[name].values, target.values)]
         gain, _, condition = max(splits, default=(0, 0, None))
         if gain <= 0:
             break

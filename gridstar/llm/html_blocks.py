@@ -20,8 +20,9 @@ _OVERLONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that begin and end a block of text, and those that have no content.
 _BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table td th tr ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table td th tr ul
+    """.split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROL_TAGS = frozenset(["button", "select", "svg"])

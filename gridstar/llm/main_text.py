@@ -26,9 +26,10 @@ GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 # The tags, and the words in a class, id or role, that mark a page's furniture, its headers and its article.
 _FURNITURE_TAGS = frozenset(["aside", "dialog", "footer", "form", "menu", "nav"])
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog disclaimer footer menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog disclaimer footer menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
+    subscribe widget""".split()
 )
 _HEADER_NAMES = frozenset(["header", "masthead"])
 _ARTICLE_NAMES = frozenset(["article", "content", "entry", "main", "post", "story"])
@@ -64,11 +65,10 @@ class BlockRules:
         article = outline.article()
         places = [place for place in article or range(len(page.blocks)) if not outline.is_furniture[place]]
         labels = [self.classify(page.blocks[place], bool(article)) for place in places]
-        headings = {element.start: element.tag for element in page.elements if element.tag in _HEADINGS}
         for number, place in enumerate(places):
-            if article and headings.get(place) == "h1":
+            if article and outline.headings.get(place) == "h1":
                 labels[number] = GOOD
-            elif labels[number] == SHORT and (article or place in headings):
+            elif labels[number] == SHORT and (article or place in outline.headings):
                 labels[number] = LIKELY
         labels = inherit_labels(labels, GOOD if article else BAD)
         return "\n".join(page.blocks[place].text for place, label in zip(places, labels) if label == GOOD)
@@ -113,6 +113,7 @@ class _Outline:
         self._page = page
         self._prose = [len(block.text) - block.link_chars for block in page.blocks]
         self._is_title = self._covered(element for element in page.elements if element.tag == "h1")
+        self.headings = {element.start: element.tag for element in page.elements if element.tag in _HEADINGS}
         self.is_furniture = self._covered(self._furniture())
 
     def article(self) -> list[int]:
@@ -120,11 +121,15 @@ class _Outline:
         prose = _totals(size * (not out) for size, out in zip(self._prose, self.is_furniture))
         titles = _totals(title and not out for title, out in zip(self._is_title, self.is_furniture))
         inner = [one for one in self._page.elements if one.tag not in ("html", "body", "p", *_HEADINGS)]
-        headed = [one for one in inner if _within(titles, one)]
+        # An element without a telling name must set several blocks apart from the rest of the page.
+        parts = [one for one in inner if _names_article(one) or 1 < one.stop - one.start < len(self._prose)]
+        headed = [one for one in parts if _within(titles, one)]
+        dominant = [one for one in parts if 2 * _within(prose, one) > prose[-1]]
         choices = (
             *sorted((one for one in headed if one.tag == "article"), key=lambda one: -_within(prose, one)),
             *(one for one in headed if 4 * _within(prose, one) > prose[-1] and one.stop - one.start > 1),
-            *(one for one in inner if 2 * _within(prose, one) > prose[-1] and _names_article(one)),
+            *filter(_names_article, dominant),
+            *(one for one in dominant if one.start in self.headings),
         )
         if not choices:
             return []

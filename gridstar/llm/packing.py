@@ -74,9 +74,9 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # A length may hold most pieces, so pieces are ranked within the shard that stored them, after the earlier shards.
     earlier = stored.groupBy("length", "shard").count()
-    earlier = earlier.selectExpr("length", "shard", "sum(count) OVER (PARTITION BY length ORDER BY shard) - count AS base")
+    earlier = earlier.withColumn("base", F.expr("sum(count) OVER (PARTITION BY length ORDER BY shard) - count"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("place")) - 1
-    ranked = stored.join(earlier, ["length", "shard"]).withColumn("rank", F.col("base") + in_shard)
+    ranked = stored.join(earlier.drop("count"), ["length", "shard"]).withColumn("rank", F.col("base") + in_shard)
     return (
         ranked.join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < first_rank + count")

@@ -57,7 +57,8 @@ class PartialMatchModel:
             )
         )
         shorter = nodes.selectExpr("depth + 1 AS depth", "context AS suffix", "(counts, mass) AS shorter")
-        linked = nodes.withColumn("suffix", _last_bytes("context", "depth - 1")).join(shorter, ["depth", "suffix"], "left")
+        linked = nodes.withColumn("suffix", _last_bytes("context", "depth - 1"))
+        linked = linked.join(shorter, ["depth", "suffix"], "left")
         next_mass = F.coalesce("shorter.mass", F.lit(_SYMBOLS))
         excluded = F.expr("aggregate(map_keys(counts), 0L, (total, one) -> total + coalesce(shorter.counts[one], 1))")
         escape = F.log10(F.size("counts") / F.col("mass") * next_mass / (next_mass - excluded))
@@ -110,7 +111,8 @@ def _grams(order: int) -> Tally:
 
 def _split(order: int, texts: pa.Array) -> Iterator[Items]:
     """Each symbol with the ``order`` bytes before it, as one big-endian number. Long texts come in several parts."""
-    data, offsets = raw_bytes(pc.binary_join_element_wise(START * order, pc.ascii_lower(texts).cast("binary"), END, b""))
+    framed = pc.binary_join_element_wise(START * order, pc.ascii_lower(texts).cast("binary"), END, b"")
+    data, offsets = raw_bytes(framed)
     padded = np.concatenate([np.zeros(7, np.uint8), data])
     last_eight = np.ndarray(len(data), ">i8", padded, strides=1)
     for start in range(0, len(data), SLICE_BYTES // 2):

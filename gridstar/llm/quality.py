@@ -78,7 +78,7 @@ class QualityRules:
         return cls(learn_rules(examples[list(features)], examples["bad"], fixed))
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and statistics, whether it is ``kept``, and otherwise the rule it is ``rejected_by``."""
+        """Each row's ``doc_id`` and statistics, whether it is ``kept``, and else the rule it is ``rejected_by``."""
         measured = id_and_text(docs).select("doc_id", text_statistics("text").alias("stats"))
         judged = measured.select("doc_id", "stats.*", self._verdict().alias("rejected_by"))
         return judged.withColumn("kept", F.isnull("rejected_by"))

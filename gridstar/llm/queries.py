@@ -1,7 +1,5 @@
 """Each operator with its production settings, over a whole table of a folder of Parquet tables."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +11,17 @@ from gridstar.llm.mentions import FORMATS
 from gridstar.llm.packing import assign_slots
 from gridstar.llm.personal_data import find_personal_data
 from gridstar.llm.ppm import PartialMatchModel
+from gridstar.llm.presets import SENTENCEPIECE_MODEL, SEQUENCE_TOKENS, tokenizer_file, training_pieces
 from gridstar.llm.quality import FIXED_RULES, QualityRules
 from gridstar.llm.search import quantize, top_k
-from gridstar.llm.token_ids import tokenize
 from gridstar.llm.unigram import UnigramModel
 from gridstar.llm.warc import index_archives, write_archives
 from gridstar.storage import new_folder
 
-SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT = 1
-
 
 def sentencepiece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    model = tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir)
     docs = read_table(spark, sf_dir, "documents").withColumn("text_sha256", F.sha2(or_empty("text"), 256))
     encoded = sentence_pieces.encode(docs, model, keep=["doc_id", "text_sha256"])
     return sentence_pieces.decode(encoded, model).selectExpr(
@@ -100,17 +95,6 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return assign_slots(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces that training sequences are made of, with their ``ids`` and the ``ids_crc32`` of those."""
-    tokenizer = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
-    pieces = tokenize(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
-def _tokenizer_file(folder: str | None, name: str) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def _span_list(spans: str) -> Column:
     """Spans as kind:start:end, ordered by kind as the formats are and then by start, joined by commas."""
 

@@ -63,8 +63,9 @@ class _Encoder:
         ids = list(map(self._known.get, vocabulary))
         new = [place for place, known in enumerate(ids) if known is None]
         parted = list(map(_part_punctuation, vocabulary[new]))
-        for unknown in batched({part for parts in parted for part in parts if part not in self._known}, _WORDS_PER_CALL):
-            self._learn(unknown)
+        unknown = {part for parts in parted for part in parts if part not in self._known}
+        for some in batched(unknown, _WORDS_PER_CALL):
+            self._learn(some)
         for place, (stem, ending) in zip(new, parted):
             ids[place] = self._known[stem] + self._known[ending]
         by_place = pa.array(ids, pa.binary()).take(coded.indices)

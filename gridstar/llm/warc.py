@@ -107,7 +107,9 @@ def _archives(date: str, size: int, level: int, batches: Iterator[pa.RecordBatch
         yield pa.record_batch({"content": [archive]})
 
 
-def _record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None) -> bytes:
+def _record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
+) -> bytes:
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(digest, page_id, url),

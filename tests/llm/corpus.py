@@ -1,10 +1,8 @@
 """Small made-up corpora."""
 
-import os
 import random
 import re
 from collections.abc import Iterable
-from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +19,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\v\f\r "),
     (9004, "One"),
-    (9005, "ÉCOLE École \x00 𝔘nicode line\x1fend é"),
+    (9005, "ÉCOLE\u00a0École \x00 𝔘nicode\u2028line\x1fend e\u0301"),
     (None, "a text without an id"),
     (9006, "the same row twice"),
     (9006, "the same row twice"),
@@ -57,9 +55,6 @@ def lowered(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def tokenizer_file(name: str) -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
-
-
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]

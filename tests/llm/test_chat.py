@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_a_new_layout_is_only_a_declaration(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[SAYS]", "[/INST]")])
 def test_hostile_texts_are_read_back_exactly(spark, template):
     chance = random.Random(3)
-    parts = [template.opening, template.separator, template.closing, "\\", "\\\\", "<", "[", "/", "\n", "é𝔘", "$1", "\0"]
+    parts = [*astuple(template), "\\", "\\\\", "<", "[", "/", "\n", "é𝔘", "$1", "\0"]
     roles = ["user", "assistant", "assistant", f"x{template.separator}\\"]
     talks = [
         [(chance.choice(roles), "".join(chance.choices(parts, k=chance.randrange(8)))) for _ in range(1 + number % 5)]
@@ -103,7 +104,7 @@ def test_formatting_takes_one_shuffle_and_no_python(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("markers", [("###", "<t>", "<e>"), ("<a", "<ab", "<c"), ("<", "[t]", "[e]"), ("<\\", "<t", "<e")])
+@pytest.mark.parametrize("markers", ["### <t> <e>", "<a <ab <c", "< [t] [e]", "<\\ <t <e"])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
-        Template(*markers)
+        Template(*markers.split())

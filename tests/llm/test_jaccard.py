@@ -110,7 +110,8 @@ def test_an_empty_table(spark):
 
 def test_block_product_counts_dense_and_sparse_columns():
     chance = random.Random(1)
-    left, right = ([{int(chance.paretovariate(0.3)) % 10**6 for _ in range(n % 40)} for n in range(size)] for size in (90, 70))
+    sets = [{int(chance.paretovariate(0.3)) % 10**6 for _ in range(number % 40)} for number in range(160)]
+    left, right = sets[:90], sets[90:]
     found = overlaps(*(pa.array(map(list, side), pa.list_(pa.int64())) for side in (left, right)))
     assert found.tolist() == [[len(one & other) for other in right] for one in left]
 

@@ -69,7 +69,8 @@ def test_held_out_prose_costs_fewer_bits_than_its_shuffled_letters(spark, store)
     text = prose(99, 300)
     # The second text is scrambled for the test.
     docs = documents(spark, [(0, text), (1, "".join(random.Random(1).sample(text, len(text))))])
-    natural, shuffled = (row[3] for row in rows_of(PartialMatchModel.fit(documents(spark, TRAINING), store).score(docs)))
+    model = PartialMatchModel.fit(documents(spark, TRAINING), store)
+    natural, shuffled = (row[3] for row in rows_of(model.score(docs)))
     assert natural < 2.5 and shuffled > 6
 
 

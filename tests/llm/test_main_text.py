@@ -71,7 +71,7 @@ def test_hostile_markup_takes_linear_time():
     start = time.process_time()
     for unit in ("<div>x", "<", "<a ", "<b>", "</p>", "<!--", "<script ", '<p a="', "<b><div></b>", "&#", "<h1>x"):
         BlockRules().main_text(unit * 30_000)
-    assert BlockRules().main_text(f"<article>&#{'9' * 5000};</article>") == "�"
+    assert BlockRules().main_text(f"<article>&#{'9' * 5000};</article>") == "\ufffd"
     assert time.process_time() - start < 15
 
 

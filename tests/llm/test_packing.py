@@ -6,9 +6,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridstar.llm.packing import assemble_sequences, assign_slots, plan_slots
+from gridstar.llm.presets import tokenizer_file
 from gridstar.llm.token_ids import tokenize
 from gridstar.sources.literals import literal_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 
@@ -42,7 +43,8 @@ def plain_pieces(rows, name, limit):
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
-    tricky = ["it's ΟΔΟΣ İ ́a 12.5%　x", "İ. it's, we'. ß?! a<|endoftext|>. a<|endoftext|>   b\x85c", "a " * 63, "a " * 64, prose(1, 30_000)]
+    tricky = ["it's ΟΔΟΣ İ \u0301a\xa012.5%\u3000x", "İ. it's, we'. ß?! a<|endoftext|>. a<|endoftext|> \xa0 b\x85c"]
+    tricky += ["a " * 63, "a " * 64, prose(1, 30_000)]
     rows = [*enumerate(tricky), *ODD_ROWS]
     found = tokenize(documents(spark, rows), tokenizer_file(name), 1, 64, by_word)
     assert_same_rows(rows_of(found), plain_pieces(rows, name, 64))

@@ -73,7 +73,8 @@ def test_copies_and_mixed_contexts_earn_no_trust(spark):
 
 def test_listed_seeds_teach_a_new_kind(spark):
     texts = [f"{prose(n, 5)} patient=PX{n:06}, {prose(-n, 5)}" for n in range(24)]
-    seeds = literal_rows(spark, [*((f"PX{n:06}", "patient") for n in range(15)), (None, "x")], "value string, kind string")
+    listed = [*((f"PX{n:06}", "patient") for n in range(15)), (None, "x")]
+    seeds = literal_rows(spark, listed, "value string, kind string")
     assert discovered(spark, texts, seeds) == {f"PX{n:06}": "patient" for n in range(24)}
 
 

@@ -29,7 +29,7 @@ def labels(spark, rows):
 
 def test_statistics_equal_plain_counting(spark):
     chance = random.Random(1)
-    parts = ["a ", "a ", "A ", "b ", "é|", "\n", "\n", "\r\n", "\v", "<#> ", " "]
+    parts = ["a ", "a ", "A ", "b ", "é|", "\n", "\n", "\r\n", "\v", "<#> ", "\u00a0"]
     rows = [(number, "".join(chance.choices(parts, k=number % 60))) for number in range(300)]
     rows += [*ODD_ROWS, (5000, prose(1, 60_000))]
     found = QualityRules().judge(documents(spark, rows)).select("doc_id", *STATISTICS)

@@ -13,8 +13,9 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from gridstar.llm import queries
 from gridstar.llm.frames import read_table
+from gridstar.llm.presets import tokenizer_file
 from gridstar.sources.literals import literal_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, tokenizer_file, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, words_of
 from tests.llm.test_packing import best_fit, fill_levels, plain_pieces
 from tests.llm.test_personal_data import plain_matches
 from tests.llm.test_quality import STATISTICS, plain_statistics
@@ -48,7 +49,7 @@ def test_personal_data_spans(spark, tables, texts):
     for row in found:
         base = [":".join(map(str, span)) for span in plain_matches(texts[row.doc_id])]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert list(row[1:5]) == [",".join(base).count(kind) for kind in ("email", "ip", "card", "phone")]
         assert [span for span in row.spans.split(",") if span in base] == base
 
 
@@ -98,7 +99,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     junk = [(number, prose(number, 30 + 5 * number).replace(" ", " ### ")) for number in (*range(10), 50)]
     clean = [(number, prose(number, 100)) for number in range(10, 40)] + [(None, prose(51, 99)), (52, prose(52, 9000))]
     copies = [clean[0], (60, clean[1][1]), (61, clean[2][1] + " and more")]
-    folder = write_corpus(spark, tmp_path, [*junk, *clean, *copies, *ODD_ROWS, (70, f"{prose(70, 99)} ann@example.org")])
+    private = (70, f"{prose(70, 99)} ann@example.org")
+    folder = write_corpus(spark, tmp_path, [*junk, *clean, *copies, *ODD_ROWS, private])
     expected = [*clean, (70, f"{prose(70, 99)} [EMAIL]")]
 
     docs = original = read_table(spark, folder, "documents")

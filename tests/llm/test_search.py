@@ -36,8 +36,8 @@ def test_search_equals_brute_force(spark, k, tile_entries, skip_own):
 
 def test_quantizing_leaves_out_unusable_vectors(spark):
     vectors = [[0.5, 0.001, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
-    rows = with_clashes(literal_rows(spark, [*enumerate(vectors), (None, [1.0])], "vec_id long, embedding array<float>"))
-    assert rows_of(quantize(rows, 64)) == [(0, [0, 2], [32, -1]), (1, [], [])]
+    rows = literal_rows(spark, [*enumerate(vectors), (None, [1.0])], "vec_id long, embedding array<float>")
+    assert rows_of(quantize(with_clashes(rows), 64)) == [(0, [0, 2], [32, -1]), (1, [], [])]
 
 
 def test_empty_sides_and_a_lone_vector_find_nothing(spark):

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from gridstar.llm.presets import tokenizer_file
 from gridstar.llm.sentence_pieces import best_path, decode, encode
 from gridstar.sources.literals import literal_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -49,7 +50,7 @@ def test_chunks_give_the_ids_of_the_uncut_text(spark, bpe, chunk_chars):
 
 def test_chunks_give_a_best_unigram_path(spark, unigram):
     chance = random.Random(3)
-    texts = ["".join(chance.choices(letters, k=200)) for letters in ("ab", "aab", "ab  ", "abxxxx", "x") for _ in range(4)]
+    texts = ["".join(chance.choices(letters, k=200)) for letters in ["ab", "aab", "ab  ", "abxxxx", "x"] * 4]
     model = SentencePieceProcessor(model_file=unigram)
     found = dict(rows_of(encode(documents(spark, enumerate([*texts, " " * 50])), unigram, chunk_chars=11)))
     assert found.pop(len(texts)) == []

@@ -46,7 +46,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
 
 def test_each_record_is_a_frame_that_the_leading_dictionary_opens(spark, tmp_path):
     rows = [(number, f"http://example.org/{number}", page(number)) for number in range(600)]
-    write_archives(pages(spark, rows), folder := str(tmp_path / "crawl"), datetime(2020, 1, 2, tzinfo=UTC), archive_bytes=9000)
+    folder = str(tmp_path / "crawl")
+    write_archives(pages(spark, rows), folder, datetime(2020, 1, 2, tzinfo=UTC), archive_bytes=9000)
     index = index_archives(spark, folder).collect()
     assert len(index) == 600 and len(list(Path(folder).glob("*.warc.zst"))) > 12
     without_dictionary = 0
