@@ -11,8 +11,8 @@ from gridstar.llm.frames import read_table, workspace
 from gridstar.llm.jaccard import JaccardJoin
 from gridstar.llm.packing import assign_slots
 from gridstar.llm.personal_data import mask_personal_data
+from gridstar.llm.presets import SEQUENCE_TOKENS, training_pieces
 from gridstar.llm.quality import QualityRules
-from gridstar.llm.queries import SEQUENCE_TOKENS, training_pieces
 from gridstar.storage import Scratch, releasing_scratch
 
 
