@@ -122,19 +122,22 @@ def forecast_refresh(
 
 def file_order_numbering(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the records of all delivered files under a row number in delivery order, and list them."""
-    deliveries = {RESULT_FILES.name: ("race_id", "driver_id"), SCHEDULE_WORKBOOKS.name: ("race_key", "string(NULL)")}
-    warehouse = warehouse or Warehouse.empty(spark)
-    stored = store_records([RESULT_FILES, SCHEDULE_WORKBOOKS], InputFolder(spark, folder), warehouse)
+    inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
+    results, schedule = store_records([RESULT_FILES, SCHEDULE_WORKBOOKS], inputs, warehouse)
+
+    def listed(records: DataFrame, name: str, *references: str) -> DataFrame:
+        return records.selectExpr(f"'{name}' AS source_name", "row_no", "file_id", "record_no", *references)
+
     return append_rows(
-        records.selectExpr(
-            f"'{name}' AS source_name", "row_no", "file_id", "record_no", f"{race} AS race_ref", f"{driver} AS driver_ref"
-        )
-        for records, (name, (race, driver)) in zip(stored, deliveries.items())
+        [
+            listed(results, RESULT_FILES.name, "race_id AS race_ref", "driver_id AS driver_ref"),
+            listed(schedule, SCHEDULE_WORKBOOKS.name, "race_key AS race_ref"),
+        ]
     )
 
 
 def workbook_date_cells(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Each delivered race weekend with its times, from date cells or text, and its race. Unreadable ones are counted."""
+    """Each delivered weekend with its times, from date cells or text, and its race. Unreadable times are counted."""
     inputs, warehouse = InputFolder(spark, folder), warehouse or Warehouse.empty(spark)
     (schedule,) = store_records([SCHEDULE_WORKBOOKS], inputs, warehouse)
     name, times = SCHEDULE_WORKBOOKS.name, star_load.CONVERTED_COLUMNS["season_races"]

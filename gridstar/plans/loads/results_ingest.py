@@ -19,7 +19,7 @@ _CONVERTERS = dict(sorted((converters(_SCHEMA) | NUMBER_TEXT).items(), key=lambd
 
 
 def split_results(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From ``read_records``: the results that fit, typed, and the others as they came, with their ``failed_columns``."""
+    """The CSV records that fit, typed, and the others as they came, with their ``failed_columns``."""
     checked = records.withColumn("failed_columns", failed_columns(_CONVERTERS))
     fits = F.isnull(RAW_RECORD) & (F.col("failed_columns") == "")
     accepted = convert_columns(checked.where(fits).select(*_SCHEMA.names), _CONVERTERS)

@@ -140,7 +140,8 @@ def backtest(series: DataFrame, choices: SeriesChoices = SeriesChoices()) -> Dat
     ahead = mask_months(forecast_months(auto_arima(series, KEYS, training), KEYS, training), choices.off_season)
     year_before = f"lag(points, {PERIOD}) OVER (PARTITION BY team_name ORDER BY month_start) AS naive_forecast"
     known = series.where(choices.calendar.in_final(2 * PERIOD)).selectExpr("*", "points AS actual", year_before)
-    return ahead.join(known, [*KEYS, "month_start"]).select(*KEYS, "month_start", "actual", "naive_forecast", "forecast")
+    compared = ahead.join(known, [*KEYS, "month_start"])
+    return compared.select(*KEYS, "month_start", "actual", "naive_forecast", "forecast")
 
 
 def _publish_forecast(series: DataFrame, warehouse: Warehouse, choices: SeriesChoices, shown_months: int) -> DataFrame:

@@ -116,7 +116,8 @@ def people(inputs: Inputs) -> DataFrame:
     ids = _named_results(inputs).select(*LINK_KEYS, "driver_id").dropna()
     with Scratch(keys.sparkSession) as scratch:
         identifiers = scratch.keep(append_rows([keys, ids]))
-        cars = identifiers.groupBy(*LINK_KEYS).agg(F.min("driver_id").alias("anchor"), F.count("driver_key").alias("keys"))
+        cars = identifiers.groupBy(*LINK_KEYS)
+        cars = cars.agg(F.min("driver_id").alias("anchor"), F.count("driver_key").alias("keys"))
         ties = lookup(identifiers, cars.where("keys > 0 AND anchor IS NOT NULL"), LINK_KEYS, "inner")
         ties = materialize(ties.select("driver_key", "driver_id", "anchor").distinct())
 

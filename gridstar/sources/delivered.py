@@ -22,6 +22,7 @@ from gridstar.storage import Scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_ORDER = ["drop_date", "file_name", "file_id"]
+_RECORD_COLUMNS = "reason string, record_no bigint, header array<string>, cells array<string>, raw_record string"
 
 # From a file's bytes, its rows from the header on: each as its cells, and as the text delivered if there is any.
 Parser = Callable[[bytes], Iterator[tuple[Sequence[str | None], str | None]]]
@@ -49,12 +50,11 @@ class Delivery:
 
         A file that is null, empty, unreadable anywhere or short of a column is set aside whole. Empty cells are null.
         """
-        declared = "".join(f", {name} string" for name in self.columns)
-        added = f"reason string, record_no bigint, header array<string>, cells array<string>, raw_record string{declared}"
-        layout = StructType([*files.drop("content").schema, *StructType.fromDDL(added)])
-        parse_files = _file_parser(self.parse, self.columns, to_arrow_schema(layout))
+        added = StructType.fromDDL(", ".join([_RECORD_COLUMNS, *(f"{name} string" for name in self.columns)]))
+        layout = StructType([*files.drop("content").schema, *added])
         # Parsing costs far more than its bytes suggest, so the files are spread over all tasks.
-        parsed = scratch.keep(files.repartition(task_count(files.sparkSession), "file_id").mapInArrow(parse_files, layout))
+        files = files.repartition(task_count(files.sparkSession), "file_id")
+        parsed = scratch.keep(files.mapInArrow(_file_parser(self.parse, self.columns, to_arrow_schema(layout)), layout))
         records = parsed.where("reason IS NULL").drop("reason")
         return Records(
             number_rows(records, "row_no", [*FILE_ORDER, "record_no"], scratch=scratch),
@@ -90,7 +90,8 @@ def _file_parser(parse: Parser, columns: Sequence[str], layout: pa.Schema):
             return [{"reason": f"lacks the columns {', '.join(missing)}"}]
         places = {name: header.index(name) for name in columns}
         return [
-            {"record_no": number, "header": header, "cells": cells, "raw_record": raw if len(cells) != len(header) else None}
+            {"record_no": number, "header": header, "cells": cells}
+            | {"raw_record": raw if len(cells) != len(header) else None}
             | {name: cells[place] or None for name, place in places.items() if place < len(cells)}
             for number, (cells, raw) in enumerate(records, 1)
         ]

@@ -114,14 +114,16 @@ class Source:
             return read_workbooks(spark, self.location, self._file_schema, titles)
         stored = spark.read.parquet(self.location)
         require_columns(stored.columns, self._file_schema, self.location)
-        return stored if stored.schema == self._file_schema else spark.read.schema(self._file_schema).parquet(self.location)
+        if stored.schema == self._file_schema:
+            return stored
+        return spark.read.schema(self._file_schema).parquet(self.location)
 
     def _load_tolerantly(self, spark: SparkSession, scratch: Scratch, findings: Findings) -> DataFrame:
         records = read_records(spark, self.location, self._file_schema, multiLine=self.multi_line)
         records = scratch.keep(self._placed(records).withColumn("file_name", F.col("_metadata.file_path")))
         findings.quarantine(self.name, records)
-        texts, typed = normalize_missing(records.where(F.isnull(RAW_RECORD)), self.missing), converters(self._file_schema)
-        if typed:
+        texts = normalize_missing(records.where(F.isnull(RAW_RECORD)), self.missing)
+        if typed := converters(self._file_schema):
             findings.misfits.append(count_misfits({self.name: texts}, {self.name: typed}).where("failed_count > 0"))
         return self._adapted(convert_columns(texts, typed), scratch)
 

@@ -43,7 +43,7 @@ class Partition:
             rows.limit(0).write.parquet(str(self.folder), mode="overwrite")
 
     def recover(self) -> None:
-        """Finish an overwrite that was killed after Spark had removed the old folder, before it moved the new one in."""
+        """Finish an overwrite that was killed between Spark's removing the old folder and moving the new one in."""
         if not self.folder.exists() and (staged := self._parent.glob(f".spark-staging-*/{self.folder.name}")):
             logger.warning("finishing an interrupted overwrite of %s", self.folder)
             max(staged, key=Location.modified).move_to(self.folder)

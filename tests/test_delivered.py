@@ -11,7 +11,7 @@ from gridstar.plans import definitions
 from gridstar.plans.loads import queries, star_load
 from gridstar.plans.loads.delivered_load import RESULT_FILES, SET_ASIDE_TABLE
 from tests.support import assert_matches_sql, assert_same_rows, input_frame, rows_of, write_inputs
-from tests.test_sources import text_row, write_workbook
+from tests.workbooks import text_row, write_workbook
 
 HEADER = ",".join(RESULT_FILES.columns)
 
@@ -28,17 +28,20 @@ def deliveries(tmp_path):
         return (tmp_path / "book.xlsx").read_bytes()
 
     results = {
-        "b.csv": f'﻿note,{HEADER}\r\n"two\r\nlines",7,1,5,PL,1,25,50,1:30:00,\\N,200\r\n\r\nx,7,2\r\n',
+        "b.csv": f'\ufeffnote,{HEADER}\r\n"two\r\nlines",7,1,5,PL,1,25,50,1:30:00,\\N,200\r\n\r\nx,7,2\r\n',
         "a.csv": f'{HEADER}\n7,2,5,2,2,"7,5",50.0,+1.5,"",\n\\N,2,5,2,2,1,50,,,,extra',
         "page.csv": "<html>Not found</html>",
         "cut.csv": f'{HEADER}\n7,3,5,3,3,1,50,"+2',
         "empty.csv": "",
     }
     whole = workbook(number_row("r1", "43625.624999", "43627"), "<row><c/></row>", text_row("r2", "", "43625", "TBC"))
-    books = [whole, workbook(number_row("r3", "42163", "-2000"), properties='<workbookPr date1904="1"/>'), whole[:99], None]
+    from_1904 = workbook(number_row("r3", "42163", "-2000"), properties='<workbookPr date1904="1"/>')
+    books = [whole, from_1904, whole[:99], None]
     return write_inputs(
         tmp_path / "inputs",
-        result_files=[dict(file_id=no, file_name=name, content=results[name].encode()) for no, name in enumerate(results)],
+        result_files=[
+            dict(file_id=no, file_name=name, content=results[name].encode()) for no, name in enumerate(results)
+        ],
         schedule_workbooks=[
             dict(file_id=no, file_name="w.xlsx", series_code="A", drop_date=date(2020, 1, 9 - no), content=content)
             for no, content in enumerate(books)
@@ -117,7 +120,8 @@ def test_a_realistic_load_equals_the_fact_build_over_its_records(spark, warehous
         return rf"if(regexp_full_match({name}, ' *[+-]?\d+(\.{fraction}+)? *'), {name}, NULL)::{kind} AS {name}"
 
     facts = queries.delivered_files_load(spark, sample, warehouse)
-    typed = [*(number(f"{name}_id", "0", "BIGINT") for name in ("race", "driver", "constructor")), number("points", r"\d", "DOUBLE")]
+    typed = [number(f"{name}_id", "0", "BIGINT") for name in ("race", "driver", "constructor")]
+    typed.append(number("points", r"\d", "DOUBLE"))
     statement = f"""
         WITH race_results AS (
             SELECT * REPLACE ({", ".join(typed)}) FROM {records("result_files")} WHERE len(cells) = len(header)

@@ -119,8 +119,8 @@ def test_compaction_keeps_the_merged_facts_in_fewer_files(spark, folder):
 def test_the_refreshed_forecast_follows_the_merged_facts_and_the_choices(spark, warehouse, awkward):
     published = rows_of(queries.forecast_refresh(spark, awkward, warehouse))
     merged = f"WITH merged AS ({STATEMENTS['merged_facts']}), stored_facts AS (FROM merged)"
-    monthly = run_sql(f"{merged} SELECT team_name, month_start, points FROM ({STATEMENTS['monthly_team_points']})", awkward)
-    points = {row[:2]: row[2] for row in monthly.fetchall()}
+    monthly = run_sql(f"{merged} FROM ({STATEMENTS['monthly_team_points']})", awkward)
+    points = {row[:2]: row[-1] for row in monthly.fetchall()}
     months = [date(2005 + number // 12, number % 12 + 1, 1) for number in range(2, 242)]
     expected = [
         (team, month, *(("actual", points.get((team, month), 0.0)) if month in months[:228] else ("forecast", None)))

@@ -93,7 +93,7 @@ def test_null_keys_match_only_on_request(spark):
 
 def test_equal_rows_of_a_hot_key_on_the_right_are_spread_without_changing_the_join(spark):
     rows = spark.range(40).selectExpr("nullif(id % 20, 19) AS key", "id")
-    table = spark.range(100_050, numPartitions=8).selectExpr("if(id < 100000, 0, nullif(id % 15, 3)) AS key", "7 AS value")
+    table = spark.range(100_050, numPartitions=8).selectExpr("if(id < 100000, 0, nullif(id % 15, 3)) AS key", "7 AS v")
     with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
         joined = joins.left_join(rows, table, ["key"])
         assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))

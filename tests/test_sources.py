@@ -2,7 +2,6 @@
 
 import csv
 import json
-import zipfile
 from datetime import date, datetime
 from pathlib import Path
 
@@ -20,29 +19,9 @@ from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Scratch
 from tests.awkward import JUNK
 from tests.support import assert_same_rows, rows_of
+from tests.workbooks import text_row, write_workbook
 
 NOTES = columns(no=WHOLE, note=TEXT)
-OFFICE = "http://schemas.openxmlformats.org"
-
-
-def write_workbook(path: Path, rows: str, strings: str = "", properties: str = "") -> None:
-    """A workbook whose first sheet is stored second, beside one that must be ignored."""
-    main, links = f'xmlns="{OFFICE}/spreadsheetml/2006/main"', f"{OFFICE}/officeDocument/2006/relationships"
-    parts = {"worksheets/sheet1.xml": "worksheet", "/xl/worksheets/sheet2.xml": "worksheet", "s.xml": "sharedStrings"}
-    related = "".join(
-        f'<Relationship Id="r{no}" Type="{links}/{parts[part]}" Target="{part}"/>' for no, part in enumerate(parts)
-    )
-    sheets = '<sheets><sheet name="data" sheetId="2" r:id="r1"/><sheet name="other" sheetId="1" r:id="r0"/></sheets>'
-    with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}">{properties}{sheets}</workbook>')
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{related}</Relationships>")
-        archive.writestr("xl/s.xml", f"<sst {main}>{strings}</sst>")
-        archive.writestr("xl/worksheets/sheet1.xml", "not even XML")
-        archive.writestr("xl/worksheets/sheet2.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
-
-
-def text_row(*texts: str) -> str:
-    return "<row>" + "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts) + "</row>"
 
 
 def test_all_text_survives_a_sorted_export(spark, tmp_path):
@@ -85,7 +64,8 @@ def test_a_load_notes_what_a_plain_read_refuses(spark, tmp_path, multi_line):
     lines = ["no,note", "pit,a", "2,b,surplus", "\\N,c", "4", *(f"{no},d" for no in range(900))]
     (tmp_path / "a.csv").write_text("\n".join(lines))
     schema = columns(row_no=WHOLE, no=WHOLE, note=TEXT)
-    source, findings = Source("notes", str(tmp_path), "csv", schema, number_rows=True, multi_line=multi_line), Findings()
+    source = Source("notes", str(tmp_path), "csv", schema, number_rows=True, multi_line=multi_line)
+    findings = Findings()
     with pytest.raises(SourceError, match="the column no cannot hold|MALFORMED"):
         source.read(spark)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}), Scratch(spark) as scratch:
@@ -98,7 +78,8 @@ def test_a_load_notes_what_a_plain_read_refuses(spark, tmp_path, multi_line):
 def test_date_cells_in_time_columns_become_time_text(spark, tmp_path):
     header = text_row(*SCHEMAS["seasons"].names)
     write_workbook(tmp_path / "seasons.xlsx", header + f"<row>{'<c><v>44283</v></c>' * 4}<c><v>12</v></c></row>")
-    assert rows_of(InputFolder(spark, str(tmp_path))["seasons"]) == [(44283, "44283", "44283", "2021-03-28T00:00:00", "12")]
+    seasons = InputFolder(spark, str(tmp_path))["seasons"]
+    assert rows_of(seasons) == [(44283, "44283", "44283", "2021-03-28T00:00:00", "12")]
 
 
 def test_workbook_cells_of_every_kind(spark, tmp_path):

@@ -137,7 +137,8 @@ def test_compaction_spares_full_files_and_can_stop_anywhere(spark, warehouse, tm
     full = {file.name for file in data_files(tmp_path)}
     for day in range(1, 7):
         table.merge(many_laps(spark, 6000 + 10 * day, 6030 + 10 * day, laps=day, files=3))
-    rows, before, overwrite, allowed = rows_of(table.read()), table.file_count(), Partition.overwrite, iter(range(steps))
+    rows, before = rows_of(table.read()), table.file_count()
+    overwrite, allowed = Partition.overwrite, iter(range(steps))
 
     def stop(partition, contents):
         if next(allowed, None) is None:
@@ -151,7 +152,8 @@ def test_compaction_spares_full_files_and_can_stop_anywhere(spark, warehouse, tm
     table.compact(file_bytes=50_000)
     compacted = data_files(tmp_path)
     table.compact(file_bytes=50_000)
-    assert compacted == data_files(tmp_path) and full < {file.name for file in compacted} and len(compacted) < before / 3
+    assert compacted == data_files(tmp_path) and len(compacted) < before / 3
+    assert full < {file.name for file in compacted}
     assert rows_of(table.read()) == rows == rows_of(spark.read.parquet(*map(str, compacted)).select("race", "laps"))
     table.merge(many_laps(spark, 5999, 6011, laps=9))
     assert table.read().count() == len(rows) + 10
