@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gridstar.session import settings
 from gridstar.storage import Scratch
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -36,8 +38,15 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a limit, hand Python 8 MB at a time, since work on texts swells them manyfold."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables for a job of several steps. A step's shuffle files are freed as soon as its table is written."""
+    limit_batches(spark)
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), Scratch(spark) as tables:
         yield tables

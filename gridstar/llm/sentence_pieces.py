@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from gridstar.llm.batches import SLICE_BYTES, list_array, objects, offsets_of, runs, slices
-from gridstar.llm.frames import or_empty
+from gridstar.llm.batches import SLICE_BYTES, Items, list_array, objects, offsets_of, runs, slices
+from gridstar.llm.frames import limit_batches, or_empty
 from gridstar.storage import materialize
 
 CHUNK_CHARS = 2**15
@@ -44,6 +44,7 @@ def encode(
 
     A text of a single chunk has one state at either end, so it is traced where it is read, without a shuffle.
     """
+    limit_batches(docs.sparkSession)
     model = _broadcast(docs, model_path)
     if chunk_chars < 2 * _Model(model.value).reach:
         raise ValueError("a chunk must be at least twice as long as the longest piece")
@@ -76,28 +77,27 @@ def encode(
 
 
 def decode(rows: DataFrame, model_path: str, into: str = "text") -> DataFrame:
-    """Add or replace the column ``into`` with the text of each row's ``ids``. Null ids stand for no text.
+    """Add or replace the column ``into`` with the text of each row's ``ids``. Null ids, and a null list, add no text.
 
     With byte fallback and no normalization this restores a text exactly, except that U+2581, the model's own
     sign for a space, becomes a space.
     """
+    limit_batches(rows.sparkSession)
     model = _broadcast(rows, model_path)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            sizes = batch.value_lengths().to_numpy()
             parts = []
-            for run in runs(sizes, SLICE_BYTES // 8):
-                flat = batch[run].flatten().to_numpy().tolist()
-                lists = (flat[start:stop] for start, stop in pairwise(offsets_of(sizes[run])))
-                parts.append(pa.array([processor.decode(ids) if ids else "" for ids in lists], pa.string()))
+            for run in runs(batch.value_lengths().to_numpy(), SLICE_BYTES // 8):
+                ids = Items.of(batch[run])
+                ids = ids.where(ids.values.is_valid())
+                flat, bounds = ids.values.to_numpy().tolist(), offsets_of(ids.per_row(run.stop - run.start))
+                parts.append(pa.array([processor.decode(flat[a:b]) if a < b else "" for a, b in pairwise(bounds)]))
             yield pa.concat_arrays(parts)
 
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    # Searching for an id that cannot occur gives null just if the array holds a null, and is cheaper than compacting.
-    return rows.withColumn(into, texts(F.when(F.array_contains(ids, -1).isNull(), F.array_compact(ids)).otherwise(ids)))
+    return rows.withColumn(into, texts(F.coalesce(F.col("ids").cast("array<int>"), F.array())))
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
