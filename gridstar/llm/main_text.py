@@ -31,10 +31,13 @@ _FURNITURE_NAMES = frozenset(
     newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
     subscribe widget""".split()
 )
-_HEADER_NAMES = frozenset(["header", "masthead"])
+_HEADER_NAMES = frozenset(["head", "header", "masthead"])
 _ARTICLE_NAMES = frozenset(["article", "content", "entry", "main", "post", "story"])
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
+# A headline may stand this many blocks before the element that holds its article.
+_HEADLINE_REACH = 3
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -123,30 +126,33 @@ class _Outline:
         inner = [one for one in self._page.elements if one.tag not in ("html", "body", "p", *_HEADINGS)]
         # An element without a telling name must set several blocks apart from the rest of the page.
         parts = [one for one in inner if _names_article(one) or 1 < one.stop - one.start < len(self._prose)]
-        headed = [one for one in parts if _within(titles, one)]
+        articles = sorted((one for one in parts if one.tag == "article"), key=lambda one: -_within(prose, one))
+        headed = [one for one in parts if _within(titles, one) and one.stop - one.start > 1 and not _is_header(one)]
         dominant = [one for one in parts if 2 * _within(prose, one) > prose[-1]]
-        choices = (
-            *sorted((one for one in headed if one.tag == "article"), key=lambda one: -_within(prose, one)),
-            *(one for one in headed if 4 * _within(prose, one) > prose[-1] and one.stop - one.start > 1),
+        signs = (
+            *(one for one in articles if _within(titles, one)),
+            *(one for one in articles if 4 * _within(prose, one) > prose[-1] and len(articles) == 1),
+            *(one for one in headed if 4 * _within(prose, one) > prose[-1] or _names_article(one)),
             *filter(_names_article, dominant),
             *(one for one in dominant if one.start in self.headings),
         )
-        if not choices:
+        if not signs:
             return []
-        chosen, titles_before = choices[0], titles[choices[0].start]
-        headline = [titles.index(titles_before) - 1] if titles_before and not _within(titles, chosen) else []
+        chosen = signs[0]
+        before = [] if chosen.start in self.headings else range(max(0, chosen.start - _HEADLINE_REACH), chosen.start)
+        headline = [place for place in before if titles[place + 1] > titles[place] and not _within(titles, chosen)]
         return [*headline, *range(chosen.start, self._end_of_sections(chosen))]
 
     def _furniture(self) -> Iterator[Element]:
         prose, titles = _totals(self._prose), _totals(self._is_title)
         in_article = self._covered(filter(_names_article, self._page.elements))
         for element in self._page.elements:
-            if element.tag == "header" or element.names & _HEADER_NAMES:
+            if _is_header(element):
                 marked = not in_article[element.start]
             else:
                 marked = element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES
             # A form or a "with-sidebar" division around the headline and most of the text is only a frame.
-            frames = _within(titles, element) and 2 * _within(prose, element) > prose[-1]
+            frames = _within(titles, element) and (2 * _within(prose, element) > prose[-1] or element.tag == "article")
             if marked and not frames and element.tag not in ("html", "body", "main"):
                 yield element
 
@@ -169,6 +175,10 @@ class _Outline:
         return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or bool(element.names & _HEADER_NAMES)
+
+
 def _names_article(element: Element) -> bool:
     return element.tag in ("article", "main") or bool(element.names & _ARTICLE_NAMES)
 

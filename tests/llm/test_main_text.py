@@ -28,6 +28,8 @@ LAYOUTS = {
     "interruptions": f"<article><h1>Headline</h1><p>{FIRST}</p><div class=ad>{ASIDE}</div><p>Yes.</p>{MENU}"
     f"<form>{ASIDE}</form><p hidden>{ASIDE}</p><p>{SECOND}<button>Share</button></p></article>",
     "sections": f"<div><div><h1>Headline</h1><p>{FIRST}</p></div><div><p>Yes.<p>{SECOND}</div></div>{MENU}",
+    "outweighed": f"<div class=story>{STORY}</div><div class=c7>{f'<div><b>Ann</b><p>{ASIDE}</div>' * 20}</div>",
+    "misleading class": f"<article class=has-comments>{STORY}</article><ol class=comments>{f'<li>{ASIDE}' * 9}</ol>",
     "headline apart": f"{MENU}<h1>Headline</h1><div class=content>{STORY[17:]}</div><footer>{ASIDE}</footer>",
 }
 
@@ -37,6 +39,12 @@ def test_the_article_is_found_in_every_layout(layout):
     assert BlockRules().main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_site_name_is_not_taken_for_the_headline(tag):
+    page = f"<div><div><h1>Site</h1></div>{MENU}<{tag}>{STORY.replace('h1', 'h2')}</{tag}><p>{ASIDE}</div>"
+    assert BlockRules().main_text(page) == TEXT
+
+
 def test_an_article_keeps_its_short_ends_and_its_lists():
     page = f"{MENU}<article><p>Dear all,<p>{KEYWORDS}<ul><li>One<li>Two</ul><p>Bye.</article><p>Imprint"
     assert BlockRules().main_text(page) == f"Dear all,\n{KEYWORDS}\nOne\nTwo\nBye."
