@@ -47,7 +47,7 @@ def read_csv(
     if schema is None:
         return reader.csv(path, inferSchema=True)
     texts = reader.csv(path, schema=_header(reader, path, schema)).select(*map(quoted, schema.names))
-    return normalize_missing(texts, missing).select(*map(_strictly_typed, schema))
+    return normalize_missing(texts, missing).select(*map(strictly_typed, schema))
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -77,15 +77,16 @@ def export_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str])
     return str(target)
 
 
-def _header(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
-    header = reader.csv(path).schema
-    require_columns(header.names, schema, path)
-    return header
-
-
-def _strictly_typed(field: StructField) -> Column:
+def strictly_typed(field: StructField) -> Column:
+    """A column of text cells as its declared type. The feeds' marker is null, and any other misfit raises."""
     text = F.col(quoted(field.name))
     if field.dataType == TEXT:
         return text
     misfit = F.raise_error(F.concat(F.lit(f"the column {field.name} cannot hold "), text))
     return F.coalesce(text.try_cast(field.dataType), F.when(~text.isin(*MISSING_TEXT), misfit)).alias(field.name)
+
+
+def _header(reader: DataFrameReader, path: str, schema: StructType) -> StructType:
+    header = reader.csv(path).schema
+    require_columns(header.names, schema, path)
+    return header

@@ -129,10 +129,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def releasing_scratch(spark: SparkSession) -> Iterator[None]:
-    """When this block ends, remove every scratch table begun in it, also those that its results were reading."""
+    """When this block ends, remove every scratch table and scratch warehouse begun in it, whoever reads them."""
     with Scratch(spark) as scratch:
         outer = _ENCLOSING_FOLDER.set(scratch.folder)
         try:
             yield
         finally:
             _ENCLOSING_FOLDER.reset(outer)
+            for database in spark.catalog.listDatabases("gridstar_*"):
+                if scratch.folder.name in database.locationUri:
+                    spark.sql(f"DROP DATABASE {database.name} CASCADE")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.session import settings
-from gridstar.sources.csv_files import READ_OPTIONS
-from gridstar.sources.schemas import SCHEMAS
+from gridstar.sources.csv_files import READ_OPTIONS, strictly_typed
+from gridstar.sources.schemas import SCHEMAS, as_text
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
@@ -20,7 +20,8 @@ def read_deliveries(spark: SparkSession, inbox: str, source: str) -> DataFrame:
     """The CSV files of the input ``source`` that arrive anywhere under ``inbox``, as a stream."""
     options = {**READ_OPTIONS, "recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
     # By default Spark passes over a file dated a week before the newest one, as a long-delayed delivery may be.
-    return spark.readStream.options(**options, maxFileAge="36500d").schema(SCHEMAS[source]).csv(inbox)
+    texts = spark.readStream.options(**options, maxFileAge="36500d").schema(as_text(SCHEMAS[source])).csv(inbox)
+    return texts.select(*map(strictly_typed, SCHEMAS[source]))
 
 
 def run_available(

@@ -83,7 +83,8 @@ class KeyedTable(Table):
             return usage.files > 0 and not self._current(self._scan(files), how="left_semi").isEmpty()
 
         def rewrite(partition: Partition, rows: DataFrame, size: int) -> None:
-            rows = self._current(rows).repartitionByRange(math.ceil(size / file_bytes), *order)
+            tie_breaker = F.xxhash64(*map(quoted, rows.columns))
+            rows = self._current(rows).repartitionByRange(math.ceil(size / file_bytes), *order, tie_breaker)
             partition.overwrite(rows.withColumn("_load_no", F.lit(0).cast(WHOLE)).sortWithinPartitions(*order))
 
         if (total.files > 1 and total.size <= file_bytes) or is_untidy(self._contents.folder / "part-*", base):

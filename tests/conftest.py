@@ -8,12 +8,16 @@ from tests.support import data_folder, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone whose clocks change at midnight, so that any use of the zone shows."""
+    """A session in a zone whose clocks change at midnight, so that any use of the zone shows.
+
+    Its Python workers cannot import from the working folder, as on a cluster without this package installed.
+    """
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -162,8 +162,10 @@ def test_compaction_spares_full_files_and_can_stop_anywhere(spark, warehouse, tm
 def test_scratch_that_results_read_can_be_released_too(spark):
     with releasing_scratch(spark):
         (file, *_) = (Path(name.removeprefix("file:")) for name in materialize(laps(spark, ("a", 1))).inputFiles())
+        temporary = Warehouse.empty(spark)
+        by_race(temporary).append(laps(spark, ("a", 1)))
         assert file.exists()
-    assert not file.exists()
+    assert not file.exists() and not spark.catalog.databaseExists(temporary.database)
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
