@@ -63,7 +63,7 @@ def format_conversations(
     layouts: Sequence[Layout] = LAYOUTS,
     trained_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
-    """One ``formatted`` text per ``conv_id``, from JSON ``record`` values in the order of their ``position``.
+    """One ``formatted`` text per ``conv_id``, from its ``record`` values in the order of their ``position``.
 
     A record may hold one turn or a whole conversation, in any of the ``layouts``. ``loss_mask`` lists where the
     texts of the ``trained_roles`` stand, in code points and in UTF-8 bytes, ends excluded. ``n_unmatched`` counts

@@ -1,6 +1,6 @@
 """Bring chat records of different layouts into canonical turns, by the fingerprint of their field paths.
 
-A field path names one nested value of a JSON record, such as ``messages[].role``. A record's fingerprint is the
+A field path names one nested value of a record, such as ``messages[].role``. A record's fingerprint is the
 hash of its sorted paths, leaving out those that no layout declares. Each layout claims the fingerprints of its
 required paths with every choice of its optional ones, so a single map lookup selects a record's mapping.
 Everything here is a built-in expression on one row: nothing is shuffled, and no Python runs on executors.
@@ -101,19 +101,21 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add ``fingerprint``, ``layout`` and ``turns`` (role and text) to rows whose ``record`` is a JSON object.
+    """Add ``fingerprint``, ``layout`` and ``turns`` (role and text) to rows with a ``record``.
 
-    Typed rows become records by ``to_json`` with ``ignoreNullFields`` off. A null role or text of a message is
-    empty. A record that is null, malformed or of no declared layout keeps its row, with null layout and turns.
-    Other columns stay, unless they have one of the added names.
+    A record is a variant, a struct, or JSON text, in which Spark reads strings of up to 20 million characters. One
+    that is null, unreadable or of no declared layout keeps its row, with null layout and turns. A null role or text
+    of a message is empty. Other columns stay, unless they have an added name.
     """
+    readers = {"string": F.try_parse_json, "variant": F.col}
+    parsed = readers.get(dict(records.dtypes)["record"], F.to_variant_object)("record")
     paths = sorted({path for layout in layouts for path in chain(layout.required, layout.optional)})
     depth = max(1 + path.count(".") + path.count("[]") for path in paths)
     declared = F.array_sort(F.array_intersect(_field_paths(F.col("parsed"), depth), F.lit(paths)))
     mappings = [F.when(F.col("layout") == layout.name, layout.read(F.col("parsed"))) for layout in layouts]
     return (
         records.drop("fingerprint", "layout", "turns")
-        .select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
+        .select(F.struct("*").alias("row"), parsed.alias("parsed"))
         .withColumn("fingerprint", F.sha2(F.array_join(declared, "\n"), 256))
         .withColumn("layout", _look_up(_layout_names(layouts), F.col("fingerprint")))
         .select("row.*", "fingerprint", "layout", F.coalesce(*mappings).alias("turns"))

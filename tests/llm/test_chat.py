@@ -48,6 +48,11 @@ def test_each_layout_gives_canonical_turns(spark):
     assert found[0].key == "extra" and len({row.fingerprint for row in found[:9]}) == 9
 
 
+def test_a_struct_is_a_record_too(spark):
+    rows = spark.range(1).selectExpr("('Q' AS instruction, string(NULL) AS input, 'A' AS output, id) AS record")
+    assert list(map(tuple, canonical_turns(rows).first().turns)) == EXCHANGE
+
+
 def test_a_new_layout_is_only_a_declaration(spark):
     nested = Layout("nested", ["in.ask", "out.say"], [], [Turn("user", ["in.ask"]), Turn("assistant", ["out.say"])])
     rows = records(spark, [(1, 0, {"out": {"say": "A"}, "in": {"ask": "Q"}})])
