@@ -73,8 +73,8 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that with the smallest id, with all its columns. A null id counts as largest."""
-        firsts = self._grouped(docs).where("key = first").select("key")
-        return keyed_rows(docs).join(firsts, "key", "semi").dropDuplicates(["key"]).select("row.*")
+        firsts = self._grouped(docs).where("key = first").select("key").distinct()
+        return keyed_rows(docs).dropDuplicates(["key"]).join(firsts, "key").select("row.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         with workspace(docs.sparkSession) as scratch:
@@ -104,7 +104,7 @@ class _Matrix:
             )
         )
         unsettled = self._unsettled(sketches)
-        texts = sieve(texts, unsettled, ["key"]).join(unsettled, "key").dropDuplicates(["key"]).drop("key")
+        texts = sieve(texts, unsettled, ["key"]).dropDuplicates(["key"]).join(unsettled, "key").drop("key")
         whole = texts.mapInArrow(partial(_rows, join.width), "set_id long, size long, grams array<long>")
         self._rows = scratch.keep(self._shared_columns(scratch.keep(whole)))
 
