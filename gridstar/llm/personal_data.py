@@ -8,6 +8,7 @@ the values not yet known. A value is a node only once, however often it is copie
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -26,13 +27,14 @@ class Bootstrap:
 
     A pattern's confidence for a kind is the summed confidence of its values of that kind, divided by the number of
     its known values, plus ``unknown_weight`` for each unknown one, plus ``prior``. A discovered value has the
-    confidence of its best pattern, so trust fades along a chain; ``generations`` is the longest chain believed.
+    confidence of its best pattern, so trust fades along a chain. Passes go on until one finds nothing, or for
+    ``generations`` if that is given.
     """
 
     min_confidence: float = 0.75
     unknown_weight: float = 0.25
     prior: float = 2.0
-    generations: int = 4
+    generations: int | None = None
 
     def __post_init__(self) -> None:
         if not 0.5 < self.min_confidence <= 1:
@@ -53,7 +55,7 @@ class Bootstrap:
     def grow(self, edges: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``kind`` and ``confidence`` of each seed and of each value that the seeds lead to."""
         known = scratch.keep(seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence")))
-        for _ in range(self.generations):
+        for _ in islice(count(), self.generations):
             unknown = lookup(edges, known, ["value"], "anti")
             found = scratch.keep(
                 lookup(unknown, self.trusted_patterns(edges, known), ["pattern"], "inner")
