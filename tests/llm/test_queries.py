@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from gridstar.llm import queries
+from gridstar.llm.__main__ import main
 from gridstar.llm.frames import read_table
 from gridstar.llm.presets import tokenizer_file
 from gridstar.sources.literals import literal_rows
@@ -87,6 +88,11 @@ def test_packed_pieces(spark, tables, texts):
     assert fill_levels(placed) == best_fit([piece[3] for piece in expected], 4096)
 
 
+def test_the_command_line_writes_a_result(spark, sample, tmp_path):
+    main(["page-texts", sample, output := str(tmp_path / "texts")])
+    assert rows_of(spark.read.parquet(output)) == rows_of(queries.page_texts(spark, sample))
+
+
 def write_corpus(spark, folder, rows):
     documents(spark, rows).withColumn("n_chars", F.length("text")).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number >= 10)) for number in range(40)]
