@@ -4,7 +4,6 @@ import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +13,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gridstar.llm.batches import objects, offsets_of, raw_bytes, slices, words
-from gridstar.llm.frames import id_and_text
+from gridstar.llm.frames import id_and_text, limit_batches
 
 # Ids are stored as little-endian unsigned 32-bit numbers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 650_000
 _WORDS_PER_CALL = 256
 
 # ASCII punctuation, without the brackets and bars that special tokens end in.
@@ -31,12 +30,17 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int,
 
     A piece has its ``doc_id``, its number ``piece`` from 0, its ``start`` among the document's ids, its ``length``,
     and its ``ids`` as bytes. A null or empty text is one piece of ``end_id`` alone. The tokenizer adds no special
-    tokens. ``by_word`` encodes each different word of a task only once. That is several times faster, and gives the
-    same ids if the tokenizer splits at white space, which it drops, and between letters and punctuation.
+    tokens. ``by_word`` remembers the ids of words instead of encoding them again. That is several times faster, and
+    gives the same ids if the tokenizer splits at white space, drops it, and splits letters from punctuation.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    limit_batches(docs.sparkSession)
+    # A worker keeps a broadcast value between tasks, and with it the words that it adds to this dictionary.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     return id_and_text(docs).mapInArrow(
-        partial(_pieces, tokenizer, end_id, max_tokens, by_word),
+        partial(_pieces, shared, end_id, max_tokens, by_word),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -44,11 +48,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int,
 class _Encoder:
     """Gives the ids of each text in a batch, as bytes."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
+        self._tokenizer, self._known = tokenizer, known
 
     def by_text(self, texts: pa.Array) -> pa.Array:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in objects(texts))
@@ -58,8 +59,9 @@ class _Encoder:
         found = words(texts)
         coded = found.values.dictionary_encode()
         vocabulary = objects(coded.dictionary)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        # The latest words are forgotten first, since the frequent ones are among the earliest.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
         ids = list(map(self._known.get, vocabulary))
         new = [place for place, known in enumerate(ids) if known is None]
         parted = list(map(_part_punctuation, vocabulary[new]))
@@ -86,9 +88,9 @@ def _part_punctuation(word: str) -> tuple[str, str]:
 
 
 def _pieces(
-    tokenizer: Broadcast, end_id: int, limit: int, by_word: bool, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, end_id: int, limit: int, by_word: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(tokenizer.value)
+    encoder = _Encoder(*shared.value)
     encode, end = encoder.by_word if by_word else encoder.by_text, np.array([end_id], ID_TYPE).tobytes()
     for batch in slices(batches):
         data, offsets = raw_bytes(pc.binary_join_element_wise(encode(batch["text"]), end, b""))

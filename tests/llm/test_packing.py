@@ -12,6 +12,9 @@ from gridstar.sources.literals import literal_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
+# Many scripts, the combining marks, and the Hangul letters that normalization joins.
+UNICODE_RANGES = [(0, 0x3001), (0x300, 0x370), (0x1100, 0x1200)]
+
 
 def best_fit(lengths, capacity):
     """How full each sequence gets when the pieces are placed one by one."""
@@ -50,6 +53,14 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     assert_same_rows(rows_of(found), plain_pieces(rows, name, 64))
 
 
+def test_encoding_by_word_survives_any_unicode(spark):
+    chance = random.Random(1)
+    pools = [" \n", "aeé.,'s!<|>", *([chr(code) for code in range(start, stop)] for start, stop in UNICODE_RANGES)]
+    rows = [(number, "".join(chance.choice(chance.choice(pools)) for _ in range(30))) for number in range(3000)]
+    found = tokenize(documents(spark, rows), tokenizer_file("word_bpe_49k.json"), 1, 64, by_word=True)
+    assert_same_rows(rows_of(found), plain_pieces(rows, "word_bpe_49k.json", 64))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_slots_equal_best_fit_piece_by_piece(spark, seed):
     chance = random.Random(seed)
