@@ -43,11 +43,12 @@ class KeyedTable(Table):
         self._storage = f"{quoted(warehouse.database)}.{quoted(name + '_files')}"
 
     def read(self) -> DataFrame:
-        return _shown(self._current(super().read()))
+        """The current rows. Later appends and merges do not change them."""
+        return _shown(self._current(self._stored()))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the distinct ``keys``. Parquet skips the row groups that hold none of their buckets."""
-        stored, selective = super().read(), 4 * self.file_count()
+        stored, selective = self._stored(), 4 * self.file_count()
         buckets = [row[0] for row in keys.select(self._bucket()).distinct().take(selective + 1)]
         nearby = F.col("_bucket").isin(buckets) if len(buckets) <= selective else F.lit(True)
 
@@ -73,7 +74,7 @@ class KeyedTable(Table):
 
         Shelves are done oldest first, and each step leaves the same current rows, so a stop does no harm.
         """
-        stored, shelves = super().read(), self._shelves()
+        stored, shelves = self._stored(), self._shelves()
         total, shelved = self._contents.folder.usage(), [shelf.folder.usage() for shelf in shelves]
         base = Usage(total.files - sum(part.files for part in shelved), total.size - sum(part.size for part in shelved))
 
@@ -124,7 +125,7 @@ class KeyedTable(Table):
         return rows.alias("old").join(latest.alias("new"), F.expr(self._is_replaced()), how)
 
     def _is_replaced(self) -> str:
-        same_key = (f"old.{key} <=> new.{key}" for key in map(quoted, self.stored_keys()))
+        same_key = (f"old.{key} <=> new.{key}" for key in map(quoted, self.keys))
         return " AND ".join([*same_key, "old._load_no < new._load_no"])
 
     def _register(self, schema: StructType) -> None:
@@ -134,7 +135,7 @@ class KeyedTable(Table):
             SELECT {", ".join(quoted(name) for name in schema.names if not name.startswith("_"))}
             FROM {self._storage} old
             ANTI JOIN (
-                SELECT {", ".join(map(quoted, self.stored_keys() or self.keys))}, max(_load_no) AS _load_no
+                SELECT {", ".join(map(quoted, self.keys))}, max(_load_no) AS _load_no
                 FROM {self._storage} WHERE _metadata.file_path RLIKE '/merge-[0-9]+/[^/]+$' GROUP BY ALL
             ) new ON {self._is_replaced()}""")
 
@@ -152,6 +153,10 @@ class KeyedTable(Table):
     def _labelled(self, rows: DataFrame, load_no: int) -> DataFrame:
         return rows.withColumns({"_load_no": F.lit(load_no).cast(WHOLE), "_bucket": self._bucket()})
 
+    def _stored(self) -> DataFrame:
+        self._require()
+        return self._scan(self.folder)
+
     def _scan(self, files: Location) -> DataFrame:
         reader = self.spark.read.schema(self.spark.table(self._storage).schema)
         return reader.parquet(str(files), recursiveFileLookup=True)

@@ -75,7 +75,9 @@ class Table:
         return True
 
     def ensure(self, schema: StructType) -> None:
-        """Create the table if it is absent."""
+        """Create the table if it is absent. One that was created with other keys is refused."""
+        if self.stored_keys() != self.keys and (self.stored_keys() or self.file_count()):
+            raise SchemaMismatch(f"{self.name} was created with the keys {self.stored_keys()}, not {self.keys}")
         if not self.exists():
             for key in self.keys:
                 (self.folder / (KEY_MARKER + key)).touch()
@@ -88,8 +90,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not self.exists():
-            raise MissingTable(f"the warehouse has no table {self.name}")
+        self._require()
         # Micro-batches write through a session of their own, which leaves this one's file listing out of date.
         self.spark.catalog.refreshTable(self._storage)
         return self.spark.table(self._storage)
@@ -99,6 +100,10 @@ class Table:
         self._contents.overwrite(self._checked(rows))
         self._announce()
 
+    def _require(self) -> None:
+        if not self.exists():
+            raise MissingTable(f"the warehouse has no table {self.name}")
+
     def _announce(self) -> None:
         self.spark.catalog.refreshTable(self._storage)
         logger.info("stored rows of %s in %s", self.name, self.folder)
@@ -118,8 +123,6 @@ class Table:
     def _checked(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's column order, once the table exists and the names, types and keys agree."""
         self.ensure(rows.schema)
-        if self.stored_keys() != self.keys:
-            raise SchemaMismatch(f"{self.name} was created with the keys {self.stored_keys()}, not {self.keys}")
         expected = self._column_types()
         if sorted(rows.dtypes) != sorted(expected.items()):
             differing = sorted({name for name, _ in set(rows.dtypes) ^ set(expected.items())})

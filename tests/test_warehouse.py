@@ -30,6 +30,15 @@ def test_append_doubles_and_replace_does_not(spark, warehouse):
     assert rows_of(reopened(warehouse).read("laps")) == rows_of(load)
 
 
+def test_rows_that_were_read_do_not_change_with_later_loads(spark, warehouse):
+    table = by_race(warehouse)
+    table.replace(laps(spark, ("a", 1)))
+    before = table.read()
+    table.append(laps(spark, ("b", 2)))
+    table.merge(laps(spark, ("a", 3)))
+    assert rows_of(table.read()) == [("a", 3), ("b", 2)] and rows_of(before) == [("a", 1)]
+
+
 def test_tables_are_known_to_sql_by_name(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "a warehouse's folder"), "named").publish("laps", laps(spark, ("a", 1)))
     assert rows_of(spark.sql("SELECT * FROM named.laps")) == [("a", 1)]
@@ -45,6 +54,8 @@ def test_a_load_of_other_columns_or_types_is_refused(spark, warehouse):
         for write in (table.append, table.replace, table.merge):
             with pytest.raises(SchemaMismatch, match="laps"):
                 write(load.selectExpr(*columns))
+    with pytest.raises(SchemaMismatch, match="keys"):
+        reopened(warehouse).publish("laps", load)
     assert rows_of(table.read()) == [("a", 1)]
     with pytest.raises(LookupError, match="absent"):
         warehouse.read("absent")
