@@ -3,9 +3,10 @@
 1. Documents with equal sets become one row of the matrix.
 2. A set of size n links only through an overlap of at least t * n. Rows with too many n-grams of their own fall
    below that bound and go: first by a fixed share of the columns, which is cheap, then by all columns.
-3. With each row's n-grams ordered rarest first, linked rows share one in their prefixes (Bayardo and others, 2007).
-   Rows are clustered by these, and clusters are cut into blocks of bounded size. A row is sent only to the tiles,
-   or pairs of blocks, where its prefix and its size let it reach the bound. Common passages thus pair nothing.
+3. With each row's n-grams ordered rarest first, linked rows share several in their prefixes (Wang and others, 2012).
+   Rows are clustered by these, and clusters are cut into blocks of bounded size. A row's prefix overlaps with each
+   cluster are counted, and it is sent only to the tiles, or pairs of blocks, where they and its size reach their
+   bounds. So neither a common passage nor a chance n-gram brings two rows together.
 4. Each tile multiplies its two blocks, which gives exact overlaps, and discards the pairs below the threshold.
 
 No bound loses a link. N-grams are compared by their 64-bit hashes.
@@ -30,6 +31,9 @@ from gridstar.operators.components import connected_components
 from gridstar.operators.joins import lookup, sieve, unpartitioned
 from gridstar.storage import Scratch, materialize
 
+# Long texts must match in this many n-grams of their prefixes. Short ones have no room for so long a prefix.
+_MOST_MATCHES = 8
+
 
 class SimilarPairs(NamedTuple):
     """``pairs`` links sets: left_set, right_set, overlap, jaccard. ``members`` has doc_id, n_shingles and set_id."""
@@ -137,17 +141,32 @@ class _Matrix:
             .where(F.size("grams") >= self._least_overlap())
         )
 
+    def _least_matches(self, size: Column) -> Column:
+        """How many n-grams a set of this size or more has in common with a linked one, within their prefixes."""
+        return F.least(F.floor(size * (1 - self._join.threshold) / _MOST_MATCHES) + 1, F.lit(_MOST_MATCHES))
+
     def _prefixes(self) -> DataFrame:
-        prefix = F.slice("grams", 1, (F.size("grams") - self._least_overlap() + 1).cast("int"))
-        weight = F.greatest(F.size("grams"), F.lit(self._join.block_entries // self._join.block_rows))
-        return self._rows.select("set_id", "size", weight.alias("weight"), prefix.alias("prefix"))
+        """A prefix holds as many n-grams as its set may have apart from a partner, and then those that must match."""
+        length = F.size("grams") - self._least_overlap() + self._least_matches(F.col("size"))
+        return self._rows.select(
+            "set_id",
+            "size",
+            F.greatest(F.size("grams"), F.lit(self._join.block_entries // self._join.block_rows)).alias("weight"),
+            self._least_matches(self._least_overlap()).alias("matches"),
+            F.slice("grams", 1, length.cast("int")).alias("prefix"),
+        )
 
     def clusters(self) -> DataFrame:
-        """Put each row with the lowest row whose prefix meets its own. A row whose prefix meets none is left out."""
-        entries = self._prefixes().select("set_id", "weight", F.explode("prefix").alias("gram"))
-        lowest = entries.groupBy("gram").agg(F.min("set_id").alias("cluster"), F.count("*").alias("holders"))
-        met = lookup(entries, lowest.where("holders > 1"), ["gram"], "inner")
-        return met.groupBy("set_id", "weight").agg(F.min("cluster").alias("cluster"))
+        """Put each row with the lowest row that its prefix meets by more than chance. One that meets none is out."""
+        entries = self._prefixes().withColumn("gram", F.explode("prefix"))
+        lowest = entries.groupBy("gram").agg(F.min("set_id").alias("lowest"), F.count("*").alias("holders"))
+        return (
+            lookup(entries, lowest.where("holders > 1"), ["gram"], "inner")
+            .groupBy("set_id", "weight", "matches", "lowest")
+            .count()
+            .groupBy("set_id", "weight")
+            .agg(F.expr("min(if(count >= least(2, matches), lowest, set_id)) AS cluster"))
+        )
 
     def blocks(self, clusters: DataFrame) -> DataFrame:
         """Deal each cluster's rows into as many ``parts`` as it needs. A block is one ``part`` of a cluster."""
@@ -163,15 +182,16 @@ class _Matrix:
         """
         entries = blocks.withColumn("gram", F.explode("prefix"))
         others = entries.groupBy("gram", F.col("cluster").alias("other"), F.col("parts").alias("other_parts")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest")
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("holders")
         )
         last_part = "if(part = 0, other_parts - 1, 0)" if first_parts_only else "other_parts - 1"
         visits = (
             unpartitioned(entries.join(unpartitioned(others), "gram"))
             .where((F.col("largest") >= self._least_overlap()) & (F.col("size") >= self._least_overlap("smallest")))
-            .where("cluster >= 0 OR cluster != other")
-            .select("set_id", "cluster", "part", "other", "other_parts")
-            .distinct()
+            .where("cluster != other OR cluster >= 0 AND holders > 1")
+            .groupBy("set_id", "cluster", "part", "matches", "other", "other_parts")
+            .count()
+            .where("count >= matches")
             .withColumn("other_part", F.expr(f"explode(sequence(0L, {last_part}))"))
             .selectExpr("set_id", "(cluster, part) AS home", "(other AS cluster, other_part AS part) AS away")
         )

@@ -80,14 +80,35 @@ def test_the_threshold_itself_links_and_whole_texts_count(spark):
     assert [row[2] for row in rows_of(found)] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    cells = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def cells(spark, monkeypatch):
+    """Counts the pairs of rows that tiles compare."""
+    total = spark.sparkContext.accumulator(0)
 
     def counted(left, right):
-        cells.add(len(left) * len(right))
+        total.add(len(left) * len(right))
         return overlaps(left, right)
 
     monkeypatch.setattr(jaccard, "overlaps", counted)
+    return total
+
+
+def test_texts_without_an_n_gram_of_their_own_do_not_meet_by_chance(spark, cells):
+    # Every two texts share exactly one word, as unrelated texts come to do in a large corpus.
+    texts = [" ".join(f"w{min(a, b)}-{max(a, b)}" for b in range(300) if a != b) for a in range(300)]
+    found = JaccardJoin(1, 0.9).components(documents(spark, enumerate(texts)))
+    assert found.where("doc_id != component_id").isEmpty() and cells.value == 0
+
+
+def test_long_texts_link_exactly_up_to_the_threshold(spark):
+    chance = random.Random(2)
+    families = [[f"{family}-{number}" for number in range(size)] for family, size in enumerate([90, 200, 500, 1000])]
+    kept = [chance.sample(words, int(len(words) * chance.uniform(0.88, 1))) for words in families * 25]
+    found = JaccardJoin(1, 0.9, block_rows=8).pairs(documents(spark, enumerate(map(" ".join, kept))))
+    assert found.pairs.count() == len(list(links(list(set(map(frozenset, kept))), 0.9))) > 100
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, cells):
     size, base = 3000, prose(1, 100)
     docs = documents(spark, [(number, f"{base} copy{number}") for number in range(size)])
     assert rows_of(JaccardJoin(block_rows=32).deduplicate(docs).select("doc_id")) == [(0,)]
