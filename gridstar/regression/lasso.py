@@ -25,7 +25,9 @@ SELECTION_THRESHOLD = 1e-8
 _ENTERING_PULL = 1 - 1e-6
 _PROMISING_PULL = 0.35
 _STAYING_PULL = 0.8
-_LEVELS_PER_COLUMN_AND_PASS = 200
+
+# In one pass a column's levels compete in so many heats, and so many of all winners join. The rest wait for the next.
+_HEATS = 2000
 _LEVELS_PER_PASS = 400
 
 
@@ -65,11 +67,7 @@ def fit_lasso(rows: DataFrame, design: Design, penalties: Sequence[float]) -> li
             return []
         fits = [_solve(moments, penalty) for penalty in penalties]
         found = _pulls(rows, design.target, columns, fits, {*working, *baselines}) if columns else []
-        pulls = {
-            Feature(columns[row.place], level): pull
-            for row in found
-            for pull, level in row.promising or filter(None, [row.strongest])
-        }
+        pulls = {Feature(columns[row.place], level): pull for row in found for pull, level in row.promising}
         if max(pulls.values(), default=0) < _ENTERING_PULL:
             return fits
         baselines |= {Feature(columns[row.place], row.baseline) for row in found}
@@ -102,9 +100,6 @@ def _pulls(
         f"_share_{no}": residual(target, fit.intercept, fit.coefficients) / (fit.moments.count * fit.penalty)
         for no, fit in enumerate(fits)
     }
-    # A column's pulls add up to no more than this, which bounds how many can reach the threshold.
-    total_pull = sum(math.sqrt(fit.mean_squared_error) / fit.penalty for fit in fits)
-    threshold = max(_PROMISING_PULL, total_pull / _LEVELS_PER_COLUMN_AND_PASS)
     known_levels = [f"{columns.index(name)}={level}" for name, level in known if name in columns]
     is_new = ~F.expr("concat(place, '=', level)").isin(known_levels)
     return (
@@ -112,12 +107,13 @@ def _pulls(
         .groupBy("place", "level")
         .agg(F.expr("count(*) AS size"), F.expr(f"greatest(0, {', '.join(f'abs(sum({s}))' for s in shares)}) AS pull"))
         .withColumn("candidate", F.when(is_new, F.struct("pull", "level")))
+        .groupBy("place", F.pmod(F.xxhash64("level"), F.lit(_HEATS)))
+        .agg(F.min("level").alias("level"), F.max("size").alias("size"), F.max("candidate").alias("candidate"))
         .groupBy("place")
         .agg(
             F.expr("min(level) AS baseline"),
             F.expr("max(size) AS largest"),
-            F.expr(f"collect_list(candidate) FILTER (WHERE pull >= {threshold!r}D) AS promising"),
-            F.expr("max(candidate) AS strongest"),
+            F.expr(f"collect_list(candidate) FILTER (WHERE candidate.pull >= {_PROMISING_PULL}) AS promising"),
         )
         .collect()
     )

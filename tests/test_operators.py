@@ -18,7 +18,7 @@ from gridstar.operators.ordering import number_rows
 from gridstar.operators.profiling import infer_types
 from gridstar.session import settings
 from gridstar.sources.literals import literal_rows
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan, plan_metrics, rows_of
 
 
 def test_interval_matches_equal_a_plain_range_join(spark):
@@ -101,6 +101,20 @@ def test_equal_rows_of_a_hot_key_on_the_right_are_spread_without_changing_the_jo
     assert per_task.max() < per_task.sum() / 3
 
 
+def test_both_halves_of_a_left_join_share_one_shuffle_of_the_rows(spark):
+    rows, table = (spark.range(size).selectExpr("nullif(id % 9, 0) AS key", f"id AS of_{size}") for size in (777, 5))
+    with settings(spark, AS_IF_LARGE):
+        assert plan_metrics(joins.left_join(rows, table, ["key"]), "Exchange", "shuffleRecordsWritten").count(777) == 1
+
+
+def test_an_aggregated_table_must_be_shuffled_again_for_a_hot_key_to_be_split(spark):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 99) AS key", "id")
+    table = rows.groupBy("key").count()
+    with settings(spark, AS_IF_LARGE):
+        assert "skew=true" in executed_plan(joins.lookup(rows, table, ["key"]))
+        assert "skew=true" not in executed_plan(rows.join(table, "key", "left"))
+
+
 def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch):
     rows, table = spark.range(5000), spark.range(0, 5000, 50)
     assert rows_of(joins.sieve(rows, table, ["id"])) == rows_of(table)
