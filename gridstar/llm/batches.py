@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on about this much text at a time, or on one longer text.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 class Items(NamedTuple):
@@ -50,6 +50,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[run]
+        # Arrow would otherwise keep freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> Items:

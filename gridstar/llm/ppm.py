@@ -115,8 +115,8 @@ def _split(order: int, texts: pa.Array) -> Iterator[Items]:
     data, offsets = raw_bytes(framed)
     padded = np.concatenate([np.zeros(7, np.uint8), data])
     last_eight = np.ndarray(len(data), ">i8", padded, strides=1)
-    for start in range(0, len(data), SLICE_BYTES // 2):
-        stop = start + SLICE_BYTES // 2
+    for start in range(0, len(data), SLICE_BYTES):
+        stop = start + SLICE_BYTES
         rows = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, stop)))
         symbols = data[start:stop] != START[0]
         grams = last_eight[start:stop] & (256 ** (order + 1) - 1)

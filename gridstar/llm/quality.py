@@ -102,7 +102,7 @@ def text_statistics(text: Column | str) -> Column:
     @F.arrow_udf(", ".join(f"{name} long" for name in (*_COUNTS, *_CHARACTER_CLASSES)))
     def statistics(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([_measure(texts[run]) for run in runs(sizes, SLICE_BYTES // 8)])
+        return pa.concat_arrays([_measure(texts[run]) for run in runs(sizes, SLICE_BYTES // 4)])
 
     return statistics(or_empty(text))
 

@@ -90,7 +90,7 @@ def decode(rows: DataFrame, model_path: str, into: str = "text") -> DataFrame:
         processor = SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
             parts = []
-            for run in runs(batch.value_lengths().to_numpy(), SLICE_BYTES // 8):
+            for run in runs(batch.value_lengths().to_numpy(), SLICE_BYTES // 4):
                 ids = Items.of(batch[run])
                 ids = ids.where(ids.values.is_valid())
                 flat, bounds = ids.values.to_numpy().tolist(), offsets_of(ids.per_row(run.stop - run.start))

@@ -18,7 +18,7 @@ from gridstar.llm.frames import id_and_text, limit_batches
 # Ids are stored as little-endian unsigned 32-bit numbers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 2**18
 _WORDS_PER_CALL = 256
 
 # ASCII punctuation, without the brackets and bars that special tokens end in.
