@@ -1,7 +1,6 @@
 """Turn documents into token ids with a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
-import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, pairwise
 
@@ -18,11 +17,11 @@ from gridstar.llm.frames import id_and_text, limit_batches
 # Ids are stored as little-endian unsigned 32-bit numbers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 256
 
-# ASCII punctuation, without the brackets and bars that special tokens end in.
-_PUNCTUATION = "".join(sorted(set(string.punctuation) - set("<|>[]")))
+# A Latin-1 letter, which normalization leaves a letter, and final punctuation other than that of special tokens.
+_FINAL_PUNCTUATION = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;=?]+)$"
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, by_word: bool = False) -> DataFrame:
@@ -37,8 +36,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int,
     tokenizer.no_truncation()
     tokenizer.no_padding()
     limit_batches(docs.sparkSession)
-    # A worker keeps a broadcast value between tasks, and with it the words that it adds to this dictionary.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # A worker keeps a broadcast value between tasks, and with it the words that it adds to this list.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     return id_and_text(docs).mapInArrow(
         partial(_pieces, shared, end_id, max_tokens, by_word),
         "doc_id long, piece int, start long, length long, ids binary",
@@ -48,7 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int,
 class _Encoder:
     """Gives the ids of each text in a batch, as bytes."""
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes]):
+    def __init__(self, tokenizer: Tokenizer, known: list[pa.RecordBatch]):
         self._tokenizer, self._known = tokenizer, known
 
     def by_text(self, texts: pa.Array) -> pa.Array:
@@ -56,35 +55,37 @@ class _Encoder:
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
     def by_word(self, texts: pa.Array) -> pa.Array:
-        found = words(texts)
-        coded = found.values.dictionary_encode()
-        vocabulary = objects(coded.dictionary)
-        # The latest words are forgotten first, since the frequent ones are among the earliest.
-        while len(self._known) > _REMEMBERED_WORDS:
-            self._known.popitem()
-        ids = list(map(self._known.get, vocabulary))
-        new = [place for place, known in enumerate(ids) if known is None]
-        parted = list(map(_part_punctuation, vocabulary[new]))
-        unknown = {part for parts in parted for part in parts if part not in self._known}
-        for some in batched(unknown, _WORDS_PER_CALL):
-            self._learn(some)
-        for place, (stem, ending) in zip(new, parted):
-            ids[place] = self._known[stem] + self._known[ending]
-        by_place = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(found.per_row(len(texts))), by_place), b"")
-
-    def _learn(self, new: tuple[str, ...]) -> None:
+        def in_parts(vocabulary: pa.Array) -> pa.Array:
+            return _word_by_word(pc.replace_substring_regex(vocabulary, _FINAL_PUNCTUATION, r"\1 \2"), self._recall)
+
+        return _word_by_word(texts, in_parts)
+
+    def _recall(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of different words. Those seen first, which include the frequent ones, are remembered."""
+        known = pa.Table.from_batches(self._known, pa.schema({"word": vocabulary.type, "ids": pa.binary()}))
+        found = known.filter(pc.is_in(known["word"], vocabulary))
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, found["word"])))
+        ids = [one for some in batched(objects(new), _WORDS_PER_CALL) for one in self._encode_each(some)]
+        learned = pa.record_batch([new, ids], schema=known.schema)
+        if ids and known.get_total_buffer_size() < _REMEMBERED_BYTES:
+            self._known.append(learned)
+        found = pa.concat_batches([*found.to_batches(), learned])
+        return found["ids"].take(pc.index_in(vocabulary, found["word"]))
+
+    def _encode_each(self, new: tuple[str, ...]) -> list[bytes]:
         """Encode many words in one call, and tell their ids apart by where each token starts."""
         encoding = self._tokenizer.encode(" ".join(new), add_special_tokens=False)
         data = np.array(encoding.ids, ID_TYPE).tobytes()
         bounds = np.searchsorted([start for start, _ in encoding.offsets], offsets_of([len(word) + 1 for word in new]))
-        self._known.update(zip(new, [data[a:b] for a, b in pairwise((bounds * ID_TYPE.itemsize).tolist())]))
+        return [data[start:stop] for start, stop in pairwise((bounds * ID_TYPE.itemsize).tolist())]
 
 
-def _part_punctuation(word: str) -> tuple[str, str]:
-    """A word and the punctuation after its last letter, if that is Latin-1, which normalization leaves a letter."""
-    stem = word.rstrip(_PUNCTUATION)
-    return (stem, word[len(stem) :]) if stem[-1:].isalpha() and stem[-1] <= "\xff" else (word, "")
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Run together the ids of each text's words, encoding every different word once."""
+    found = words(texts)
+    coded = found.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(found.per_row(len(texts))), ids), b"")
 
 
 def _pieces(
