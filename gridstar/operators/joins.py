@@ -40,14 +40,21 @@ def lookup(
 
 
 def sieve(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop, before any shuffle, nearly all ``rows`` whose key ``table`` lacks, and no others. Key types must agree.
+    """Drop, before any shuffle, nearly all ``rows`` whose key ``table`` lacks, and no others."""
+    return sift(rows, table, on)[0]
 
-    The keys' hashes are broadcast as a bitmap of fixed size. The fuller that gets, the more rows slip through.
+
+def sift(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key ``table`` may have and those whose key it lacks.
+
+    The keys' hashes are broadcast as a bitmap of fixed size. The fuller that gets, the more rows land in the first
+    part by chance. Key types must agree, and both inputs must give the same rows each time they are read.
     """
     slot = F.pmod(F.xxhash64(*on), F.lit(64 * _SIEVE_WORDS))
     word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
 def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
