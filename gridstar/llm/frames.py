@@ -38,6 +38,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def without_key(rows: DataFrame) -> DataFrame:
+    """The same rows, led by the ``doc_id`` in place of their key."""
+    return rows.select("key.doc_id", "*").drop("key")
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Unless the session has chosen a limit, hand Python 8 MB at a time, since work on texts swells them manyfold."""
     if spark.conf.get(_BATCH_LIMIT, None) is None:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.llm.batches import SLICE_BYTES, Items, raw_bytes
+from gridstar.llm.frames import without_key
 from gridstar.llm.tallies import Tally, most_frequent
 from gridstar.operators.joins import lookup
 from gridstar.storage import Scratch
@@ -70,6 +71,10 @@ class PartialMatchModel:
         The symbols are the bytes of the whole text, A-Z in lower case, and its end; a null or empty text has only
         the end. A model fitted on nothing gives each symbol 8 bits.
         """
+        return without_key(self.score_by_key(docs, head_grams))
+
+    def score_by_key(self, docs: DataFrame, head_grams: int = HEAD_GRAMS) -> DataFrame:
+        """Like ``score``, with a ``key`` that finds the document again even if its id is null or shared."""
         seen = (
             self.trie.where(F.col("depth") == self.order)
             .select("context", "mass", F.explode("counts").alias("symbol", "count"))
@@ -81,7 +86,7 @@ class PartialMatchModel:
             lambda rows: lookup(rows, self._walk(rows.select("item").distinct()), ["item"]),
         )
         bits = F.col("score") / -math.log10(2) / F.col("n_items")
-        return sums.select("doc_id", F.col("n_items").alias("n_symbols"), "score", bits.alias("bits_per_symbol"))
+        return sums.select("key", F.col("n_items").alias("n_symbols"), "score", bits.alias("bits_per_symbol"))
 
     def _walk(self, grams: DataFrame) -> DataFrame:
         """Each gram's score: the escapes from all contexts that lack its symbol, and then the longest that has it."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.llm import sentence_pieces
-from gridstar.llm.frames import or_empty, read_table, workspace
+from gridstar.llm.frames import or_empty, read_table, without_key, workspace
 from gridstar.llm.jaccard import JaccardJoin
 from gridstar.llm.main_text import extract_main_text
 from gridstar.llm.mentions import FORMATS
@@ -16,6 +16,7 @@ from gridstar.llm.quality import FIXED_RULES, QualityRules
 from gridstar.llm.search import quantize, top_k
 from gridstar.llm.unigram import UnigramModel
 from gridstar.llm.warc import index_archives, write_archives
+from gridstar.operators.joins import lookup
 from gridstar.storage import new_folder
 
 
@@ -55,13 +56,17 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's log10 probability by word frequencies and by partial matching, a fifth being held out."""
+    """Every document's log10 probability by word frequencies and by partial matching, a fifth being held out.
+
+    Every row gets one result, also if its id is null or repeats. Rows without an id are learned from.
+    """
     docs = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     with workspace(spark) as models:
-        base = UnigramModel.fit(docs.where(~held_out), models).score(docs).withColumnRenamed("score", "base_score")
-        matched = PartialMatchModel.fit(docs.where(~held_out), models).score(docs)
-    return base.join(matched, "doc_id").select(
+        base = UnigramModel.fit(docs.where(~held_out), models).score_by_key(docs)
+        matched = PartialMatchModel.fit(docs.where(~held_out), models).score_by_key(docs)
+    base = base.withColumnRenamed("score", "base_score")
+    return without_key(lookup(base, matched.dropDuplicates(["key"]), ["key"])).select(
         "doc_id", held_out.alias("held_out"), *base.columns[1:], "score", "bits_per_symbol"
     )
 

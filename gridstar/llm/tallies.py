@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.llm.batches import Items, objects, slices
-from gridstar.llm.frames import id_and_text, workspace
+from gridstar.llm.frames import id_and_text, keyed_texts, workspace
 from gridstar.storage import materialize
 
 Splitter = Callable[[pa.Array], Iterator[Items]]
@@ -37,22 +37,24 @@ class Tally:
         return counts.groupBy("item").agg(F.sum("count").alias("count"))
 
     def sum_weights(self, docs: DataFrame, head: DataFrame, weigh: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Each row's ``doc_id``, its ``n_items``, and the sum of each weight over them.
+        """Each row's document ``key``, its ``n_items``, and the sum of each weight over them.
 
         ``head`` holds a bounded number of items with their weights. ``weigh`` adds the same columns to any rows
         with an ``item``.
         """
         names = [name for name in head.columns if name != "item"]
-        layout = ["doc_id long", "n_items long", *(f"{name} double" for name in names), f"rest array<{self.item_type}>"]
+        texts = keyed_texts(docs)
+        key = f"key {texts.schema['key'].dataType.simpleString()}"
+        layout = [key, "n_items long", *(f"{name} double" for name in names), f"rest array<{self.item_type}>"]
         shared = docs.sparkSession.sparkContext.broadcast(head.select("item", *names).toArrow())
         with workspace(docs.sparkSession) as scratch:
-            summed = id_and_text(docs).mapInArrow(partial(_sum_head, self.split, shared), ", ".join(layout))
+            summed = texts.mapInArrow(partial(_sum_head, self.split, shared), ", ".join(layout))
             summed = scratch.keep(summed.withColumn("row", F.monotonically_increasing_id()))
             shared.destroy()
             rest = weigh(summed.select("row", F.explode("rest").alias("item")))
             rest = rest.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("more"))
             totals = ((F.col(name) + F.zeroifnull(f"more.{name}")).alias(name) for name in names)
-            return materialize(summed.join(rest, "row", "left").select("doc_id", "n_items", *totals))
+            return materialize(summed.join(rest, "row", "left").select("key", "n_items", *totals))
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -88,4 +90,4 @@ def _sum_head(split: Splitter, head: Broadcast, batches: Iterator[pa.RecordBatch
             missed.append(items.where(places < 0))
         rows, values = zip(*missed)
         rest = Items(np.concatenate(rows), pa.concat_arrays(values)).lists(size)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_items": counts, **sums, "rest": rest})
+        yield pa.record_batch({"key": batch["key"], "n_items": counts, **sums, "rest": rest})

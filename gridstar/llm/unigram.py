@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstar.llm.batches import Items, words
+from gridstar.llm.frames import without_key
 from gridstar.llm.tallies import Tally, most_frequent
 from gridstar.operators.joins import lookup
 from gridstar.storage import Scratch
@@ -43,6 +44,10 @@ class UnigramModel:
 
         A null or empty text has its end as its only token. Unknown tokens share one extra vocabulary entry.
         """
+        return without_key(self.score_by_key(docs, head_words))
+
+    def score_by_key(self, docs: DataFrame, head_words: int = HEAD_WORDS) -> DataFrame:
+        """Like ``score``, with a ``key`` that finds the document again even if its id is null or shared."""
         tokens, vocabulary = self.counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         weights = {
             "known": F.isnotnull("count").cast("double"),
@@ -55,5 +60,5 @@ class UnigramModel:
             lambda rows: lookup(rows, self.counts, ["item"]).withColumns(weights),
         )
         return sums.selectExpr(
-            "doc_id", "n_items AS n_tokens", "bigint(known) AS n_known", f"{tokens}L AS train_tokens", "score"
+            "key", "n_items AS n_tokens", "bigint(known) AS n_known", f"{tokens}L AS train_tokens", "score"
         )

@@ -63,6 +63,13 @@ def test_language_model_scores(spark, tables, texts):
     assert {row.held_out for row in found if row.n_known < row.n_tokens} == {True}
 
 
+def test_null_and_repeated_ids_get_one_score_per_row(spark, tmp_path):
+    found = queries.language_model_scores(spark, write_corpus(spark, tmp_path, ODD_ROWS))
+    sizes = found.selectExpr("doc_id", "n_tokens", "bigint(round(-score / log10(2) / bits_per_symbol))")
+    expected = [(number, len(words_of(text)) + 1, len((text or "").encode()) + 1) for number, text in ODD_ROWS]
+    assert_same_rows(rows_of(sizes), expected)
+
+
 def test_quality_verdicts(spark, tables, texts):
     found = queries.quality_verdicts(spark, tables)
     counted = {number: plain_statistics(text) for number, text in texts.items()}
