@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridstar.llm.batches import SLICE_BYTES
-from gridstar.llm.frames import or_empty
+from gridstar.llm.frames import or_empty, workspace
 from gridstar.llm.warc_format import (
     EMPTY_FRAME,
     Record,
@@ -24,8 +24,8 @@ from gridstar.llm.warc_format import (
     serialize,
     split_header,
 )
-from gridstar.operators.joins import lookup
-from gridstar.storage import Location, materialize
+from gridstar.operators.joins import append_rows, lookup, sift
+from gridstar.storage import Location, Scratch, materialize
 
 # A task holds one archive at a time, when writing and when reading.
 ARCHIVE_BYTES = 32 * 2**20
@@ -58,20 +58,13 @@ def write_archives(
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", or_empty("html").cast("binary").alias("payload")
     ).withColumn("digest", F.sha2("payload", 256))
-    originals = (
-        rows.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
-        .groupBy("digest")
-        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    planned = lookup(rows, originals, ["digest"]).selectExpr(
-        *rows.columns, "if(original.page_id < page_id, original, NULL) AS original"
-    )
-    archives = planned.mapInArrow(partial(_archives, date, archive_bytes, level), "content binary")
-    # Spark has no sink for raw files, but its text sink copies a value's bytes, commits each task exactly once and
-    # reaches every file system. It ends each value with a separator, for which an empty skippable frame stands in.
-    writer = archives.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
+    with workspace(pages.sparkSession) as scratch:
+        planned = _with_originals(rows, min_revisit_bytes, scratch)
+        archives = planned.mapInArrow(partial(_archives, date, archive_bytes, level), "content binary")
+        # Spark has no sink for raw files, but its text sink copies a value's bytes, commits each task exactly once and
+        # reaches every file system. It ends each value with a separator, for which an empty skippable frame stands in.
+        writer = archives.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
+        writer.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
     written = Location(pages.sparkSession, folder)
     for name in written.names():
         if name.endswith(".txt"):
@@ -101,6 +94,21 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def _with_originals(rows: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+    """Give each revisit the ``original`` that it refers to. Pages that surely have no copy are not shuffled."""
+    originals = scratch.keep(
+        rows.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
+        .groupBy("digest")
+        .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copied, single = sift(rows, originals, ["digest"])
+    copied = lookup(copied, originals, ["digest"]).selectExpr(
+        *rows.columns, "if(original.page_id < page_id, original, NULL) AS original"
+    )
+    return append_rows([single, copied])
+
+
 def _archives(date: str, size: int, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records = (_record(date, **row.as_py()) for batch in batches for row in batch.to_struct_array())
     for archive in build_archives(records, size, level):
