@@ -23,6 +23,7 @@ from gridstar.sources.manifest import InputFolder
 from gridstar.sources.schemas import SourceError
 from gridstar.storage import Scratch, releasing_scratch
 from gridstar.streaming import drivers, results
+from gridstar.streaming.deliveries import screen
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.warehouse.keyed import FILE_BYTES, KeyedTable
 from gridstar.warehouse.plain import MissingTable, SchemaMismatch
@@ -153,16 +154,19 @@ def follow_star(warehouse: Warehouse, inputs: str, entries_inbox: str, results_i
     feeds = InputFolder(warehouse.spark, inputs)
     for dimension in (TEAM, RACE_EVENT, SEASON, VENUE):
         star_load.write_dimension(dimension, feeds, warehouse)
-    drivers.update_driver_dim(entries_inbox, warehouse)
+    fit_entries = screen(entries_inbox, "session_entries", warehouse)
+    fit_results = screen(results_inbox, "race_results", warehouse)
+    drivers.update_driver_dim(fit_entries, warehouse)
     with Scratch(warehouse.spark) as scratch:
-        DailyFactLoad(warehouse, FactBuilder.prepare(feeds, scratch)).run(entries_inbox, results_inbox)
+        DailyFactLoad(warehouse, FactBuilder.prepare(feeds, scratch)).run(fit_entries, fit_results)
 
 
 def follow_results(warehouse: Warehouse, inputs: str, results_inbox: str) -> None:
     """Bring the cleaned results, race times and constructor points up to date with the results delivered so far."""
-    results.load_results(results_inbox, warehouse)
-    results.update_race_times(results_inbox, warehouse)
-    results.update_monthly_points(results_inbox, InputFolder(warehouse.spark, inputs)["races"], warehouse)
+    inbox = screen(results_inbox, "race_results", warehouse)
+    results.load_results(inbox, warehouse)
+    results.update_race_times(inbox, warehouse)
+    results.update_monthly_points(inbox, InputFolder(warehouse.spark, inputs)["races"], warehouse)
 
 
 JOBS = (

@@ -24,6 +24,13 @@ READ_OPTIONS = {
     "nullValue": "\uffff\ufffe\uffff",
 }
 
+# With these, a ragged record is kept in a column of its own instead of failing the read.
+TOLERANT_OPTIONS = READ_OPTIONS | {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": RAW_RECORD,
+    "columnPruning": False,
+}
+
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -52,11 +59,14 @@ def read_csv(
 
 def read_records(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
     """The declared columns as text, and the ``raw_record`` if it has more or fewer fields than the header."""
-    tolerance = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD, "columnPruning": False}
-    reader = spark.read.options(**READ_OPTIONS | tolerance | options)
+    reader = spark.read.options(**TOLERANT_OPTIONS | options)
     layout = _header(reader, path, schema).add(RAW_RECORD, TEXT)
-    raw = F.regexp_replace(RAW_RECORD, r"\A[\r\n]+|[\r\n]+\z", "").alias(RAW_RECORD)
-    return reader.csv(path, schema=layout).select(*map(quoted, schema.names), raw)
+    return reader.csv(path, schema=layout).select(*map(quoted, schema.names), raw_record())
+
+
+def raw_record() -> Column:
+    """A ragged record without the line ends around it."""
+    return F.regexp_replace(RAW_RECORD, r"\A[\r\n]+|[\r\n]+\z", "").alias(RAW_RECORD)
 
 
 def converters(schema: StructType) -> dict[str, Converter]:

@@ -1,27 +1,63 @@
-"""What the delivery jobs share: the file stream, the run, and appending rows exactly once."""
+"""What the delivery jobs share: the file stream, its quarantine, the run, and appending rows exactly once."""
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridstar.functions.values import without_markers
+from gridstar.operators.cleaning import convert_columns, failed_columns
 from gridstar.session import settings
-from gridstar.sources.csv_files import READ_OPTIONS, strictly_typed
-from gridstar.sources.schemas import SCHEMAS, as_text
+from gridstar.sources import csv_files
+from gridstar.sources.schemas import SCHEMAS, TEXT, as_text
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
 # A backlog is worked off in batches of at most this many bytes of CSV.
 BATCH_BYTES = 512 * 2**30
 
+_FITS = f"{csv_files.RAW_RECORD} IS NULL AND failed_columns = ''"
 
-def read_deliveries(spark: SparkSession, inbox: str, source: str) -> DataFrame:
-    """The CSV files of the input ``source`` that arrive anywhere under ``inbox``, as a stream."""
-    options = {**READ_OPTIONS, "recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
-    # By default Spark passes over a file dated a week before the newest one, as a long-delayed delivery may be.
-    texts = spark.readStream.options(**options, maxFileAge="36500d").schema(as_text(SCHEMAS[source])).csv(inbox)
-    return texts.select(*map(strictly_typed, SCHEMAS[source]))
+
+@dataclass(frozen=True)
+class ScreenedInbox:
+    """An inbox whose unfit records are collected in ``quarantine``, so that the jobs may pass over them."""
+
+    path: str
+    quarantine: KeyedTable
+
+
+Inbox = str | ScreenedInbox
+
+
+def screen(inbox: str, source: str, warehouse: Warehouse) -> ScreenedInbox:
+    """Quarantine the newly delivered records that are ragged, lack a ``row_no`` or hold a cell of the wrong type.
+
+    They go to the table ``<source>_unfit_records`` as they came, with their ``source_file`` and ``failed_columns``,
+    once per file however often the job is stopped. No job stores them, so a mended record may follow under the same
+    ``row_no``. Unfit records that arrive after this call are quarantined by the next one.
+    """
+    unfit = _checked_records(warehouse.spark, inbox, SCHEMAS[source]).where(f"NOT ({_FITS})")
+    table = KeyedTable(warehouse, f"{source}_unfit_records", ["source_file"])
+    table.ensure(unfit.schema)
+    run_available(unfit, warehouse, table.name, lambda batch, _: table.merge(batch))
+    return ScreenedInbox(inbox, table)
+
+
+def read_deliveries(spark: SparkSession, inbox: Inbox, source: str) -> DataFrame:
+    """The CSV files of the input ``source`` that arrive anywhere under ``inbox``, as a stream.
+
+    A ragged record or a cell of the wrong type stops the stream, unless the inbox has been through ``screen``.
+    """
+    schema = SCHEMAS[source]
+    if isinstance(inbox, ScreenedInbox):
+        fit = _checked_records(spark, inbox.path, schema).where(_FITS)
+        return convert_columns(fit.select(*schema.names), csv_files.converters(schema))
+    texts = _file_stream(spark, inbox, as_text(schema), csv_files.READ_OPTIONS)
+    return texts.select(*map(csv_files.strictly_typed, schema))
 
 
 def run_available(
@@ -49,3 +85,21 @@ def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
     seen = table.read().where(F.col("row_no").between(first, last))
     table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))
     return rows
+
+
+def _file_stream(spark: SparkSession, inbox: str, layout: StructType, options: dict[str, object]) -> DataFrame:
+    reader = spark.readStream.options(**options, recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
+    # By default Spark passes over a file dated a week before the newest one, as a long-delayed delivery may be.
+    return reader.option("maxFileAge", "36500d").schema(layout).csv(inbox)
+
+
+def _checked_records(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    texts = _file_stream(spark, inbox, as_text(schema).add(csv_files.RAW_RECORD, TEXT), csv_files.TOLERANT_OPTIONS)
+    unnumbered = F.when(without_markers(F.col("row_no")).isNull(), "row_no")
+    misfits = F.nullif(failed_columns(csv_files.converters(schema)), F.lit(""))
+    return texts.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        *schema.names,
+        csv_files.raw_record(),
+        F.concat_ws(",", unnumbered, misfits).alias("failed_columns"),
+    )

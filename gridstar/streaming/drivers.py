@@ -6,12 +6,12 @@ from gridstar.operators.firsts import first_rows
 from gridstar.operators.joins import lookup
 from gridstar.plans.model.dimensions import DRIVER
 from gridstar.storage import Scratch
-from gridstar.streaming.deliveries import read_deliveries, run_available
+from gridstar.streaming.deliveries import Inbox, read_deliveries, run_available
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
 
-def update_driver_dim(inbox: str, warehouse: Warehouse) -> DataFrame:
+def update_driver_dim(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Upsert each driver's row with the lowest ``row_no`` so far, and return the dimension."""
     table = KeyedTable(warehouse, DRIVER.name, [DRIVER.key])
     columns = [DRIVER.key, *DRIVER.attributes]

@@ -13,7 +13,7 @@ from gridstar.plans.model.star import FACT_TABLE
 from gridstar.session import concurrently
 from gridstar.sources.schemas import FACT, SCHEMAS, WHOLE
 from gridstar.storage import Scratch
-from gridstar.streaming.deliveries import append_once, read_deliveries, run_available
+from gridstar.streaming.deliveries import Inbox, append_once, read_deliveries, run_available
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
@@ -34,7 +34,7 @@ class DailyFactLoad:
         self._results = KeyedTable(warehouse, "delivered_results", ["race_id"])
         self._facts = KeyedTable(warehouse, FACT_TABLE, ["race_key", _LONE_ENTRY])
 
-    def run(self, entries_inbox: str, results_inbox: str) -> DataFrame:
+    def run(self, entries_inbox: Inbox, results_inbox: Inbox) -> DataFrame:
         """Apply what has arrived in either inbox, and return the stored facts."""
         spark = self._warehouse.spark
         self._entries.ensure(SCHEMAS["session_entries"])

@@ -9,14 +9,14 @@ from gridstar.operators.joins import append_rows, lookup
 from gridstar.plans.model.results import RACE_TIME_COLUMNS, clean, own_times, resolve_gaps
 from gridstar.sources.schemas import DAY, NUMBER, WHOLE, columns
 from gridstar.storage import Scratch
-from gridstar.streaming.deliveries import append_once, read_deliveries, run_available, state_on_disk
+from gridstar.streaming.deliveries import Inbox, append_once, read_deliveries, run_available, state_on_disk
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
 _MONTHLY_TOTALS = columns(constructor_id=WHOLE, month_start=DAY, result_count=WHOLE, points=NUMBER, batch_no=WHOLE)
 
 
-def load_results(inbox: str, warehouse: Warehouse) -> DataFrame:
+def load_results(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Clean the delivered results and append each ``row_no`` exactly once."""
     table = KeyedTable(warehouse, "clean_results", ["row_no"])
     results = clean(read_deliveries(warehouse.spark, inbox, "race_results"))
@@ -35,7 +35,7 @@ def daily_totals(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
+def update_race_times(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     """Keep absolute race times current. A car waits in the table for its winner, whose arrival revises the race."""
     table = KeyedTable(warehouse, "race_times", ["race_id"])
     times = own_times(read_deliveries(warehouse.spark, inbox, "race_results"))
@@ -51,7 +51,7 @@ def update_race_times(inbox: str, warehouse: Warehouse) -> DataFrame:
     return table.read().select(*RACE_TIME_COLUMNS)
 
 
-def update_monthly_points(inbox: str, races: DataFrame, warehouse: Warehouse) -> DataFrame:
+def update_monthly_points(inbox: Inbox, races: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each constructor's points per month of the race current. A re-sent result counts once, however late.
 
     The stream's state remembers the results seen, so each batch adds only its new ones to the stored totals.

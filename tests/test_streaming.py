@@ -13,7 +13,9 @@ from gridstar.plans.model.facts import FactBuilder
 from gridstar.plans.model.star import Star
 from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
+from gridstar.sources.schemas import SCHEMAS
 from gridstar.storage import Scratch
+from gridstar.streaming.deliveries import screen
 from gridstar.streaming.drivers import update_driver_dim
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.streaming.results import load_results, update_monthly_points, update_race_times
@@ -99,6 +101,34 @@ def test_a_row_delivered_again_under_a_later_date_is_stored_once(spark, warehous
     assert [(row_no, day.day) for row_no, day in rows_of(stored["row_no", "drop_date"])] == [(5, 1), (6, 1), (7, 20)]
 
 
+def test_unfit_records_are_quarantined_and_can_be_sent_again(spark, warehouse, tmp_path, awkward, monkeypatch):
+    def send(name, *records):
+        (inbox / name).write_text("\n".join([",".join(SCHEMAS["race_results"].names), *records, ""]))
+
+    def record(row_no, grid="3", speed="181.25"):
+        return f"{row_no},1,{row_no},7,{grid},1,2.5,50,1:30:00,4,{speed},2020-01-01"
+
+    (inbox := tmp_path / "inbox").mkdir()
+    # The faults in these records are made up for the test.
+    ragged = record(4, speed="181,25")
+    send("first.csv", record(1), record(2, grid="\\N"), record(3, grid="PL"), ragged, "5,1", record(""))
+    with pytest.raises(StreamingQueryException):
+        load_results(str(inbox), warehouse)
+    die_after_writing(monkeypatch, lambda: screen(str(inbox), "race_results", warehouse))
+    stored = load_results(screen(str(inbox), "race_results", warehouse), warehouse)
+    assert rows_of(stored["row_no", "grid"]) == [(1, 3), (2, None)]
+
+    send("mended.csv", record(3, grid="0"))
+    main(["--warehouse", str(warehouse.folder), "follow-results", awkward, str(inbox)])
+    assert rows_of(warehouse.read("clean_results")["row_no", "grid"]) == [(1, 3), (2, None), (3, 0)]
+    assert rows_of(warehouse.read("race_times").select("row_no")) == [(1,), (2,), (3,)]
+    assert rows_of(warehouse.read("constructor_points")["result_count", "points"]) == [(3, 7.5)]
+    unfit = warehouse.read("race_results_unfit_records")
+    expected = [("3", "grid", None), ("4", "drop_date", ragged), ("5", "", "5,1"), (None, "row_no", None)]
+    assert_same_rows(rows_of(unfit["row_no", "failed_columns", "raw_record"]), expected)
+    assert {Path(row.source_file).name for row in unfit.collect()} == {"first.csv"}
+
+
 def test_a_late_winner_revises_the_race(spark, warehouse, tmp_path):
     def arrive(row_no, position, time):
         result = dict(row_no=row_no, race_id=1, finish_position=position, race_time=time)
