@@ -3,22 +3,22 @@
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from gridstar.functions.values import quoted
-from gridstar.operators.cleaning import convert_columns, normalize_missing
+from gridstar.operators.cleaning import Converter, convert_columns, normalize_missing
 from gridstar.operators.ordering import number_rows
 from gridstar.operators.profiling import count_misfits
 from gridstar.session import concurrently
 from gridstar.sources.csv_files import RAW_RECORD, converters, read_csv, read_records
-from gridstar.sources.schemas import SCHEMAS, TEXT, TIME_COLUMNS, WHOLE, SourceError, columns, require_columns
+from gridstar.sources.schemas import NUMBER, SCHEMAS, TEXT, TIME_COLUMNS, WHOLE, SourceError, columns, require_columns
 from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Location, Scratch
 
@@ -36,6 +36,15 @@ _PLACES = {
 _FORMAT_BY_EXTENSION = {"parquet": "parquet", "csv": "csv", "xlsx": "excel"}
 
 
+def _whole_cell(text: Column) -> Column:
+    """A workbook may write a whole number as 4, 4.0 or 4E0."""
+    number = text.try_cast("decimal(38, 18)")
+    return F.when(number % 1 == 0, number.try_cast(WHOLE))
+
+
+_NUMBER_CELLS: dict[DataType, Converter] = {WHOLE: _whole_cell, NUMBER: lambda text: text.try_cast(NUMBER)}
+
+
 @dataclass(frozen=True)
 class Findings:
     """What a tolerant load passed over: counts of ``misfits`` per column, and ``ragged`` records."""
@@ -83,9 +92,10 @@ class Source:
     def load(self, spark: SparkSession, scratch: Scratch, findings: Findings | None = None) -> DataFrame:
         """The input's rows, checked now. Text formats are parsed once into scratch rather than at every use.
 
-        Given ``findings``, the ragged records of a CSV file are noted there, as are its misfits, which become null.
+        Given ``findings``, the ragged records of a CSV file are noted there, as are its misfits and those in a
+        workbook's number columns, which become null.
         """
-        if findings and self.file_format == "csv":
+        if findings and self.file_format != "parquet":
             with self.naming_failures():
                 return self._load_tolerantly(spark, scratch, findings)
         rows = self.read(spark, scratch)
@@ -119,13 +129,24 @@ class Source:
         return spark.read.schema(self._file_schema).parquet(self.location)
 
     def _load_tolerantly(self, spark: SparkSession, scratch: Scratch, findings: Findings) -> DataFrame:
+        if self.file_format == "csv":
+            texts, typed = self._csv_texts(spark, scratch, findings), converters(self._file_schema)
+        else:
+            texts = scratch.keep(self._workbook_texts(spark))
+            typed = {c.name: _NUMBER_CELLS[c.dataType] for c in self._file_schema if c.dataType in _NUMBER_CELLS}
+        if typed:
+            findings.misfits.append(count_misfits({self.name: texts}, {self.name: typed}).where("failed_count > 0"))
+        return self._adapted(convert_columns(texts, typed), scratch)
+
+    def _csv_texts(self, spark: SparkSession, scratch: Scratch, findings: Findings) -> DataFrame:
         records = read_records(spark, self.location, self._file_schema, multiLine=self.multi_line)
         records = scratch.keep(self._placed(records).withColumn("file_name", F.col("_metadata.file_path")))
         findings.quarantine(self.name, records)
-        texts = normalize_missing(records.where(F.isnull(RAW_RECORD)), self.missing)
-        if typed := converters(self._file_schema):
-            findings.misfits.append(count_misfits({self.name: texts}, {self.name: typed}).where("failed_count > 0"))
-        return self._adapted(convert_columns(texts, typed), scratch)
+        return normalize_missing(records.where(F.isnull(RAW_RECORD)), self.missing)
+
+    def _workbook_texts(self, spark: SparkSession) -> DataFrame:
+        types = {c.name: TEXT if c.dataType in _NUMBER_CELLS else c.dataType for c in self.schema}
+        return replace(self, schema=columns(**types))._read_files(spark)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         needed = self.number_rows and "_file_place" not in rows.columns

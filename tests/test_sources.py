@@ -14,7 +14,7 @@ from gridstar.session import settings
 from gridstar.sources.csv_files import export_csv, read_csv
 from gridstar.sources.literals import literal_rows
 from gridstar.sources.manifest import Findings, InputFolder, Source, load_sources
-from gridstar.sources.schemas import SCHEMAS, TEXT, WHOLE, SourceError, columns
+from gridstar.sources.schemas import NUMBER, SCHEMAS, TEXT, WHOLE, SourceError, columns
 from gridstar.sources.workbooks import read_workbooks
 from gridstar.storage import Scratch
 from tests.awkward import JUNK
@@ -123,6 +123,17 @@ def test_a_bad_workbook_names_its_input_and_its_file(spark, tmp_path, rows, prob
         load_sources(spark, [Source("notes", str(tmp_path), "excel", NOTES)], scratch)
 
 
+def test_a_tolerant_load_counts_the_misfits_of_a_workbook(spark, tmp_path):
+    cells = [("No", "km"), ("9007199254740993", "5.5"), ("-4.0", "tbc"), ("4.5", "1E3"), ("PL", r"\N"), ("2E1", "")]
+    write_workbook(tmp_path / "a.xlsx", "".join(text_row(*row) for row in cells))
+    layout, findings = columns(row_no=WHOLE, no=WHOLE, km=NUMBER), Findings()
+    source = Source("laps", str(tmp_path), "excel", layout, headers={"no": "No"}, number_rows=True)
+    with Scratch(spark) as scratch:
+        loaded = rows_of(source.load(spark, scratch, findings))
+        assert loaded == [(1, 9007199254740993, 5.5), (2, -4, None), (3, None, 1000.0), (4, None, None), (5, 20, None)]
+        assert rows_of(findings.misfits[0]) == [("laps", "No", 5, 2), ("laps", "km", 3, 1)]
+
+
 def test_unknown_formats_and_missing_inputs_are_named(spark, tmp_path):
     with pytest.raises(SourceError, match="notes has the unknown format 'json'"):
         Source("notes", str(tmp_path), "json", NOTES)

@@ -112,7 +112,7 @@ def test_unfit_records_are_quarantined_and_can_be_sent_again(spark, warehouse, t
     # The faults in these records are made up for the test.
     ragged = record(4, speed="181,25")
     send("first.csv", record(1), record(2, grid="\\N"), record(3, grid="PL"), ragged, "5,1", record(""))
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="grid cannot hold PL"):
         load_results(str(inbox), warehouse)
     die_after_writing(monkeypatch, lambda: screen(str(inbox), "race_results", warehouse))
     stored = load_results(screen(str(inbox), "race_results", warehouse), warehouse)
