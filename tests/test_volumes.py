@@ -73,3 +73,9 @@ def first_stored(monkeypatch, owner, method: str, job):
 
 def test_linking_does_not_shuffle_practice_entries(spark, bulky):
     assert large_shuffles(model.linked_entries(spark, bulky)) == 0
+
+
+def test_building_facts_neither_stores_nor_shuffles_practice_entries(spark, bulky, kept):
+    facts = model.fact_build(spark, bulky)
+    assert max(size for _, size in kept) < MANY and large_shuffles(facts) == 0
+    assert facts.where("driver_key = 'bulk'").count() == MANY
