@@ -79,3 +79,20 @@ def test_building_facts_neither_stores_nor_shuffles_practice_entries(spark, bulk
     facts = model.fact_build(spark, bulky)
     assert max(size for _, size in kept) < MANY and large_shuffles(facts) == 0
     assert facts.where("driver_key = 'bulk'").count() == MANY
+
+
+@pytest.fixture
+def revised(spark, warehouse):
+    """Many stored and many merged keys, of which ten each were replaced by a later merge."""
+    table = KeyedTable(warehouse, "laps", ["race"])
+    table.replace(spark.range(2 * MANY).selectExpr("id AS race", "0 AS version"))
+    table.merge(spark.range(2 * MANY, 4 * MANY).selectExpr("id AS race", "1 AS version"))
+    table.merge(spark.range(2 * MANY - 10, 2 * MANY + 10).selectExpr("id AS race", "2 AS version"))
+    return table
+
+
+def test_reading_shuffles_only_the_keys_of_merges_and_the_rows_that_they_replace(revised):
+    versions = revised.read().groupBy("version").count()
+    with settings(revised.spark, NO_BROADCASTS):
+        assert dict(versions.collect()) == {0: 2 * MANY - 10, 1: 2 * MANY - 10, 2: 20}
+    assert max(plan_metrics(versions, "Exchange", "shuffleRecordsWritten")) <= 2 * MANY + 20
