@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from gridstar.functions.values import without_markers
 from gridstar.operators.cleaning import convert_columns, failed_columns
+from gridstar.operators.joins import append_rows
 from gridstar.session import settings
 from gridstar.sources import csv_files
 from gridstar.sources.schemas import SCHEMAS, TEXT, as_text
+from gridstar.storage import Scratch
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
@@ -20,6 +22,7 @@ from gridstar.warehouse.tables import Warehouse
 BATCH_BYTES = 512 * 2**30
 
 _FITS = f"{csv_files.RAW_RECORD} IS NULL AND failed_columns = ''"
+_FILE = "_delivered_in"
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,13 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider})
 
 
-def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Append the rows whose ``row_no`` the table lacks. Returns all the rows, known or not, each once.
+def append_once(table: KeyedTable, rows: DataFrame) -> None:
+    """Append the rows whose ``row_no`` the table lacks, each once."""
+    table.append(unseen_rows(table, rows))
+
+
+def unseen_rows(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows whose ``row_no`` the table lacks, each once.
 
     Only stored rows within the batch's range of numbers can match, and Parquet's statistics skip all other files.
     """
@@ -83,8 +91,34 @@ def append_once(table: KeyedTable, rows: DataFrame) -> DataFrame:
     if repeats:
         rows = rows.dropDuplicates(["row_no"])
     seen = table.read().where(F.col("row_no").between(first, last))
-    table.append(rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti"))
-    return rows
+    return rows if seen.isEmpty() else rows.join(seen, "row_no", "left_anti")
+
+
+def with_file(deliveries: DataFrame) -> DataFrame:
+    """Mark each row with the file that it came in, for ``unseen_by_file``."""
+    return deliveries.withColumn(_FILE, F.hash(F.input_file_name()))
+
+
+def unseen_by_file(table: KeyedTable, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``unseen_rows`` for rows marked ``with_file``. They stay the same for as long as ``scratch`` lasts.
+
+    A file that is all new or all known is settled by its row numbers. Only the other files' rows are shuffled.
+    """
+    seen = table.read().where(F.col("row_no").between(*rows.selectExpr("min(row_no)", "max(row_no)").first()))
+    per_number = "OVER (PARTITION BY row_no)"
+    files = (
+        append_rows([rows.select("row_no", _FILE), seen.select("row_no")])
+        .selectExpr(_FILE, f"count(*) {per_number} AS copies", f"count({_FILE}) {per_number} AS delivered")
+        .where(F.isnotnull(_FILE))
+        .groupBy(_FILE)
+        .agg(F.expr("bool_and(copies = 1) AS is_new"), F.expr("bool_and(copies > delivered) AS is_known"))
+        .where("NOT is_new")
+        .collect()
+    )
+    new = rows.where(~F.col(_FILE).isin([file[_FILE] for file in files])).drop(_FILE)
+    if mixed := [file[_FILE] for file in files if not file.is_known]:
+        return new.unionByName(scratch.keep(unseen_rows(table, rows.where(F.col(_FILE).isin(mixed)).drop(_FILE))))
+    return new
 
 
 def _file_stream(spark: SparkSession, inbox: str, layout: StructType, options: dict[str, object]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The fact table, kept current from the deliveries of both feeds."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,12 +9,11 @@ from pyspark.sql.types import StructField, StructType
 
 from gridstar.operators.joins import append_rows, lookup
 from gridstar.plans.model.facts import FactBuilder
-from gridstar.plans.model.linking import place_entries
 from gridstar.plans.model.star import FACT_TABLE
 from gridstar.session import concurrently
 from gridstar.sources.schemas import FACT, SCHEMAS, WHOLE
 from gridstar.storage import Scratch
-from gridstar.streaming.deliveries import Inbox, append_once, read_deliveries, run_available
+from gridstar.streaming.deliveries import Inbox, read_deliveries, run_available, unseen_by_file, with_file
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.tables import Warehouse
 
@@ -43,42 +43,50 @@ class DailyFactLoad:
         # One stream for both feeds gives them a single record of progress and the fact table a single writer.
         both = append_rows(
             [
-                read_deliveries(spark, entries_inbox, "session_entries").selectExpr("struct(*) AS entry"),
-                read_deliveries(spark, results_inbox, "race_results").selectExpr("struct(*) AS result"),
+                with_file(read_deliveries(spark, entries_inbox, "session_entries")).selectExpr("struct(*) AS entry"),
+                with_file(read_deliveries(spark, results_inbox, "race_results")).selectExpr("struct(*) AS result"),
             ]
         )
         run_available(both, self._warehouse, FACT_TABLE, self._apply)
         return self._facts.read()
 
     def _apply(self, batch: DataFrame, _: int) -> None:
-        with Scratch(self._warehouse.spark) as scratch:
+        spark = self._warehouse.spark
+        with Scratch(spark) as scratch:
             batch = scratch.keep(batch)
             entries, results = (batch.where(F.isnotnull(f"{of}.row_no")).select(f"{of}.*") for of in batch.columns)
-            touched, entries, _ = concurrently(
-                self._warehouse.spark,
-                partial(scratch.keep, self._touched_calendar(entries, results)),
-                partial(append_once, self._entries, entries),
-                partial(append_once, self._results, results),
+            entries, results = concurrently(
+                spark,
+                partial(unseen_by_file, self._entries, entries, scratch),
+                partial(unseen_by_file, self._results, results, scratch),
             )
-            self._facts.merge(self._rebuild(touched, entries, scratch))
+            # A row becomes known only once its facts are stored, so after a stop it is still new.
+            self._facts.merge(self._rebuild(entries, results, scratch))
+            concurrently(spark, partial(self._entries.append, entries), partial(self._results.append, results))
 
-    def _rebuild(self, calendar: DataFrame, new_entries: DataFrame, scratch: Scratch) -> DataFrame:
-        """The facts of the calendar's races from all rows delivered so far, and those of new entries without a race."""
+    def _rebuild(self, new_entries: DataFrame, new_results: DataFrame, scratch: Scratch) -> DataFrame:
+        """The facts of the touched races from all rows delivered so far, and those of new entries without a race."""
+        calendar = scratch.keep(self._touched_calendar(new_entries, new_results))
         entries, results = concurrently(
             self._warehouse.spark,
-            lambda: self._entries.rows_for(calendar.select("event_key").dropna().distinct()),
-            lambda: self._results.rows_for(calendar.select("race_id").dropna().distinct()),
+            lambda: self._entries.rows_for(calendar.select("event_key").dropna(), exact=False),
+            lambda: self._results.rows_for(calendar.select("race_id").dropna(), exact=False),
+        )
+        entries = append_rows([entries, new_entries.withColumn(_LONE_ENTRY, F.col("row_no"))])
+        builder = replace(self._builder, calendar=calendar)
+        linked = (
+            builder.link(entries, results.unionByName(new_results), scratch, _LONE_ENTRY)
+            .where(f"race_key IS NOT NULL OR {_LONE_ENTRY} IS NOT NULL")
+            .withColumn(_LONE_ENTRY, F.when(F.isnull("race_key"), F.col(_LONE_ENTRY)))
         )
-        lone = place_entries(new_entries, self._builder.calendar).where("race_key IS NULL")
-        in_races = lookup(entries.withColumnRenamed("row_no", "entry_row_no"), calendar, ["event_key"], "inner")
-        placed = append_rows([in_races, lone.withColumn(_LONE_ENTRY, F.col("entry_row_no"))])
-        return self._builder.complete(placed, results, scratch, _LONE_ENTRY)
+        return builder.complete(linked, _LONE_ENTRY)
 
     def _touched_calendar(self, entries: DataFrame, results: DataFrame) -> DataFrame:
-        """All calendar rows of the races that any of these entries or results belongs to."""
+        """All calendar rows of these entries' sessions, and of the races that any entry or result belongs to."""
         calendar = self._builder.calendar
-        races = append_rows(
+        sessions, finished = (
             lookup(calendar, rows.select(key).distinct(), [key], "left_semi")
             for rows, key in ((entries, "event_key"), (results, "race_id"))
         )
-        return lookup(calendar, races.select("race_key").distinct(), ["race_key"], "left_semi")
+        races = append_rows([sessions, finished]).select("race_key").distinct()
+        return append_rows([lookup(calendar, races, ["race_key"], "left_semi"), sessions.where("race_key IS NULL")])

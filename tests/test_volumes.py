@@ -96,3 +96,16 @@ def test_reading_shuffles_only_the_keys_of_merges_and_the_rows_that_they_replace
     with settings(revised.spark, NO_BROADCASTS):
         assert dict(versions.collect()) == {0: 2 * MANY - 10, 1: 2 * MANY - 10, 2: 20}
     assert max(plan_metrics(versions, "Exchange", "shuffleRecordsWritten")) <= 2 * MANY + 20
+
+
+def test_a_replayed_delivery_rewrites_no_facts(spark, warehouse, awkward, tmp_path):
+    inputs, inboxes = InputFolder(spark, awkward), [tmp_path / "session_entries", tmp_path / "race_results"]
+    for inbox in inboxes:
+        inputs[inbox.name].write.options(**WRITE_OPTIONS).csv(str(inbox / "first"))
+    with Scratch(spark) as scratch:
+        load = DailyFactLoad(warehouse, FactBuilder.prepare(inputs, scratch))
+        facts, files = rows_of(load.run(*map(str, inboxes))), data_files(tmp_path / "warehouse")
+        for inbox in inboxes:
+            shutil.copytree(inbox / "first", inbox / "again")
+        assert facts and rows_of(load.run(*map(str, inboxes))) == facts
+    assert data_files(tmp_path / "warehouse") == files
