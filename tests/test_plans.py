@@ -40,9 +40,9 @@ def planned(frame) -> str:
 @pytest.mark.parametrize(
     ("query", "joins"),
     [
-        (model.star_join, 5),
-        (finish.grid_effect_by_venue, 5),
-        (points.monthly_team_points, 5),
+        (model.star_join, 2),
+        (finish.grid_effect_by_venue, 2),
+        (points.monthly_team_points, 2),
         (dashboards.monthly_best_finish, 4),
         (model.absolute_race_times, 1),
         (model.entries_scheduled, 2),

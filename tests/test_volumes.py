@@ -109,3 +109,7 @@ def test_a_replayed_delivery_rewrites_no_facts(spark, warehouse, awkward, tmp_pa
             shutil.copytree(inbox / "first", inbox / "again")
         assert facts and rows_of(load.run(*map(str, inboxes))) == facts
     assert data_files(tmp_path / "warehouse") == files
+
+
+def test_counting_incomplete_rows_shuffles_the_facts_twice(spark, bulky):
+    assert large_shuffles(finish.complete_case_loss(spark, bulky)) == 2
