@@ -113,3 +113,7 @@ def test_a_replayed_delivery_rewrites_no_facts(spark, warehouse, awkward, tmp_pa
 
 def test_counting_incomplete_rows_shuffles_the_facts_twice(spark, bulky):
     assert large_shuffles(finish.complete_case_loss(spark, bulky)) == 2
+
+
+def test_summing_complete_points_shuffles_the_facts_twice(spark, bulky):
+    assert large_shuffles(points.complete_case_points(spark, bulky)) == 2
