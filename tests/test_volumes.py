@@ -117,3 +117,9 @@ def test_counting_incomplete_rows_shuffles_the_facts_twice(spark, bulky):
 
 def test_summing_complete_points_shuffles_the_facts_twice(spark, bulky):
     assert large_shuffles(points.complete_case_points(spark, bulky)) == 2
+
+
+def test_compaction_shuffles_the_whole_table_once(spark, revised, monkeypatch):
+    rows = first_stored(monkeypatch, Partition, "overwrite", lambda: revised.compact(file_bytes=100_000))
+    with settings(spark, NO_BROADCASTS):
+        assert sum(size >= 4 * MANY for size in plan_metrics(rows, "Exchange", "shuffleRecordsWritten")) == 1
