@@ -123,3 +123,7 @@ def test_compaction_shuffles_the_whole_table_once(spark, revised, monkeypatch):
     rows = first_stored(monkeypatch, Partition, "overwrite", lambda: revised.compact(file_bytes=100_000))
     with settings(spark, NO_BROADCASTS):
         assert sum(size >= 4 * MANY for size in plan_metrics(rows, "Exchange", "shuffleRecordsWritten")) == 1
+
+
+def test_joining_the_star_shuffles_the_facts_twice(spark, bulky):
+    assert large_shuffles(model.star_join(spark, bulky)) == 2
