@@ -127,3 +127,8 @@ def test_compaction_shuffles_the_whole_table_once(spark, revised, monkeypatch):
 
 def test_joining_the_star_shuffles_the_facts_twice(spark, bulky):
     assert large_shuffles(model.star_join(spark, bulky)) == 2
+
+
+def test_the_report_shuffles_the_facts_twice(spark, bulky, warehouse, monkeypatch):
+    joined = first_stored(monkeypatch, Scratch, "keep", lambda: loads.analysis_report(spark, bulky, warehouse))
+    assert large_shuffles(joined) == 2
