@@ -1,4 +1,4 @@
-"""Fits and forecasts for every series. Spark prepares and spreads the series; a task fits one at a time."""
+"""Fits and forecasts for every series. Spark prepares and spreads the series; a task fits those that it holds."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,6 +18,8 @@ from gridstar.session import task_count
 # A shorter series is not fitted.
 FEWEST_MONTHS = 3 * PERIOD
 
+_SERIES_AT_ONCE = 2000
+
 _LAST_YEAR_AGAIN = {"p": 0, "d": 0, "q": 0, "seasonal_p": 0, "seasonal_d": 1, "seasonal_q": 0, "constant_kind": "none"}
 _HISTORY = "sort_array(collect_list(struct({}, points))).points AS history"
 _MODEL_COLUMNS = (
@@ -33,21 +35,28 @@ def auto_arima(series: DataFrame, keys: Sequence[str], calendar: Calendar, steps
     cannot be fitted. The last two forecast their final year again.
     """
 
-    def fit(row: dict) -> dict:
+    def fit(rows: list[dict]) -> list[dict]:
+        fitted, stationary, allow_constant = [], {}, []
+        for place, row in enumerate(rows):
+            values, ordinary, seasonal = np.array(row["history"], float), row["ordinary_diffs"], row["seasonal_diffs"]
+            fitted.append({**_LAST_YEAR_AGAIN, "status": "fallback", "forecasts": np.resize(values[-PERIOD:], steps)})
+            if len(values) < FEWEST_MONTHS or not np.isfinite(values).all():
+                continue
+            if np.array_equal(values[PERIOD:], values[:-PERIOD]):
+                fitted[place] |= {"status": "periodic", "sigma2": 0.0}
+            else:
+                stationary[place] = np.convolve(values, arima.differencing(ordinary, seasonal), "valid")
+                allow_constant.append(ordinary + seasonal < 2)
+        for place, model in zip(stationary, arima.select_models(list(stationary.values()), allow_constant)):
+            if model is not None:
+                fitted[place] |= describe(rows[place], model)
+        return fitted
+
+    def describe(row: dict, model: arima.Model) -> dict:
         values, ordinary, seasonal = np.array(row["history"], float), row["ordinary_diffs"], row["seasonal_diffs"]
-        repeat = {**_LAST_YEAR_AGAIN, "status": "fallback", "forecasts": np.resize(values[-PERIOD:], steps)}
-        if len(values) < FEWEST_MONTHS or not np.isfinite(values).all():
-            return repeat
-        if np.array_equal(values[PERIOD:], values[:-PERIOD]):
-            return {**repeat, "status": "periodic", "sigma2": 0.0}
-        differences = arima.differencing(ordinary, seasonal)
-        try:
-            model = arima.select_model(np.convolve(values, differences, "valid"), ordinary + seasonal < 2)
-        except np.linalg.LinAlgError:
-            return repeat
-        forecasts = arima.extend(values, differences, model, steps)
+        forecasts = arima.extend(values, arima.differencing(ordinary, seasonal), model, steps)
         if not np.isfinite([*forecasts, model.aicc]).all():
-            return repeat
+            return {}
         return {
             **model.order._asdict(),
             **{term: weight for term, weight, used in zip(arima.TERMS, model.weights, model.order.used) if used},
@@ -80,7 +89,7 @@ def fit_ar1_sma1(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     spread = series.repartition(task_count(series.sparkSession), *keys)
     histories = spread.groupBy(*keys).agg(F.expr(_HISTORY.format("month_start")))
-    return _fit_each(histories, keys, fit, "ar1 double, sma1 double, sigma2 double")
+    return _fit_each(histories, keys, lambda rows: list(map(fit, rows)), "ar1 double, sma1 double, sigma2 double")
 
 
 def seasonal_ar1_forecast(series: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
@@ -118,15 +127,19 @@ def _month_of_step(calendar: Calendar) -> Column:
     return F.add_months(F.lit(calendar.last), "step").alias("month_start")
 
 
-def _fit_each(histories: DataFrame, keys: Sequence[str], fit: Callable[[dict], dict], columns: str) -> DataFrame:
-    """Apply ``fit`` to each series' single row., in the task that holds it."""
+def _fit_each(
+    histories: DataFrame, keys: Sequence[str], fit: Callable[[list[dict]], list[dict]], columns: str
+) -> DataFrame:
+    """Apply ``fit`` to the series' single rows, a bounded number at a time, in the task that holds them."""
     schema = StructType([*(histories.schema[key] for key in keys), *StructType.fromDDL(columns)])
     layout = to_arrow_schema(schema)
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            with np.errstate(all="ignore"):
-                fitted = [{**{key: row[key] for key in keys}, **fit(row)} for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(fitted, layout)
+            for start in range(0, len(batch), _SERIES_AT_ONCE):
+                rows = batch.slice(start, _SERIES_AT_ONCE).to_pylist()
+                with np.errstate(all="ignore"):
+                    fitted = [{key: row[key] for key in keys} | found for row, found in zip(rows, fit(rows))]
+                yield pa.RecordBatch.from_pylist(fitted, layout)
 
     return histories.mapInArrow(fit_batches, schema)

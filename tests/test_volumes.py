@@ -132,3 +132,17 @@ def test_joining_the_star_shuffles_the_facts_twice(spark, bulky):
 def test_the_report_shuffles_the_facts_twice(spark, bulky, warehouse, monkeypatch):
     joined = first_stored(monkeypatch, Scratch, "keep", lambda: loads.analysis_report(spark, bulky, warehouse))
     assert large_shuffles(joined) == 2
+
+
+def wandering(*lengths: int) -> list[np.ndarray]:
+    shocks = (np.random.default_rng(seed).normal(size=length + 1) for seed, length in enumerate(lengths))
+    return [values[1:] + 0.6 * values[:-1] for values in shocks]
+
+
+def test_series_that_are_fitted_together_share_their_transforms(monkeypatch):
+    series, calls, transform = wandering(216), [], np.fft.irfft
+    monkeypatch.setattr(np.fft, "irfft", lambda spectra: calls.append(len(spectra)) or transform(spectra))
+    arima.select_models(series, [True])
+    alone = len(calls)
+    arima.select_models(series * 20, [True] * 20)
+    assert calls[alone:] == [20 * size for size in calls[:alone]]
