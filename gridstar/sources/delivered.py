@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_ORDER = ["drop_date", "file_name", "file_id"]
 _RECORD_COLUMNS = "reason string, record_no bigint, header array<string>, cells array<string>, raw_record string"
+# The first row numbers of at most this many files are broadcast.
+_BROADCAST_FILES = 2**22
 
 # From a file's bytes, its rows from the header on: each as its cells, and as the text delivered if there is any.
 Parser = Callable[[bytes], Iterator[tuple[Sequence[str | None], str | None]]]
@@ -57,7 +60,7 @@ class Delivery:
         parsed = scratch.keep(files.mapInArrow(_file_parser(self.parse, self.columns, to_arrow_schema(layout)), layout))
         records = parsed.where("reason IS NULL").drop("reason")
         return Records(
-            number_rows(records, "row_no", [*FILE_ORDER, "record_no"], scratch=scratch),
+            _numbered(records, scratch),
             parsed.where("reason IS NOT NULL").selectExpr(f"'{self.name}' AS source_name", *FILE_ORDER, "reason"),
         )
 
@@ -78,6 +81,17 @@ def workbook_parser(time_columns: Sequence[str]) -> Parser:
     return lambda content: ((cells, None) for cells in first_sheet_table(content, time_columns))
 
 
+def _numbered(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Only the records' places are sorted, unless file ids repeat or are too many to broadcast."""
+    order = [*FILE_ORDER, "record_no"]
+    files, ids = records.where("record_no = 1").selectExpr("count(*)", "count(DISTINCT file_id)").first()
+    if files != ids or files > _BROADCAST_FILES:
+        return number_rows(records, "row_no", order, scratch=scratch)
+    firsts = number_rows(records.select(*order), "row_no", order, scratch=scratch).where("record_no = 1")
+    before = F.broadcast(firsts.selectExpr("file_id", "row_no - 1 AS _before"))
+    return records.join(before, "file_id").select(*records.columns, F.expr("_before + record_no AS row_no"))
+
+
 def _file_parser(parse: Parser, columns: Sequence[str], layout: pa.Schema):
     def records_of(content: bytes | None) -> list[dict]:
         if not content:

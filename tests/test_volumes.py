@@ -146,3 +146,14 @@ def test_series_that_are_fitted_together_share_their_transforms(monkeypatch):
     alone = len(calls)
     arima.select_models(series * 20, [True] * 20)
     assert calls[alone:] == [20 * size for size in calls[:alone]]
+
+
+@pytest.mark.parametrize(("ids", "copies"), [((7, 3), 1), ((7, 7), 2)])
+def test_delivered_records_are_stored_once_unless_file_ids_repeat(spark, kept, ids, copies):
+    content = "\n".join([",".join(RESULT_FILES.columns), *[",".join("1" * len(RESULT_FILES.columns))] * 2]).encode()
+    files = [dict(file_id=no, file_name=name, content=content) for no, name in zip(ids, "ab")]
+    with Scratch(spark) as scratch:
+        records = RESULT_FILES.read(input_frame(spark, "result_files", files), scratch).rows
+        numbers = rows_of(records["file_name", "record_no", "row_no"])
+    assert numbers == [("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("b", 2, 4)]
+    assert sum("cells" in columns for columns, _ in kept) == copies
