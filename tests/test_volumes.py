@@ -157,3 +157,8 @@ def test_delivered_records_are_stored_once_unless_file_ids_repeat(spark, kept, i
         numbers = rows_of(records["file_name", "record_no", "row_no"])
     assert numbers == [("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("b", 2, 4)]
     assert sum("cells" in columns for columns, _ in kept) == copies
+
+
+def test_refreshing_the_dashboard_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
+    assert not loads.dashboard_refresh(spark, bulky, warehouse).isEmpty()
+    assert max(size for _, size in kept) < MANY
