@@ -162,3 +162,16 @@ def test_delivered_records_are_stored_once_unless_file_ids_repeat(spark, kept, i
 def test_refreshing_the_dashboard_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
     assert not loads.dashboard_refresh(spark, bulky, warehouse).isEmpty()
     assert max(size for _, size in kept) < MANY
+
+
+def test_a_singular_step_fails_only_its_own_series(monkeypatch):
+    (series,), solve = wandering(216), np.linalg.solve
+
+    def refusing(matrices, sides):
+        if (matrices > 1e12).any():
+            raise np.linalg.LinAlgError
+        return solve(matrices, sides)
+
+    monkeypatch.setattr(np.linalg, "solve", refusing)
+    failed, fitted = arima.select_models([series * 1e9, series], [True, True])
+    assert failed is None and fitted.aicc == arima.select_model(series, True).aicc
