@@ -1,5 +1,6 @@
 """Checks of the star's keys and dimension members."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,11 @@ from gridstar.plans.model.dimensions import DIMENSIONS
 from gridstar.plans.model.star import Star
 from gridstar.sources.literals import literal_rows
 
+# How many different rows one task holds while it counts their copies.
+_ROWS_PER_TASK = 500_000
+# A row counts as frequent if it is found so many times among about so many that are drawn.
+_FREQUENT, _DRAWN = 10, 10_000
+
 
 def attribute_conflicts(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """The keys and attributes with more than one value, and how many rows differ from the key's first."""
@@ -68,6 +74,21 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """``distinct_rows`` of a whole table, in tasks whose memory does not grow with it.
+
+    Counting before the shuffle would hold all that a task reads, so only frequent rows are counted there. The others
+    are dealt to enough tasks first. The draw that finds the frequent ones affects no count.
+    """
+    total = rows.count()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _ROWS_PER_TASK))
+    hashed = rows.withColumn("_hash", F.hash(*rows.columns))
+    drawn = hashed.sample(_DRAWN / max(total, _DRAWN), seed=0).groupBy("_hash").count()
+    is_frequent = F.col("_hash").isin([row[0] for row in drawn.where(f"count >= {_FREQUENT}").collect()])
+    parts = hashed.where(~is_frequent).repartition(tasks, "_hash"), hashed.where(is_frequent)
+    return append_rows(distinct_rows(part).drop("_hash") for part in parts)
+
+
 def key_collisions(facts: DataFrame) -> DataFrame:
     """The performance keys that occur more than once, and whether repeats, a missing part or a conflict cause it."""
     repeated = facts.groupBy("performance_key").count().where("count > 1")

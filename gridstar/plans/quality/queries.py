@@ -51,7 +51,7 @@ def fact_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_dedupe(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the facts without the exact repeats that double loads left, and read them back."""
-    repaired = integrity.distinct_rows(InputFolder(spark, folder)["stored_facts"])
+    repaired = integrity.without_repeats(InputFolder(spark, folder)["stored_facts"])
     return (warehouse or Warehouse.empty(spark)).publish("repaired_facts", repaired)
 
 

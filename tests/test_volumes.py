@@ -175,3 +175,14 @@ def test_a_singular_step_fails_only_its_own_series(monkeypatch):
     monkeypatch.setattr(np.linalg, "solve", refusing)
     failed, fitted = arima.select_models([series * 1e9, series], [True, True])
     assert failed is None and fitted.aicc == arima.select_model(series, True).aicc
+
+
+def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "_ROWS_PER_TASK", 1000)
+    lap = f"if(id < {MANY}, id div 2, NULL) AS lap"
+    speed = "if(id % 4 < 2, double('NaN'), double(if(id % 2 = 0, '0.0', '-0.0'))) AS speed"
+    counted = integrity.without_repeats(spark.range(2 * MANY, numPartitions=2).selectExpr(lap, speed))
+    found = counted.selectExpr("copies", "spark_partition_id() AS task").toPandas()
+    assert found.copies.value_counts().to_dict() == {2: MANY // 2, MANY // 2: 2}
+    assert found.task.value_counts().max() < 1000
+    assert sum(plan_metrics(counted, "Exchange", "shuffleRecordsWritten")) < MANY + 10
