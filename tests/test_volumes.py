@@ -186,3 +186,12 @@ def test_repeats_are_removed_in_tasks_of_bounded_size(spark, monkeypatch):
     assert found.copies.value_counts().to_dict() == {2: MANY // 2, MANY // 2: 2}
     assert found.task.value_counts().max() < 1000
     assert sum(plan_metrics(counted, "Exchange", "shuffleRecordsWritten")) < MANY + 10
+
+
+def test_a_model_does_not_depend_on_the_series_beside_it(monkeypatch):
+    monkeypatch.setattr(arima, "_SIDE_BY_SIDE", 3)
+    series, constants = wandering(216, 215, 40, 204, 216, 130), [True, False, True, True, False, True]
+    for values, constant, together in zip(series, constants, arima.select_models(series, constants), strict=True):
+        alone = arima.select_model(values, constant)
+        assert (together.order, together.aicc) == (alone.order, alone.aicc)
+        assert np.array_equal(together.weights, alone.weights) and np.array_equal(together.errors, alone.errors)
