@@ -195,3 +195,8 @@ def test_a_model_does_not_depend_on_the_series_beside_it(monkeypatch):
         alone = arima.select_model(values, constant)
         assert (together.order, together.aicc) == (alone.order, alone.aicc)
         assert np.array_equal(together.weights, alone.weights) and np.array_equal(together.errors, alone.errors)
+
+
+def test_appending_facts_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
+    assert not loads.fact_append(spark, bulky, warehouse).isEmpty()
+    assert max(size for _, size in kept) < MANY
