@@ -200,3 +200,8 @@ def test_a_model_does_not_depend_on_the_series_beside_it(monkeypatch):
 def test_appending_facts_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
     assert not loads.fact_append(spark, bulky, warehouse).isEmpty()
     assert max(size for _, size in kept) < MANY
+
+
+def test_a_resumed_load_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
+    assert not loads.warehouse_load_resume(spark, bulky, warehouse).isEmpty()
+    assert max(size for _, size in kept) < MANY
