@@ -205,3 +205,8 @@ def test_appending_facts_keeps_no_scratch_copy_of_the_entries(spark, bulky, ware
 def test_a_resumed_load_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
     assert not loads.warehouse_load_resume(spark, bulky, warehouse).isEmpty()
     assert max(size for _, size in kept) < MANY
+
+
+def test_a_full_load_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
+    assert not loads.warehouse_load(spark, bulky, warehouse).isEmpty()
+    assert max(size for _, size in kept) < MANY
