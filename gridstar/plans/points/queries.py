@@ -20,7 +20,8 @@ def monthly_team_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_case_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's monthly points, and what a series built on the regressions' complete rows would lose of them."""
-    return team_series.completeness(Star.in_folder(spark, folder).joined())
+    joined = Star.in_folder(spark, folder).joined(["team_name", "scheduled_start"], mark_complete=True)
+    return team_series.completeness(joined)
 
 
 def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:

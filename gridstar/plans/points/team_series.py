@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstar.functions.times import MONTH_FORMAT, month_of, parse_month
-from gridstar.operators.cleaning import is_complete
 from gridstar.operators.joins import append_rows
 from gridstar.plans.model.star import Star
 from gridstar.series.forecast import auto_arima, forecast_months, mask_months
@@ -66,13 +65,13 @@ def monthly_points_of(joined: DataFrame) -> DataFrame:
 
 
 def completeness(joined: DataFrame) -> DataFrame:
-    """Per team and month: all points, those of rows without any null, and the difference."""
+    """Per team and month: all points, those of the rows that the star marked ``complete``, and the difference."""
     return (
         joined.where(_IN_A_SERIES)
         .groupBy(*KEYS, month_of(F.col("scheduled_start")).alias("month_start"))
         .agg(
             F.expr("coalesce(sum(points), 0D) AS points"),
-            F.sum(F.when(is_complete(joined), F.col("points")).otherwise(0.0)).alias("complete_points"),
+            F.sum(F.when(F.col("complete"), F.col("points")).otherwise(0.0)).alias("complete_points"),
         )
         .withColumn("lost_points", F.expr("points - complete_points"))
     )

@@ -115,6 +115,21 @@ def plan_metrics(frame: DataFrame, operator: str, metric: str) -> list[int]:
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffles(frame: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a query, and give the columns and the number of rows of each of its shuffles."""
+
+    def below(node) -> list[tuple[set[str], int]]:
+        name, children, own = node.nodeName(), node.children(), []
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        if name == "Exchange":
+            own = [(set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())]
+        return own + [found for place in range(children.size()) for found in below(children.apply(place))]
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 class Stop(Exception):
     """Stands in for a job that dies."""
 

@@ -21,7 +21,7 @@ from gridstar.streaming.facts import DailyFactLoad
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.plain import Partition
 from tests.awkward import awkward_inputs
-from tests.support import Stop, data_files, input_frame, plan_metrics, rows_of, write_inputs
+from tests.support import Stop, data_files, input_frame, plan_metrics, rows_of, shuffles, write_inputs
 
 MANY = 20_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -210,3 +210,13 @@ def test_a_resumed_load_keeps_no_scratch_copy_of_the_entries(spark, bulky, wareh
 def test_a_full_load_keeps_no_scratch_copy_of_the_entries(spark, bulky, warehouse, kept):
     assert not loads.warehouse_load(spark, bulky, warehouse).isEmpty()
     assert max(size for _, size in kept) < MANY
+
+
+def columns_in_large_shuffles(frame) -> set[str]:
+    with settings(frame.sparkSession, NO_BROADCASTS):
+        return {name for columns, size in shuffles(frame) if size >= MANY for name in columns}
+
+
+def test_summing_complete_points_shuffles_no_column_only_to_test_it_for_null(spark, bulky):
+    moved = columns_in_large_shuffles(points.complete_case_points(spark, bulky))
+    assert "points" in moved and not moved & {"performance_key", "total_race_time", "status", "driver_name"}
