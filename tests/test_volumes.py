@@ -5,6 +5,7 @@ import shutil
 import numpy as np
 import pytest
 
+from gridstar.plans import definitions
 from gridstar.plans.finish import queries as finish
 from gridstar.plans.loads import queries as loads
 from gridstar.plans.loads.delivered_load import RESULT_FILES
@@ -21,7 +22,16 @@ from gridstar.streaming.facts import DailyFactLoad
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.plain import Partition
 from tests.awkward import awkward_inputs
-from tests.support import Stop, data_files, input_frame, plan_metrics, rows_of, shuffles, write_inputs
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    data_files,
+    input_frame,
+    plan_metrics,
+    rows_of,
+    shuffles,
+    write_inputs,
+)
 
 MANY = 20_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -220,3 +230,23 @@ def columns_in_large_shuffles(frame) -> set[str]:
 def test_summing_complete_points_shuffles_no_column_only_to_test_it_for_null(spark, bulky):
     moved = columns_in_large_shuffles(points.complete_case_points(spark, bulky))
     assert "points" in moved and not moved & {"performance_key", "total_race_time", "status", "driver_name"}
+
+
+@pytest.fixture(scope="module")
+def many_seasons(tmp_path_factory):
+    """Inputs with many facts that every dimension knows, a hundred to a season."""
+    row = dict(dict.fromkeys(["race_key", "driver_key", "team_key", "venue_key"], "bulk"), description="Race")
+    seasons = [dict(row, season_key=f"season {no}", performance_key="bulk") for no in range(MANY // 100)]
+    others = dict.fromkeys(["session_entries", "race_sessions", "race_venues", "race_teams"], [row])
+    return write_inputs(tmp_path_factory.mktemp("seasons"), seasons=seasons, stored_facts=seasons * 100, **others)
+
+
+def test_the_facts_of_ordinary_seasons_are_shuffled_once(spark, many_seasons):
+    joined = model.star_join(spark, many_seasons)
+    assert large_shuffles(joined) == 1 and len(joined.collect()) == MANY
+
+
+def test_crowded_and_ordinary_seasons_are_joined_alike(spark, awkward, monkeypatch):
+    sizes = InputFolder(spark, awkward)["stored_facts"].groupBy("season_key").count().collect()
+    monkeypatch.setattr("gridstar.plans.model.star._FACTS_IN_A_SEASON", max(size for _, size in sizes) * 2 // 3)
+    assert_matches_sql(model.star_join(spark, awkward), definitions.load(definitions.FOLDER)["star_join"], awkward)
