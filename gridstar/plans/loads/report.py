@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstar.operators.cleaning import is_complete
 from gridstar.operators.joins import append_rows
 from gridstar.operators.measures import labelled
 from gridstar.plans.finish.model import CORRELATED, NOT_PREDICTORS, SINGLE_PREDICTORS, TARGET, FinishModel
@@ -29,10 +28,10 @@ def publish_analysis(
     The star is joined and kept once. Only the regressions drop its incomplete rows.
     """
     with Scratch(output.spark) as scratch:
-        joined = star.joined()
+        joined = star.joined(mark_complete=True)
         design = Design.of(joined, TARGET, NOT_PREDICTORS)
         used = (TARGET, *design.numeric, *design.text, "points", "scheduled_start")
-        joined = scratch.keep(joined.select(*used, is_complete(joined).alias("complete")))
+        joined = scratch.keep(joined.select(*used, "complete"))
         complete = joined.where("complete")
         sections = concurrently(
             output.spark,

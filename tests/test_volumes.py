@@ -250,3 +250,9 @@ def test_crowded_and_ordinary_seasons_are_joined_alike(spark, awkward, monkeypat
     sizes = InputFolder(spark, awkward)["stored_facts"].groupBy("season_key").count().collect()
     monkeypatch.setattr("gridstar.plans.model.star._FACTS_IN_A_SEASON", max(size for _, size in sizes) * 2 // 3)
     assert_matches_sql(model.star_join(spark, awkward), definitions.load(definitions.FOLDER)["star_join"], awkward)
+
+
+def test_the_report_shuffles_no_column_only_to_test_it_for_null(spark, many_seasons, warehouse, monkeypatch):
+    joined = first_stored(monkeypatch, Scratch, "keep", lambda: loads.analysis_report(spark, many_seasons, warehouse))
+    moved = columns_in_large_shuffles(joined)
+    assert "final_position" in moved and not moved & {"performance_key", "driver_name"}
