@@ -141,3 +141,12 @@ def test_every_type_conforms_to_one_of_four(spark):
     conformed = conform_types(literal_rows(spark, data, "a int, b float, c date, d boolean, `e.f` decimal(3, 2)"))
     assert [kind for _, kind in conformed.dtypes] == ["bigint", "double", "timestamp_ntz", "string", "string"]
     assert rows_of(conformed) == [(1, 0.5, datetime(2018, 11, 4), "true", "1.50")]
+
+
+@pytest.mark.parametrize(("copies", "is_split"), [(2, False), (2000, True)])
+def test_a_stored_table_is_joined_in_two_halves_only_if_it_has_a_hot_key(spark, copies, is_split):
+    rows = spark.range(12).selectExpr("id", "nullif(id % 4, 3) AS race", "nullif(id % 3, 2) AS car")
+    table = spark.range(5000).selectExpr("nullif(id div 4990, 1) AS race", f"if(id < {copies}, 0, id) AS car", "7 AS v")
+    joined, expected = (join(rows, table, ["race", "car"]) for join in (joins.left_join_stored, joins.left_join))
+    assert joined.columns == expected.columns and rows_of(joined) == rows_of(expected)
+    assert ("Union" in executed_plan(joined)) == is_split

@@ -256,3 +256,30 @@ def test_the_report_shuffles_no_column_only_to_test_it_for_null(spark, many_seas
     joined = first_stored(monkeypatch, Scratch, "keep", lambda: loads.analysis_report(spark, many_seasons, warehouse))
     moved = columns_in_large_shuffles(joined)
     assert "final_position" in moved and not moved & {"performance_key", "driver_name"}
+
+
+@pytest.fixture(scope="module")
+def many_results(tmp_path_factory):
+    """Inputs with many results, each of a driver of its own."""
+    tables, ids = awkward_inputs(seed=1), range(-2 * MANY, -MANY)
+    tables["drivers"] += [dict(driver_id=no, forename="Al", surname=f"No {no}") for no in ids]
+    tables["race_results"] += [dict(row_no=no, race_id=no // 20, driver_id=no, constructor_id=no) for no in ids]
+    return write_inputs(tmp_path_factory.mktemp("results"), **tables)
+
+
+def shuffles_of_new_facts(job, folder: str, warehouse, monkeypatch) -> list[tuple[set[str], int]]:
+    """The shuffles of the rows that a job adds to the fact table. The job stops there."""
+
+    def stop(_, rows):
+        raise Stop(shuffles(rows))
+
+    for method in ("append", "merge"):
+        monkeypatch.setattr(KeyedTable, method, stop)
+    with settings(warehouse.spark, NO_BROADCASTS), pytest.raises(Stop) as stopped:
+        job(warehouse.spark, folder, warehouse)
+    return stopped.value.args[0]
+
+
+def test_refreshing_the_dashboard_links_the_results_in_one_shuffle(many_results, warehouse, monkeypatch):
+    moved = shuffles_of_new_facts(loads.dashboard_refresh, many_results, warehouse, monkeypatch)
+    assert sum(size >= MANY for _, size in moved) == 1
