@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gridstar.operators.firsts import first_rows
+from gridstar.operators.firsts import first_copies, first_rows
 from gridstar.operators.joins import lookup
 from gridstar.plans.model.dimensions import DRIVER
 from gridstar.storage import Scratch
@@ -19,6 +19,7 @@ def update_driver_dim(inbox: Inbox, warehouse: Warehouse) -> DataFrame:
     table.ensure(entries.schema)
 
     def upsert(batch: DataFrame, _: int) -> None:
+        batch = first_copies(batch, columns, "first_row_no")
         with Scratch(warehouse.spark) as scratch:
             firsts = scratch.keep(first_rows(batch, table.keys, "first_row_no", [*DRIVER.attributes, "first_row_no"]))
             stored = table.rows_for(firsts.select(DRIVER.key)).selectExpr(DRIVER.key, "first_row_no AS stored_no")

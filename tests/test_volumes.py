@@ -18,6 +18,7 @@ from gridstar.session import settings
 from gridstar.sources.csv_files import WRITE_OPTIONS
 from gridstar.sources.manifest import InputFolder
 from gridstar.storage import Scratch
+from gridstar.streaming.drivers import update_driver_dim
 from gridstar.streaming.facts import DailyFactLoad
 from gridstar.warehouse.keyed import KeyedTable
 from gridstar.warehouse.plain import Partition
@@ -26,6 +27,7 @@ from tests.support import (
     Stop,
     assert_matches_sql,
     data_files,
+    executed_plan,
     input_frame,
     plan_metrics,
     rows_of,
@@ -283,3 +285,13 @@ def shuffles_of_new_facts(job, folder: str, warehouse, monkeypatch) -> list[tupl
 def test_refreshing_the_dashboard_links_the_results_in_one_shuffle(many_results, warehouse, monkeypatch):
     moved = shuffles_of_new_facts(loads.dashboard_refresh, many_results, warehouse, monkeypatch)
     assert sum(size >= MANY for _, size in moved) == 1
+
+
+def test_drivers_are_found_without_sorting_their_entries(spark, bulky, warehouse, tmp_path, monkeypatch):
+    entries, plans, keep = InputFolder(spark, bulky)["session_entries"], [], Scratch.keep
+    entries.write.options(**WRITE_OPTIONS).csv(str(tmp_path / "inbox"))
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(executed_plan(rows)) or keep(scratch, rows))
+    streamed, built = update_driver_dim(str(tmp_path / "inbox"), warehouse), model.driver_dim(spark, bulky)
+    assert rows_of(streamed.drop("first_row_no")) == rows_of(built)
+    for plan in (plans[0], executed_plan(built)):
+        assert "HashAggregate" in plan[plan.rindex("Sort ") :]
