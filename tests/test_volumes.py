@@ -295,3 +295,18 @@ def test_drivers_are_found_without_sorting_their_entries(spark, bulky, warehouse
     assert rows_of(streamed.drop("first_row_no")) == rows_of(built)
     for plan in (plans[0], executed_plan(built)):
         assert "HashAggregate" in plan[plan.rindex("Sort ") :]
+
+
+@pytest.fixture(scope="module")
+def many_races(tmp_path_factory):
+    """Inputs with many races, each with a session, a weekend and a venue."""
+    tables = awkward_inputs(seed=1)
+    races = [dict(row_no=no, event_key=f"session {no}", race_key=str(no), description="Race") for no in range(-MANY, 0)]
+    for name in ("race_sessions", "season_races", "race_venues"):
+        tables[name] += races
+    return write_inputs(tmp_path_factory.mktemp("races"), **tables)
+
+
+def test_appending_facts_places_the_entries_with_one_shuffle_of_the_calendar(many_races, warehouse, monkeypatch):
+    moved = shuffles_of_new_facts(loads.fact_append, many_races, warehouse, monkeypatch)
+    assert sum("event_key" in columns and size >= MANY for columns, size in moved) == 1
