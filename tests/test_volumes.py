@@ -310,3 +310,17 @@ def many_races(tmp_path_factory):
 def test_appending_facts_places_the_entries_with_one_shuffle_of_the_calendar(many_races, warehouse, monkeypatch):
     moved = shuffles_of_new_facts(loads.fact_append, many_races, warehouse, monkeypatch)
     assert sum("event_key" in columns and size >= MANY for columns, size in moved) == 1
+
+
+def test_a_resumed_load_shuffles_no_bare_keys_to_build_its_calendar(spark, many_races, warehouse, monkeypatch):
+    keep = Scratch.keep
+
+    def stop_at_the_calendar(scratch, rows):
+        if "venue_key" in rows.columns:
+            raise Stop(shuffles(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", stop_at_the_calendar)
+    with settings(spark, NO_BROADCASTS), pytest.raises(Stop) as stopped:
+        loads.warehouse_load_resume(spark, many_races, warehouse)
+    assert sum(size >= MANY for _, size in stopped.value.args[0]) == 4
