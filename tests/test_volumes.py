@@ -5,6 +5,7 @@ import shutil
 import numpy as np
 import pytest
 
+from gridstar.operators.profiling import count_values
 from gridstar.plans import definitions
 from gridstar.plans.finish import queries as finish
 from gridstar.plans.loads import queries as loads
@@ -324,3 +325,11 @@ def test_a_resumed_load_shuffles_no_bare_keys_to_build_its_calendar(spark, many_
     with settings(spark, NO_BROADCASTS), pytest.raises(Stop) as stopped:
         loads.warehouse_load_resume(spark, many_races, warehouse)
     assert sum(size >= MANY for _, size in stopped.value.args[0]) == 4
+
+
+def test_profiling_shuffles_each_value_as_one_text(spark):
+    rows = spark.range(MANY).selectExpr("id", "element_at(array('1:', '', NULL, ':1'), int(id % 4) + 1) AS text")
+    profile = count_values({"full": rows, "empty": rows.select("id").limit(0)})
+    assert columns_in_large_shuffles(profile) == {"value"}
+    full = [("full", "id", MANY, MANY, MANY), ("full", "text", MANY, MANY * 3 // 4, 3)]
+    assert rows_of(profile) == [("empty", "id", 0, 0, 0), *full]
