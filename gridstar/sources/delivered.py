@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from gridstar.operators.ordering import number_rows
 from gridstar.session import task_count
-from gridstar.sources.workbooks import UNREADABLE, first_sheet_table
+from gridstar.sources.workbooks import UNREADABLE, first_sheet_table, in_batches
 from gridstar.storage import Scratch
 
 # The parsers travel with their tasks, so executors need not have this package installed.
@@ -110,9 +110,13 @@ def _file_parser(parse: Parser, columns: Sequence[str], layout: pa.Schema):
             for number, (cells, raw) in enumerate(records, 1)
         ]
 
+    def characters(record: dict) -> int:
+        return sum(map(len, filter(None, (*record.get("header", ()), *record.get("cells", ())))))
+
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-                yield pa.RecordBatch.from_pylist([file | record for record in records_of(content.as_py())], layout)
+                for records in in_batches(records_of(content.as_py()), characters):
+                    yield pa.RecordBatch.from_pylist([file | record for record in records], layout)
 
     return parse_files

@@ -5,23 +5,29 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridstar.plans.loads.results_ingest import ACCEPTED_TABLE, QUARANTINE_TABLE, ingest_results
 from gridstar.plans.loads.source_audit import audit_manifest
 from gridstar.session import settings
 from gridstar.sources.csv_files import export_csv, read_csv
+from gridstar.sources.delivered import _file_parser, workbook_parser
 from gridstar.sources.literals import literal_rows
 from gridstar.sources.manifest import Findings, InputFolder, Source, load_sources
 from gridstar.sources.schemas import NUMBER, SCHEMAS, TEXT, WHOLE, SourceError, columns
-from gridstar.sources.workbooks import read_workbooks
+from gridstar.sources.workbooks import PROVENANCE, _record_batches, read_workbooks
 from gridstar.storage import Scratch
 from tests.awkward import JUNK
 from tests.support import assert_same_rows, rows_of
 from tests.workbooks import text_row, write_workbook
 
 NOTES = columns(no=WHOLE, note=TEXT)
+LONG_NOTE = "x" * 20_000
+ADDRESSED_ROW = '<row r="{0}"><c r="A{0}"><v>{0}</v></c><c r="B{0}" t="s"><v>0</v></c></row>'
+BARE_ROW = '<row><c><v>{0}</v></c><c t="s"><v>0</v></c></row>'
 
 
 def test_all_text_survives_a_sorted_export(spark, tmp_path):
@@ -108,6 +114,60 @@ def test_workbook_cells_of_every_kind(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def sharing_a_long_note(path: Path, row: str) -> bytes:
+    rows = "".join(row.format(no) for no in range(2, 2002))
+    write_workbook(path, text_row("no", "note") + rows, f"<si><t>{LONG_NOTE}</t></si>")
+    return path.read_bytes()
+
+
+@pytest.mark.parametrize("row", [ADDRESSED_ROW, BARE_ROW], ids=["addressed", "bare"])
+def test_long_shared_texts_make_more_batches_rather_than_larger_ones(tmp_path, row):
+    layout = to_arrow_schema(StructType([*NOTES, *PROVENANCE]))
+    batches = list(_record_batches("a.xlsx", sharing_a_long_note(tmp_path / "a.xlsx", row), layout, ()))
+    assert max(batch.nbytes for batch in batches) < 5 * 2**20
+    found = [tuple(record.values()) for batch in batches for record in batch.to_pylist()]
+    assert found == [(no, LONG_NOTE, "a.xlsx", no) for no in range(2, 2002)]
+
+
+def test_a_delivered_workbook_with_long_shared_texts_is_handed_on_in_batches(tmp_path):
+    files = pa.record_batch({"file_id": [7], "content": [sharing_a_long_note(tmp_path / "a.xlsx", ADDRESSED_ROW)]})
+    layout = to_arrow_schema(columns(file_id=WHOLE, record_no=WHOLE, note=TEXT))
+    batches = list(_file_parser(workbook_parser(()), ["note"], layout)([files]))
+    assert max(batch.nbytes for batch in batches) < 5 * 2**20
+    found = [tuple(record.values()) for batch in batches for record in batch.to_pylist()]
+    assert found == [(7, no, LONG_NOTE) for no in range(1, 2001)]
+
+
+@pytest.mark.parametrize("block_bytes", [9, 100, 1000])
+def test_a_sheet_reads_the_same_wherever_its_blocks_end(tmp_path, monkeypatch, block_bytes):
+    noon = "2021-03-28T12:00:00"
+    kinds = {
+        ADDRESSED_ROW.replace("<v>{0}", "<v>-4.0"): (-4, "é", None),
+        '<row r="{0}" spans="1:28"><c r="A{0}" s="1"/><c r="AB{0}" s="2"><v>44283.5</v></c></row>': (None, None, noon),
+        '<row r="{0}"><c r="A{0}"><v></v></c><c r="B{0}" t="s"><v>1</v></c></row>': None,
+        '<row r="{0}"><c r="AB{0}" t="b"><v>1</v></c></row>': (None, None, "1"),
+        '<row r="{0}"><c r="C{0}"><v>1</v></c></row>': (None, None, None),
+        '<row r="{0}"/>': None,
+        "<row><c><f>1+1</f><v>2</v></c></row>": (2, None, None),
+    }
+    numbered = list(enumerate(([*kinds][:-1] * 10 + [*kinds][-1:]) * 3, 2))
+    rows = text_row("no", "note", *["other"] * 25, "held") + "".join(row.format(no) for no, row in numbered)
+    expected = [(*kinds[row], "a.xlsx", no) for no, row in numbered if kinds[row]]
+    layout = to_arrow_schema(StructType([*NOTES, *columns(held=TEXT), *PROVENANCE]))
+    for size in ("_CHUNK_BYTES", "_BLOCK_BYTES"):
+        monkeypatch.setattr(f"gridstar.sources.workbooks.{size}", block_bytes)
+
+    def read(sheet: str) -> list[tuple]:
+        write_workbook(tmp_path / "a.xlsx", sheet, "<si><t>é</t></si><si><t/></si>")
+        batches = _record_batches("a.xlsx", (tmp_path / "a.xlsx").read_bytes(), layout, ["held"])
+        return [tuple(record.values()) for batch in batches for record in batch.to_pylist()]
+
+    assert read(rows) == expected
+    assert read(f"{rows}<!--{ADDRESSED_ROW.format(999) * 50}-->") == expected
+    with pytest.raises(SyntaxError, match="mismatched tag"):
+        read(rows.replace('<c r="B50" t="s"><v>0</v>', '<c r="B50" t="s"><v>0'))
+
+
 @pytest.mark.parametrize(
     ("rows", "problem"),
     [
